@@ -1,84 +1,86 @@
-"""Forgiving access to strictly parsed JSON.
+"""Forgiving access to JSON, one level at a time.
 
-Text is parsed once into a VARIANT column. The accessors take that column's name and a JSON path, and give
-null instead of failing, so one bad value never affects its neighbours.
+An object is read as a map and an array as a list, both of texts: a scalar's own text, or a nested value's JSON.
+A JSON null is null. Nothing is typed until it is asked for, so one bad value never affects its neighbours.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A decimal number with an optional sign, and nothing else.
-_DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
-
-
-def with_parsed(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add column ``name``: column ``text`` parsed, or null unless all of it is one valid JSON value.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A decimal with an optional sign, or the notation in which Spark passes on very small and large JSON numbers.
+_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+|\d\.\d+E-?\d+)\z"
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
-    element of an array whose second element must turn out to be the text's own hash. The parse sits in a
-    generator because filters pushed through a projection would each repeat it.
-    """
-    parsed = f"""explode_outer(transform(
-        filter(array(try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))),
-               pair -> try_variant_get(pair, '$[1]', 'bigint') = xxhash64({text})),
-        pair -> variant_get(pair, '$[0]')))"""
-    return rows.withColumn(name, F.expr(parsed))
 
+def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns`` for costly expressions, which every filter pushed through a projection would repeat."""
+    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
-def _get(document: str, path: str, data_type: str = "variant") -> str:
-    return f"try_variant_get({document}, '{path}', '{data_type}')"
 
+def with_document(rows: DataFrame, text: str) -> DataFrame:
+    """Parse column ``text``: add ``is_json``, and its ``members`` if it is an object or ``elements`` if an array.
 
-def value(document: str, path: str) -> Column:
-    """The JSON value at ``path``. An absent value is null, a JSON null is not."""
-    return F.expr(_get(document, path))
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
+    element of an array whose second element must turn out to hold the text's own hash.
+    """
 
+    def parsed(starts: str, element_type: str, brackets: tuple[str, str], proof: str) -> str:
+        pair = f"concat('[', {text}, ',{brackets[0]}', xxhash64({text}), '{brackets[1]}]')"
+        options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
+        return f"""CASE WHEN {text} RLIKE r'^\\s*+{starts}' THEN get(filter(
+            array(from_json({pair}, 'array<{element_type}>', map({options}))),
+            pair -> {proof} = string(xxhash64({text}))), 0) END"""
 
-def value_by(selector: str, document: str, paths: dict[str, str]) -> Column:
-    """The JSON value at the path that ``paths`` lists for the text in column ``selector``."""
-    cases = " ".join(f"WHEN '{choice}' THEN {_get(document, path)}" for choice, path in paths.items())
-    return F.expr(f"CASE {selector} {cases} END")
+    shapes = {
+        "members": F.expr(parsed(r"\{", "map<string,string>", ('{"hash":', "}"), "get(pair, 1).hash") + "[0]"),
+        "elements": F.expr(parsed(r"\[", "array<string>", ("[", "]"), "get(get(pair, 1), 0)") + "[0]"),
+        "is_json": F.expr(parsed(r"[^{\[]", "string", ("", ""), "get(pair, 1)") + " IS NOT NULL"),
+    }
+    is_json = F.expr("is_json OR members IS NOT NULL OR elements IS NOT NULL")
+    return with_columns_once(rows, shapes).withColumn("is_json", is_json)
 
 
-def has(document: str, path: str) -> Column:
-    """Whether ``path`` is present, even as a JSON null."""
-    return F.expr(f"{_get(document, path)} IS NOT NULL")
+def members(value: Column | str) -> Column:
+    """The members of a nested JSON object; null if the value is no object."""
+    return F.from_json(value, "map<string,string>", _STRICT)
 
 
-def text(document: str, path: str = "$") -> Column:
-    """The value as text, whatever its JSON type; null if it is absent or a JSON null."""
-    return F.expr(_get(document, path, "string"))
+def elements(value: Column | str) -> Column:
+    """The elements of a nested JSON array; null if the value is no array."""
+    return F.from_json(value, "array<string>", _STRICT)
 
 
-def string(document: str, path: str = "$") -> Column:
-    """The value if it is a JSON string, else null."""
-    is_string = f"schema_of_variant({_get(document, path)}) = 'STRING'"
-    return F.expr(f"CASE WHEN {is_string} THEN {_get(document, path, 'string')} END")
+def member_by(selector: str, entry: str, keys: Mapping[str, str]) -> Column:
+    """The member of map ``entry`` under the key that ``keys`` lists for the text in column ``selector``."""
+    cases = " ".join(f"WHEN '{choice}' THEN '{key}'" for choice, key in keys.items())
+    return F.expr(f"{entry}[CASE {selector} {cases} END]")
 
 
-def number(document: str, path: str = "$", default: float | None = None) -> Column:
-    """The value as a double if it is a JSON number or a quoted decimal, else ``default``."""
-    as_text = _get(document, path, "string")
-    numeric = f"{as_text} RLIKE r'{_DECIMAL}' OR schema_of_variant({_get(document, path)}) = 'DOUBLE'"
+def number(value: str, default: float | None = None) -> Column:
+    """Column ``value`` as a double if it is a JSON number or a quoted decimal, else ``default``."""
     otherwise = "NULL" if default is None else f"double({default})"
-    return F.expr(f"CASE WHEN {numeric} THEN double({as_text}) ELSE {otherwise} END")
+    return F.expr(f"if({value} RLIKE r'{_NUMBER}', double({value}), {otherwise})")
 
 
-def whole_number(document: str, path: str = "$", default: int | None = None) -> Column:
+def whole_number(value: str, default: int | None = None) -> Column:
     """`number` truncated toward zero; null if it does not fit 64 bits."""
-    return number(document, path, default).try_cast("bigint")
+    return number(value, default).try_cast("bigint")
 
 
-def is_true(document: str, path: str) -> Column:
-    """True for a JSON ``true`` and false for anything else, the string "true" included."""
-    return F.expr(f"to_json({_get(document, path)}) <=> 'true'")
+def string(document: str, path: str) -> Column:
+    """The value at ``path`` in the JSON text ``document`` if it is a string, else null."""
+    return _typed(document, path, "STRING")
 
 
-def elements(document: str, path: str = "$") -> Column:
-    """The elements of a JSON array; null if the value is no array."""
-    return F.expr(_get(document, path, "array<variant>"))
+def is_true(document: str, path: str) -> Column:
+    """Whether the value at ``path`` in the JSON text ``document`` is ``true``; the string "true" is not."""
+    return _typed(document, path, "BOOLEAN").eqNullSafe(True)
 
 
-def members(document: str, path: str = "$") -> Column:
-    """The members of a JSON object as a map; null if the value is no object."""
-    return F.expr(_get(document, path, "map<string,variant>"))
+def _typed(document: str, path: str, data_type: str) -> Column:
+    """Only a VARIANT keeps JSON's types apart. It costs several times more per value than the text forms."""
+    value = f"try_variant_get(try_parse_json({document}), '{path}')"
+    return F.expr(f"if(schema_of_variant({value}) = '{data_type}', CAST({value} AS {data_type}), NULL)")

@@ -7,13 +7,15 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import consensus
 from tickloom.operators.backfill import flag_unseen
-from tickloom.operators.ranking import last_per_key
+from tickloom.operators.ranking import last_per_key, top_per_key
 from tickloom.session import concurrently, materialize
 from tickloom.sources.history import history_entries
 from tickloom.sources.payloads import ENVELOPE, outcomes, records, unserved
 from tickloom.sources.quotes import batch_entries, quote_entries
 from tickloom.sources.warehouse import Warehouse
 
+SHOWN_LOG_ENTRIES = {"quote": 400, "history": 300}
+
 
 def ingest_quotes(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """Store one median-price bar per ticker and poll, with the latest quotes, the source counts and the log."""
@@ -72,6 +74,14 @@ def log_responses(warehouse: Warehouse, as_of: datetime, since: date | None = No
     return outcomes(entries)
 
 
+def recent_log(warehouse: Warehouse) -> DataFrame:
+    """The newest `SHOWN_LOG_ENTRIES` of each kind, numbered from 1. The full log stays."""
+    newest_first = [F.desc("poll_time"), F.desc("payload_id"), "ticker"]
+    newest = top_per_key(warehouse.read("ingest_log"), ["kind"], newest_first, max(SHOWN_LOG_ENTRIES.values()))
+    shown = " OR ".join(f"kind = '{kind}' AND place <= {limit}" for kind, limit in SHOWN_LOG_ENTRIES.items())
+    return newest.where(shown).drop("entry_id", "note")
+
+
 def append_to_log(warehouse: Warehouse, entries: DataFrame, whole_polls: bool = True) -> None:
     """Log each response once. Only entries of ``whole_polls`` can tell that no source served a ticker."""
     rows = outcomes(entries).withColumn("entry_id", F.expr("string(payload_id)"))

@@ -21,21 +21,21 @@ def auto_trade(
 ) -> DataFrame:
     """Judge the forecast cycles of a time range, issue the accepted orders and record each account's risk state.
 
-    Orders issued earlier on the day of ``start`` count against the limits.
+    Issued orders cannot be taken back. Those of earlier runs count against their day's limits, and the cycles up
+    to an account's last order of a day are not judged again, even if a late forecast has arrived for them.
     """
 
-    def issued(first: datetime | None, last: datetime | None) -> DataFrame:
-        rows = warehouse["orders"].read(first, last).where(f"reason = '{FORECAST}'")
-        return rows.withColumnRenamed("time", "run_time")
+    def issued() -> DataFrame:
+        rows = warehouse["orders"].read(None if start is None else midnight(start))
+        return rows.where(f"reason = '{FORECAST}'").withColumnRenamed("time", "run_time")
 
     settings = warehouse.read("account_settings")
     forecasts, bars = warehouse["forecasts"].read(start, end), warehouse["bars"].read(end=end)
-    day_start = None if start is None else midnight(start)
-    earlier = None if start is None else issued(day_start, start).where(F.col("run_time") < instant(start))
-    candidates = risk.order_candidates(forecasts, bars, settings, start)
+    earlier = issued()
+    candidates = risk.after_last_order(risk.order_candidates(forecasts, bars, settings, start), earlier)
     decisions = materialize(risk.apply_risk_limits(candidates, holidays, earlier))
     _issue(warehouse, decisions.where("decision = 'accepted'").withColumnRenamed("run_time", "time"), FORECAST)
-    warehouse["risk_state"].replace_dates(risk.daily_risk_state(issued(day_start, None), settings))
+    warehouse["risk_state"].replace_dates(risk.daily_risk_state(issued(), settings))
     return decisions
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start
-from tickloom.operators.ranking import top_per_key
 from tickloom.operators.series import running
 
 TIMEFRAMES = {
@@ -63,33 +62,38 @@ def chart_candles(bars: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES)
     """Each ticker's newest candles at several timeframes, numbered oldest first, with null volume as 0.
 
     ``limit`` is clamped to 1..`MAX_CHART_CANDLES`. Bars are first merged into the finest candles, which the
-    calendar bounds per ticker; all timeframes are then made and ranked after one more shuffle.
+    calendar bounds per ticker. One walk back through those finds each one's age in every timeframe, so that
+    only candles that will be shown are ever made.
     """
     if not timeframes:
         raise ValueError("name at least one timeframe")
-    buckets = [
-        F.struct(F.lit(name).alias("timeframe"), bucket_start("time", width(name)).alias("bucket"))
-        for name in dict.fromkeys(timeframes)
-    ]
-    keys = ["ticker", "timeframe"]
-    every_candle = (
-        candles(bars, min(timeframes, key=width))
+    names, limit = list(dict.fromkeys(timeframes)), min(max(limit, 1), MAX_CHART_CANDLES)
+    backwards = Window.partitionBy("ticker").orderBy(F.desc("time"))
+    ages, memberships = {}, []
+    for index, name in enumerate(names):
+        starts_bucket = ~bucket_start("time", width(name)).eqNullSafe(bucket_start("later", width(name)))
+        ages[f"age_{index}"] = F.count_if(starts_bucket).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+        memberships.append(F.struct(F.lit(index), bucket_start("time", width(name)), F.col(f"age_{index}").cast("int")))
+    shown = (
+        candles(bars, min(names, key=width))
         .withColumnRenamed("bucket", "time")
-        .repartition("ticker")
-        .select("*", F.inline(F.array(*buckets)))
-        .groupBy(*keys, "bucket")
+        .withColumn("later", F.lag("time").over(backwards))
+        .withColumns(ages)
+        .select("ticker", "time", *OHLCV, F.inline(F.array(*memberships)).alias("frame", "bucket", "age"))
+        .where(f"age <= {limit}")
+        .groupBy("ticker", "frame", "bucket", "age")
         .agg(*measures())
     )
-    newest = top_per_key(every_candle, keys, [F.desc("bucket")], min(max(limit, 1), MAX_CHART_CANDLES), "age")
-    return newest.withColumn("shown", F.max("age").over(Window.partitionBy(*keys))).selectExpr(
-        *keys,
+    return shown.withColumn("oldest", F.max("age").over(Window.partitionBy("ticker", "frame"))).selectExpr(
+        "ticker",
+        f"array({', '.join(map(repr, names))})[frame] AS timeframe",
         "bucket",
         "open",
         "high",
         "low",
         "close",
         "coalesce(volume, 0) AS volume",
-        "shown - age + 1 AS place",
+        "oldest - age + 1 AS place",
         "unix_seconds(bucket) AS epoch_seconds",
     )
 

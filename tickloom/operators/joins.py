@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import between
 from tickloom.operators.series import Series, SeriesJob, per_series, slice_rows
+from tickloom.session import spread
 
 # The most keys that `fan_out_join` spreads. Any other key makes a smaller share of the pairs than one in this many.
 MAX_SPREAD_KEYS = 50_000
@@ -91,16 +92,12 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, like: DataFrame |
         return left.join(right, key)
 
     def into_cells(rows: DataFrame, own: str, own_size: str, other: str, other_size: str) -> DataFrame:
-        return (
-            rows.join(F.broadcast(spark.createDataFrame(grids)), key, "left")
-            .selectExpr(
-                *rows.columns,
-                f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own_size}, 1)) AS {own}",
-                f"explode(sequence(0, coalesce({other_size}, 1) - 1)) AS {other}",
-            )
-            # A stated number of partitions keeps small inputs with a large output from being coalesced.
-            .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), key, "_y", "_x")
+        cells = rows.join(F.broadcast(spark.createDataFrame(grids)), key, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own_size}, 1)) AS {own}",
+            f"explode(sequence(0, coalesce({other_size}, 1) - 1)) AS {other}",
         )
+        return spread(cells, key, "_y", "_x")
 
     left_cells = into_cells(left, "_y", "_height", "_x", "_width")
     right_cells = into_cells(right, "_x", "_width", "_y", "_height")

@@ -49,13 +49,13 @@ def screen_orders(orders: DataFrame, settings: DataFrame) -> DataFrame:
 
 def emergency_requests(settings: DataFrame, action: str) -> DataFrame:
     """The accounts that confirmed ``action``, with their reason. ``request_id`` identifies the document."""
-    requests = json.with_parsed(settings, "emergency_action", "request")
-    confirmed = (json.text("request", "$.action") == action) & json.is_true("request", "$.confirmed")
+    requests = json.with_document(settings, "emergency_action")
+    confirmed = (F.col("members.action") == action) & json.is_true("emergency_action", "$.confirmed")
     return requests.where(confirmed).select(
         "account_id",
         F.sha2("emergency_action", 256).alias("request_id"),
         F.lit(action).alias("action"),
-        json.text("request", "$.reason").alias("reason"),
+        F.col("members.reason").alias("reason"),
     )
 
 

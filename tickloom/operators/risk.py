@@ -101,6 +101,14 @@ def order_candidates(
     )
 
 
+def after_last_order(candidates: DataFrame, issued: DataFrame) -> DataFrame:
+    """The candidates that come later than every order ``issued`` to their account on their UTC day."""
+    day = utc_date("run_time")
+    last_orders = issued.groupBy("account_id", day.alias("day")).agg(F.expr("max(run_time) AS last_order"))
+    compared = candidates.withColumn("day", day).join(last_orders, ["account_id", "day"], "left")
+    return compared.where("last_order IS NULL OR run_time > last_order").drop("day", "last_order")
+
+
 def apply_risk_limits(candidates: DataFrame, holidays: Holidays = None, issued: DataFrame | None = None) -> DataFrame:
     """Judge `order_candidates`, adding ``decision``, and the day's ``spent`` and ``order_no`` through each row.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.session import materialize
+from tickloom.session import materialize, spread
 
 SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 # A key is sliced once the sample suggests that it fills this many slices.
@@ -64,6 +64,17 @@ class Series:
         """Run ``job``, whose window functions look at most ``before`` rows back and ``after`` rows ahead."""
         return job(rows, Window.partitionBy(*self.keys).orderBy(*self.order))
 
+    def in_blocks(self, rows: DataFrame, job: WindowJob, size: int, before: int, after: int = 0) -> DataFrame:
+        """Run ``job`` on blocks of ``size`` rows, padded with copies of the rows just ``before`` and ``after``.
+
+        The job sees ``_offset``, the row's distance from the start of its block. The copies are dropped afterwards.
+        """
+        reached = f"sequence(greatest(_row - 1 - {after}, 0) div {size}, (_row - 1 + {before}) div {size})"
+        padded = self.numbered(rows, "_row").withColumn("_block", F.expr(f"explode({reached})"))
+        padded = padded.withColumn("_offset", F.expr(f"_row - 1 - _block * {size}"))
+        done = job(self._distribute(padded, "_block"), Window.partitionBy(*self.keys, "_block").orderBy("_offset"))
+        return done.where(f"_offset BETWEEN 0 AND {size - 1}").drop("_row", "_block", "_offset")
+
     def reusable(self, rows: DataFrame) -> DataFrame:
         """Prepare costly ``rows`` for a further step, which on slices reads its input more than once."""
         return rows
@@ -72,6 +83,10 @@ class Series:
         """The same keys in another order, that of columns of ``rows``."""
         return Series(self.keys, order)
 
+    def _distribute(self, rows: DataFrame, part: str) -> DataFrame:
+        """The parts of a short series stay together, which saves a shuffle."""
+        return rows
+
 
 @dataclass(frozen=True)
 class SlicedSeries(Series):
@@ -86,16 +101,14 @@ class SlicedSeries(Series):
         openers = self._totals_before(sliced, totals).withColumn("_real", F.lit(False))
         opened = sliced.withColumn("_real", F.lit(True)).unionByName(openers, allowMissingColumns=True)
         window = Window.partitionBy(*self.keys, "_slice").orderBy("_real", *self.order)
-        return _accumulate(opened, totals, window).where("_real").drop("_real", "_slice")
+        return _accumulate(self._distribute(opened, "_slice"), totals, window).where("_real").drop("_real", "_slice")
 
     def counted(self, rows: DataFrame, name: str) -> DataFrame:
         """Aggregate and look up; there are fewer long keys than `MAX_CUTS`."""
         return self._look_up(rows, rows.groupBy(*self.keys).agg(F.count("*").alias(name)), name)
 
     def framed(self, rows: DataFrame, job: WindowJob, before: int, after: int = 0) -> DataFrame:
-        """Regroup the rows into equal blocks, each padded with the neighbours its frames reach."""
-        size = max(slice_rows(rows.sparkSession), before + after)
-        return in_blocks(self.numbered(rows, "_row"), self.keys, job, size, before, after)
+        return self.in_blocks(rows, job, max(slice_rows(rows.sparkSession), before + after), before, after)
 
     def reusable(self, rows: DataFrame) -> DataFrame:
         return materialize(rows)
@@ -103,6 +116,9 @@ class SlicedSeries(Series):
     def ordered_by(self, order: Sequence[str], rows: DataFrame) -> Series:
         return _sample(rows, self.keys, order, min_slices=1)
 
+    def _distribute(self, rows: DataFrame, part: str) -> DataFrame:
+        return spread(rows, *self.keys, part)
+
     def _look_up(self, rows: DataFrame, per_key: DataFrame, name: str) -> DataFrame:
         if self.keys:
             return rows.join(F.broadcast(per_key), list(self.keys), "left")
@@ -163,21 +179,6 @@ def running(
     return per_series(rows, keys, order, lambda series, part: series.running(part, totals), like)
 
 
-def in_blocks(
-    numbered: DataFrame, keys: Sequence[str], job: WindowJob, size: int, before: int, after: int = 0
-) -> DataFrame:
-    """Run ``job`` on blocks of ``size`` rows, padded with copies of the rows just before and after.
-
-    ``numbered`` counts each key's rows in ``_row``. The job sees ``_offset``, the row's distance from the
-    start of its block. The copies and both columns are dropped afterwards.
-    """
-    reached = f"sequence(greatest(_row - 1 - {after}, 0) div {size}, (_row - 1 + {before}) div {size})"
-    padded = numbered.withColumn("_block", F.expr(f"explode({reached})"))
-    padded = padded.withColumn("_offset", F.expr(f"_row - 1 - _block * {size}"))
-    done = job(padded, Window.partitionBy(*keys, "_block").orderBy("_offset"))
-    return done.where(f"_offset BETWEEN 0 AND {size - 1}").drop("_row", "_block", "_offset")
-
-
 def _accumulate(rows: DataFrame, totals: Mapping[str, str], window: WindowSpec, through: int = 0) -> DataFrame:
     so_far = window.rowsBetween(Window.unboundedPreceding, through)
     return rows.withColumns({name: _ACCUMULATORS[how](name).over(so_far) for name, how in totals.items()})

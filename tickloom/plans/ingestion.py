@@ -37,6 +37,13 @@ def ingest_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.log_responses(fresh_warehouse(spark, data_dir), AS_OF)
 
 
+def recent_fetch_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trimmed view of the ingest log: the newest 400 quote and 300 history outcomes."""
+    warehouse = fresh_warehouse(spark, data_dir)
+    quotes.log_responses(warehouse, AS_OF)
+    return quotes.recent_log(warehouse)
+
+
 def source_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each source's price lies from the median of its poll."""
     readings = records(quote_entries(read_input(spark, data_dir, "payloads")))
@@ -77,6 +84,13 @@ def history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.backfill_history(fresh_warehouse(spark, data_dir), AS_OF)
 
 
+def history_source_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a backfill, per ticker and source: the bars that were offered and those that were stored."""
+    warehouse = fresh_warehouse(spark, data_dir)
+    history.backfill_history(warehouse, AS_OF)
+    return warehouse.read("history_log").drop("time", "job")
+
+
 def backfill_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers with too little recent history; the five sparsest get a backfill request."""
     return history.scan_for_backfill(fresh_warehouse(spark, data_dir), AS_OF)

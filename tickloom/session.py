@@ -18,7 +18,9 @@ MAX_CONCURRENT_ACTIONS = 8
 JOB_SETTINGS = {
     # Lookups by ticker or account leave their hot keys to adaptive execution.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON object that repeats a key is still valid; the last value counts.
+    # The JVM never compiles a longer method, so wide projections run faster outside whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A JSON object that repeats a key is still valid.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -77,6 +79,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys`` into all shuffle partitions.
+
+    Adaptive execution merges partitions by their compressed size, which would undo the splitting of a hot key.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order.
 

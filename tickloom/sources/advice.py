@@ -24,12 +24,12 @@ def pick_entries(payloads: DataFrame, ticker_pattern: str = PICK_TICKER) -> Data
     replies = replies.withColumn(
         "content", first_non_empty(whole, longest_object_array(content), bracketed_span(content))
     )
-    gains = (json.number("entry", f"$.{name}") for name in ("expected_gain", "gain", "expected_return"))
-    entries = _entries(json.with_parsed(replies, "content", "items"), json.elements("items")).withColumns(
+    gains = (json.number(f"entry.{name}") for name in ("expected_gain", "gain", "expected_return"))
+    entries = _entries(json.with_document(replies, "content")).withColumns(
         {
             "ticker": F.upper(strip(_first_text("ticker", "symbol"))),
             "expected_gain": F.coalesce(*gains),
-            "sentiment": json.number("entry", "$.sentiment"),
+            "sentiment": json.number("entry.sentiment"),
             "reason": strip(_first_text("reason", "explanation")),
         }
     )
@@ -49,13 +49,12 @@ def pick_entries(payloads: DataFrame, ticker_pattern: str = PICK_TICKER) -> Data
 
 def sentiment_entries(payloads: DataFrame, max_ticker_length: int = SENTIMENT_TICKER_LENGTH) -> DataFrame:
     """The entries of 'sentiment' replies; valid ones have a short ticker and a numeric sentiment of any size."""
-    replies = json.with_parsed(_replies(payloads, "sentiment"), "content", "whole")
-    replies = replies.withColumn("content", F.when(F.col("whole").isNull(), bracketed_span(F.col("content"))))
-    items = F.coalesce(json.elements("whole"), json.elements("embedded"))
-    entries = _entries(json.with_parsed(replies, "content", "embedded"), items).withColumns(
+    replies = json.with_document(_replies(payloads, "sentiment"), "content")
+    embedded = F.when(~F.col("is_json"), bracketed_span(F.col("content")))
+    entries = _entries(_unless_array(replies, embedded)).withColumns(
         {
             "ticker": _first_text("ticker", "symbol"),
-            "sentiment": json.number("entry", "$.sentiment"),
+            "sentiment": json.number("entry.sentiment"),
             "reason": _first_text("explanation_de", "explanation"),
         }
     )
@@ -71,31 +70,37 @@ def sentiment_entries(payloads: DataFrame, max_ticker_length: int = SENTIMENT_TI
 
 def recommendation_entries(payloads: DataFrame) -> DataFrame:
     """The entries of bare or chat-wrapped 'recommendations' lists; any object with a string ticker is valid."""
-    replies = json.with_parsed(_replies(payloads, "recommendations"), "content", "wrapped")
+    replies = _unless_array(_replies(payloads, "recommendations"), F.col("content"))
     fields = {
         "item_no": F.col("position") + 1,
-        "ticker": json.string("entry", "$.ticker"),
-        "score": json.number("entry", "$.score"),
-        "reason": json.text("entry", "$.reason"),
+        "ticker": json.string("item", "$.ticker"),
+        "score": json.number("entry.score"),
+        "reason": F.col("entry.reason"),
     }
-    entries = _entries(replies, F.coalesce(json.elements("document"), json.elements("wrapped")))
-    return entries.withColumns(fields).drop("entry").withColumn("valid", F.col("ticker").isNotNull())
+    return _entries(replies).withColumns(fields).drop("item", "entry").withColumn("valid", F.col("ticker").isNotNull())
 
 
 PARSERS = {"picks": pick_entries, "sentiment": sentiment_entries, "recommendations": recommendation_entries}
 
 
 def _replies(payloads: DataFrame, kind: str) -> DataFrame:
-    return decode(payloads, kind).withColumn("content", json.string("document", "$.choices[0].message.content"))
+    content = F.when(F.col("is_json"), json.string("body", "$.choices[0].message.content"))
+    return decode(payloads, kind).withColumn("content", content)
 
 
-def _entries(replies: DataFrame, items: Column) -> DataFrame:
-    numbered = F.posexplode_outer(items).alias("position", "entry")
-    return replies.select(*ENVELOPE, F.col("poll_time").alias("time"), numbered)
+def _unless_array(replies: DataFrame, text: Column) -> DataFrame:
+    """Where no ``elements`` have been found yet, take those of ``text``."""
+    retried = json.with_document(replies.withColumns({"found": F.col("elements"), "text": text}), "text")
+    return retried.withColumn("elements", F.coalesce("found", "elements"))
+
+
+def _entries(replies: DataFrame) -> DataFrame:
+    items = replies.selectExpr(*ENVELOPE, "poll_time AS time", "posexplode_outer(elements) AS (position, item)")
+    return json.with_columns_once(items, {"entry": json.members("item")})
 
 
 def _first_text(*fields: str) -> Column:
-    return first_non_empty(*(json.text("entry", f"$.{field}") for field in fields))
+    return first_non_empty(*(F.col(f"entry.{field}") for field in fields))
 
 
 def _top_items(entries: DataFrame, acceptable: Column) -> DataFrame:
@@ -103,7 +108,7 @@ def _top_items(entries: DataFrame, acceptable: Column) -> DataFrame:
     so_far = Window.partitionBy("payload_id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     return (
         entries.withColumn("valid", F.coalesce(acceptable, F.lit(False)))
-        .drop("entry")
+        .drop("item", "entry")
         .withColumn("item_no", F.count_if("valid").over(so_far).cast("int"))
         .withColumn("valid", F.expr(f"valid AND item_no <= {ITEMS_PER_REPLY}"))
     )

@@ -34,19 +34,18 @@ def account_entries(payloads: DataFrame) -> DataFrame:
     ``well_formed`` entries are non-empty objects for a known account; valid ones also have no unusable figure.
     """
     figures = {
-        name: F.when(json.has("document", f"$.{field}"), json.number("document", f"$.{field}")).otherwise(0.0)
+        name: F.when(F.map_contains_key("members", field), json.number(f"members.{field}")).otherwise(0.0)
         for name, field in ACCOUNT_FIGURES.items()
     }
-    flags = {name: json.is_true("document", f"$.{name}") for name in ACCOUNT_FLAGS}
-    has_fields = F.coalesce(F.array_size(F.map_keys(json.members("document"))) > 0, F.lit(False))
+    flags = {name: json.is_true("body", f"$.{name}") for name in ACCOUNT_FLAGS}
     usable = " AND ".join(f"{name} IS NOT NULL" for name in ACCOUNT_FIGURES)
     return (
         decode(payloads, "account")
-        .withColumns({**figures, **flags, "equity_point": json.has("document", "$.equity")})
-        .withColumn("well_formed", F.col("account_id").isNotNull() & has_fields)
+        .withColumns({**figures, **flags, "equity_point": F.map_contains_key("members", "equity")})
+        .withColumn("well_formed", F.expr("coalesce(account_id IS NOT NULL AND size(members) > 0, false)"))
         .selectExpr("*", f"well_formed AND {usable} AS valid", "poll_time AS time", "int(NULL) AS position")
         .withColumn("daytrade_count", F.expr("try_cast(daytrade_count AS INT)"))
-        .drop("document")
+        .drop("body", "members", "elements")
     )
 
 
@@ -64,14 +63,14 @@ def newest_position_entries(payloads: DataFrame) -> DataFrame:
 def order_entries(payloads: DataFrame) -> DataFrame:
     """The entries of 'orders' responses. A valid one has an id; its unusable figures are 0."""
     fields = {
-        "broker_order_id": json.text("entry", "$.id"),
-        "ticker": json.text("entry", "$.symbol"),
-        "side": json.text("entry", "$.side"),
-        "quantity": json.whole_number("entry", "$.filled_qty", default=0),
-        "price": json.number("entry", "$.filled_avg_price", default=0),
-        "filled_at": json.text("entry", "$.filled_at"),
-        "status": json.text("entry", "$.status"),
-        "order_type": json.text("entry", "$.type"),
+        "broker_order_id": F.col("entry.id"),
+        "ticker": F.col("entry.symbol"),
+        "side": F.col("entry.side"),
+        "quantity": json.whole_number("entry.filled_qty", default=0),
+        "price": json.number("entry.filled_avg_price", default=0),
+        "filled_at": F.col("entry.filled_at"),
+        "status": F.col("entry.status"),
+        "order_type": F.col("entry.type"),
     }
     valid = F.expr("coalesce(well_formed AND broker_order_id != '', false)")
     orders = _list_entries(_lists(payloads, "orders")).withColumns(fields)
@@ -96,22 +95,22 @@ def rejected(entries: DataFrame) -> DataFrame:
 
 
 def _lists(payloads: DataFrame, kind: str) -> DataFrame:
-    well_formed = F.col("account_id").isNotNull() & json.elements("document").isNotNull()
-    return decode(payloads, kind).withColumn("well_formed", well_formed)
+    well_formed = "account_id IS NOT NULL AND elements IS NOT NULL AS well_formed"
+    return decode(payloads, kind).selectExpr(*ENVELOPE, "elements", well_formed)
 
 
 def _list_entries(lists: DataFrame) -> DataFrame:
-    items = F.posexplode_outer(json.elements("document")).alias("position", "entry")
-    return lists.select(*ENVELOPE, "well_formed", items)
+    items = lists.selectExpr(*ENVELOPE, "well_formed", "posexplode_outer(elements) AS (position, entry)")
+    return json.with_columns_once(items, {"entry": json.members("entry")})
 
 
 def _read_positions(lists: DataFrame) -> DataFrame:
     fields = {
         "time": F.col("poll_time"),
-        "ticker": json.text("entry", "$.symbol"),
-        "side": F.coalesce(json.text("entry", "$.side"), F.lit("long")),
-        "qty": json.whole_number("entry", "$.qty"),
-        **{name: json.number("entry", f"$.{name}") for name in POSITION_FIGURES},
+        "ticker": F.col("entry.symbol"),
+        "side": F.coalesce(F.col("entry.side"), F.lit("long")),
+        "qty": json.whole_number("entry.qty"),
+        **{name: json.number(f"entry.{name}") for name in POSITION_FIGURES},
     }
     positions = _list_entries(lists).withColumns(fields).drop("entry")
     return positions.withColumn("valid", F.expr("coalesce(well_formed AND ticker != '', false)"))

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import json
@@ -10,30 +10,20 @@ from tickloom.functions.times import DAY, from_epoch_seconds, from_iso, lookback
 from tickloom.sources.payloads import ENVELOPE, decode
 
 HISTORY_DAYS = 60
-PRICES = ("open", "high", "low", "close")
-
-# Every layout as one array of (text time, epoch time, open, high, low, close, volume), values still JSON.
-_RAW_BARS = """CAST(CASE
-    WHEN source = 'flatfeed' AND document:s::string = 'ok' THEN transform(
-        arrays_zip(try_cast(document:t AS ARRAY<VARIANT>), {o}, {h}, {l}, {c}, {v}),
-        bar -> named_struct('text', string(NULL), 'epoch', bar.`0`,
-                            'o', bar.`1`, 'h', bar.`2`, 'l', bar.`3`, 'c', bar.`4`, 'v', bar.`5`))
-    WHEN source = 'listfeed' OR (source = 'seriesfeed' AND problem != 'api_error') THEN transform(
-        try_cast(if(source = 'listfeed', document, document:values) AS ARRAY<VARIANT>),
-        bar -> named_struct('text', if(source = 'listfeed', bar:date, bar:datetime)::string, 'epoch', NULL,
-                            'o', bar:open, 'h', bar:high, 'l', bar:low, 'c', bar:close, 'v', bar:volume))
-    WHEN source = 'keyedfeed' AND problem != 'rate_limit' THEN map_values(transform_values(
-        try_cast(document:['Time Series (Daily)'] AS MAP<STRING, VARIANT>),
-        (day, bar) -> named_struct('text', if(try_cast(bar AS MAP<STRING, VARIANT>) IS NULL, NULL, day), 'epoch', NULL,
-                                   'o', bar:['1. open'], 'h', bar:['2. high'], 'l', bar:['3. low'],
-                                   'c', bar:['4. close'], 'v', bar:['6. volume'])))
-    END AS ARRAY<STRUCT<text_time: STRING, epoch: VARIANT, raw_open: VARIANT, raw_high: VARIANT,
-                        raw_low: VARIANT, raw_close: VARIANT, raw_volume: VARIANT>>)
-""".format(**{key: f"coalesce(try_cast(document:{key} AS ARRAY<VARIANT>), array())" for key in "ohlcv"})
 
+# Each layout's names for the values of a bar, in the order of `MEASURES`.
+MEASURES = ("open", "high", "low", "close", "volume")
+LAYOUTS = {
+    "flatfeed": ("o", "h", "l", "c", "v"),
+    "seriesfeed": MEASURES,
+    "listfeed": MEASURES,
+    "keyedfeed": ("1. open", "2. high", "3. low", "4. close", "6. volume"),
+}
+
+_TIME_TEXT = "CASE source WHEN 'seriesfeed' THEN entry.datetime WHEN 'listfeed' THEN entry.date ELSE label END"
 # Daily bars are named by their date, all others by a full time.
-_WELL_FORMED_TIME = r"""if(source = 'keyedfeed', text_time RLIKE r'^\d{4}-\d\d-\d\d\z',
-                                                 text_time RLIKE r'^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z')"""
+_WELL_FORMED_TIME = r"""if(source = 'keyedfeed', label RLIKE r'^\d{4}-\d\d-\d\d\z',
+                                                 label RLIKE r'^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z')"""
 
 
 def history_entries(payloads: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
@@ -43,21 +33,48 @@ def history_entries(payloads: DataFrame, as_of: datetime, days: int = HISTORY_DA
     valid only if all values are numeric, except that keyedfeed may leave out any value and seriesfeed and
     listfeed may leave the volume blank; those count as 0.
     """
-    measures = (*PRICES, "volume")
-    counts_as_zero = {name: f"source = 'keyedfeed' AND raw_{name} IS NULL" for name in measures}
-    counts_as_zero["volume"] += " OR source IN ('seriesfeed', 'listfeed') AND coalesce(raw_volume::string, '') = ''"
-    values = {
-        name: F.when(F.expr(blank), 0.0).otherwise(json.number(f"raw_{name}")) for name, blank in counts_as_zero.items()
-    }
-    time = F.coalesce(from_epoch_seconds("epoch"), F.when(F.expr(_WELL_FORMED_TIME), from_iso("text_time")))
-    complete = " AND ".join(f"{name} IS NOT NULL" for name in measures)
+    raw, values = {"label": F.expr(_TIME_TEXT), "epoch": json.number("label")}, {}
+    for index, name in enumerate(MEASURES):
+        keys = {source: names[index] for source, names in LAYOUTS.items()}
+        counts_as_zero = f"source = 'keyedfeed' AND NOT map_contains_key(entry, '{keys['keyedfeed']}')"
+        if name == "volume":
+            counts_as_zero += " OR source IN ('seriesfeed', 'listfeed') AND coalesce(volume, '') = ''"
+        raw[name] = json.member_by("source", "entry", keys)
+        values[name] = F.when(F.expr(counts_as_zero), 0.0).otherwise(json.number(name))
+    values["time"] = F.when(F.expr("source = 'flatfeed'"), from_epoch_seconds("epoch")).when(
+        F.expr(_WELL_FORMED_TIME), from_iso("label")
+    )
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in MEASURES)
     valid = F.expr(f"requested IS NOT NULL AND (source = 'flatfeed' OR {complete})") & lookback(as_of, days * DAY)
+    bars = decode(payloads, "history").select(*ENVELOPE, F.posexplode_outer(_labelled_bars()).alias("position", "bar"))
+    return (
+        json.with_columns_once(bars.selectExpr(*ENVELOPE, "position", "bar.*").withColumns(raw), values)
+        .withColumns({"valid": valid.eqNullSafe(True), "volume": F.expr("try_cast(volume AS BIGINT)")})
+        .selectExpr(*ENVELOPE, "position", "requested AS ticker", "time", *MEASURES, "valid")
+    )
+
+
+def _labelled_bars() -> Column:
+    """Any layout as an array of bars: each a map ``entry``, with its time as ``label`` if that lies outside it."""
+
+    def labelled(label: Column, entry: Column) -> Column:
+        return F.struct(label.alias("label"), entry.alias("entry"))
+
+    keys = LAYOUTS["flatfeed"]
+    columns = F.arrays_zip(*(F.coalesce(json.elements(f"members.{key}"), F.array()).alias(key) for key in ("t", *keys)))
+    zipped = F.transform(
+        columns, lambda bar: labelled(bar["t"], F.map_from_arrays(F.lit(list(keys)), F.array(*(bar[key] for key in keys))))
+    )
+    rows = F.when(F.expr("source = 'listfeed'"), F.col("elements")).otherwise(json.elements("members.values"))
+    days = F.map_entries(json.members(F.expr("members['Time Series (Daily)']")))
     return (
-        decode(payloads, "history")
-        .selectExpr(*ENVELOPE, f"posexplode_outer({_RAW_BARS}) AS (position, bar)")
-        .selectExpr(*ENVELOPE, "position", "bar.*")
-        .withColumns({**values, "epoch": json.number("epoch")})
-        .withColumn("time", time)
-        .withColumns({"valid": F.coalesce(valid, F.lit(False)), "volume": F.expr("try_cast(volume AS BIGINT)")})
-        .selectExpr(*ENVELOPE, "position", "requested AS ticker", "time", *measures, "valid")
+        F.when(F.expr("source = 'flatfeed' AND members.s = 'ok'"), zipped)
+        .when(
+            F.expr("source = 'listfeed' OR source = 'seriesfeed' AND problem != 'api_error'"),
+            F.transform(rows, lambda row: labelled(F.expr("string(NULL)"), json.members(row))),
+        )
+        .when(
+            F.expr("source = 'keyedfeed' AND problem != 'rate_limit'"),
+            F.transform(days, lambda day: labelled(day["key"], json.members(day["value"]))),
+        )
     )

@@ -17,7 +17,7 @@ NOTE_LENGTH = 160
 
 
 def decode(payloads: DataFrame, kind: str) -> DataFrame:
-    """The distinct responses of one kind, each with its parsed ``document`` if it is readable.
+    """The distinct responses of one kind, each with its ``body`` parsed by `json.with_document`.
 
     ``requested`` is the ticker that was asked for. ``problem`` and ``note`` say what went wrong in case the
     response turns out to hold no valid entry. A stream keeps its repeats, since dropping them takes endless state.
@@ -32,18 +32,17 @@ def decode(payloads: DataFrame, kind: str) -> DataFrame:
     problem = """CASE
         WHEN http_status IS NULL THEN 'exception'
         WHEN http_status != 200 THEN 'http_error'
-        WHEN document IS NULL THEN 'parse_error'
-        WHEN source = 'keyedfeed' AND coalesce(document:Note, document:Information) IS NOT NULL THEN 'rate_limit'
-        WHEN source = 'seriesfeed' AND document:status::string = 'error' THEN 'api_error'
-        ELSE 'empty' END"""
+        WHEN NOT is_json THEN 'parse_error'
+        WHEN source = 'keyedfeed' AND arrays_overlap(map_keys(members), array('Note', 'Information')) THEN 'rate_limit'
+        WHEN source = 'seriesfeed' AND members.status = 'error' THEN 'api_error'
+        ELSE 'empty' END AS problem"""
     note = f"""CASE
         WHEN http_status IS NULL THEN 'the call failed'
         WHEN http_status != 200 THEN concat('HTTP status ', http_status)
-        WHEN document IS NULL THEN 'the body is not valid JSON'
-        ELSE left(coalesce(document:Note, document:Information, document:message, document:error)::string,
-                  {NOTE_LENGTH}) END"""
-    parsed = json.with_parsed(responses, "body", "document")
-    return parsed.withColumns({"problem": F.expr(problem), "note": F.expr(note)}).selectExpr(*ENVELOPE, "document")
+        WHEN NOT is_json THEN 'the body is not valid JSON'
+        ELSE left(coalesce(members.Note, members.Information, members.message, members.error), {NOTE_LENGTH})
+        END AS note"""
+    return json.with_document(responses, "body").selectExpr("*", problem, note)
 
 
 def records(entries: DataFrame) -> DataFrame:

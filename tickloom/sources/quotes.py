@@ -8,50 +8,32 @@ from tickloom.sources.payloads import ENVELOPE, decode
 
 Layouts = dict[str, dict[str, str]]
 
-
-def _bar_at(path: str) -> dict[str, str]:
-    return {"price": f"{path}.close", **{name: f"{path}.{name}" for name in ("open", "high", "low", "volume")}}
-
-
-# Where each layout keeps the fields of a reading, as JSON paths within one entry.
-_FLAT = {
-    "price": "$.c",
-    "open": "$.o",
-    "high": "$.h",
-    "low": "$.l",
-    "change": "$.d",
-    "change_pct": "$.dp",
-    "volume": "$.v",
-}
+# Each layout's names for the fields of a reading.
+_FLAT = {"price": "c", "open": "o", "high": "h", "low": "l", "change": "d", "change_pct": "dp", "volume": "v"}
+_BAR = {"price": "close", "open": "open", "high": "high", "low": "low", "volume": "volume"}
 QUOTE_LAYOUTS: Layouts = {
     "flatfeed": _FLAT,
-    "seriesfeed": {**_bar_at("$"), "price": "$.price", "change": "$.change", "change_pct": "$.percent_change"},
-    "seriesfeed with values": _bar_at("$.values[0]"),
-    "listfeed": {"price": "$[0].price", "volume": "$[0].volume"},
-    "mapfeed": {"price": "$"},
-    "eodfeed": _bar_at("$.data[0]"),
-    "keyedfeed": {
-        "open": '$["1. open"]',
-        "high": '$["2. high"]',
-        "low": '$["3. low"]',
-        "price": '$["4. close"]',
-        "volume": '$["5. volume"]',
-    },
+    "seriesfeed": {**_BAR, "price": "price", "change": "change", "change_pct": "percent_change"},
+    "seriesfeed with values": _BAR,
+    "listfeed": {"price": "price", "volume": "volume"},
+    "mapfeed": {"price": "price"},
+    "eodfeed": _BAR,
+    "keyedfeed": {"open": "1. open", "high": "2. high", "low": "3. low", "price": "4. close", "volume": "5. volume"},
 }
 BATCH_LAYOUTS: Layouts = {
     "flatfeed": _FLAT,
     "listfeed": {
-        "price": "$.price",
-        "open": "$.open",
-        "high": "$.dayHigh",
-        "low": "$.dayLow",
-        "change": "$.change",
-        "change_pct": "$.changesPercentage",
-        "volume": "$.volume",
-        "market_cap": "$.marketCap",
-        "pe_ratio": "$.pe",
+        "price": "price",
+        "open": "open",
+        "high": "dayHigh",
+        "low": "dayLow",
+        "change": "change",
+        "change_pct": "changesPercentage",
+        "volume": "volume",
+        "market_cap": "marketCap",
+        "pe_ratio": "pe",
     },
-    "eodfeed": _bar_at("$"),
+    "eodfeed": _BAR,
 }
 
 # Single quotes of these sources use their price in place of a missing open, high or low.
@@ -61,27 +43,35 @@ _IS_READING = "coalesce(ticker != '' AND price != 0, false)"
 
 def quote_entries(payloads: DataFrame) -> DataFrame:
     """The entries of 'quote' responses. A valid one has a ticker and a numeric, non-zero price."""
-    is_series_map = F.expr("source = 'seriesfeed' AND requested IS NULL")
-    bars_by_time = json.members("document", '$["Time Series (15min)"]')
-    newest_bar = F.try_element_at(bars_by_time, F.array_max(F.map_keys(bars_by_time)))
-    single = F.when(F.expr("source != 'keyedfeed'"), F.col("document")).when(
-        F.expr("problem != 'rate_limit'"), newest_bar
-    )
     by_ticker = (
-        F.when(F.expr("source = 'mapfeed'"), F.map_entries(json.members("document", "$.prices")))
-        .when(is_series_map, F.map_entries(json.members("document")))
-        .otherwise(F.array(F.struct(F.col("requested").alias("key"), single.alias("value"))))
+        F.when(F.expr("source = 'mapfeed'"), json.members("members.prices"))
+        .when(F.expr("source = 'seriesfeed' AND requested IS NULL"), F.col("members"))
     )
+    items = decode(payloads, "quote").select("*", F.posexplode_outer(by_ticker).alias("position", "key", "value"))
+    quote = (
+        F.when(F.expr("source = 'mapfeed'"), F.expr("map('price', value)"))
+        .when(F.expr("key IS NULL"), F.col("members"))
+        .otherwise(json.members("value"))
+    )
+    by_time = F.expr("if(source = 'keyedfeed' AND problem != 'rate_limit', members['Time Series (15min)'], NULL)")
+    quotes = json.with_columns_once(items, {"quote": quote, "by_time": json.members(by_time)})
+    newest_bar = """CASE source
+        WHEN 'listfeed' THEN get(elements, 0)
+        WHEN 'keyedfeed' THEN by_time[array_max(map_keys(by_time))]
+        ELSE get(bars, 0) END"""
     layout = """CASE
         WHEN source != 'seriesfeed' THEN source
-        WHEN requested IS NULL AND NOT entry:status::string <=> 'ok' THEN NULL
-        WHEN entry:values[0] IS NOT NULL THEN 'seriesfeed with values'
+        WHEN key IS NOT NULL AND NOT quote.status <=> 'ok' THEN NULL
+        WHEN size(bars) > 0 THEN 'seriesfeed with values'
         ELSE source END"""
-    entries = (
-        decode(payloads, "quote")
-        .select("*", F.posexplode_outer(by_ticker).alias("position", "item"))
-        .selectExpr(*ENVELOPE, "position", "item.key AS ticker", "item.value AS entry")
-        .withColumn("layout", F.expr(layout))
+    bars = F.expr("CASE source WHEN 'seriesfeed' THEN quote.values WHEN 'eodfeed' THEN quote.data END")
+    is_flat = F.expr("layout IN ('flatfeed', 'seriesfeed', 'mapfeed')")
+    entries = json.with_columns_once(
+        quotes.withColumn("bars", json.elements(bars)).withColumn("layout", F.expr(layout)),
+        {
+            "ticker": F.coalesce("key", "requested"),
+            "entry": F.when(is_flat, F.col("quote")).otherwise(json.members(F.expr(newest_bar))),
+        },
     )
     filled = {
         name: F.expr(f"coalesce({name}, if({_PRICE_FILLS_RANGE}, price, NULL))") for name in ("open", "high", "low")
@@ -91,26 +81,21 @@ def quote_entries(payloads: DataFrame) -> DataFrame:
 
 def batch_entries(payloads: DataFrame) -> DataFrame:
     """The entries of 'batch' responses, which also carry market capitalisation and price/earnings."""
-    is_flat = F.expr("source = 'flatfeed'")
-    items = (
-        F.when(is_flat, F.array("document"))
-        .when(F.expr("source = 'listfeed'"), json.elements("document"))
-        .otherwise(json.elements("document", "$.data"))
-    )
-    ticker = F.when(is_flat, F.col("requested")).otherwise(json.text("entry", "$.symbol"))
-    entries = (
-        decode(payloads, "batch")
-        .select("*", F.posexplode_outer(items).alias("position", "entry"))
-        .withColumns({"ticker": ticker, "layout": F.col("source")})
+    items = F.when(F.expr("source = 'listfeed'"), F.col("elements")).when(
+        F.expr("source = 'eodfeed'"), json.elements("members.data")
     )
-    return _read_fields(entries, BATCH_LAYOUTS)
+    entry = F.when(F.expr("source = 'flatfeed'"), F.col("members")).otherwise(json.members("value"))
+    responses = decode(payloads, "batch").select("*", F.posexplode_outer(items).alias("position", "value"))
+    entries = json.with_columns_once(responses, {"entry": entry})
+    ticker = "if(source = 'flatfeed', requested, entry.symbol) AS ticker"
+    return _read_fields(entries.selectExpr("*", ticker, "source AS layout"), BATCH_LAYOUTS)
 
 
 def _read_fields(entries: DataFrame, layouts: Layouts) -> DataFrame:
     """Pick every field from where the entry's layout keeps it, then type it."""
-    fields = list(dict.fromkeys(field for paths in layouts.values() for field in paths))
+    fields = list(dict.fromkeys(field for keys in layouts.values() for field in keys))
     raw = {
-        field: json.value_by("layout", "entry", {name: at[field] for name, at in layouts.items() if field in at})
+        field: json.member_by("layout", "entry", {name: keys[field] for name, keys in layouts.items() if field in keys})
         for field in fields
     }
     typed = {field: json.number(field) for field in fields} | {"volume": json.whole_number("volume", default=0)}

@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import DAY, MICROSECOND, as_utc, between, midnight, utc_date
@@ -155,10 +157,10 @@ class DatedTable(Table):
         """Add the ``rows`` whose keys the table lacks: the first write of a key wins."""
         self.append(self.unseen(rows))
 
-    def append_record(self, values: Mapping[str, object]) -> None:
-        """`append_new` for a single row, such as the status of a run."""
-        row = self.spark.range(1, numPartitions=1).withColumns({name: F.lit(value) for name, value in values.items()})
-        self.append_new(row)
+    def append_records(self, *records: Mapping[str, object]) -> None:
+        """`append_new` for a few rows given as values, such as the status of a run."""
+        schema = to_arrow_schema(StructType.fromDDL(self.schema))
+        self.append_new(self.spark.createDataFrame(pa.Table.from_pylist(records, schema)))
 
     def append_numbered(self, rows: DataFrame, identity: Sequence[str]) -> None:
         """For a table keyed by a serial id: add the rows with a new ``identity``, numbered on in its order."""

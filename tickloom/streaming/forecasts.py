@@ -11,12 +11,12 @@ from tickloom.jobs.training import load_context
 from tickloom.operators import settlement
 from tickloom.operators.debounce import RETRAIN_GAP, debounce
 from tickloom.operators.features import scoring_tails
-from tickloom.operators.ranking import last_per_key
+from tickloom.operators.ranking import earliest, last_per_key
 from tickloom.operators.signals import MODEL_FEEDS
 from tickloom.session import concurrently, materialize
 from tickloom.sources.tables import ChangeLog
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import Pace, arrivals, clock, earliest, start, wait
+from tickloom.streaming.runner import Pace, arrivals, clock, start, wait
 
 
 def stream_forecasts(

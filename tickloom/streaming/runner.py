@@ -25,11 +25,6 @@ def clock(as_of: datetime | None) -> datetime:
     return datetime.now(UTC) if as_of is None else as_utc(as_of)
 
 
-def earliest(rows: DataFrame, column: str = "time") -> datetime | None:
-    """The least time in a column; None if there are no rows."""
-    return rows.selectExpr(f"min({column})").toArrow().column(0)[0].as_py()
-
-
 def arrivals(warehouse: Warehouse, table: str, folder: str, pace: Pace) -> DataFrame:
     """The files arriving in or below ``folder``, as a stream with the declared schema of an input table."""
     reader = warehouse.spark.readStream.schema(INPUTS[table]).option("recursiveFileLookup", True)

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, date_start, instant, midnight
 from tickloom.operators import risk
 from tickloom.operators.market_hours import Holidays
+from tickloom.operators.ranking import earliest
 from tickloom.operators.trades import daily_trade_stats
 from tickloom.session import concurrently
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import Pace, arrivals, earliest, start, wait
+from tickloom.streaming.runner import Pace, arrivals, start, wait
 
 
 def stream_orders(warehouse: Warehouse, forecast_folder: str, holidays: Holidays = None, pace: Pace = Pace()) -> None:
