@@ -33,4 +33,4 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         else:
             same = pc.equal(got, wanted).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~same | (got.is_null().to_numpy() != wanted.is_null().to_numpy()))
-        assert not wrong.size, (name, wrong.size, actual.take(wrong[:1]).to_pylist(), expected.take(wrong[:1]).to_pylist())
+        assert not wrong.size, (name, *(table.take(wrong[:1]).to_pylist() for table in (actual, expected)))

@@ -28,7 +28,8 @@ def test_drift_is_strictly_above_the_threshold(frame, at_latest_price, actual):
     rows = frame("forecasts", [forecast(1, 0, actual * 1.08), forecast(2, 0, actual * 1.09), forecast(3, 0, 1.0, "B")])
     bars = frame("bars", [bar(-9999, 100.0), bar(60, None), bar(61, 50.0), bar(100, 1.0)])
     settled = settlement.settle(settlement.schedule(rows, at(99)), bars, at(99), at_latest_price=at_latest_price)
-    assert values(settled, "forecast_id", "actual", "drift") == [(1, actual, False), (2, actual, True), (3, None, False)]
+    expected = [(1, actual, False), (2, actual, True), (3, None, False)]
+    assert values(settled, "forecast_id", "actual", "drift") == expected
 
 
 def test_a_zero_price_counts_in_every_error_but_the_relative_one(warehouse_with):

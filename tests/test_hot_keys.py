@@ -4,6 +4,7 @@ import random
 from collections import Counter, deque
 from fractions import Fraction
 from itertools import accumulate
+from operator import itemgetter
 from statistics import median
 
 import pandas as pd
@@ -31,14 +32,13 @@ def chance():
 
 
 def test_running_totals_cross_slices_and_skip_nulls(frame, chance):
-    series = {
-        key: [chance.choice([None, None, chance.randint(-99, 99)]) if step > 40 or key != "HOT" else None for step in range(size)]
-        for key, size in SIZES.items()
-    }
+    series = {key: [chance.choice([None, chance.randint(-99, 99)]) for _ in range(size)] for key, size in SIZES.items()}
+    series["HOT"][:40] = [None] * 40
     rows = [(key, step, *[value] * 5) for key, items in series.items() for step, value in enumerate(items)]
     chance.shuffle(rows)
     totals = {"a": "sum", "b": "min", "c": "max", "d": "first", "e": "last"}
-    result = running(frame("key string, step int, a long, b long, c long, d long, e long", rows), ["key"], ["step"], totals)
+    schema = "key string, step int, a long, b long, c long, d long, e long"
+    result = running(frame(schema, rows), ["key"], ["step"], totals)
 
     def so_far(items):
         seen = [item for item in items if item is not None]
@@ -68,7 +68,8 @@ def test_asof_join_takes_the_newest_row_and_breaks_ties_by_id(frame, chance, sin
     )
 
     def newest(key, time):
-        return max(((when, value) for other, when, _, value in right if other == key and when <= time), default=[None])[-1]
+        known = [(when, value) for other, when, _, value in right if other == key and when <= time]
+        return max(known)[1] if known else None
 
     assert values(joined) == sorted((key, time, probe, newest(key, time)) for key, time, probe in left)
 
@@ -129,17 +130,18 @@ def test_drawdown_remembers_a_peak_from_an_earlier_slice(frame):
 
 def test_round_trips_equal_a_first_in_first_out_queue(frame, chance):
     tickers = [key for key, size in SIZES.items() for _ in range(size)]
+    sides, quantities = ("buy", "sell"), (0.1, 0.3, 1.0, 25.0)
     trades = [
-        trade(index, chance.randint(0, 99), chance.choice(["buy", "sell"]), chance.choice([0.1, 0.3, 1.0, 25.0]), 9.0, key)
+        trade(index, chance.randint(0, 99), chance.choice(sides), chance.choice(quantities), 9.0, key)
         for index, key in enumerate(tickers)
     ]
     ignored = [trade(-1, 0, "BUY", 1.0, 9.0), trade(-2, 0, "buy", 1e-9, 9.0), trade(-3, 0, "sell", 1.0, None)]
     expected = []
     for key in SIZES:
-        ordered = sorted((row for row in trades if row["ticker"] == key), key=lambda row: (row["time"], row["trade_id"]))
+        ordered = sorted((row for row in trades if row["ticker"] == key), key=itemgetter("time", "trade_id"))
         buys, sells = (
             deque([row["trade_id"], Fraction(str(row["qty"]))] for row in ordered if row["side"] == side)
-            for side in ("buy", "sell")
+            for side in sides
         )
         while buys and sells:
             shared = min(buys[0][1], sells[0][1])

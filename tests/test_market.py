@@ -46,7 +46,7 @@ def test_candle_range_rejects_bad_times(warehouse_with, start, end):
         charts.candle_range(warehouse_with(), "1hour", start, end)
 
 
-def test_stored_timeframes_give_whole_candles_and_read_only_their_dates(spark, warehouse_with):
+def test_stored_timeframes_give_whole_candles_and_read_only_their_dates(warehouse_with):
     warehouse = warehouse_with(bars=[*BARS, (at(-3 * DAY), "A"), (at(0), "B")])
 
     def read(timeframe):
@@ -61,7 +61,8 @@ def test_stored_timeframes_give_whole_candles_and_read_only_their_dates(spark, w
 
 def test_sql_users_get_stored_candles_or_any_interval(spark, warehouse_with, frame):
     warehouse = warehouse_with(bars=BARS)
-    warehouse["candles_1hour"].replace_dates(frame("ticker string, bucket timestamp, close double", [("A", at(0), 77.0)]))
+    unlike_the_bars = frame("ticker string, bucket timestamp, close double", [("A", at(0), 77.0)])
+    warehouse["candles_1hour"].replace_dates(unlike_the_bars)
     charts.enable_sql(warehouse)
     assert values(spark.sql("SELECT close FROM ohlcv('A', '1hour')")) == [77]
     assert values(spark.sql("SELECT place, bucket FROM ohlcv('A', '5min', 2)")) == [(1, at(15)), (2, at(5))]

@@ -113,15 +113,17 @@ def test_history_skips_bad_bars_and_keeps_their_neighbours(frame):
     faults = [{"low": None}, {"volume": "n/a"}, {"date": "soon"}, {"date": "2024-02-30 10:00:00"}]
     faults += [{"date": f"{at(1):%F %T}"}, {"date": f"{at(-60 * DAY - 1):%F %T}"}]
     days = {"2024-03-11": {"4. close": "5"}, "2024-03-08": {"4. close": None}, "2024-03-07": 5, "x": {}}
+    ragged = {"s": "ok", "t": [seconds, None, 1e300, seconds], "c": [2, 9, 9], "v": ["x"]}
     rows = [
-        payload(1, "history", "flatfeed", {"s": "ok", "t": [seconds, None, 1e300, seconds], "c": [2, 9, 9], "v": ["x"]}),
+        payload(1, "history", "flatfeed", ragged),
         payload(2, "history", "flatfeed", {"s": "no_data", "t": [seconds], "c": [9]}),
         payload(3, "history", "listfeed", [*({**whole, **fault} for fault in faults), 7, {**whole, "volume": ""}]),
         payload(4, "history", "seriesfeed", {"values": [{**whole, "datetime": whole["date"], "volume": "7.9"}]}),
         payload(5, "history", "keyedfeed", {"Time Series (Daily)": days}),
         payload(6, "history", "listfeed", [whole], ticker=None),
     ]
-    assert values(records(history_entries(frame("payloads", rows), at(0))), "payload_id", "time", "close", "volume") == [
+    bars = records(history_entries(frame("payloads", rows), at(0)))
+    assert values(bars, "payload_id", "time", "close", "volume") == [
         (1, at(0), None, None),
         (1, at(0), 2, None),
         (3, at(0), 1, 0),
@@ -139,8 +141,9 @@ def test_picks_are_found_in_prose_and_validated(frame):
         pick("", symbol="b", expected_gain="2.4%", gain="2.675", explanation="word\n" * 51),
         *(pick("BRK.B"), pick("TOOLONG"), pick("C", expected_gain=200.01), pick("D", sentiment=1.001), None, 7),
     ]
+    decoy, answer = json.dumps([pick("DECOY")]), json.dumps([*items, pick("E")])
     rows = [
-        reply(1, "picks", f"Like {json.dumps([pick('DECOY')])}, here:\n```json\n{json.dumps(items + [pick('E')])}\n```"),
+        reply(1, "picks", f"Like {decoy}, here:\n```json\n{answer}\n```"),
         reply(2, "picks", json.dumps([pick("X.X")] + [pick(f"T{index}") for index in range(12)])),
         reply(3, "picks", json.dumps([pick("A")]) + " [1]"),
         reply(4, "picks", "[{" * 50_000),
@@ -164,10 +167,14 @@ def test_sentiment_is_neither_trimmed_nor_range_checked(frame):
 
 def test_recommendations_keep_their_places_and_need_a_string_ticker(frame):
     items = ["none", {"ticker": 5}, {"ticker": "5", "score": "high"}, {"ticker": "", "score": "9"}]
-    rows = [payload(1, "recommendations", "advisor", items), reply(2, "recommendations", f"\n{json.dumps(items[2:3])} ")]
-    rows.append(reply(3, "recommendations", f"Here: {json.dumps(items)}"))
+    rows = [
+        payload(1, "recommendations", "advisor", items),
+        reply(2, "recommendations", f"\n{json.dumps(items[2:3])} "),
+        reply(3, "recommendations", f"Here: {json.dumps(items)}"),
+    ]
     found = records(advice.recommendation_entries(frame("payloads", rows)))
-    assert values(found, "payload_id", "item_no", "ticker", "score") == [(1, 3, "5", None), (1, 4, "", 9), (2, 1, "5", None)]
+    expected = [(1, 3, "5", None), (1, 4, "", 9), (2, 1, "5", None)]
+    assert values(found, "payload_id", "item_no", "ticker", "score") == expected
 
 
 def test_accounts_default_absent_figures_and_reject_unusable_ones(frame):

@@ -38,7 +38,8 @@ def data_dir(data_root):
 @pytest.fixture(scope="module")
 def started(request, spark, data_dir):
     """Starts the selected tests' queries together, since one alone leaves most cores idle at this size."""
-    names = dict.fromkeys(item.callspec.params["name"] for item in request.session.items if item.module is request.module)
+    selected = (item for item in request.session.items if item.module is request.module)
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
     pool = ThreadPoolExecutor(4)
     yield {name: pool.submit(lambda query: query(spark, data_dir).toArrow(), QUERIES[name]) for name in names}
     pool.shutdown(cancel_futures=True)

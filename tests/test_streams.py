@@ -77,8 +77,10 @@ def test_quality_windows_count_late_and_repeated_forecasts_once(warehouse_with,
 
 def test_a_late_signal_moves_later_retraining_requests(warehouse_with, land):
     warehouse = warehouse_with()
-    forecasts.stream_retrain_requests(warehouse, land("signals", signal(1, 20), signal(2, 30), signal(3, 50, ticker="B")))
-    forecasts.stream_retrain_requests(warehouse, land("signals", signal(4, 0), signal(5, 50), signal(6, 79, ticker="B")))
+    first = [signal(1, 20), signal(2, 30), signal(3, 50, ticker="B")]
+    second = [signal(4, 0), signal(5, 50), signal(6, 79, ticker="B")]
+    for batch in (first, second):
+        forecasts.stream_retrain_requests(warehouse, land("signals", *batch))
     assert values(forecasts.read_retrain_requests(warehouse)) == [("A", at(0), 1), ("A", at(30), 2), ("B", at(50), 1)]
 
 

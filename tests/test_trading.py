@@ -101,7 +101,7 @@ def test_screening_twice_changes_nothing(warehouse_with):
 
 def test_each_emergency_request_is_handled_once(warehouse_with):
     def asking(account_id, action, confirmed=True):
-        return account(account_id, emergency_action=json.dumps({"action": action, "confirmed": confirmed, "reason": "r"}))
+        return account(account_id, emergency_action=json.dumps({"action": action, "confirmed": confirmed}))
 
     warehouse = warehouse_with(
         account_settings=[

@@ -27,7 +27,8 @@ def load_history(warehouse: Warehouse, as_of: datetime, days: int = LOAD_DAYS) -
 
 def choose_history(warehouse: Warehouse, as_of: datetime, days: int = LOAD_DAYS) -> tuple[DataFrame, DataFrame]:
     """The parsed responses, and the bars that `load_history` takes from them, flagged if new. Nothing is stored."""
-    entries = materialize(history_entries(warehouse.payloads(), as_of, days))
+    intraday = warehouse.payloads().where(f"source IN {backfill.INTRADAY_SOURCES}")
+    entries = materialize(history_entries(intraday, as_of, days))
     stored = warehouse["bars"].read(as_of - days * DAY, as_of)
     return entries, materialize(backfill.flag_unseen(backfill.preferred_series(records(entries)), stored))
 

@@ -3,7 +3,7 @@
 No bucket crosses UTC midnight, so each date can be rebuilt alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import bucket_start, date_range, utc_date
 from tickloom.jobs.history import LOAD_DAYS, choose_history, store_history
 from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, candles, coarsen, width
-from tickloom.session import concurrently, materialize
+from tickloom.session import concurrently
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -26,7 +26,7 @@ def build_rollups(warehouse: Warehouse) -> DataFrame:
 def refresh_rollups(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """Rebuild the candles of a range of UTC dates."""
     days = set(date_range(first, last))
-    write_rollups(warehouse, warehouse["bars"].read_dates(days))
+    write_rollups(warehouse, warehouse["bars"].read_dates(days), days)
     return read_rollups(warehouse, days)
 
 
@@ -35,7 +35,7 @@ def refresh_stale_rollups(warehouse: Warehouse) -> DataFrame:
     stored = [warehouse.read(f"candles_{timeframe}") for timeframe in STORED_TIMEFRAMES]
     bars = warehouse["bars"]
     days = {row.day for row in miscounted(bars.read(), stored, keys=()).collect()}
-    write_rollups(warehouse, bars.read_dates(days))
+    write_rollups(warehouse, bars.read_dates(days), days)
     return read_rollups(warehouse, days)
 
 
@@ -48,7 +48,7 @@ def load_late_history(warehouse: Warehouse, as_of: datetime, days: int = LOAD_DA
     bars = warehouse["bars"]
     late = bars.conform(chosen.where("inserted"))
     touched = bars.dates_of(late)
-    write_rollups(warehouse, bars.read_dates(touched).unionByName(late))
+    write_rollups(warehouse, bars.read_dates(touched).unionByName(late), touched)
     store_history(warehouse, "load", entries, chosen, as_of)
     buckets = (
         F.struct(F.lit(name).alias("timeframe"), bucket_start("time", width(name)).alias("bucket"))
@@ -59,18 +59,23 @@ def load_late_history(warehouse: Warehouse, as_of: datetime, days: int = LOAD_DA
     return read_rollups(warehouse, touched).join(counts, keys)
 
 
-def write_rollups(warehouse: Warehouse, bars: DataFrame, timeframes: Sequence[str] = STORED_TIMEFRAMES) -> None:
-    """Replace the candles of the dates that ``bars`` cover in full. Only the finest timeframe reads the bars."""
+def write_rollups(
+    warehouse: Warehouse,
+    bars: DataFrame,
+    days: Collection[date] | None = None,
+    timeframes: Sequence[str] = STORED_TIMEFRAMES,
+) -> None:
+    """Replace the candles of all or some dates, given all their ``bars``. Only the finest timeframe reads those."""
     finest, *coarser = timeframes
-    base = candles(bars, finest)
+    table = warehouse[f"candles_{finest}"]
+    table.replace_dates(candles(bars, finest))
     if coarser:
-        base = materialize(base)
-    rollups = {finest: base} | {timeframe: coarsen(base, timeframe) for timeframe in coarser}
-    writes = (partial(warehouse[f"candles_{timeframe}"].replace_dates, rows) for timeframe, rows in rollups.items())
-    concurrently(warehouse.spark, *writes)
+        finer = table.read() if days is None else table.read_dates(days)
+        writes = (partial(warehouse[f"candles_{name}"].replace_dates, coarsen(finer, name)) for name in coarser)
+        concurrently(warehouse.spark, *writes)
 
 
-def read_rollups(warehouse: Warehouse, days: set[date] | None = None, prefix: str = "candles") -> DataFrame:
+def read_rollups(warehouse: Warehouse, days: Collection[date] | None = None, prefix: str = "candles") -> DataFrame:
     """The stored candles of all three timeframes, on all or some dates."""
 
     def read(timeframe: str) -> DataFrame:

@@ -68,8 +68,9 @@ def mean_consensus(readings: DataFrame) -> DataFrame:
 
 def source_stats(entries: DataFrame) -> DataFrame:
     """Per quote poll: the tickers that each source served, that any served, and that were asked for in vain."""
+    mentions = "stack(2, requested, false, if(valid, ticker, NULL), valid) AS (ticker, valid)"
     answered = (
-        entries.selectExpr("poll_time", "if(valid, ticker, requested) AS ticker", "source", "valid")
+        entries.selectExpr("poll_time", "source", mentions)
         .groupBy(*_POLL)
         .agg(*(F.expr(f"bool_or(valid AND source = '{source}') AS {source}") for source in QUOTE_SOURCES))
     )

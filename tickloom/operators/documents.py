@@ -35,8 +35,8 @@ def forecast_documents(current: DataFrame) -> DataFrame:
 def read_forecast_documents(documents: DataFrame) -> DataFrame:
     """One row per ticker and horizon of `forecast_documents`. Empty or malformed documents give none."""
     return (
-        json.with_parsed(documents, "document", "parsed")
-        .where("parsed IS NOT NULL")
+        json.with_document(documents, "document")
+        .where("is_json")
         .select(F.inline(F.array(F.from_json("document", FORECAST_DOCUMENT, _JSON_OPTIONS))))
         .selectExpr("ticker", "time", "current_price", "explode(horizons) AS (horizon, forecast)")
         .selectExpr("ticker", "try_cast(horizon AS INT) AS horizon", "time", "current_price", "forecast.*")

@@ -64,7 +64,8 @@ def label_forecasts(current: DataFrame, bars: DataFrame, as_of: datetime) -> Dat
     return (
         with_latest_price(current, bars, as_of)
         .where("price != 0")
-        .selectExpr("ticker", "horizon", "price", "predicted_price", "try_divide(predicted_price - price, price) AS change")
+        .selectExpr("ticker", "horizon", "price", "predicted_price")
+        .withColumn("change", F.expr("try_divide(predicted_price - price, price)"))
         .withColumns({name: F.expr(rule) for name, rule in labels.items()})
     )
 

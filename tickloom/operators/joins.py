@@ -49,7 +49,8 @@ def asof_join(
     is_recent = between(since, None, "_at")
     recent = stacked = probes.unionByName(updates.where(is_recent), allowMissingColumns=True)
     if since is not None:
-        stacked = recent.unionByName(_as_one_update(updates.where(~is_recent), by, values), allowMissingColumns=True)
+        older = _as_one_update(updates.where(~is_recent), by, values, "struct(_at, _tie)" if right_id else "_at")
+        stacked = recent.unionByName(older, allowMissingColumns=True)
 
     def carry_forward(series: Series, rows: DataFrame) -> DataFrame:
         joined = series.running(rows, dict.fromkeys(values, "last")).where("_is_left")
@@ -60,8 +61,8 @@ def asof_join(
     return per_series(stacked, by, _ASOF_ORDER, carry_forward, like=recent).drop(*_ASOF_ORDER)
 
 
-def _as_one_update(updates: DataFrame, by: Sequence[str], values: Sequence[str]) -> DataFrame:
-    newest = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, struct(_at, _tie))) AS {name}") for name in values)
+def _as_one_update(updates: DataFrame, by: Sequence[str], values: Sequence[str], order: str) -> DataFrame:
+    newest = (F.expr(f"max_by({name}, if({name} IS NULL, NULL, {order})) AS {name}") for name in values)
     return updates.groupBy(*by).agg(*newest, *(F.max(name).alias(name) for name in _ASOF_ORDER))
 
 

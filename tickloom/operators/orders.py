@@ -106,7 +106,8 @@ def closed_order_history(order_records: DataFrame, limit: int = 50, ticker: str
     final = last_per_key(order_records, ["account_id", "broker_order_id"], ["poll_time", "payload_id", "position"])
     if ticker is not None:
         final = final.where(F.col("ticker") == ticker.upper())
-    newest = top_per_key(final, ["account_id"], [F.desc("filled_at"), "broker_order_id"], min(limit, MAX_HISTORY_ORDERS))
+    newest_first = [F.desc("filled_at"), "broker_order_id"]
+    newest = top_per_key(final, ["account_id"], newest_first, min(limit, MAX_HISTORY_ORDERS))
     details = ("ticker", "side", "quantity", "price", "filled_at", "status", "order_type")
     return newest.selectExpr("account_id", "place", "broker_order_id", *details)
 

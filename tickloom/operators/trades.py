@@ -88,7 +88,7 @@ def round_trips(trades: DataFrame, as_of: datetime) -> DataFrame:
     )
     legs = distinct_trades(usable, "ticker", "side", "qty", "current_price AS price")
     matched = per_series(legs, ["account_id", "ticker"], ["time", "trade_id"], _match, like=usable)
-    return matched.selectExpr(
+    return matched.withColumn("held_minutes", F.abs(elapsed("buy.time", "sell.time", MINUTE))).selectExpr(
         "buy.trade_id AS buy_trade_id",
         "sell.trade_id AS sell_trade_id",
         "account_id",
@@ -98,9 +98,8 @@ def round_trips(trades: DataFrame, as_of: datetime) -> DataFrame:
         "sell.price AS sell_price",
         "double(shared) * (sell.price - buy.price) AS pnl",
         "if((buy.time, buy.trade_id) < (sell.time, sell.trade_id), 'long', 'short') AS direction",
-        "buy.time AS bought",
-        "sell.time AS sold",
-    ).withColumn("held_minutes", F.abs(elapsed("bought", "sold", MINUTE))).drop("bought", "sold")
+        "held_minutes",
+    )
 
 
 def realized_pnl(trips: DataFrame) -> DataFrame:
@@ -136,7 +135,5 @@ def _match(series: Series, legs: DataFrame) -> DataFrame:
         )
     )
     met = series.ordered_by(["first_unit", "side"], stretches).running(stretches, dict.fromkeys(sides, "last"))
-    return (
-        met.where("buy.last_unit > first_unit AND sell.last_unit > first_unit")
-        .withColumn("shared", F.expr("least(buy.last_unit, sell.last_unit) - first_unit"))
-    )
+    overlapping = met.where("buy.last_unit > first_unit AND sell.last_unit > first_unit")
+    return overlapping.withColumn("shared", F.expr("least(buy.last_unit, sell.last_unit) - first_unit"))

@@ -36,7 +36,7 @@ def candle_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """A week of the watched tickers' candles: hourly ones from the stored table, half-hourly ones from bars."""
     warehouse = fresh_warehouse(spark, data_dir)
     days = date_range(*(as_utc(bound).date() for bound in CHART_RANGE))
-    rollups.write_rollups(warehouse, warehouse["bars"].read_dates(days), ["1hour"])
+    rollups.write_rollups(warehouse, warehouse["bars"].read_dates(days), days, ["1hour"])
     watched = warehouse.read("account_settings").selectExpr("explode(watchlist) AS ticker").distinct()
     hourly, half_hourly = (charts.candle_range(warehouse, name, *CHART_RANGE, watched) for name in ("1hour", "30min"))
     return hourly.unionByName(half_hourly)

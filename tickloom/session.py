@@ -18,6 +18,8 @@ MAX_CONCURRENT_ACTIONS = 8
 JOB_SETTINGS = {
     # Lookups by ticker or account leave their hot keys to adaptive execution.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Responses and series compress so well that a megabyte of them is still seconds of work.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles a longer method, so wide projections run faster outside whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A JSON object that repeats a key is still valid.
@@ -32,6 +34,7 @@ SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     "spark.ui.enabled": "false",
 }
 

@@ -62,8 +62,9 @@ def _labelled_bars() -> Column:
 
     keys = LAYOUTS["flatfeed"]
     columns = F.arrays_zip(*(F.coalesce(json.elements(f"members.{key}"), F.array()).alias(key) for key in ("t", *keys)))
+    names = F.lit(list(keys))
     zipped = F.transform(
-        columns, lambda bar: labelled(bar["t"], F.map_from_arrays(F.lit(list(keys)), F.array(*(bar[key] for key in keys))))
+        columns, lambda bar: labelled(bar["t"], F.map_from_arrays(names, F.array(*(bar[key] for key in keys))))
     )
     rows = F.when(F.expr("source = 'listfeed'"), F.col("elements")).otherwise(json.elements("members.values"))
     days = F.map_entries(json.members(F.expr("members['Time Series (Daily)']")))

@@ -43,9 +43,8 @@ _IS_READING = "coalesce(ticker != '' AND price != 0, false)"
 
 def quote_entries(payloads: DataFrame) -> DataFrame:
     """The entries of 'quote' responses. A valid one has a ticker and a numeric, non-zero price."""
-    by_ticker = (
-        F.when(F.expr("source = 'mapfeed'"), json.members("members.prices"))
-        .when(F.expr("source = 'seriesfeed' AND requested IS NULL"), F.col("members"))
+    by_ticker = F.when(F.expr("source = 'mapfeed'"), json.members("members.prices")).when(
+        F.expr("source = 'seriesfeed' AND requested IS NULL"), F.col("members")
     )
     items = decode(payloads, "quote").select("*", F.posexplode_outer(by_ticker).alias("position", "key", "value"))
     quote = (

@@ -31,7 +31,8 @@ def stream_forecasts(
 
     def rescore(batch: DataFrame) -> None:
         known = tails.read() if tails.exists() else scoring_tails(warehouse.read("bars"))
-        merged = tails.conform(known, "true AS stored").unionByName(tails.conform(batch, "false AS stored"))
+        arrived = tails.conform(scoring_tails(batch), "false AS stored")
+        merged = tails.conform(known, "true AS stored").unionByName(arrived)
         newest = tails.publish(scoring_tails(last_per_key(merged, ["ticker", "time"], ["stored"])))
         tickers = batch.selectExpr("ticker").distinct()
         made = predict(warehouse, newest.join(tickers, "ticker", "left_semi"), context, None, kind)
