@@ -55,6 +55,13 @@ def test_a_hot_key_is_spread_over_tasks(frame):
     assert sum(per_task.values()) == 3000 and max(per_task.values()) < 1500
 
 
+def test_keys_with_very_different_numbers_of_slices_are_all_exact(spark):
+    key = "CASE WHEN id < 40000 THEN 0 WHEN id < 41000 THEN 40000 ELSE 41000 END AS first_id"
+    rows = spark.range(41_200).selectExpr(key, "id", "1 AS seen")
+    counted = running(rows, ["first_id"], ["id"], {"seen": "sum"})
+    assert values(counted, "count(*)", "count_if(seen = id - first_id + 1)") == [(41_200, 41_200)]
+
+
 @pytest.mark.parametrize("since", [None, 50])
 def test_asof_join_takes_the_newest_row_and_breaks_ties_by_id(frame, chance, since):
     left = [(key, at(chance.randint(50, 99)), index) for key, size in SIZES.items() for index in range(size)]

@@ -197,7 +197,8 @@ def test_an_empty_newest_list_means_no_positions(frame):
         for index, (account, minutes, body) in enumerate(polls)
     ]
     found = open_positions(frame("payloads", rows), at(5))
-    assert values(found, "account_id", "item_no", "side", "quantity", "unrealized_pnl_percent") == [(2, 2, "long", -2, 25)]
+    columns = ("account_id", "item_no", "side", "quantity", "unrealized_pnl_percent")
+    assert values(found, *columns) == [(2, 2, "long", -2, 25)]
 
 
 def test_order_history_filters_by_ticker_before_its_limit(frame):

@@ -37,12 +37,12 @@ def test_each_limit_rejects_in_its_turn_and_rejections_use_no_budget(spark, fram
     # Batches of two rows make the ledger cross batch boundaries.
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
     try:
-        judged = values(risk.apply_risk_limits(candidates), "account_id", "run_time", "ticker", "decision", "spent")
+        decided = values(risk.apply_risk_limits(candidates), "account_id", "run_time", "ticker", "decision", "spent")
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     for index, (_, decisions) in enumerate(cases):
-        assert [row[3] for row in judged if row[0] == index] == ["market_closed", *decisions]
-    assert [row[4] for row in judged if row[0] == 0] == [0, 600, 600, 1000, 1000, 1000, 1000, 1]
+        assert [row[3] for row in decided if row[0] == index] == ["market_closed", *decisions]
+    assert [row[4] for row in decided if row[0] == 0] == [0, 600, 600, 1000, 1000, 1000, 1000, 1]
 
 
 def test_orders_of_an_earlier_run_count_against_the_limits(warehouse_with):

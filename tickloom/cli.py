@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -124,6 +125,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that ``arguments`` name, and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tickloom").setLevel(logging.INFO)
     job, root, inputs, master, show = (options.pop(name) for name in ("job", "warehouse", "inputs", "master", "show"))
     result = job(Warehouse(build_session(master), root, inputs), **options)
     if result is not None and show > 0:

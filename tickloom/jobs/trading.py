@@ -19,10 +19,10 @@ FORECAST, MAX_HOLD_TIME, EMERGENCY_CLOSE = "forecast", "max_hold_time", "emergen
 def auto_trade(
     warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None, holidays: Holidays = None
 ) -> DataFrame:
-    """Judge the forecast cycles of a time range, issue the accepted orders and record each account's risk state.
+    """Decide the forecast cycles of a time range, issue the accepted orders and record each account's risk state.
 
     Issued orders cannot be taken back. Those of earlier runs count against their day's limits, and the cycles up
-    to an account's last order of a day are not judged again, even if a late forecast has arrived for them.
+    to an account's last order of a day are not decided again, even if a late forecast has arrived for them.
     """
 
     def issued() -> DataFrame:

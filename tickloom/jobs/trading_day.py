@@ -1,5 +1,6 @@
 """A whole trading day as one job that can be stopped and resumed."""
 
+import logging
 from collections.abc import Callable
 from datetime import date, datetime
 from functools import partial, reduce
@@ -14,6 +15,8 @@ from tickloom.session import concurrently
 from tickloom.sources.files import Folder
 from tickloom.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 class Step(NamedTuple):
     """A job, its arguments besides the warehouse, and the main table it writes."""
@@ -22,6 +25,10 @@ class Step(NamedTuple):
     arguments: dict[str, object]
     table: str
 
+    @property
+    def name(self) -> str:
+        return self.job.__name__
+
 
 def run_trading_day(
     warehouse: Warehouse, as_of: datetime, since: date | None = None, holidays: Holidays = None
@@ -35,9 +42,12 @@ def run_trading_day(
 
     def run(chain: list[Step]) -> None:
         for step in chain:
-            if not markers.child(step.job.__name__).exists():
-                step.job(warehouse, **step.arguments)
-                markers.mark(step.job.__name__)
+            if markers.child(step.name).exists():
+                logger.info("%s is already done", step.name)
+                continue
+            step.job(warehouse, **step.arguments)
+            markers.mark(step.name)
+            logger.info("%s finished", step.name)
 
     ingestion = _ingestion(as_of, since)
     context, *_ = concurrently(
@@ -47,7 +57,7 @@ def run_trading_day(
     concurrently(warehouse.spark, *(partial(run, chain) for chain in analysis))
 
     def describe(step: Step) -> DataFrame:
-        names = (f"'{step.job.__name__}' AS step", f"'{step.table}' AS table_name")
+        names = (f"'{step.name}' AS step", f"'{step.table}' AS table_name")
         return warehouse.read(step.table).selectExpr(*names, "count(*) AS row_count")
 
     descriptions = (partial(describe, step) for chain in ingestion + analysis for step in chain)

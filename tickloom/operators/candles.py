@@ -6,10 +6,10 @@ The open is the earliest bar's and the close the latest bar's, even if null. Hig
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start
+from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start, micros
 from tickloom.operators.series import running
 
 TIMEFRAMES = {
@@ -62,39 +62,39 @@ def chart_candles(bars: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES)
     """Each ticker's newest candles at several timeframes, numbered oldest first, with null volume as 0.
 
     ``limit`` is clamped to 1..`MAX_CHART_CANDLES`. Bars are first merged into the finest candles, which the
-    calendar bounds per ticker. One walk back through those finds each one's age in every timeframe, so that
-    only candles that will be shown are ever made.
+    calendar bounds per ticker. One walk through those finds each one's place in every timeframe, so that only
+    candles that will be shown are ever made.
     """
     if not timeframes:
         raise ValueError("name at least one timeframe")
     names, limit = list(dict.fromkeys(timeframes)), min(max(limit, 1), MAX_CHART_CANDLES)
-    backwards = Window.partitionBy("ticker").orderBy(F.desc("time"))
-    ages, memberships = {}, []
+    by_time = "PARTITION BY ticker ORDER BY time"
+    places, memberships = {}, []
     for index, name in enumerate(names):
-        starts_bucket = ~bucket_start("time", width(name)).eqNullSafe(bucket_start("later", width(name)))
-        ages[f"age_{index}"] = F.count_if(starts_bucket).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
-        memberships.append(F.struct(F.lit(index), bucket_start("time", width(name)), F.col(f"age_{index}").cast("int")))
-    shown = (
+        buckets = f"count_if(gap IS NULL OR gap > pmod(unix_micros(time), {micros(width(name))}))"
+        so_far = f"{buckets} OVER ({by_time} ROWS UNBOUNDED PRECEDING)"
+        in_all = f"{buckets} OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        places[f"place_{index}"] = F.expr(f"int({so_far} - greatest({in_all} - {limit}, 0))")
+        bucket = bucket_start("time", width(name)).alias("bucket")
+        memberships.append(F.struct(F.lit(index).alias("frame"), bucket, F.col(f"place_{index}").alias("place")))
+    return (
         candles(bars, min(names, key=width))
         .withColumnRenamed("bucket", "time")
-        .withColumn("later", F.lag("time").over(backwards))
-        .withColumns(ages)
-        .select("ticker", "time", *OHLCV, F.inline(F.array(*memberships)).alias("frame", "bucket", "age"))
-        .where(f"age <= {limit}")
-        .groupBy("ticker", "frame", "bucket", "age")
+        .withColumn("gap", F.expr(f"unix_micros(time) - unix_micros(lag(time) OVER ({by_time}))"))
+        .withColumns(places)
+        .select("ticker", "time", *OHLCV, F.inline(F.array(*memberships)))
+        .where("place >= 1")
+        .groupBy("ticker", "frame", "bucket", "place")
         .agg(*measures())
-    )
-    return shown.withColumn("oldest", F.max("age").over(Window.partitionBy("ticker", "frame"))).selectExpr(
-        "ticker",
-        f"array({', '.join(map(repr, names))})[frame] AS timeframe",
-        "bucket",
-        "open",
-        "high",
-        "low",
-        "close",
-        "coalesce(volume, 0) AS volume",
-        "oldest - age + 1 AS place",
-        "unix_seconds(bucket) AS epoch_seconds",
+        .selectExpr(
+            "ticker",
+            f"array({', '.join(map(repr, names))})[frame] AS timeframe",
+            "bucket",
+            *OHLCV,
+            "place",
+            "unix_seconds(bucket) AS epoch_seconds",
+        )
+        .fillna(0, "volume")
     )
 
 

@@ -49,7 +49,7 @@ def current_forecasts(forecasts: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def label_forecasts(current: DataFrame, bars: DataFrame, as_of: datetime) -> DataFrame:
-    """Judge forecasts against the latest price: ``change``, ``confidence``, ``trend`` and ``volatility``.
+    """Compare forecasts with the latest price: ``change``, ``confidence``, ``trend`` and ``volatility``.
 
     Tickers without a non-zero price are left out.
     """

@@ -28,7 +28,7 @@ LIMITS = ("daily_cap", "per_run", "per_ticker", "cooldown_minutes")
 _GATE = """CASE WHEN NOT market_open THEN 'market_closed'
                 WHEN enabled IS NOT TRUE THEN 'disabled'
                 WHEN emergency_stop THEN 'risk_blocked' END"""
-# Marks the orders of earlier runs, which use up limits but are not judged again.
+# Marks the orders of earlier runs, which use up limits but are not decided again.
 _ISSUED = "issued"
 _MINUTE_MICROS = micros(MINUTE)
 _ORDER_FIELDS = {
@@ -110,7 +110,7 @@ def after_last_order(candidates: DataFrame, issued: DataFrame) -> DataFrame:
 
 
 def apply_risk_limits(candidates: DataFrame, holidays: Holidays = None, issued: DataFrame | None = None) -> DataFrame:
-    """Judge `order_candidates`, adding ``decision``, and the day's ``spent`` and ``order_no`` through each row.
+    """Decide `order_candidates`, adding ``decision``, and the day's ``spent`` and ``order_no`` through each row.
 
     A rejected candidate uses no budget, so this is an ordered walk per account and UTC day rather than a
     running sum. The sorted rows stream through it; a task holds only the `Ledger` of the day it is on.
@@ -128,7 +128,7 @@ def apply_risk_limits(candidates: DataFrame, holidays: Holidays = None, issued:
         .fillna(0, list(LIMITS))
         .repartition("account_id", "day")
         .sortWithinPartitions("account_id", "moment", F.col("gate") != _ISSUED, "ticker")
-        .mapInArrow(_judge, f"{schema}, decision string, spent double, order_no int")
+        .mapInArrow(_walk_ledgers, f"{schema}, decision string, spent double, order_no int")
     )
 
 
@@ -189,7 +189,7 @@ class Ledger:
         self.last_order[ticker] = self.run_time
 
 
-def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _walk_ledgers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inputs = ("account_id", "day", "moment", "gate", "ticker", "notional", *LIMITS)
     ledger, ledger_key = Ledger(), None
     for batch in batches:

@@ -11,6 +11,7 @@ from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -23,6 +24,8 @@ SLICE_ROWS_SETTING = "spark.tickloom.sliceRows"
 MIN_SLICES = 8
 # The most cut points that are ever collected and broadcast, whatever the size of the input.
 MAX_CUTS = 200_000
+# Cut points are searched as a tree with this many branches per node, so a row never carries more than one node.
+_BRANCHES = 64
 
 _ACCUMULATORS = {
     "sum": F.sum,
@@ -88,12 +91,19 @@ class Series:
         return rows
 
 
+class _SearchLevel(NamedTuple):
+    """One level of every long key's search tree: ``nodes`` numbered in ``_slice``, each with its sorted ``_cuts``."""
+
+    nodes: DataFrame
+    most_cuts: int
+
+
 @dataclass(frozen=True)
 class SlicedSeries(Series):
-    """Long series, split at sampled positions. ``cuts`` has the keys and their sorted positions."""
+    """Long series, split at sampled positions. ``long_keys`` has the keys and each one's ``_cut_count``."""
 
-    cuts: DataFrame
-    most_cuts: int
+    long_keys: DataFrame
+    levels: Sequence[_SearchLevel]
 
     def running(self, rows: DataFrame, totals: Mapping[str, str]) -> DataFrame:
         """Start every slice with one extra row that holds the totals of all slices before it."""
@@ -105,7 +115,7 @@ class SlicedSeries(Series):
 
     def counted(self, rows: DataFrame, name: str) -> DataFrame:
         """Aggregate and look up; there are fewer long keys than `MAX_CUTS`."""
-        return self._look_up(rows, rows.groupBy(*self.keys).agg(F.count("*").alias(name)), name)
+        return _look_up(rows, rows.groupBy(*self.keys).agg(F.count("*").alias(name)), self.keys, name)
 
     def framed(self, rows: DataFrame, job: WindowJob, before: int, after: int = 0) -> DataFrame:
         return self.in_blocks(rows, job, max(slice_rows(rows.sparkSession), before + after), before, after)
@@ -119,22 +129,21 @@ class SlicedSeries(Series):
     def _distribute(self, rows: DataFrame, part: str) -> DataFrame:
         return spread(rows, *self.keys, part)
 
-    def _look_up(self, rows: DataFrame, per_key: DataFrame, name: str) -> DataFrame:
-        if self.keys:
-            return rows.join(F.broadcast(per_key), list(self.keys), "left")
-        return rows.withColumn(name, per_key.scalar())
-
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, the number of cuts at or before the row, by binary search."""
-        rows = self._look_up(rows, self.cuts, "_cuts").withColumn("_slice", F.lit(0))
+        """Add ``_slice``, the number of cuts at or before the row, by a binary search within one node per level."""
         position = f"struct({', '.join(self.order)})"
-        for power in reversed(range(self.most_cuts.bit_length())):
-            passed = f"get(_cuts, _slice + {2**power - 1}) <= {position}"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if({passed}, {2**power}, 0)"))
-        return rows.drop("_cuts")
+        rows = rows.withColumn("_slice", F.lit(0))
+        for depth, (nodes, most_cuts) in enumerate(self.levels):
+            rows = _look_up(rows, nodes, [*self.keys, "_slice"] if depth else self.keys, "_cuts")
+            rows = rows.withColumn("_branch", F.lit(0))
+            for power in reversed(range(most_cuts.bit_length())):
+                passed = f"get(_cuts, _branch + {2**power - 1}) <= {position}"
+                rows = rows.withColumn("_branch", F.expr(f"_branch + if({passed}, {2**power}, 0)"))
+            rows = rows.selectExpr("* EXCEPT (_cuts, _branch, _slice)", f"_slice * {_BRANCHES} + _branch AS _slice")
+        return rows
 
     def _totals_before(self, sliced: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-        every_slice = self.cuts.selectExpr(*self.keys, "explode(sequence(0, size(_cuts))) AS _slice")
+        every_slice = self.long_keys.selectExpr(*self.keys, "explode(sequence(0, _cut_count)) AS _slice")
         per_slice = (
             sliced.where(" OR ".join(f"{name} IS NOT NULL" for name in totals))
             .unionByName(every_slice, allowMissingColumns=True)
@@ -163,7 +172,7 @@ def per_series(
     series = _sample(rows if like is None else like, keys, order, MIN_SLICES)
     if not keys or not isinstance(series, SlicedSeries):
         return job(series, rows)
-    long_keys = F.broadcast(series.cuts.select(*keys))
+    long_keys = F.broadcast(series.long_keys)
     ordinary = job(Series(keys, order), rows.join(long_keys, list(keys), "left_anti"))
     return ordinary.unionByName(job(series, rows.join(long_keys, list(keys), "left_semi")))
 
@@ -184,6 +193,13 @@ def _accumulate(rows: DataFrame, totals: Mapping[str, str], window: WindowSpec,
     return rows.withColumns({name: _ACCUMULATORS[how](name).over(so_far) for name, how in totals.items()})
 
 
+def _look_up(rows: DataFrame, bounded: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name`` from a table whose size `MAX_CUTS` bounds."""
+    if keys:
+        return rows.join(F.broadcast(bounded.select(*keys, name)), list(keys), "left")
+    return rows.withColumn(name, bounded.select(name).scalar())
+
+
 def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slices: int) -> Series:
     """Draw about one row per slice; the rows drawn from a long key become its cut points."""
     spark = rows.sparkSession
@@ -198,9 +214,31 @@ def _sample(rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slic
     cuts = defaultdict(list)
     for row in drawn.to_pylist():
         cuts[tuple(row[key] for key in keys)].append(row["_cut"])
-    long = [{**dict(zip(keys, key)), "_cuts": found} for key, found in cuts.items() if len(found) >= min_slices]
+    long = {key: found for key, found in cuts.items() if len(found) >= min_slices}
     if not long:
         return Series(keys, order)
     *key_fields, cut_field = drawn.schema
-    table = pa.Table.from_pylist(long, pa.schema([*key_fields, ("_cuts", pa.list_(cut_field.type))]))
-    return SlicedSeries(keys, order, spark.createDataFrame(table), max(len(row["_cuts"]) for row in long))
+
+    def table(records: Sequence[tuple], *fields: tuple[str, pa.DataType]) -> DataFrame:
+        return spark.createDataFrame(pa.table(list(zip(*records)), schema=pa.schema([*key_fields, *fields])))
+
+    levels = [
+        _SearchLevel(
+            table(nodes, ("_slice", pa.int32()), ("_cuts", pa.list_(cut_field.type))),
+            most_cuts=max(len(node_cuts) for *_, node_cuts in nodes),
+        )
+        for nodes in _tree_levels(long)
+    ]
+    long_keys = table([(*key, len(found)) for key, found in long.items()], ("_cut_count", pa.int32()))
+    return SlicedSeries(keys, order, long_keys, levels)
+
+
+def _tree_levels(cuts: Mapping[tuple, list]) -> list[list[tuple]]:
+    """The search trees' nodes as (*key, number, cuts), level by level from the roots."""
+    nodes = [
+        (*key, number, found[start : start + _BRANCHES - 1])
+        for key, found in cuts.items()
+        for number, start in enumerate(range(0, len(found), _BRANCHES))
+    ]
+    separators = {key: found[_BRANCHES - 1 :: _BRANCHES] for key, found in cuts.items()}
+    return [*_tree_levels(separators), nodes] if any(separators.values()) else [nodes]

@@ -21,7 +21,7 @@ class Pace:
 
 
 def clock(as_of: datetime | None) -> datetime:
-    """The time by which a batch is judged: ``as_of`` in a replay, and the present in a live stream."""
+    """The time at which a batch counts as handled: ``as_of`` in a replay, and the present in a live stream."""
     return datetime.now(UTC) if as_of is None else as_utc(as_of)
 
 
@@ -38,10 +38,13 @@ def start(
 ) -> StreamingQuery:
     """Pass each batch of new or changed rows to ``handle``, resuming from the progress saved under ``name``."""
     trigger = {"availableNow": True} if pace.every is None else {"processingTime": pace.every}
+    # A stateful stream's own session turns adaptive execution off, which the writers need to size their files.
+    # A union runs in the session of its left side.
+    nothing = warehouse.spark.range(0).limit(0).drop("id")
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{warehouse.root}/stream_progress/{name}")
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(lambda batch, _: handle(nothing.unionByName(batch, allowMissingColumns=True)))
         .trigger(**trigger)
         .start()
     )

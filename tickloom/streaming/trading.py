@@ -16,12 +16,12 @@ from tickloom.streaming.runner import Pace, arrivals, start, wait
 def stream_orders(warehouse: Warehouse, forecast_folder: str, holidays: Holidays = None, pace: Pace = Pace()) -> None:
     """Store arriving forecasts and turn them into accepted orders under each account's risk limits.
 
-    A batch is judged from its earliest forecast on, and only on its own dates. The orders before that carry the
+    A batch is decided from its earliest forecast on, and only on its own dates. The orders before that carry the
     risk state. A late forecast therefore revises the rest of its day and may withdraw orders.
     """
     forecasts, orders = warehouse["forecasts"], warehouse["live_orders"]
 
-    def judge(batch: DataFrame) -> None:
+    def decide(batch: DataFrame) -> None:
         first, days, _ = concurrently(
             warehouse.spark,
             lambda: earliest(batch),
@@ -36,7 +36,7 @@ def stream_orders(warehouse: Warehouse, forecast_folder: str, holidays: Holidays
         decisions = risk.apply_risk_limits(candidates, holidays, issued=stored.where(is_final))
         orders.replace(stored.where(~is_final), decisions.where("decision = 'accepted'"))
 
-    wait(start(warehouse, "orders", arrivals(warehouse, "forecasts", forecast_folder, pace), judge, pace))
+    wait(start(warehouse, "orders", arrivals(warehouse, "forecasts", forecast_folder, pace), decide, pace))
 
 
 def stream_trade_stats(warehouse: Warehouse, trade_folder: str, pace: Pace = Pace()) -> None:
