@@ -67,7 +67,8 @@ def test_sql_users_get_stored_candles_or_any_interval(spark, warehouse_with, fra
     assert values(spark.sql("SELECT close FROM ohlcv('A', '1hour')")) == [77]
     assert values(spark.sql("SELECT place, bucket FROM ohlcv('A', '5min', 2)")) == [(1, at(15)), (2, at(5))]
     assert values(spark.sql("SELECT bucket FROM ohlcv('A', '1 week')")) == [as_utc("2024-03-11")]
-    for text in ("often", "-5 minutes", "1 month"):
+    assert values(spark.sql("SELECT bucket FROM ohlcv('A', '3 months')")) == [as_utc("2024-01-01")]
+    for text in ("often", "-5 minutes", "1 month 1 day"):
         with pytest.raises(Exception, match="not a positive interval"):
             spark.sql("SELECT * FROM ohlcv('A', :text)", {"text": text}).collect()
 

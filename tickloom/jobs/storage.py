@@ -91,7 +91,7 @@ def _compact(table: DatedTable, first_warm: date, cluster_by: Sequence[str]) ->
         return
     order = ["date", *cluster_by, F.desc(table.time_column)]
     with backups.temporary_child() as backup:
-        table.read_written(days).write.parquet(backup.path)
+        backup.write(table.read_written(days))
         rows = table.spark.read.schema(table.schema).parquet(backup.path)
         clustered = rows.withColumn("date", utc_date(table.time_column)).repartitionByRange(*order)
         table.writer(clustered.sortWithinPartitions(*order), COLD_CODEC).mode("overwrite").save()

@@ -30,13 +30,18 @@ class Step(NamedTuple):
         return self.job.__name__
 
 
+# Chains of steps that run side by side. Steps that depend on each other or write the same table share a chain.
+Stage = list[list[Step]]
+
+
 def run_trading_day(
     warehouse: Warehouse, as_of: datetime, since: date | None = None, holidays: Holidays = None
 ) -> DataFrame:
     """Ingest, backfill, train, forecast, settle, decide orders and publish reports for the day of ``as_of``.
 
-    ``since`` limits ingestion to the polls from that date on. Each finished step leaves a marker, and a second
-    run for the same ``as_of`` skips those. Returns each step's main table and its row count.
+    ``since`` limits ingestion and settlement to the polls and forecasts from that date on. Each finished step
+    leaves a marker, and a second run for the same ``as_of`` skips those. Returns each step's main table and its
+    row count.
     """
     markers = Folder(warehouse.spark, f"{warehouse.root}/trading_days/{as_utc(as_of):%Y%m%dT%H%M%S}")
 
@@ -49,23 +54,24 @@ def run_trading_day(
             markers.mark(step.name)
             logger.info("%s finished", step.name)
 
+    def run_stage(stage: Stage) -> None:
+        concurrently(warehouse.spark, *(partial(run, chain) for chain in stage))
+
     ingestion = _ingestion(as_of, since)
-    context, *_ = concurrently(
-        warehouse.spark, lambda: training.load_context(warehouse), *(partial(run, chain) for chain in ingestion)
-    )
-    analysis = _analysis(as_of, holidays, context)
-    concurrently(warehouse.spark, *(partial(run, chain) for chain in analysis))
+    context, _ = concurrently(warehouse.spark, partial(training.load_context, warehouse), partial(run_stage, ingestion))
+    analysis, decisions = _analysis(as_of, context), _decisions(as_of, since, holidays)
+    run_stage(analysis)
+    run_stage(decisions)
 
     def describe(step: Step) -> DataFrame:
         names = (f"'{step.name}' AS step", f"'{step.table}' AS table_name")
         return warehouse.read(step.table).selectExpr(*names, "count(*) AS row_count")
 
-    descriptions = (partial(describe, step) for chain in ingestion + analysis for step in chain)
+    descriptions = (partial(describe, step) for chain in ingestion + analysis + decisions for step in chain)
     return reduce(DataFrame.unionByName, concurrently(warehouse.spark, *descriptions))
 
 
-def _ingestion(as_of: datetime, since: date | None) -> list[list[Step]]:
-    """Chains of steps that run side by side. Steps that write the same table share a chain."""
+def _ingestion(as_of: datetime, since: date | None) -> Stage:
     now, recent = {"as_of": as_of}, {"since": since}
     return [
         [Step(quotes.ingest_quotes, recent, "latest_quotes"), Step(history.backfill_history, now, "bars")],
@@ -74,17 +80,12 @@ def _ingestion(as_of: datetime, since: date | None) -> list[list[Step]]:
     ]
 
 
-def _analysis(as_of: datetime, holidays: Holidays, context: DataFrame) -> list[list[Step]]:
+def _analysis(as_of: datetime, context: DataFrame) -> Stage:
     now = {"as_of": as_of}
     return [
         [
             Step(training.train_pooled_models, {**now, "cause": "daily", "context": context}, "pooled_models"),
             Step(forecasting.generate_forecasts, {**now, "context": context}, "current_forecasts"),
-            Step(forecasting.settle_forecasts, now, "settlements"),
-            Step(forecasting.publish_forecast_quality, now, "forecast_quality"),
-            Step(forecasting.publish_trading_signals, now, "trading_signals"),
-            Step(trading.auto_trade, {"start": midnight(as_of), "end": as_of, "holidays": holidays}, "risk_state"),
-            Step(trading.close_expired_positions, now, "orders"),
         ],
         [
             Step(rollups.refresh_stale_rollups, {}, "candles_15min"),
@@ -98,3 +99,18 @@ def _analysis(as_of: datetime, holidays: Holidays, context: DataFrame) -> list[l
             Step(reports.publish_portfolio_summary, now, "portfolio_summary"),
         ],
     ]
+
+
+def _decisions(as_of: datetime, since: date | None, holidays: Holidays) -> Stage:
+    now = {"as_of": as_of}
+    return [
+        [Step(forecasting.settle_forecasts, {**now, "made_since": since and midnight(since)}, "settlements")],
+        [
+            Step(forecasting.publish_forecast_quality, now, "forecast_quality"),
+            Step(forecasting.publish_trading_signals, now, "trading_signals"),
+        ],
+        [
+            Step(trading.auto_trade, {"start": midnight(as_of), "end": as_of, "holidays": holidays}, "risk_state"),
+            Step(trading.close_expired_positions, now, "orders"),
+        ],
+    ]

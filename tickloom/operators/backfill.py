@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, instant, lookback, micros
 from tickloom.operators.ranking import first_per_key, number_all
+from tickloom.session import materialize
 
 # A ticker is well covered with this many bars in this many days.
 COVERAGE_DAYS = 14
@@ -31,21 +32,15 @@ def coverage(bars: DataFrame, as_of: datetime, days: int = COVERAGE_DAYS, min_ba
 
     In ``degraded_mode`` no ticker has ``min_bars``, and the `DEGRADED_TICKERS` with most bars are included instead.
     """
-    counts = (
+    counts = materialize(
         bars.where(lookback(as_of, days * DAY))
         .groupBy("ticker")
         .agg(F.expr("count(*) AS row_count"), F.expr("min(time) AS first_time"), F.expr("max(time) AS last_time"))
     )
-    fallback = (
-        counts.orderBy(F.desc("row_count"), "ticker")
-        .limit(DEGRADED_TICKERS)
-        .selectExpr(f"if(max(row_count) < {min_bars}, collect_list(ticker), NULL)")
-    )
-    return counts.withColumn("fallback", fallback.scalar()).selectExpr(
-        *counts.columns,
-        f"coalesce(array_contains(fallback, ticker), row_count >= {min_bars}) AS included",
-        "fallback IS NOT NULL AS degraded_mode",
-    )
+    largest = counts.orderBy(F.desc("row_count"), "ticker").take(DEGRADED_TICKERS)
+    degraded = all(row.row_count < min_bars for row in largest)
+    included = F.col("ticker").isin([row.ticker for row in largest]) if degraded else F.col("row_count") >= min_bars
+    return counts.withColumns({"included": included, "degraded_mode": F.lit(degraded)})
 
 
 def sparse_tickers(

@@ -1,25 +1,27 @@
 """Candles for SQL users: the table function ``ohlcv(symbol, timeframe, n DEFAULT 100)``."""
 
 from collections.abc import Mapping
-from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.times import micros
+# Fixed buckets are counted from a Monday, so that weekly candles start on one; monthly ones from that January.
+BUCKET_ORIGIN = "2000-01-03"
+# Short unit names that interval text may use.
+UNIT_ALIASES = {"seconds": "s|secs?", "minutes": "m|mins?", "hours": "h|hrs?", "days": "d", "weeks": "w"}
 
-# Buckets are counted from a Monday, so that weekly candles start on one.
-BUCKET_ORIGIN = datetime(2000, 1, 3, tzinfo=UTC)
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+_UTC_MONTH = f"trunc(date(timestampadd(MICROSECOND, unix_micros(time), {_EPOCH})), 'month')"
 
-# Interval text such as '45 minutes', '1 week 2 days' or '5min' in microseconds. Months have no fixed length.
-_WIDTH_FUNCTION = r"""
-CREATE OR REPLACE TEMPORARY FUNCTION ohlcv_interval(timeframe STRING) RETURNS BIGINT
-RETURN coalesce(
-    CASE WHEN extract(YEAR FROM {span}) = 0 AND extract(MONTH FROM {span}) = 0 AND {length} > 0 THEN {length} END,
-    raise_error(concat('not a positive interval of fixed length: ', coalesce(timeframe, 'NULL'))))
+_BUCKET_FUNCTION = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION ohlcv_bucket(time TIMESTAMP, months INT, micros BIGINT) RETURNS TIMESTAMP
+RETURN CASE
+    WHEN months = 0 AND micros > 0 THEN timestamp_micros(
+        unix_micros(time) - pmod(unix_micros(time) - unix_micros(TIMESTAMP '{BUCKET_ORIGIN} 00:00:00Z'), micros))
+    WHEN months > 0 AND micros = 0 THEN timestamp_seconds(86400L * unix_date(add_months(
+        {_UTC_MONTH},
+        -pmod(12 * (year({_UTC_MONTH}) - year(DATE '{BUCKET_ORIGIN}')) + month({_UTC_MONTH}) - 1, months))))
+    ELSE raise_error('the timeframe is not a positive interval of either fixed length or whole months') END
 """
-_SPAN = r"""try_cast(
-    regexp_replace(regexp_replace(timeframe, r'(\d)([a-zA-Z])', '$1 $2'), r'(?i)\bmins?\b', 'minutes') AS INTERVAL)"""
-_LENGTH = f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', TIMESTAMP_NTZ '1970-01-01' + {_SPAN})"
 
 _CANDLE_FUNCTION = """
 CREATE OR REPLACE TEMPORARY FUNCTION ohlcv(symbol STRING, timeframe STRING, n INT DEFAULT 100)
@@ -32,8 +34,7 @@ RETURN SELECT * FROM (
         SELECT ticker, bucket, min_by(open, time) AS open, max(high) AS high, min(low) AS low,
                max_by(close, time) AS close, sum(volume) AS volume
         FROM (
-            SELECT *, timestamp_micros(
-                unix_micros(time) - pmod(unix_micros(time) - {origin}, ohlcv_interval(timeframe))) AS bucket
+            SELECT *, ohlcv_bucket(time, {months}, {micros}) AS bucket
             FROM ohlcv_bars
             WHERE {not_stored})
         GROUP BY ticker, bucket
@@ -56,11 +57,22 @@ def register_ohlcv(bars: DataFrame, stored: Mapping[str, DataFrame]) -> None:
     bars.createOrReplaceTempView("ohlcv_bars")
     for name, table in stored.items():
         table.createOrReplaceTempView(f"ohlcv_{name}")
-    spark.sql(_WIDTH_FUNCTION.format(span=_SPAN, length=_LENGTH))
+    span = _interval("timeframe")
+    months = f"12 * extract(YEAR FROM {span}) + extract(MONTH FROM {span})"
+    spark.sql(_BUCKET_FUNCTION)
     spark.sql(
         _CANDLE_FUNCTION.format(
-            origin=micros(BUCKET_ORIGIN - datetime.fromtimestamp(0, UTC)),
+            months=months,
+            micros=f"timestampdiff(MICROSECOND, timestampadd(MONTH, {months}, {_EPOCH}), {_EPOCH} + {span})",
             not_stored=" AND ".join(f"NOT timeframe <=> '{name}'" for name in stored) or "true",
             stored="".join(_STORED_BRANCH.format(name=name) for name in stored),
         )
     )
+
+
+def _interval(text: str) -> str:
+    """SQL that reads text such as '45 minutes', '1 week 2 days' or '4h' as an interval, or else as null."""
+    text = rf"regexp_replace({text}, r'(\d)([a-zA-Z])', '$1 $2')"
+    for unit, aliases in UNIT_ALIASES.items():
+        text = rf"regexp_replace({text}, r'(?i)\b({aliases})\b', '{unit}')"
+    return f"try_cast({text} AS INTERVAL)"

@@ -69,7 +69,7 @@ def _as_one_update(updates: DataFrame, by: Sequence[str], values: Sequence[str],
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, like: DataFrame | None = None) -> DataFrame:
     """Inner equi-join for a key that may be frequent on both sides.
 
-    Adaptive execution judges skew by input size and so misses keys whose *output* is large. Such a key's
+    Adaptive execution measures skew by input size and so misses keys whose *output* is large. Such a key's
     join is laid out as a grid: a left row goes to one row of cells, a right row to one column, and they
     meet in exactly one cell. ``like`` is a cheaper frame with about as many rows per key as ``left``.
     """

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -22,8 +22,13 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
+    def write(self, rows: DataFrame, file_format: str = "parquet") -> None:
+        """Create the folder with ``rows`` in it, and mark it complete even where Spark is set not to."""
+        rows.write.format(file_format).save(self.path)
+        self.mark("_SUCCESS")
+
     def is_complete(self) -> bool:
-        """Whether a Spark write to this folder has committed."""
+        """Whether a `write` to this folder has committed."""
         return self.child("_SUCCESS").exists()
 
     def names(self, prefix: str = "") -> list[str]:

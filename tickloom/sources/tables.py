@@ -84,9 +84,9 @@ class Snapshot(Table):
     def publish(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's content and return them as stored. They may derive from the table."""
         taken = [int(name.removeprefix("version-")) for name in self.folder.names("version-")]
-        path = f"{self.path}/version-{max(taken, default=0) + 1:09d}"
-        self.conform(rows).write.format(self.file_format).save(path)
-        return self._read_version(path)
+        version = self.folder.child(f"version-{max(taken, default=0) + 1:09d}")
+        version.write(self.conform(rows), self.file_format)
+        return self._read_version(version.path)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` together with the current rows whose keys they lack."""
