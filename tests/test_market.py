@@ -59,14 +59,22 @@ def test_stored_timeframes_give_whole_candles_and_read_only_their_dates(warehous
     assert [file.split("/")[-3:-1] for file in read("1hour").inputFiles()] == [["candles_1hour", "date=2024-03-12"]]
 
 
+def test_charts_use_stored_candles_only_for_whole_days(warehouse_with, frame):
+    warehouse = warehouse_with(bars=[bar(-2 * DAY, 1.0), bar(-DAY, 2.0), bar(0, 3.0), bar(9, 4.0)])
+    unlike_the_bars = [("A", at(-DAY), 77.0), ("A", at(0), 77.0)]
+    warehouse["candles_1hour"].replace_dates(frame("ticker string, bucket timestamp, close double", unlike_the_bars))
+    found = charts.last_candles(warehouse, at(5), timeframes=["4hour"])
+    assert values(found, "place", "close") == [(1, 1), (2, 77), (3, 3)]
+
+
 def test_sql_users_get_stored_candles_or_any_interval(spark, warehouse_with, frame):
-    warehouse = warehouse_with(bars=BARS)
+    warehouse = warehouse_with(bars=[*BARS, bar(-9 * DAY, 5.0)])
     unlike_the_bars = frame("ticker string, bucket timestamp, close double", [("A", at(0), 77.0)])
     warehouse["candles_1hour"].replace_dates(unlike_the_bars)
     charts.enable_sql(warehouse)
-    assert values(spark.sql("SELECT close FROM ohlcv('A', '1hour')")) == [77]
+    assert values(spark.sql("SELECT close FROM ohlcv('A', '1hour')")) == [5, 77]
     assert values(spark.sql("SELECT place, bucket FROM ohlcv('A', '5min', 2)")) == [(1, at(15)), (2, at(5))]
-    assert values(spark.sql("SELECT bucket FROM ohlcv('A', '1 week')")) == [as_utc("2024-03-11")]
+    assert values(spark.sql("SELECT bucket FROM ohlcv('A', '1 week', 1)")) == [as_utc("2024-03-11")]
     assert values(spark.sql("SELECT bucket FROM ohlcv('A', '3 months')")) == [as_utc("2024-01-01")]
     for text in ("often", "-5 minutes", "1 month 1 day"):
         with pytest.raises(Exception, match="not a positive interval"):

@@ -3,6 +3,7 @@
 Functions that return a column take the name of their input column.
 """
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
@@ -73,6 +74,18 @@ def lookback(as_of: datetime, span: timedelta, column: str = "time", include_sta
     return between(start if include_start else start + MICROSECOND, as_of, column)
 
 
+def on_dates(days: Collection[date], column: str = "time") -> Column:
+    """True on the given UTC dates. Consecutive dates become one range of times, which reaches the scan."""
+    days = set(days)
+    starts = sorted(day for day in days if day - DAY not in days)
+    ends = sorted(day + DAY for day in days if day + DAY not in days)
+    ranges = (
+        f"{column} >= TIMESTAMP '{midnight(start)}' AND {column} < TIMESTAMP '{midnight(end)}'"
+        for start, end in zip(starts, ends)
+    )
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def bucket_start(column: str, width: timedelta) -> Column:
     """The start of the bucket holding the time; buckets are counted from 1970-01-01 00:00 UTC."""
     return F.expr(f"timestamp_micros(unix_micros({column}) - pmod(unix_micros({column}), {micros(width)}))")

@@ -1,4 +1,7 @@
-"""Reading candles for charts and for SQL. These entry points write nothing."""
+"""Reading candles for charts and for SQL. These entry points write nothing.
+
+Dates that have stored candles are answered from those, as of their last refresh, and all other dates from bars.
+"""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -6,10 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import as_utc, between
+from tickloom.functions.times import as_utc, between, date_range
 from tickloom.operators.candle_sql import register_ohlcv
 from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, TIMEFRAMES, candles, chart_candles, width
-from tickloom.sources.tables import DatedTable
 from tickloom.sources.warehouse import Warehouse
 
 Tickers = Sequence[str] | DataFrame | None
@@ -23,7 +25,14 @@ def last_candles(
     limit: int = 100,
 ) -> DataFrame:
     """The newest candles of some or all tickers at several timeframes."""
-    return chart_candles(_only(warehouse["bars"].read(end=as_of), tickers), timeframes, limit)
+    fitting = [stored for stored in STORED_TIMEFRAMES if not any(width(name) % width(stored) for name in timeframes)]
+    if not fitting:
+        return chart_candles(_only(warehouse["bars"].read(end=as_of), tickers), timeframes, limit)
+    table = warehouse[f"candles_{fitting[-1]}"]
+    whole_days = {day for day in table.dates() if day < as_utc(as_of).date()}
+    as_bars = table.read_dates(whole_days).withColumnRenamed("bucket", "time")
+    rows = warehouse["bars"].read(end=as_of, skip=whole_days).unionByName(as_bars, allowMissingColumns=True)
+    return chart_candles(_only(rows, tickers), timeframes, limit)
 
 
 def candle_range(
@@ -35,12 +44,11 @@ def candle_range(
     applies to the bars, so the first and last candle may be cut.
     """
     starts_in_range = between(start, end, "bucket")
-    stored = _stored_rollups(warehouse)
-    if timeframe in stored:
-        rows = _only(stored[timeframe].read(start, end), tickers)
-    elif timeframe in STORED_TIMEFRAMES:
-        bars = warehouse["bars"].read(start, as_utc(end) + width(timeframe))
-        rows = candles(_only(bars, tickers), timeframe).where(starts_in_range)
+    if timeframe in STORED_TIMEFRAMES:
+        table = warehouse[f"candles_{timeframe}"]
+        unstored = set(date_range(as_utc(start).date(), as_utc(end).date())).difference(table.dates())
+        computed = candles(warehouse["bars"].read_dates(unstored), timeframe).where(starts_in_range)
+        rows = _only(table.read(start, end).unionByName(computed), tickers)
     else:
         rows = candles(_only(warehouse["bars"].read(start, end), tickers), timeframe)
     return rows.selectExpr("ticker", f"'{timeframe}' AS timeframe", "bucket", *OHLCV).fillna(0, "volume")
@@ -48,12 +56,12 @@ def candle_range(
 
 def enable_sql(warehouse: Warehouse) -> None:
     """Define the SQL function ``ohlcv(symbol, timeframe, n)`` over this warehouse."""
-    register_ohlcv(warehouse.read("bars"), {name: table.read() for name, table in _stored_rollups(warehouse).items()})
-
-
-def _stored_rollups(warehouse: Warehouse) -> dict[str, DatedTable]:
-    tables = {timeframe: warehouse[f"candles_{timeframe}"] for timeframe in STORED_TIMEFRAMES}
-    return {timeframe: table for timeframe, table in tables.items() if table.exists()}
+    bars, stored = warehouse["bars"], {}
+    for timeframe in STORED_TIMEFRAMES:
+        table = warehouse[f"candles_{timeframe}"]
+        if table.exists():
+            stored[timeframe] = table.read().unionByName(candles(bars.read(skip=set(table.dates())), timeframe))
+    register_ohlcv(bars.read(), stored)
 
 
 def _only(rows: DataFrame, tickers: Tickers) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tickloom.functions.times import DAY, MICROSECOND, as_utc, between, midnight, utc_date
+from tickloom.functions.times import as_utc, between, on_dates, utc_date
 from tickloom.operators.ranking import last_per_key, number_all
 from tickloom.sources.files import Folder
 
@@ -117,22 +117,22 @@ class DatedTable(Table):
     def exists(self) -> bool:
         return self.delivered is not None or bool(self.dates())
 
-    def read(self, start: datetime | str | None = None, end: datetime | str | None = None) -> DataFrame:
-        """The rows within a closed time range; by default all of them."""
-        in_range = between(start, end, self.time_column)
+    def read(
+        self, start: datetime | str | None = None, end: datetime | str | None = None, skip: Collection[date] = ()
+    ) -> DataFrame:
+        """The rows within a closed time range, by default all of them, except those on the dates to ``skip``."""
+        wanted = between(start, end, self.time_column)
+        if skip:
+            wanted &= ~on_dates(skip, self.time_column)
         first = date.min if start is None else as_utc(start).date()
         last = date.max if end is None else as_utc(end).date()
-        return self._with_delivered([day for day in self.dates() if first <= day <= last]).where(in_range)
+        days = [day for day in self.dates() if first <= day <= last and day not in skip]
+        return self._with_delivered(days).where(wanted)
 
     def read_dates(self, days: Collection[date]) -> DataFrame:
         """The rows of the given UTC dates."""
-        if not days:
-            return self.empty()
         rows = self._with_delivered([day for day in self.dates() if day in days])
-        if self.delivered is None:
-            return rows
-        span = between(midnight(min(days)), midnight(max(days)) + DAY - MICROSECOND, self.time_column)
-        return rows.where(span & utc_date(self.time_column).isin(list(days)))
+        return rows if self.delivered is None else rows.where(on_dates(days, self.time_column))
 
     def read_written(self, days: Sequence[date] | None = None) -> DataFrame:
         """The rows that jobs have written, on all or some of the table's `dates`."""
