@@ -54,6 +54,7 @@ def test_stored_timeframes_give_whole_candles_and_read_only_their_dates(warehous
 
     assert values(read("30min"), "close", "volume") == [(11, 100)]
     assert values(read("1hour"), "close", "volume") == [(13, 150)]
+    assert values(charts.candle_range(warehouse, "5min", at(0), at(9), ["A"], limit=1), "bucket") == [at(5)]
     rollups.build_rollups(warehouse)
     assert values(read("1hour"), "close", "volume") == [(13, 150)]
     assert [file.split("/")[-3:-1] for file in read("1hour").inputFiles()] == [["candles_1hour", "date=2024-03-12"]]

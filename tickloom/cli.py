@@ -57,6 +57,7 @@ JOBS = (
     indicators.publish_ticker_documents,
     training.build_training_set,
     training.train_pooled_models,
+    training.retrain_if_needed,
     training.train_ticker_models,
     training.walk_forward,
     forecasting.generate_forecasts,

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import as_utc, between, date_range
 from tickloom.operators.candle_sql import register_ohlcv
 from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, TIMEFRAMES, candles, chart_candles, width
+from tickloom.operators.ranking import top_per_key
 from tickloom.sources.warehouse import Warehouse
 
 Tickers = Sequence[str] | DataFrame | None
@@ -36,9 +37,14 @@ def last_candles(
 
 
 def candle_range(
-    warehouse: Warehouse, timeframe: str, start: datetime | str, end: datetime | str, tickers: Tickers = None
+    warehouse: Warehouse,
+    timeframe: str,
+    start: datetime | str,
+    end: datetime | str,
+    tickers: Tickers = None,
+    limit: int | None = None,
 ) -> DataFrame:
-    """The candles within a closed time range.
+    """The candles within a closed time range, or each ticker's newest ``limit`` of them.
 
     For a stored timeframe the range applies to the bucket's start, so candles are whole. For the others it
     applies to the bars, so the first and last candle may be cut.
@@ -51,6 +57,8 @@ def candle_range(
         rows = _only(table.read(start, end).unionByName(computed), tickers)
     else:
         rows = candles(_only(warehouse["bars"].read(start, end), tickers), timeframe)
+    if limit is not None:
+        rows = top_per_key(rows, ["ticker"], [F.desc("bucket")], limit)
     return rows.selectExpr("ticker", f"'{timeframe}' AS timeframe", "bucket", *OHLCV).fillna(0, "volume")
 
 

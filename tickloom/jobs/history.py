@@ -1,7 +1,10 @@
-"""Jobs that load bar history and find where more is needed. A stored bar is never changed."""
+"""Jobs that load bar history and find where more is needed. A stored bar is never changed.
+
+``since`` limits a run to the responses polled from that UTC date on.
+"""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,26 +21,30 @@ from tickloom.sources.warehouse import Warehouse
 LOAD_DAYS = 30
 
 
-def load_history(warehouse: Warehouse, as_of: datetime, days: int = LOAD_DAYS) -> DataFrame:
+def load_history(warehouse: Warehouse, as_of: datetime, days: int = LOAD_DAYS, since: date | None = None) -> DataFrame:
     """Add each ticker's recent history from the first source that has any."""
-    entries, chosen = choose_history(warehouse, as_of, days)
+    entries, chosen = choose_history(warehouse, as_of, days, since)
     store_history(warehouse, "load", entries, chosen, as_of)
     return chosen
 
 
-def choose_history(warehouse: Warehouse, as_of: datetime, days: int = LOAD_DAYS) -> tuple[DataFrame, DataFrame]:
+def choose_history(warehouse: Warehouse, as_of: datetime, days: int, since: date | None) -> tuple[DataFrame, DataFrame]:
     """The parsed responses, and the bars that `load_history` takes from them, flagged if new. Nothing is stored."""
-    intraday = warehouse.payloads().where(f"source IN {backfill.INTRADAY_SOURCES}")
+    intraday = warehouse.payloads(since).where(f"source IN {backfill.INTRADAY_SOURCES}")
     entries = materialize(history_entries(intraday, as_of, days))
     stored = warehouse["bars"].read(as_of - days * DAY, as_of)
     return entries, materialize(backfill.flag_unseen(backfill.preferred_series(records(entries)), stored))
 
 
 def backfill_history(
-    warehouse: Warehouse, as_of: datetime, days: int = backfill.BACKFILL_DAYS, tickers: Sequence[str] | None = None
+    warehouse: Warehouse,
+    as_of: datetime,
+    days: int = backfill.BACKFILL_DAYS,
+    tickers: Sequence[str] | None = None,
+    since: date | None = None,
 ) -> DataFrame:
     """Fill gaps bar by bar from all sources, and return the merged series of the requested tickers."""
-    payloads = warehouse.payloads()
+    payloads = warehouse.payloads(since)
     if tickers is not None:
         payloads = payloads.where(F.col("ticker").isin(list(tickers)))
     entries = materialize(history_entries(payloads, as_of, days))

@@ -75,7 +75,7 @@ def log_responses(warehouse: Warehouse, as_of: datetime, since: date | None = No
 
 
 def recent_log(warehouse: Warehouse) -> DataFrame:
-    """The newest `SHOWN_LOG_ENTRIES` of each kind, numbered from 1. The full log stays."""
+    """The newest log entries of each kind, numbered from 1. The full log stays."""
     newest_first = [F.desc("poll_time"), F.desc("payload_id"), "ticker"]
     newest = top_per_key(warehouse.read("ingest_log"), ["kind"], newest_first, max(SHOWN_LOG_ENTRIES.values()))
     shown = " OR ".join(f"kind = '{kind}' AND place <= {limit}" for kind, limit in SHOWN_LOG_ENTRIES.items())

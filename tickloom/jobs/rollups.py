@@ -39,12 +39,14 @@ def refresh_stale_rollups(warehouse: Warehouse) -> DataFrame:
     return read_rollups(warehouse, days)
 
 
-def load_late_history(warehouse: Warehouse, as_of: datetime, days: int = LOAD_DAYS) -> DataFrame:
+def load_late_history(
+    warehouse: Warehouse, as_of: datetime, days: int = LOAD_DAYS, since: date | None = None
+) -> DataFrame:
     """Load history and rebuild only the dates that received bars. Returns the candles that changed.
 
     Candles are written before the bars. After a stop, the bars that are still unstored lead to the same dates.
     """
-    entries, chosen = choose_history(warehouse, as_of, days)
+    entries, chosen = choose_history(warehouse, as_of, days, since)
     bars = warehouse["bars"]
     late = bars.conform(chosen.where("inserted"))
     touched = bars.dates_of(late)

@@ -74,7 +74,7 @@ def run_trading_day(
 def _ingestion(as_of: datetime, since: date | None) -> Stage:
     now, recent = {"as_of": as_of}, {"since": since}
     return [
-        [Step(quotes.ingest_quotes, recent, "latest_quotes"), Step(history.backfill_history, now, "bars")],
+        [Step(quotes.ingest_quotes, recent, "latest_quotes"), Step(history.backfill_history, now | recent, "bars")],
         [Step(advice.ingest_advice, recent, "signals"), Step(quotes.merge_batch_quotes, recent, "batch_quotes")],
         [Step(broker.sync_positions, recent, "positions"), Step(broker.sync_accounts, recent, "account_history")],
     ]

@@ -46,6 +46,11 @@ def earliest(rows: DataFrame, column: str = "time") -> datetime | None:
     return rows.selectExpr(f"min({column})").toArrow().column(0)[0].as_py()
 
 
+def latest(rows: DataFrame, column: str = "time") -> datetime | None:
+    """The greatest time in a column; None if there are no rows."""
+    return rows.selectExpr(f"max({column})").toArrow().column(0)[0].as_py()
+
+
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has any value, the middle two averaged.
 

@@ -131,16 +131,15 @@ class SlicedSeries(Series):
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of cuts at or before the row, by a binary search within one node per level."""
-        position = f"struct({', '.join(self.order)})"
-        rows = rows.withColumn("_slice", F.lit(0))
+        rows = rows.withColumns({"_slice": F.lit(0), "_position": F.struct(*self.order)})
         for depth, (nodes, most_cuts) in enumerate(self.levels):
             rows = _look_up(rows, nodes, [*self.keys, "_slice"] if depth else self.keys, "_cuts")
             rows = rows.withColumn("_branch", F.lit(0))
             for power in reversed(range(most_cuts.bit_length())):
-                passed = f"get(_cuts, _branch + {2**power - 1}) <= {position}"
+                passed = f"get(_cuts, _branch + {2**power - 1}) <= _position"
                 rows = rows.withColumn("_branch", F.expr(f"_branch + if({passed}, {2**power}, 0)"))
             rows = rows.selectExpr("* EXCEPT (_cuts, _branch, _slice)", f"_slice * {_BRANCHES} + _branch AS _slice")
-        return rows
+        return rows.drop("_position")
 
     def _totals_before(self, sliced: DataFrame, totals: Mapping[str, str]) -> DataFrame:
         every_slice = self.long_keys.selectExpr(*self.keys, "explode(sequence(0, _cut_count)) AS _slice")

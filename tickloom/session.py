@@ -1,4 +1,4 @@
-"""Spark session settings, the shared scratch folder and side-by-side actions."""
+"""Spark session settings, the shared scratch folder, checkpoints and side-by-side actions."""
 
 import tempfile
 import uuid
@@ -44,12 +44,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = SparkSession.builder.appName("tickloom")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**JOB_SETTINGS, **SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_job_settings(spark)
+    return spark
 
 
 def apply_job_settings(spark: SparkSession) -> None:
-    """Fill in the `JOB_SETTINGS` that the session leaves unset."""
-    for key, value in JOB_SETTINGS.items():
+    """Fill in the `JOB_SETTINGS` that the session leaves unset and, on one machine, one shuffle partition per core."""
+    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
+    for key, value in (JOB_SETTINGS | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
 
@@ -59,11 +62,15 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     return _local_folder().name
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tickloom-", ignore_cleanup_errors=True)

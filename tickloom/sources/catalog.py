@@ -195,8 +195,8 @@ TABLES: dict[str, TableFactory] = {
     "forecast_quality": _snapshot(_QUALITY),
     "forecast_quality_history": _dated(f"time timestamp, {_QUALITY}", "time", "horizon"),
     "forecast_loop_log": _dated(
-        """time timestamp, settled_count bigint, drift_count bigint, max_deviation double, new_signals bigint,
-        retrain_cause string, model_version string, forecast_count bigint""",
+        """time timestamp, settled_count bigint, drift_count bigint, max_deviation double, retrain_cause string,
+        model_version string, forecast_count bigint""",
         "time",
     ),
     "trading_signals": _snapshot(
