@@ -26,8 +26,8 @@ STOP_WORDS = frozenset(
 )
 # Headings under which readers, not the author, write.
 _COMMENTS_HEADING = re.compile(
-    r"\W*\d*\s*(?:(?:reader )?comments?|responses|replies|leave a (?:comment|reply)|kommentare|commentaires|comentarios)"
-    r"[\s\d():]*",
+    r"\W*\d*\s*(?:(?:reader )?comments?|responses|replies|leave a (?:comment|reply)"
+    r"|kommentare|commentaires|comentarios)[\s\d():]*",
     re.IGNORECASE,
 )
 
@@ -74,7 +74,9 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     # The bounds of a marked article vouch for what is inside it; those of a bare page do not.
     edge = Label.BAD if content == Region.UNMARKED else Label.GOOD
     if edge == Label.GOOD:
-        labels = [None if block.region != content or label == Label.BAD else label for block, label in zip(blocks, labels)]
+        labels = [
+            label if block.region == content and label != Label.BAD else None for block, label in zip(blocks, labels)
+        ]
     elif Label.GOOD not in labels:
         _promote_best(blocks, labels)
     labels = _inherit(blocks, labels, edge)

@@ -5,7 +5,7 @@ enters one tile for each of those shingles and each band of sizes (a power of tw
 The order puts shingles that many texts repeat last, which keeps boilerplate from forming tiles.
 
 *Bitmaps.* Each shingle flips one hashed bit of its text's signature. Two signatures differ in no more bits than the
-sets do in shingles, so a bit count bounds their overlap from above. Only the pairs that it lets through are intersected.
+sets do in shingles, so a bit count bounds their overlap from above. Only pairs that pass it are intersected.
 
 No filter can lose a link. Identical texts take part once, and large tiles are cut into cells of bounded size.
 """
@@ -28,6 +28,7 @@ from tickloom.session import materialize, spread
 # Repeats of a shingle are counted within batches of about so many bytes, in a table of so many hashed slots.
 _SURVEY_BYTES = 8 << 20
 _SLOTS = 1 << 22
+_SEAT = "is_left", "node", "root", "size"
 
 
 @dataclass(frozen=True)
@@ -204,7 +205,7 @@ class _TileJoin:
         seats = seats.selectExpr("cell", "at < n_left AS is_left", "member.*")
         signatures = self.profiles.select("node", "size", "bitmap")
         signatures = signatures.join(lookup_side(seats.select("node").distinct()), "node", "left_semi")
-        member = F.struct("is_left", "node", "root", "size", "bitmap")
+        member = F.struct(*_SEAT, "bitmap")
         filled = spread(seats.join(signatures, "node"), "cell").groupBy("cell").agg(F.collect_list(member).alias("all"))
         return filled.select(_bounded_pairs(self._similarity).alias("pairs")).select(F.inline("pairs")).distinct()
 
@@ -266,7 +267,7 @@ def _bounded_pairs(similarity: Similarity) -> Column:
     """The pairs among ``all`` members of a cell whose sizes and bit counts leave room for a link."""
 
     def pairs(members: list[dict]) -> list[tuple[int, int]]:
-        is_left, node, root, size = (np.array([m[name] for m in members]) for name in ("is_left", "node", "root", "size"))
+        is_left, node, root, size = (np.array([member[name] for member in members]) for name in _SEAT)
         bitmaps, found = fold([member["bitmap"] for member in members]), []
         for one in np.flatnonzero(is_left):
             others = np.flatnonzero(~is_left & (root != root[one]))

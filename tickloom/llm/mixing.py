@@ -53,8 +53,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
     name = unused_name()
     plan = F.col(name)
     planned = docs.join(lookup_side(plans.select(F.struct("*").alias(name))), _source() == plan["source"])
-    extra = F.coalesce(position < plan["threshold"], F.lit(False)).cast("long")
-    columns = {"size": size, "source_size": plan["source_size"], "target": plan["target"], "copies": plan["epochs"] + extra}
+    copies = plan["epochs"] + F.when(position < plan["threshold"], 1).otherwise(0)
+    columns = {"size": size, "source_size": plan["source_size"], "target": plan["target"], "copies": copies}
     return planned.withColumns(columns).withColumn("taken", F.col("size") * F.col("copies")).drop(name)
 
 
@@ -93,7 +93,8 @@ def _targets(sources: DataFrame, mix: Mix) -> DataFrame:
     capacity = F.col("source_size") * mix.max_epochs
     weighted = materialize(_weighted(sources, mix.weights).withColumn("capacity", capacity))
     total_size, total_weight = weighted.agg(F.sum("source_size"), F.sum("weight")).first()
-    by_dryness = weighted.where("weight > 0").selectExpr("*", "capacity / weight AS dry_at", "capacity AS spent", "weight AS gone")
+    sharing = weighted.where("weight > 0")
+    by_dryness = sharing.selectExpr("*", "capacity / weight AS dry_at", "capacity AS spent", "weight AS gone")
     so_far = running(by_dryness, (), ["dry_at", "source"], {"spent": "sum", "gone": "sum"})
     words_left = mix.budget * (total_size or 0) - (F.col("spent") - F.col("capacity"))
     weight_left = F.greatest((total_weight or 0) - F.col("gone"), F.lit(0)) + F.col("weight")
@@ -107,7 +108,7 @@ def _thresholds(sized: DataFrame, targets: DataFrame) -> DataFrame:
 
     The search narrows a range of hashes, from ``low`` to ``high``, until it holds a single document.
     """
-    everything = f"0L AS low, {2**_HASH_BITS - 1}L AS high, source_size AS words".split(", ")
+    everything = "0L AS low", f"{2**_HASH_BITS - 1}L AS high", "source_size AS words"
     ranges = targets.selectExpr("source", "target - epochs * source_size AS wanted", *everything).where("wanted > 0")
     ranges, inside = lookup_side(ranges), sized.where("size > 0")
     earlier_buckets = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)

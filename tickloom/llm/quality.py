@@ -105,7 +105,8 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     labelled = docs.select("doc_id", "text", _stratum(risk).alias("stratum")).join(lookup_side(known), "doc_id")
     signals = (_signal(rule).alias(rule) for rule in RULES)
-    examples = materialize(with_counts(labelled).where("NOT base_failed").select("doc_id", "stratum", "good", *signals).distinct())
+    passing = with_counts(labelled).where("NOT base_failed")
+    examples = materialize(passing.select("doc_id", "stratum", "good", *signals).distinct())
     sets_scale = F.pmod(F.xxhash64("doc_id"), SCALE_EVERY) == 0
     scales = _scales(examples.where(sets_scale & F.col("good")))
 
@@ -154,15 +155,17 @@ def _cutoffs_in_force(docs: DataFrame, labels: DataFrame, risk: Risk) -> DataFra
     pooled = certified.where(F.col("stratum") == _WHOLE_CORPUS).first() if risk.pool_small_strata else None
     if pooled is None:
         return own
-    small = docs.select(_stratum(risk).alias("stratum")).distinct().join(found.where("NOT too_few"), "stratum", "left_anti")
+    strata = docs.select(_stratum(risk).alias("stratum")).distinct()
+    small = strata.join(found.where("NOT too_few"), "stratum", "left_anti")
     return own.union(small.select("stratum", F.lit("corpus"), *(F.lit(pooled[rule]) for rule in RULES)))
 
 
 def _scales(good: DataFrame) -> dict[str, float]:
     """Each signal's quantile. Rounding up to steps of 2% bounds the number of values that the aggregate holds."""
-    steps = {rule: F.ceil(F.log(1.02, F.greatest(F.col(rule) / least, F.lit(1)))) for rule, (*_, least) in RULES.items()}
+    floors = {rule: floor for rule, (*_, floor) in RULES.items()}
+    steps = {rule: F.ceil(F.log(1.02, F.greatest(F.col(rule) / floor, F.lit(1)))) for rule, floor in floors.items()}
     found = good.agg(*(F.percentile(step, SCALE_QUANTILE).alias(rule) for rule, step in steps.items())).first()
-    return {rule: least * 1.02 ** (found[rule] or 0) for rule, (*_, least) in RULES.items()}
+    return {rule: floor * 1.02 ** (found[rule] or 0) for rule, floor in floors.items()}
 
 
 def _trials(holdout: DataFrame, scales: dict[str, float]) -> DataFrame:

@@ -37,7 +37,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extraction.extract_main_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars")
+    extracted = extraction.extract_main_text(read_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ DETECTORS = (
 BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.always)
 
 # What people write where a credential is meant to go.
-_PLACEHOLDER = re.compile(r"changeme|dummy|example|placeholder|redacted|sample|your|xxxx|1234567|abcdefg", re.IGNORECASE)
+_PLACEHOLDER = re.compile(r"(?i)changeme|dummy|example|placeholder|redacted|sample|your|xxxx|1234567|abcdefg")
 _ANY_CANDIDATE = "|".join(detector.pattern for detector in DETECTORS)
 _CANDIDATES = "array<struct<start: long, rank: int, end: long, kind: string, digest: binary, looks_random: boolean>>"
 
@@ -87,7 +87,9 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     )
     candidates = materialize(scanned.select("key", "owner", "repository", F.inline("candidates")))
     per_owner = candidates.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("repositories"))
-    holders = per_owner.groupBy("digest").agg(F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories"))
+    holders = per_owner.groupBy("digest").agg(
+        F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories")
+    )
 
     verdict = F.when(F.col("n_owners") >= ownership.example_owners, EXAMPLE).when(F.col("looks_random"), LIVE)
     findings = candidates.drop("owner", "repository").distinct().join(materialize(holders), "digest")

@@ -56,7 +56,11 @@ class ToxicityModel:
     innocent: frozenset[str] = frozenset()
 
     def probability(self, hits: Hits) -> float:
-        counted = (self.weights[term, edits] * n for (word, term, edits), n in hits.items() if word not in self.innocent)
+        counted = (
+            self.weights[term, edits] * evidence
+            for (word, term, edits), evidence in hits.items()
+            if word not in self.innocent
+        )
         return float(sigmoid(self.intercept + sum(counted)))
 
 

@@ -84,7 +84,8 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     The longest rule wins, and a blocking one on a tie. Host and path are empty if ``url`` is null or has no ``://``.
     """
     host, path = (F.regexp_extract(text_or_empty("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2))
-    parsed = pages.withColumns({"host": F.translate(host, string.ascii_uppercase, string.ascii_lowercase), "path": path})
+    lowered = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
+    parsed = pages.withColumns({"host": lowered, "path": path})
     ranked = sorted(rules, key=lambda rule: (-len(rule.host + rule.path), rule.verdict != BLOCK))
     dotted = F.concat(F.lit("."), "host")
     fits = [dotted.endswith(f".{rule.host}") & F.col("path").startswith(rule.path) for rule in ranked]
