@@ -24,6 +24,11 @@ def with_sketches(docs: DataFrame, scale: int = SCALE, shingle_bytes: int = SHIN
     the case of A-Z have equal sketches. Null and blank texts have the empty sketch. Any other text with no hash under
     the threshold keeps its least one, so that short texts do not all look alike. Nothing is shuffled.
     """
+    return docs.withColumn("sketch", sketch_of("text", scale, shingle_bytes))
+
+
+def sketch_of(column: str, scale: int = SCALE, shingle_bytes: int = SHINGLE_BYTES) -> Column:
+    """The sketch that `with_sketches` gives, of any text column."""
     if scale < 1 or shingle_bytes < 8:
         raise ValueError("scale must be at least 1 and shingle_bytes at least 8")
 
@@ -34,7 +39,7 @@ def with_sketches(docs: DataFrame, scale: int = SCALE, shingle_bytes: int = SHIN
     def sketches(texts: pa.Array) -> list[np.ndarray]:
         return [sketch(text) for text in texts.to_pylist()]
 
-    return docs.withColumn("sketch", per_batch(F.col("text").cast("binary"), "array<long>", sketches))
+    return per_batch(F.col(column).cast("binary"), "array<long>", sketches)
 
 
 def merge(first: Column | str, second: Column | str, scale: int = SCALE) -> Column:
