@@ -170,4 +170,4 @@ def test_debounce_of_a_crowded_key_equals_a_plain_walk(frame, chance, keys):
         if timer not in last or time - last[timer] >= 30 * MINUTE:
             last[timer] = time
             expected.append((key, time) if keys else time)
-    assert values(debounce(frame("ticker string, time timestamp", events), keys, max_folded=50)) == sorted(expected)
+    assert values(debounce(frame("ticker string, time timestamp", events), keys)) == sorted(expected)
