@@ -41,6 +41,10 @@ RETURN SELECT * FROM (
         {stored})
     WHERE symbol IS NULL OR ticker = symbol)
 WHERE place <= n
+UNION ALL
+-- Gives no row, but rejects a bad timeframe even if no bar is read.
+SELECT NULL, NULL, NULL, NULL, NULL, NULL, NULL, NULL
+WHERE ohlcv_bucket(timestamp_micros(0), {months}, {micros}) IS NULL
 """
 _STORED_BRANCH = """
         UNION ALL

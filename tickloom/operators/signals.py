@@ -58,7 +58,6 @@ def signal_feed(signals: DataFrame, as_of: datetime, limit: int = 20) -> DataFra
     merit = F.expr("CASE feed WHEN 'picks' THEN expected_gain WHEN 'recommendations' THEN score END")
     known = signals.where(up_to(as_of)).where(f"feed IN {FEEDS}")
     newest = top_per_key(known, ["feed"], [F.desc("time"), merit.desc_nulls_first(), "signal_id"], limit)
-    total = known.groupBy("feed").count().selectExpr(f"int(sum(least(count, {limit})))").scalar()
     return newest.selectExpr(
         "feed", "place", "signal_id", "time", "ticker", "sentiment", "expected_gain", "score", "reason"
-    ).withColumn("total_insights", total)
+    ).withColumn("total_insights", F.expr("int(count(*) OVER ())"))

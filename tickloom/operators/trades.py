@@ -2,11 +2,10 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, MINUTE, elapsed, lookback, up_to, utc_date
-from tickloom.operators.ranking import top_per_key
 from tickloom.operators.series import Series, per_series
 
 # The flat fee per order.
@@ -34,9 +33,13 @@ def daily_trade_stats(trades: DataFrame) -> DataFrame:
 
 
 def newest_trades(trades: DataFrame, as_of: datetime, limit: int) -> DataFrame:
-    """Each account's newest ``limit`` trades as logged, numbered from 1 in ``place``."""
-    known = trades.where(up_to(as_of)).dropDuplicates(["trade_id"])
-    return top_per_key(known, ["account_id"], [F.desc("time"), F.desc("trade_id")], limit)
+    """Each account's newest ``limit`` trades as logged, numbered from 1 in ``place``.
+
+    Repeats share a place, so Spark trims the log before the shuffle and they are dropped afterwards.
+    """
+    place = F.dense_rank().over(Window.partitionBy("account_id").orderBy(F.desc("time"), F.desc("trade_id")))
+    newest = trades.where(up_to(as_of)).withColumn("place", place).where(f"place <= {limit}")
+    return newest.dropDuplicates(["account_id", "place"])
 
 
 def present_trades(newest: DataFrame) -> DataFrame:

@@ -59,24 +59,18 @@ def training_history(runs: DataFrame, limit: int = 10) -> DataFrame:
 
 def model_catalog(runs: DataFrame) -> DataFrame:
     """The trained models, and their counts per ticker, per horizon and overall; '*' and 0 stand for all."""
-    models = runs.where(_SUCCEEDED).groupBy("ticker", "horizon").agg(F.expr("max(time) AS trained"))
-    per_model = models.selectExpr("ticker", "horizon", "1L AS model_count", "trained")
-    per_ticker, per_horizon = (
-        models.groupBy(key).agg(F.expr("count(*) AS model_count"), F.expr("max(trained) AS trained"))
-        for key in ("ticker", "horizon")
+    # A cube of no rows has no overall row either, so one row without a model is added.
+    no_model = runs.sparkSession.range(1, numPartitions=1).select()
+    groups = runs.where(_SUCCEEDED).unionByName(no_model, allowMissingColumns=True).cube("ticker", "horizon")
+    counts = groups.agg(
+        F.expr("array('model', 'ticker', 'horizon', 'all')[int(grouping_id())] AS grain"),
+        F.expr("count(DISTINCT ticker, horizon) AS model_count"),
+        F.expr("count(DISTINCT ticker) AS ticker_count"),
+        F.expr("count(DISTINCT horizon) AS horizon_count"),
+        F.expr("max(time) AS last_trained"),
     )
-    overall = per_ticker.agg(
-        F.expr("coalesce(sum(model_count), 0) AS model_count"),
-        F.expr("count(*) AS tickers"),
-        F.expr("max(trained) AS trained"),
-    ).withColumn("horizons", per_horizon.groupBy().count().scalar())
-    grains = (
-        per_model.selectExpr("'model'", "ticker", "horizon", "model_count", "1L", "1L", "trained")
-        .union(per_ticker.selectExpr("'ticker'", "ticker", "0", "model_count", "1L", "model_count", "trained"))
-        .union(per_horizon.selectExpr("'horizon'", "'*'", "horizon", "model_count", "model_count", "1L", "trained"))
-        .union(overall.selectExpr("'all'", "'*'", "0", "model_count", "tickers", "horizons", "trained"))
-    )
-    return grains.toDF("grain", "ticker", "horizon", "model_count", "ticker_count", "horizon_count", "last_trained")
+    listed = counts.where("model_count > 0 OR grain = 'all'").selectExpr("grain", "* EXCEPT (grain)")
+    return listed.fillna({"ticker": "*", "horizon": 0})
 
 
 def scoring_diagnostics(tickers: DataFrame, bars: DataFrame, runs: DataFrame, as_of: datetime) -> DataFrame:
