@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.rows import as_arrow, at, bar, forecast, signal, stopped_at, values
+from tests.rows import DAY, as_arrow, at, bar, forecast, signal, stopped_at, values
 from tickloom.jobs import forecasting
 from tickloom.operators import documents, forecasts, settlement
 from tickloom.operators.debounce import retrain_batches
@@ -44,13 +44,15 @@ def test_a_zero_price_counts_in_every_error_but_the_relative_one(warehouse_with)
     assert warehouse.read("forecast_quality_history").count() == 1
 
 
-def test_a_stopped_settlement_settles_nothing_twice_and_keeps_its_request(warehouse_with):
+def test_a_stopped_settlement_settles_nothing_twice_and_keeps_its_request(warehouse_with, frame):
     warehouse = warehouse_with(forecasts=[forecast(1, 0, 200.0), forecast(2, 30, 100.0)], bars=[bar(0, 100.0)])
     with stopped_at(warehouse["pending_forecasts"], "publish"):
         forecasting.settle_forecasts(warehouse, at(60))
-    assert values(forecasting.settle_forecasts(warehouse, at(60)), "forecast_id", "state") == [(2, "pending")]
-    forecasting.settle_forecasts(warehouse, at(90), made_since=at(61))
-    assert values(warehouse.read("settlements"), "forecast_id", "actual") == [(1, 100), (2, 100)]
+    rerun = forecasting.settle_forecasts(warehouse, at(60))
+    assert values(rerun, "forecast_id", "state") == [(1, "settled"), (2, "pending")]
+    warehouse["forecasts"].append(frame("forecasts", [forecast(3, -3 * DAY, 100.0)]))
+    forecasting.settle_forecasts(warehouse, at(90))
+    assert values(warehouse.read("settlements"), "forecast_id", "actual") == [(1, 100), (2, 100), (3, None)]
     assert values(warehouse.read("retrain_requests")) == [(at(60), "deviation", 1)]
     assert warehouse.read("pending_forecasts").isEmpty()
 

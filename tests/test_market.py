@@ -10,8 +10,9 @@ import pytest
 from tests.rows import DAY, at, bar, values
 from tickloom.functions.times import as_utc
 from tickloom.jobs import charts, rollups
+from tickloom.jobs import prices as price_jobs
 from tickloom.operators import backfill, prices
-from tickloom.operators.candles import candles, chart_candles, coarsen
+from tickloom.operators.candles import candles, candles_at, chart_candles, coarsen
 from tickloom.operators.indicators import daily_indicators
 from tickloom.operators.market_hours import with_market_status
 
@@ -30,14 +31,14 @@ def test_candles_keep_a_null_open_or_close(frame):
 
 @pytest.mark.parametrize(("limit", "shown"), [(-1, [15]), (2, [5, 15]), (10**9, [0, 5, 15])])
 def test_charts_clamp_their_limit_and_number_oldest_first(frame, limit, shown):
-    found = values(chart_candles(frame("bars", BARS), ["5min"], limit), "place", "bucket")
+    found = values(chart_candles(candles_at(frame("bars", BARS), ["5min"]), limit), "place", "bucket")
     assert found == [(place, at(minutes)) for place, minutes in enumerate(shown, 1)]
 
 
 @pytest.mark.parametrize("timeframes", [[], ["15min", "2min"]])
-def test_charts_reject_bad_timeframes(frame, timeframes):
+def test_charts_reject_bad_timeframes(warehouse_with, timeframes):
     with pytest.raises(ValueError):
-        chart_candles(frame("bars", BARS), timeframes)
+        charts.last_candles(warehouse_with(), at(0), timeframes=timeframes)
 
 
 @pytest.mark.parametrize(("start", "end"), [("soon", "2024-03-12"), ("2024-03-12T10:00:01", "2024-03-12T10:00:00Z")])
@@ -64,8 +65,9 @@ def test_charts_use_stored_candles_only_for_whole_days(warehouse_with, frame):
     warehouse = warehouse_with(bars=[bar(-2 * DAY, 1.0), bar(-DAY, 2.0), bar(0, 3.0), bar(9, 4.0)])
     unlike_the_bars = [("A", at(-DAY), 77.0), ("A", at(0), 77.0)]
     warehouse["candles_1hour"].replace_dates(frame("ticker string, bucket timestamp, close double", unlike_the_bars))
-    found = charts.last_candles(warehouse, at(5), timeframes=["4hour"])
-    assert values(found, "place", "close") == [(1, 1), (2, 77), (3, 3)]
+    found = charts.last_candles(warehouse, at(5), timeframes=["1min", "4hour"])
+    assert values(found.where("timeframe = '4hour'"), "place", "close") == [(1, 1), (2, 77), (3, 3)]
+    assert values(found.where("timeframe = '1min'"), "place", "close") == [(1, 1), (2, 2), (3, 3)]
 
 
 def test_sql_users_get_stored_candles_or_any_interval(spark, warehouse_with, frame):
@@ -77,9 +79,9 @@ def test_sql_users_get_stored_candles_or_any_interval(spark, warehouse_with, fra
     assert values(spark.sql("SELECT place, bucket FROM ohlcv('A', '5min', 2)")) == [(1, at(15)), (2, at(5))]
     assert values(spark.sql("SELECT bucket FROM ohlcv('A', '1 week', 1)")) == [as_utc("2024-03-11")]
     assert values(spark.sql("SELECT bucket FROM ohlcv('A', '3 months')")) == [as_utc("2024-01-01")]
-    for text in ("often", "-5 minutes", "1 month 1 day"):
+    for ticker, text in [("A", "often"), ("A", "-5 minutes"), ("A", "1 month 1 day"), ("NOPE", "banana")]:
         with pytest.raises(Exception, match="not a positive interval"):
-            spark.sql("SELECT * FROM ohlcv('A', :text)", {"text": text}).collect()
+            spark.sql("SELECT * FROM ohlcv(:ticker, :text)", {"ticker": ticker, "text": text}).collect()
 
 
 def test_latest_prices_compare_with_the_bar_before_even_if_it_is_unusable(frame):
@@ -88,6 +90,20 @@ def test_latest_prices_compare_with_the_bar_before_even_if_it_is_unusable(frame)
     assert values(found, "ticker", "change", "change_percent") == [("lone", 0, 0), ("null", None, None), ("zero", 5, 0)]
 
 
+def test_latest_prices_need_only_the_ends_of_earlier_days_until_those_change(warehouse_with, frame):
+    warehouse = warehouse_with()
+    old = [bar(step - 9 * DAY, float(step)) for step in range(9)]
+    warehouse["bars"].append(frame("bars", [*old, bar(-DAY, 4.0, "B"), bar(0, 5.0, "B"), bar(0, 1.0, "UNASKED")]))
+    assert price_jobs.refresh_day_ends(warehouse, at(0)).count() == 3
+    found = price_jobs.latest_prices(warehouse, at(0), ["a", "b"])
+    assert values(found, "ticker", "price", "change") == [("A", 8, 1), ("B", 5, 1)]
+    assert {file.split("/")[-2] for file in found.inputFiles() if "/bars/" in file} == {"date=2024-03-12"}
+    warehouse["bars"].append(frame("bars", [bar(9 - 9 * DAY, 20.0)]))
+    for _ in range(2):
+        assert values(price_jobs.latest_prices(warehouse, at(0), ["A"]), "price", "change") == [(20, 12)]
+        price_jobs.refresh_day_ends(warehouse, at(0))
+
+
 def test_a_ticker_without_a_price_takes_the_fallback_if_there_is_one(frame):
     tickers, bars = frame("ticker string", [("A",), ("B",)]), frame("bars", [bar(0, 5.0), bar(1, None)])
     assert values(prices.with_latest_price(tickers, bars, at(1), fallback=100.0)) == [("A", 5), ("B", 100)]

@@ -1,6 +1,7 @@
 """Parsing landed responses. Every body, broken ones and chat replies included, is made up for the test."""
 
 import json
+from functools import partial
 
 import pytest
 
@@ -24,13 +25,80 @@ def test_only_one_whole_json_value_is_valid(frame):
 
 
 def test_numbers_are_json_numbers_or_quoted_decimals(frame):
-    cases = {'"+2.4"': 2.4, "-3": -3, "1e-7": 1e-7, "12345678901.5": 12345678901.5}
+    cases = {'"+2.4"': 2.4, "-3": -3, "1e5": 1e5, "1e-7": 1e-7, "12345678901.5": 12345678901.5}
     cases |= dict.fromkeys(['"2.4%"', '" 1"', '"1\\n"', '""', '"NaN"', '"1e5"', '"1d"', "true", "null", "[1]"])
+    cases |= dict.fromkeys(['"1.0E5"', '"~5"'])
     texts = frame("value string, text string", [(value, f'{{"x": {value}}}') for value in cases])
     numbers = json_functions.with_document(texts, "text").select("value", json_functions.number("members.x"))
     assert dict(values(numbers)) == cases
 
 
+def test_strings_keep_their_text_and_keys_their_names(frame):
+    texts = ["", "~", 'a "b": "c', "\\", "$1 é😀\n", '{"x": "y"}', "\\" * 40_000]
+    documents = frame("text string", [(json.dumps({"a": [1, "b"], f"k{text}": text}, indent=1),) for text in texts])
+    entries = json_functions.with_document(documents, "text").selectExpr("explode(members)").where("key != 'a'")
+    assert values(entries.select("key", json_functions.string("value"))) == sorted((f"k{text}", text) for text in texts)
+
+
+def without_types(item, name=None, figure=None):
+    """A sound JSON object inside a string, with a ``name`` that is no string, and with a quoted exponent."""
+    variants = [json.dumps(item)]
+    variants += [{**item, name: value} for value in (True, [], 5)] if name else []
+    return variants + ([{**item, figure: "1.0E0"}] if figure else [])
+
+
+NOON = "2024-03-12 12:00:00"
+BAR = {"date": NOON, "datetime": NOON, "open": 1, "high": 1, "low": 1, "close": 1}
+ADVICE = {"ticker": "A", "symbol": "B", "gain": 1, "sentiment": 1}
+read_history = partial(history_entries, as_of=at(0))
+
+
+def in_reply(item):
+    return {"choices": [{"message": {"content": json.dumps([item])}}]}
+
+
+@pytest.mark.parametrize(
+    ("parser", "kind", "layouts"),
+    [
+        (
+            quote_entries,
+            "quote",
+            [
+                ("flatfeed", lambda item: item, {"c": 1}, None, "c"),
+                ("seriesfeed", lambda item: {"values": [item]}, {"close": 1}, None, "close"),
+                ("listfeed", lambda item: [item], {"price": 1}, None, "price"),
+                ("mapfeed", lambda item: {"prices": item}, {"A": 1}, None, "A"),
+                ("eodfeed", lambda item: {"data": [item]}, {"close": 1}, None, "close"),
+                ("keyedfeed", lambda item: {"Time Series (15min)": {NOON: item}}, {"4. close": 1}, None, "4. close"),
+            ],
+        ),
+        (batch_entries, "batch", [("listfeed", lambda item: [item], {"symbol": "A", "price": 1}, "symbol", "price")]),
+        (
+            read_history,
+            "history",
+            [
+                ("listfeed", lambda item: [item], BAR, "date", "close"),
+                ("seriesfeed", lambda item: {"values": [item]}, BAR, "datetime", "close"),
+                ("keyedfeed", lambda item: {"Time Series (Daily)": {NOON[:10]: item}}, {}, None, "4. close"),
+            ],
+        ),
+        (broker.position_entries, "positions", [("broker", lambda item: [item], {"symbol": "A"}, "symbol", None)]),
+        (broker.order_entries, "orders", [("broker", lambda item: [item], {"id": "1"}, None, None)]),
+        (broker.account_entries, "account", [("broker", lambda item: item, {"cash": 1}, None, "cash")]),
+        (advice.pick_entries, "picks", [("advisor", in_reply, ADVICE, "ticker", "gain")]),
+        (advice.sentiment_entries, "sentiment", [("advisor", in_reply, ADVICE, "ticker", "sentiment")]),
+        (advice.recommendation_entries, "recommendations", [("advisor", in_reply, ADVICE, "ticker", None)]),
+    ],
+)
+def test_every_parser_tells_json_types_apart(frame, parser, kind, layouts):
+    rows, sound = [], []
+    for source, wrap, item, name, figure in layouts:
+        sound.append(len(rows))
+        for variant in (item, *without_types(item, name, figure)):
+            rows.append(payload(len(rows), kind, source, json.dumps(wrap(variant)), account_id=1))
+    assert values(records(parser(frame("payloads", rows))), "payload_id") == sound
+
+
 def test_each_quote_layout_gives_its_reading(frame):
     bars = {"2024-03-12 15:00:00": {"4. close": "6", "2. high": "7"}, "2024-03-12 14:00:00": {"4. close": "99"}}
     series = {
@@ -214,7 +282,9 @@ def test_order_history_filters_by_ticker_before_its_limit(frame):
 
 def test_one_bad_company_value_affects_no_other(frame):
     articles = [None, {"title": "📈" * 300, "publish_time": 0}, *[{"publisher": "p"}] * 5]
-    rows = frame("companies", [("A", '{"beta": "n/a", "marketCap": "5", "sector": ""}', articles), ("B", '{"beta": 1')])
+    rows = frame(
+        "companies", [("A", '{"beta": "1.0E5", "marketCap": "5", "sector": ""}', articles), ("B", '{"beta": 1')]
+    )
     assert values(companies.fundamentals(rows), "ticker", "beta", "market_cap", "sector") == [
         ("A", None, 5, ""),
         ("B", None, None, None),

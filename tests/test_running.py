@@ -1,17 +1,19 @@
 """Running the library: the command line, the whole day, the shared folder and the plans that Spark makes."""
 
+import json
 from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
 
-from tests.rows import bar, stopped_at, values
+from tests.rows import at, bar, forecast, stopped_at, values
 from tickloom import cli
 from tickloom.jobs.trading_day import run_trading_day
+from tickloom.operators.trades import newest_trades
 from tickloom.plans import accounts, forecasting, ingestion, learning, market, trading
 from tickloom.plans.defaults import AS_OF
 from tickloom.session import concurrently, scratch_folder, shared_folder
-from tickloom.sources.warehouse import Warehouse
+from tickloom.sources.warehouse import Warehouse, read_input
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, deliver, tmp_path, capsys):
@@ -42,6 +44,40 @@ def test_a_stopped_day_resumes_after_its_finished_steps(spark, data_root, tmp_pa
     assert values(warehouse.read("bars"), "count(DISTINCT ticker, time)") == [counts["bars"]]
 
 
+def test_emergencies_and_screening_come_before_automatic_orders(warehouse_with):
+    def asking(account_id, action):
+        request = json.dumps({"action": action, "confirmed": True})
+        settings = {"enabled": True, "watchlist": ["A"], "excluded_tickers": ["X"]}
+        return {"account_id": account_id, "emergency_action": action and request, **settings}
+
+    warehouse = warehouse_with(
+        account_settings=[
+            asking(1, None), asking(2, "STOP_ALL_TRADING"), {**asking(3, "CLOSE_ALL_POSITIONS"), "enabled": False}
+        ],
+        forecasts=[forecast(1, 0, 20.0)],
+        bars=[bar(-1, 10.0)],
+        position_history=[(3, at(0), "A", "long", 4)],
+        manual_orders=[
+            (1, 1, "A", "BUY", 2, 0, "MARKET", None, "PENDING"), (2, 1, "X", "BUY", 2, 0, "MARKET", None, "PENDING")
+        ],
+    )
+    with stopped_at(warehouse["emergency_log"], "append"):
+        run_trading_day(warehouse, at(60))
+    run_trading_day(warehouse, at(60))
+    orders = values(warehouse.read("orders"), "account_id", "side", "qty", "reason")
+    assert orders == [(1, "buy", 1, "forecast"), (3, "sell", 4, "emergency_close")]
+    assert values(warehouse.read("active_orders"), "order_id", "estimated_value") == [(1, 20)]
+    assert values(warehouse.read("settlements"), "actual", "drift") == [(10, True)]
+
+
+def test_reading_changes_no_setting_of_the_callers_session(spark, data_root):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.codegen.hugeMethodLimit")
+    before = session.conf.getAll
+    market.chart_candles(session, f"{data_root}/sf0.001")
+    assert session.conf.getAll == before
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 
@@ -92,3 +128,11 @@ def test_time_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of(market.top_movers)
     assert "GreaterThan(time," in plan and "LessThanOrEqual(time," in plan
     assert "ReadSchema: struct<time:timestamp,ticker:string,high:double,low:double,close:double>" in plan
+
+
+def test_charts_and_trade_logs_are_trimmed_before_a_key_is_gathered(spark, data_root, capsys):
+    log = read_input(spark, f"{data_root}/sf0.001", "trades")
+    for rows in (market.chart_candles(spark, f"{data_root}/sf0.001"), newest_trades(log, AS_OF, 200)):
+        rows.explain()
+        last_shuffle = capsys.readouterr().out.split("Exchange")[1].splitlines()
+        assert "WindowGroupLimit" in last_shuffle[1] and "Partial" in last_shuffle[1]

@@ -4,6 +4,7 @@ import json
 import shutil
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -85,6 +86,33 @@ def test_ingestion_adds_nothing_twice(warehouse_with):
         assert values(warehouse.read(table), *columns) == rows, table
 
 
+def test_a_response_that_lands_a_day_late_is_loaded_by_the_next_run(warehouse_with, frame):
+    warehouse, today = warehouse_with(), at(0).date()
+    on_time = [payload(1, "quote", "flatfeed", {"c": 1}, minutes=-DAY), payload(2, "batch", "flatfeed", {"c": 5})]
+    warehouse["payloads"].append(
+        frame("payloads", [*on_time, payload(0, "quote", "flatfeed", {"c": 9}, minutes=-5 * DAY)])
+    )
+    quotes.merge_batch_quotes(warehouse, today)
+    late = [
+        payload(3, "quote", "flatfeed", {"c": 2}, "B", -DAY),
+        payload(4, "batch", "flatfeed", {"c": 7}, minutes=-DAY),
+    ]
+    warehouse["payloads"].append(frame("payloads", [{**row, "landed_at": at(DAY)} for row in late]))
+    for job in (quotes.ingest_quotes, quotes.merge_batch_quotes):
+        job(warehouse, at(DAY).date())
+    assert values(warehouse.read("bars"), "close") == [1, 2]
+    assert values(warehouse.read("source_stats"), "served") == [2]
+    assert values(warehouse.read("batch_quotes"), "price") == [5]
+
+
+def test_the_later_revision_wins_whatever_the_clock_says(warehouse_with, frame):
+    table = warehouse_with()["live_trade_stats"]
+    for count, clock in ((1, 2000), (2, 1000)):
+        with patch("time.time_ns", return_value=clock):
+            table.upsert(frame(table.schema, [(1, at(0).date(), count, 0.0, at(0))]))
+    assert values(table.read(), "trade_count") == [2]
+
+
 def test_a_backfill_merges_bar_by_bar_and_uses_daily_bars_only_for_thin_histories(warehouse_with):
     offers = [history(1, {0: 2, 1: 2, 2: 2}, "listfeed"), history(2, {1: 3}), history(3, {0: 4}, "keyedfeed")]
     offers += [history(4, dict.fromkeys(range(-100, 0), 5), ticker="B"), history(5, {0: 6}, "keyedfeed", "B")]

@@ -1,10 +1,12 @@
 """Streams fed with late and repeated rows, and stopped in the middle of a batch."""
 
 import itertools
+from pathlib import Path
 
 import pytest
 
 from tests.rows import DAY, at, bar, forecast, history, payload, signal, stopped_at, trade, values
+from tickloom.jobs.prices import refresh_day_ends
 from tickloom.operators.candles import STORED_TIMEFRAMES, candles
 from tickloom.streaming import forecasts, market, trading
 
@@ -75,6 +77,34 @@ def test_quality_windows_count_late_and_repeated_forecasts_once(warehouse_with,
     assert windows == [(at(90), 1, 3), *((at(120 + 30 * step), 2, 2) for step in range(47)), (at(90 + DAY), 1, 1)]
 
 
+def test_forecasts_fall_due_without_a_new_file(warehouse_with, land):
+    warehouse, folders = warehouse_with(), (land("forecasts", forecast(1, 0, 10.0)), land("bars", bar(0, 5.0)))
+    for now in (59, 120):
+        forecasts.stream_settlements(warehouse, *folders, at(now))
+        forecasts.stream_forecast_quality(warehouse, folders[0], at(now))
+        counts = [warehouse.read(name).count() for name in ("live_pending", "live_settlements", "live_quality")]
+        assert counts == ([1, 0, 0] if now < 60 else [0, 1, 48])
+
+
+def test_a_batch_reads_no_bars_of_other_dates_and_rewrites_no_other_windows(warehouse_with, frame, land):
+    warehouse = warehouse_with(account_settings=[{"account_id": 1, "enabled": True, "watchlist": ["A"]}])
+    warehouse["bars"].append(frame("bars", [bar(-40 * DAY, 5.0), bar(1 - 40 * DAY, None)]))
+    refresh_day_ends(warehouse, at(0))
+    # The old bar file is corrupted on purpose, so that reading it would fail.
+    (old_file,) = Path(warehouse["bars"].path).glob("date=*/*.parquet")
+    old_file.write_bytes(bytes(old_file.stat().st_size))
+
+    forecasts.stream_forecast_quality(warehouse, land("forecasts", forecast(1, -7 * DAY, 6.0)), at(99))
+    folder = land("forecasts", forecast(2, 0, 7.0))
+    forecasts.stream_forecast_quality(warehouse, folder, at(99))
+    forecasts.stream_settlements(warehouse, folder, land("bars", bar(0, 1.0, "B")), at(99))
+    trading.stream_orders(warehouse, folder)
+    assert values(warehouse.read("live_settlements"), "actual") == values(
+        warehouse.read("live_orders"), "notional"
+    ) == [5, 5]
+    assert values(warehouse.spark.read.parquet(warehouse["live_quality"].path), "mae") == [1] * 48 + [2] * 48
+
+
 def test_a_late_signal_moves_later_retraining_requests(warehouse_with, land):
     warehouse = warehouse_with()
     first = [signal(1, 20), signal(2, 30), signal(3, 50, ticker="B")]

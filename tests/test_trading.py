@@ -1,10 +1,13 @@
 """Risk limits, and the jobs that issue, screen and cancel orders."""
 
 import json
+import random
+
+import pytest
 
 from tests.rows import DAY, at, bar, forecast, stopped_at, trade, values
-from tickloom.jobs import reports, trading
-from tickloom.operators import risk
+from tickloom.jobs import emergencies, reports, trading
+from tickloom.operators import backtest, risk
 
 
 def account(account_id=1, **settings):
@@ -49,9 +52,11 @@ def test_orders_of_an_earlier_run_count_against_the_limits(warehouse_with):
     forecasts = buy_signals((0, "A", 600.0), (15, "A", 1.0), (15, "B", 600.0), (15, "C", 300.0))
     warehouse = warehouse_with(forecasts=forecasts, account_settings=[account(daily_cap=1000.0, cooldown_minutes=30)])
     trading.auto_trade(warehouse, end=at(0))
-    decisions = trading.auto_trade(warehouse, at(1), at(15))
-    assert trading.auto_trade(warehouse, at(1), at(15)).isEmpty()
-    assert values(decisions, "ticker", "decision") == [("A", "cooldown"), ("B", "daily_cap"), ("C", "accepted")]
+    with stopped_at(warehouse["orders"], "append"):
+        trading.auto_trade(warehouse, at(1), at(15))
+    for _ in range(2):
+        decisions = trading.auto_trade(warehouse, at(1), at(15))
+        assert values(decisions, "ticker", "decision") == [("A", "cooldown"), ("B", "daily_cap"), ("C", "accepted")]
     assert values(warehouse.read("orders"), "ticker", "status") == [("A", "PENDING"), ("C", "PENDING")]
     state = values(warehouse.read("risk_state"), "spent", "order_count", "cooldowns")
     assert state == [(900, 2, [("A", at(30)), ("C", at(45))])]
@@ -62,10 +67,51 @@ def test_a_late_forecast_cannot_take_a_rerun_past_the_cap(warehouse_with, frame)
     warehouse = warehouse_with(forecasts=[first], account_settings=[account(daily_cap=1000.0)])
     trading.auto_trade(warehouse)
     warehouse["forecasts"].append(frame("forecasts", [late]))
-    trading.auto_trade(warehouse)
+    assert values(trading.auto_trade(warehouse), "ticker", "decision", "spent") == [
+        ("A", "too_late", 0),
+        ("B", "accepted", 600),
+    ]
     assert values(warehouse.read("orders"), "ticker") == ["B"]
 
 
+def test_gated_candidates_skip_the_walk_but_carry_what_was_spent(frame):
+    forecasts = frame("forecasts", buy_signals((-120, "A", 1.0), (0, "A", 600.0), (400, "A", 1.0)))
+    candidates = risk.order_candidates(forecasts, frame("bars", []), frame("account_settings", [account()]))
+    assert values(risk._walk(risk._with_gates(candidates, None, None), None), "run_time") == [at(0)]
+    assert values(risk.apply_risk_limits(candidates), "run_time", "spent") == [
+        (at(-120), 0),
+        (at(0), 600),
+        (at(400), 600),
+    ]
+
+
+@pytest.mark.usefixtures("tiny_slices")
+def test_backtests_equal_following_every_order_bar_by_bar(frame):
+    chance, now, holds = random.Random(8), 3 * DAY, {1: None, 2: -1, 3: 30, 4: 2**31 - 1}
+    closes = {minute: chance.choice([None, 0.0, *[chance.gauss(100, 1.8)] * 8]) for minute in range(0, now + 99, 15)}
+    orders = [(key, minute, chance.choice(["buy", "sell"])) for key in holds for minute in range(0, now + 1, 135)]
+
+    def follow(key, start, side):
+        deadline, sign = start + 60 * max(4 if holds[key] is None else holds[key], 0), -1 if side == "sell" else 1
+        path = [(minute, close) for minute, close in closes.items() if close and start < minute <= min(deadline, now)]
+        for minute, close in path:
+            if not -0.05 < (gain := sign * (close - 100) / 100) < 0.03:
+                return "stop_loss" if gain < 0 else "take_profit", at(minute), sign * 2 * (close - 100)
+        pnl = sign * 2 * (path[-1][1] - 100) if path else 0
+        return ("open", None, pnl) if deadline > now else ("expired", at(deadline), pnl)
+
+    schema = "account_id long, run_time timestamp, side string, ticker string, qty int, price double"
+    followed = backtest.follow_orders(
+        frame(schema, [(key, at(minute), side, "A", 2, 100.0) for key, minute, side in orders]),
+        frame("bars", [bar(*item) for item in closes.items()]),
+        frame("account_settings", [account(key, max_hold_hours=hours) for key, hours in holds.items()]),
+        at(now),
+    )
+    expected = [(key, at(minute), *follow(key, minute, side)) for key, minute, side in orders]
+    assert values(followed, "account_id", "run_time", "outcome", "exit_time", "pnl") == expected
+    assert {row[2] for row in expected} == {"stop_loss", "take_profit", "expired", "open"}
+
+
 def test_only_todays_trades_block_an_account(frame):
     settings = frame("account_settings", [account(1, daily_cap=100.0), account(2, daily_cap=100.0)])
     trades = frame("trades", [trade(1, -DAY, "buy", 1.0, 500.0), *[trade(2, 0, None, 2.9, 50.0, account_id=2)] * 2])
@@ -77,8 +123,8 @@ def test_positions_expire_at_the_limit_and_close_once(warehouse_with):
     entries = [("A", "buy", -240), ("B", "buy", -239), ("C", "sell", -300), ("C", "buy", -1)]
     trades = [trade(index, minutes, side, 1.0, 1.0, ticker) for index, (ticker, side, minutes) in enumerate(entries)]
     warehouse = warehouse_with(position_history=held + held, trades=trades)
-    for _ in range(2):
-        trading.close_expired_positions(warehouse, at(0))
+    for minutes in (0, 0, 0.5):
+        assert trading.close_expired_positions(warehouse, at(minutes)).count() == 2
     expected = [("A", "sell", 5, "max_hold_time"), ("C", "buy", 2**31, "max_hold_time")]
     assert values(warehouse.read("orders"), "ticker", "side", "qty", "reason") == expected
 
@@ -99,7 +145,10 @@ def test_screening_twice_changes_nothing(warehouse_with):
     assert values(warehouse.read("orders_to_submit"), "order_id") == [1]
 
 
-def test_each_emergency_request_is_handled_once(warehouse_with):
+@pytest.mark.parametrize(
+    ("table", "write"), [("orders", "append"), ("emergency_log", "append"), ("recent_emergencies", "publish")]
+)
+def test_each_emergency_request_is_handled_once_even_by_a_later_rerun(warehouse_with, table, write):
     def asking(account_id, action, confirmed=True):
         return account(account_id, emergency_action=json.dumps({"action": action, "confirmed": confirmed}))
 
@@ -109,23 +158,28 @@ def test_each_emergency_request_is_handled_once(warehouse_with):
             asking(2, "CANCEL_ALL_ORDERS", "true"),
             asking(3, "CLOSE_ALL_POSITIONS"),
             asking(4, "CLOSE_ALL_POSITIONS"),
+            asking(5, "STOP_ALL_TRADING"),
+            asking(6, 7),
         ],
         manual_orders=[
             {"order_id": index, "account_id": account_id, "ticker": "A", "status": status}
             for index, (account_id, status) in enumerate([(1, "SUBMITTED"), (1, "PARTIALLY_FILLED"), (2, "PENDING")])
         ],
         position_history=[(3, at(0), "A", "short", -2), (3, at(0), "B", "long", 0), (1, at(0), "A", "long", 1)],
+        trades=[trade(1, -DAY, "sell", 2.0, 1.0, account_id=3)],
         bars=[bar(0, 10.0)],
     )
-    for job in (trading.emergency_cancel, trading.emergency_liquidate):
-        with stopped_at(warehouse["emergency_log"], "append"):
-            job(warehouse, at(0))
-        job(warehouse, at(0))
-        job(warehouse, at(5))
+    with stopped_at(warehouse[table], write):
+        emergencies.handle_emergencies(warehouse, at(0))
+    log = emergencies.handle_emergencies(warehouse, at(DAY))
+    trading.close_expired_positions(warehouse, at(DAY))
     statuses = values(warehouse.read("manual_orders"), "order_id", "status", "canceled_at")
     assert statuses == [(0, "CANCELED", at(0)), (1, "PARTIALLY_FILLED", None), (2, "PENDING", None)]
     assert values(warehouse.read("orders"), "account_id", "side", "qty", "notional") == [(3, "buy", 2, 20)]
-    assert values(warehouse.read("emergency_log"), "account_id", "order_count") == [(1, 1), (3, 1), (4, 0)]
+    assert values(warehouse.read("account_settings").where("emergency_stop AND NOT enabled"), "account_id") == [5]
+    outcomes = [(1, "success", 1), (3, "success", 1), (4, "success", 0), (5, "success", 0), (6, "unknown_action", 0)]
+    for entries in (log, warehouse.read("recent_emergencies")):
+        assert values(entries, "account_id", "status", "order_count") == outcomes
 
 
 def test_the_trimmed_log_is_longer_than_the_recent_trades(warehouse_with):

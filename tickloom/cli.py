@@ -11,10 +11,12 @@ from tickloom.jobs import (
     advice,
     broker,
     charts,
+    emergencies,
     forecast_loop,
     forecasting,
     history,
     indicators,
+    prices,
     quotes,
     reports,
     rollups,
@@ -53,6 +55,8 @@ JOBS = (
     rollups.load_late_history,
     charts.last_candles,
     charts.candle_range,
+    prices.refresh_day_ends,
+    prices.latest_prices,
     indicators.publish_indicators,
     indicators.publish_ticker_documents,
     training.build_training_set,
@@ -68,10 +72,12 @@ JOBS = (
     forecasting.upgrade_forecasts,
     forecast_loop.run_forecast_loop,
     trading.auto_trade,
+    trading.backtest_auto_trades,
     trading.close_expired_positions,
     trading.screen_manual_orders,
-    trading.emergency_cancel,
-    trading.emergency_liquidate,
+    emergencies.handle_emergencies,
+    emergencies.emergency_cancel,
+    emergencies.emergency_liquidate,
     reports.publish_active_orders,
     reports.publish_recent_trades,
     reports.publish_trading_performance,
@@ -94,13 +100,14 @@ JOBS = (
 
 # How each job parameter is read. Parameters that are not listed keep their defaults.
 OPTIONS = {
-    **dict.fromkeys(("as_of", "start", "end", "made_since"), {"type": as_utc, "metavar": "ISO_TIME"}),
+    **dict.fromkeys(("as_of", "start", "end"), {"type": as_utc, "metavar": "ISO_TIME"}),
     **dict.fromkeys(("since", "first", "last"), {"type": date.fromisoformat, "metavar": "DATE"}),
     **dict.fromkeys(("days", "hours", "limit", "min_bars", "budget", "retain_days", "shown", "kept"), {"type": int}),
     **dict.fromkeys(
         ("source", "model_location", *(f"{rows}_folder" for rows in ("bar", "payload", "forecast", "signal", "trade"))),
         {"metavar": "FOLDER"},
     ),
+    **dict.fromkeys(("stop_loss", "take_profit"), {"type": float, "metavar": "FRACTION"}),
     "cause": {},
     "feeds": {"nargs": "+", "choices": FEEDS},
     "holidays": {"nargs": "*", "type": date.fromisoformat, "metavar": "DATE"},

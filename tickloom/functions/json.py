@@ -1,7 +1,8 @@
 """Forgiving access to JSON, one level at a time.
 
-An object is read as a map and an array as a list, both of texts: a scalar's own text, or a nested value's JSON.
-A JSON null is null. Nothing is typed until it is asked for, so one bad value never affects its neighbours.
+An object is read as a map and an array as a list, both of texts: a nested value's JSON, the text of a number or a
+boolean, or a string after `STRING_MARK`. So no string can pass for another type. A JSON null is null. Nothing is
+typed until it is asked for, so one bad value never affects its neighbours.
 """
 
 from collections.abc import Mapping
@@ -9,9 +10,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# No other JSON value starts with this character.
+STRING_MARK = "~"
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-# A decimal with an optional sign, or the notation in which Spark passes on very small and large JSON numbers.
-_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+|\d\.\d+E-?\d+)\z"
+_QUOTED_DECIMAL = rf"^{STRING_MARK}[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
+_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
+# All up to the opening quote of the next string that is not a key, and the rest of that string.
+_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -26,9 +32,10 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first
     element of an array whose second element must turn out to hold the text's own hash.
     """
+    marked = f"regexp_replace({text}, r'{_NEXT_STRING_VALUE}', '$1{STRING_MARK}$2')"
 
     def parsed(starts: str, element_type: str, brackets: tuple[str, str], proof: str) -> str:
-        pair = f"concat('[', {text}, ',{brackets[0]}', xxhash64({text}), '{brackets[1]}]')"
+        pair = f"concat('[', {marked}, ',{brackets[0]}', xxhash64({text}), '{brackets[1]}]')"
         options = ", ".join(f"'{option}', '{value}'" for option, value in _STRICT.items())
         return f"""CASE WHEN {text} RLIKE r'^\\s*+{starts}' THEN get(filter(
             array(from_json({pair}, 'array<{element_type}>', map({options}))),
@@ -62,7 +69,10 @@ def member_by(selector: str, entry: str, keys: Mapping[str, str]) -> Column:
 def number(value: str, default: float | None = None) -> Column:
     """Column ``value`` as a double if it is a JSON number or a quoted decimal, else ``default``."""
     otherwise = "NULL" if default is None else f"double({default})"
-    return F.expr(f"if({value} RLIKE r'{_NUMBER}', double({value}), {otherwise})")
+    return F.expr(
+        rf"""CASE WHEN {value} RLIKE r'^-?\d' THEN try_cast({value} AS DOUBLE)
+                  WHEN {value} RLIKE r'{_QUOTED_DECIMAL}' THEN double(substr({value}, 2)) ELSE {otherwise} END"""
+    )
 
 
 def whole_number(value: str, default: int | None = None) -> Column:
@@ -70,17 +80,21 @@ def whole_number(value: str, default: int | None = None) -> Column:
     return number(value, default).try_cast("bigint")
 
 
-def string(document: str, path: str) -> Column:
-    """The value at ``path`` in the JSON text ``document`` if it is a string, else null."""
-    return _typed(document, path, "STRING")
+def string(value: str) -> Column:
+    """The text of the SQL expression ``value`` if it is a JSON string, else null."""
+    return F.expr(f"if(startswith({value}, '{STRING_MARK}'), substr({value}, 2), NULL)")
+
+
+def text(value: str) -> Column:
+    """`string`, but any other value except null as its JSON."""
+    return F.coalesce(string(value), F.expr(value))
 
 
-def is_true(document: str, path: str) -> Column:
-    """Whether the value at ``path`` in the JSON text ``document`` is ``true``; the string "true" is not."""
-    return _typed(document, path, "BOOLEAN").eqNullSafe(True)
+def literal(content: str) -> str:
+    """SQL for the JSON string ``content``, to compare a value with."""
+    return f"'{STRING_MARK}{content}'"
 
 
-def _typed(document: str, path: str, data_type: str) -> Column:
-    """Only a VARIANT keeps JSON's types apart. It costs several times more per value than the text forms."""
-    value = f"try_variant_get(try_parse_json({document}), '{path}')"
-    return F.expr(f"if(schema_of_variant({value}) = '{data_type}', CAST({value} AS {data_type}), NULL)")
+def is_true(value: str) -> Column:
+    """Whether column ``value`` is JSON's ``true``; the string "true" is not."""
+    return F.expr(f"{value} <=> 'true'")

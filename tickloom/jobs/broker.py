@@ -1,4 +1,4 @@
-"""Jobs over landed broker responses. ``since`` limits a run to the polls from that UTC date on."""
+"""Jobs over landed broker responses. ``since`` limits a run to the polls with responses landed from then on."""
 
 from datetime import date
 

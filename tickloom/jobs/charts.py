@@ -3,15 +3,17 @@
 Dates that have stored candles are answered from those, as of their last refresh, and all other dates from bars.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc, between, date_range
 from tickloom.operators.candle_sql import register_ohlcv
-from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, TIMEFRAMES, candles, chart_candles, width
+from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, TIMEFRAMES, candles, candles_at, chart_candles, width
 from tickloom.operators.ranking import top_per_key
 from tickloom.sources.warehouse import Warehouse
 
@@ -25,15 +27,18 @@ def last_candles(
     timeframes: Sequence[str] = tuple(TIMEFRAMES),
     limit: int = 100,
 ) -> DataFrame:
-    """The newest candles of some or all tickers at several timeframes."""
-    fitting = [stored for stored in STORED_TIMEFRAMES if not any(width(name) % width(stored) for name in timeframes)]
-    if not fitting:
-        return chart_candles(_only(warehouse["bars"].read(end=as_of), tickers), timeframes, limit)
-    table = warehouse[f"candles_{fitting[-1]}"]
-    whole_days = {day for day in table.dates() if day < as_utc(as_of).date()}
-    as_bars = table.read_dates(whole_days).withColumnRenamed("bucket", "time")
-    rows = warehouse["bars"].read(end=as_of, skip=whole_days).unionByName(as_bars, allowMissingColumns=True)
-    return chart_candles(_only(rows, tickers), timeframes, limit)
+    """The newest candles of some or all tickers. Each timeframe is made from the coarsest stored one that fits it."""
+    if not timeframes:
+        raise ValueError("name at least one timeframe")
+    stored = [name for name in reversed(STORED_TIMEFRAMES) if warehouse[f"candles_{name}"].exists()]
+    served_by = defaultdict(list)
+    for timeframe in timeframes:
+        served_by[next((name for name in stored if not width(timeframe) % width(name)), None)].append(timeframe)
+    parts = (
+        candles_at(only_tickers(_history(warehouse, as_of, source), tickers), names)
+        for source, names in served_by.items()
+    )
+    return chart_candles(reduce(DataFrame.unionByName, parts), limit)
 
 
 def candle_range(
@@ -54,9 +59,9 @@ def candle_range(
         table = warehouse[f"candles_{timeframe}"]
         unstored = set(date_range(as_utc(start).date(), as_utc(end).date())).difference(table.dates())
         computed = candles(warehouse["bars"].read_dates(unstored), timeframe).where(starts_in_range)
-        rows = _only(table.read(start, end).unionByName(computed), tickers)
+        rows = only_tickers(table.read(start, end).unionByName(computed), tickers)
     else:
-        rows = candles(_only(warehouse["bars"].read(start, end), tickers), timeframe)
+        rows = candles(only_tickers(warehouse["bars"].read(start, end), tickers), timeframe)
     if limit is not None:
         rows = top_per_key(rows, ["ticker"], [F.desc("bucket")], limit)
     return rows.selectExpr("ticker", f"'{timeframe}' AS timeframe", "bucket", *OHLCV).fillna(0, "volume")
@@ -72,10 +77,20 @@ def enable_sql(warehouse: Warehouse) -> None:
     register_ohlcv(bars.read(), stored)
 
 
-def _only(rows: DataFrame, tickers: Tickers) -> DataFrame:
+def only_tickers(rows: DataFrame, tickers: Tickers) -> DataFrame:
     """The rows of the requested tickers. Requests are upper-cased; they may be a list or a ``ticker`` column."""
     if tickers is None:
         return rows
     if isinstance(tickers, DataFrame):
         return rows.join(tickers.selectExpr("upper(ticker) AS ticker"), "ticker", "left_semi")
     return rows.where(F.col("ticker").isin([ticker.upper() for ticker in tickers]))
+
+
+def _history(warehouse: Warehouse, as_of: datetime, stored: str | None) -> DataFrame:
+    """The bars up to ``as_of``, with the candles of the ``stored`` timeframe in their place on its whole days."""
+    if stored is None:
+        return warehouse["bars"].read(end=as_of)
+    table = warehouse[f"candles_{stored}"]
+    whole_days = {day for day in table.dates() if day < as_utc(as_of).date()}
+    as_bars = table.read_dates(whole_days).withColumnRenamed("bucket", "time")
+    return warehouse["bars"].read(end=as_of, skip=whole_days).unionByName(as_bars, allowMissingColumns=True)

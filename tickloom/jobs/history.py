@@ -1,6 +1,6 @@
 """Jobs that load bar history and find where more is needed. A stored bar is never changed.
 
-``since`` limits a run to the responses polled from that UTC date on.
+``since`` limits a run to the polls with responses landed from that UTC date on.
 """
 
 from collections.abc import Sequence

@@ -1,4 +1,4 @@
-"""Jobs over landed quote responses. ``since`` limits a run to the polls from that UTC date on."""
+"""Jobs over landed quote responses. ``since`` limits a run to the polls with responses landed from then on."""
 
 from datetime import date, datetime
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.operators import consensus
 from tickloom.operators.backfill import flag_unseen
-from tickloom.operators.ranking import last_per_key, top_per_key
+from tickloom.operators.ranking import last_per_key, latest, top_per_key
 from tickloom.session import concurrently, materialize
 from tickloom.sources.history import history_entries
 from tickloom.sources.payloads import ENVELOPE, outcomes, records, unserved
@@ -50,11 +50,11 @@ def merge_batch_quotes(warehouse: Warehouse, since: date | None = None) -> DataF
     """Merge batch quotes into mean prices, publish the newest poll, and record each source's results."""
     entries = materialize(batch_entries(warehouse.payloads(since)))
     readings = records(entries)
-    newest = readings.where(F.col("poll_time") == readings.selectExpr("max(poll_time)").scalar())
 
     def publish_newest() -> None:
-        if not readings.isEmpty():
-            warehouse["batch_quotes"].publish(consensus.mean_consensus(newest))
+        newest, published = (latest(rows, "poll_time") for rows in (readings, warehouse.read("batch_quotes")))
+        if newest is not None and (published is None or newest >= published):
+            warehouse["batch_quotes"].publish(consensus.mean_consensus(readings.where(F.col("poll_time") == newest)))
 
     concurrently(
         warehouse.spark,

@@ -4,7 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tickloom.functions.times import DAY
+from tickloom.functions.times import DAY, as_utc
+from tickloom.jobs.prices import pricing_bars
 from tickloom.operators import orders, portfolio, trades
 from tickloom.sources.warehouse import Warehouse
 
@@ -14,8 +15,8 @@ TRIMMED_LOG_TRADES = 200
 
 def publish_active_orders(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Publish the open manual orders with their value at the latest price."""
-    rows = orders.active_orders(warehouse.read("manual_orders"), warehouse.read("bars"), as_of)
-    return warehouse["active_orders"].publish(rows)
+    bars = pricing_bars(warehouse, {as_utc(as_of).date()})
+    return warehouse["active_orders"].publish(orders.active_orders(warehouse.read("manual_orders"), bars, as_of))
 
 
 def publish_recent_trades(

@@ -14,12 +14,15 @@ from tickloom.functions.times import bucket_start, date_range, utc_date
 from tickloom.jobs.history import LOAD_DAYS, choose_history, store_history
 from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, candles, coarsen, width
 from tickloom.session import concurrently
+from tickloom.sources.changes import Changes
 from tickloom.sources.warehouse import Warehouse
 
 
 def build_rollups(warehouse: Warehouse) -> DataFrame:
     """Build the candle tables from all bars."""
+    changes = Changes(warehouse["bars"], "rollups")
     write_rollups(warehouse, warehouse.read("bars"))
+    changes.record(changes.written_dates, delivery=True)
     return read_rollups(warehouse)
 
 
@@ -31,12 +34,10 @@ def refresh_rollups(warehouse: Warehouse, first: date, last: date) -> DataFrame:
 
 
 def refresh_stale_rollups(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the dates whose candles do not count all of their bars, whichever job stored those."""
-    stored = [warehouse.read(f"candles_{timeframe}") for timeframe in STORED_TIMEFRAMES]
+    """Rebuild the dates that have received bars since their candles were built, whichever job stored those."""
     bars = warehouse["bars"]
-    days = {row.day for row in miscounted(bars.read(), stored, keys=()).collect()}
-    write_rollups(warehouse, bars.read_dates(days), days)
-    return read_rollups(warehouse, days)
+    rebuilt = Changes(bars, "rollups").work_off(lambda days: write_rollups(warehouse, bars.read_dates(days), days))
+    return read_rollups(warehouse, rebuilt)
 
 
 def load_late_history(
@@ -52,6 +53,7 @@ def load_late_history(
     touched = bars.dates_of(late)
     write_rollups(warehouse, bars.read_dates(touched).unionByName(late), touched)
     store_history(warehouse, "load", entries, chosen, as_of)
+    Changes(bars, "rollups").record(touched)
     buckets = (
         F.struct(F.lit(name).alias("timeframe"), bucket_start("time", width(name)).alias("bucket"))
         for name in STORED_TIMEFRAMES

@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, as_utc, utc_date
 from tickloom.operators import profiling
 from tickloom.session import concurrently
+from tickloom.sources.changes import Changes
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import DatedTable
 from tickloom.sources.warehouse import Warehouse, read_input
@@ -23,7 +24,6 @@ FRESHNESS_ENTITIES = {
     "equity_points": "account_id",
     "position_history": "account_id",
 }
-# Appends use a faster codec, so a file's name tells whether it has been compacted.
 COLD_CODEC = "zstd"
 
 
@@ -68,7 +68,9 @@ def compact_series(warehouse: Warehouse, as_of: datetime, retain_days: int | Non
 def table_stats(warehouse: Warehouse, tables: Sequence[str] = SERIES_TABLES) -> DataFrame:
     """Rows, dates, files and bytes of each time-series table, largest first."""
     rows = {name: warehouse.read(name).selectExpr(f"{warehouse[name].time_column} AS time") for name in tables}
-    return profiling.table_stats(rows, {name: _data_files(warehouse[name]) for name in tables})
+    files = _data_files(*(warehouse[name] for name in tables))
+    owners = (F.when(_is_file_of(warehouse[name]), name) for name in tables)
+    return profiling.table_stats(rows, files.select(F.coalesce(*owners).alias("table_name"), "length"))
 
 
 def data_freshness(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -84,9 +86,7 @@ def _compact(table: DatedTable, first_warm: date, cluster_by: Sequence[str]) ->
     """Overwriting a date is not atomic, so its rows are backed up until the overwrite has committed."""
     backups = Folder(table.spark, f"{table.path}.backups")
     _restore(table, backups)
-    cold = [day for day in table.dates() if day < first_warm]
-    loose = {file.split("/")[-2] for file in table.read_written(cold).inputFiles() if f".{COLD_CODEC}." not in file}
-    days = [day for day in cold if f"date={day}" in loose]
+    days = sorted(day for day in Changes(table, "compaction").written_dates if day < first_warm)
     if not days:
         return
     order = ["date", *cluster_by, F.desc(table.time_column)]
@@ -95,6 +95,7 @@ def _compact(table: DatedTable, first_warm: date, cluster_by: Sequence[str]) ->
         rows = table.spark.read.schema(table.schema).parquet(backup.path)
         clustered = rows.withColumn("date", utc_date(table.time_column)).repartitionByRange(*order)
         table.writer(clustered.sortWithinPartitions(*order), COLD_CODEC).mode("overwrite").save()
+    Changes(table, "compaction").record(days)
 
 
 def _restore(table: DatedTable, backups: Folder) -> None:
@@ -124,10 +125,15 @@ def _describe_dates(table: DatedTable) -> DataFrame:
     return contents.join(files, "data_date")
 
 
-def _data_files(table: DatedTable) -> DataFrame:
-    """The ``path`` and ``length`` of the table's data files. Their content is not read."""
-    paths = [*map(table.date_path, table.dates()), *([table.delivered] if table.delivered else [])]
+def _data_files(*tables: DatedTable) -> DataFrame:
+    """The ``path`` and ``length`` of the tables' data files. Their content is not read."""
+    spark = tables[0].spark
+    paths = [path for table in tables for path in (*map(table.date_path, table.dates()), table.delivered) if path]
     if not paths:
-        return table.spark.range(0).selectExpr("'' AS path", "0L AS length")
-    files = table.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
-    return files.selectExpr("path", "length")
+        return spark.range(0).selectExpr("'' AS path", "0L AS length")
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).selectExpr("path", "length")
+
+
+def _is_file_of(table: DatedTable) -> Column:
+    roots = [f"{Folder(table.spark, root).qualified_path()}/" for root in (table.path, table.delivered) if root]
+    return F.exists(F.lit(roots), lambda root: F.concat("path", F.lit("/")).startswith(root))

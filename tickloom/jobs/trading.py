@@ -6,45 +6,66 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import instant, midnight
-from tickloom.operators import orders, risk
+from tickloom.jobs.prices import pricing_bars
+from tickloom.operators import backtest, orders, risk
 from tickloom.operators.market_hours import Holidays
 from tickloom.operators.portfolio import holdings
-from tickloom.session import materialize
+from tickloom.session import concurrently, materialize
 from tickloom.sources.warehouse import Warehouse
 
-# Why an order was issued.
-FORECAST, MAX_HOLD_TIME, EMERGENCY_CLOSE = "forecast", "max_hold_time", "emergency_close"
-
 
 def auto_trade(
     warehouse: Warehouse, start: datetime | None = None, end: datetime | None = None, holidays: Holidays = None
 ) -> DataFrame:
     """Decide the forecast cycles of a time range, issue the accepted orders and record each account's risk state.
 
-    Issued orders cannot be taken back. Those of earlier runs count against their day's limits, and the cycles up
-    to an account's last order of a day are not decided again, even if a late forecast has arrived for them.
+    Each candidate is decided once, and every run returns all stored decisions of its range. Issued orders cannot
+    be taken back, so a late candidate that precedes one of its account's day is decided as 'too_late'.
     """
+    decisions, forecasts = warehouse["trade_decisions"], warehouse["forecasts"].read(start, end)
 
-    def issued() -> DataFrame:
-        rows = warehouse["orders"].read(None if start is None else midnight(start))
-        return rows.where(f"reason = '{FORECAST}'").withColumnRenamed("time", "run_time")
+    def accepted() -> DataFrame:
+        return decisions.read(None if start is None else midnight(start)).where("decision = 'accepted'")
 
     settings = warehouse.read("account_settings")
-    forecasts, bars = warehouse["forecasts"].read(start, end), warehouse["bars"].read(end=end)
-    earlier = issued()
-    candidates = risk.after_last_order(risk.order_candidates(forecasts, bars, settings, start), earlier)
-    decisions = materialize(risk.apply_risk_limits(candidates, holidays, earlier))
-    _issue(warehouse, decisions.where("decision = 'accepted'").withColumnRenamed("run_time", "time"), FORECAST)
-    warehouse["risk_state"].replace_dates(risk.daily_risk_state(issued(), settings))
-    return decisions
+    bars = pricing_bars(warehouse, warehouse["forecasts"].dates_of(forecasts))
+    candidates = risk.order_candidates(forecasts, bars, settings, start)
+    undecided = candidates.join(decisions.read(start, end), list(decisions.keys), "left_anti")
+    decisions.append(risk.apply_risk_limits(undecided, holidays, accepted()))
+    issued = orders.as_pending(accepted().withColumnRenamed("run_time", "time"), orders.FORECAST)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse["orders"].append_new(issued),
+        lambda: warehouse["risk_state"].replace_dates(risk.daily_risk_state(accepted(), settings)),
+    )
+    return decisions.read(start, end)
+
+
+def backtest_auto_trades(
+    warehouse: Warehouse,
+    as_of: datetime,
+    stop_loss: float = backtest.STOP_LOSS,
+    take_profit: float = backtest.TAKE_PROFIT,
+    holidays: Holidays = None,
+) -> DataFrame:
+    """Publish what each automatic order up to ``as_of`` would have earned. No order or trade table changes."""
+    settings, bars = warehouse.read("account_settings"), warehouse["bars"].read(end=as_of)
+    candidates = risk.order_candidates(warehouse["forecasts"].read(end=as_of), bars, settings)
+    accepted = risk.accepted_orders(candidates, holidays)
+    followed = backtest.follow_orders(accepted, bars, settings, as_of, stop_loss, take_profit)
+    return warehouse["backtests"].publish(followed)
 
 
 def close_expired_positions(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Issue a closing order for each holding that is older than its account allows."""
-    held = holdings(warehouse.read("position_history"), as_of)
+    """Issue a closing order for each holding that is older than its account allows. Returns all such holdings.
+
+    A holding that has had a closing order of any kind since it was entered gets no second one.
+    """
+    table, held = warehouse["orders"], holdings(warehouse.read("position_history"), as_of)
     trades, settings = warehouse.read("trades"), warehouse.read("account_settings")
     closing = materialize(orders.expiry_orders(held, trades, settings, as_of))
-    _issue(warehouse, closing.withColumn("time", instant(as_of)), MAX_HOLD_TIME)
+    unordered = orders.without_closing_order(closing, table.read())
+    table.append(orders.as_pending(unordered.withColumn("time", instant(as_of)), orders.MAX_HOLD_TIME))
     return closing
 
 
@@ -55,49 +76,3 @@ def screen_manual_orders(warehouse: Warehouse) -> DataFrame:
     screened = screened.withColumn("to_submit", F.expr("status <=> 'PENDING'"))
     warehouse["orders_to_submit"].publish(screened.where("to_submit"))
     return screened
-
-
-def emergency_cancel(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Cancel the open manual orders of the accounts that confirmed it. Returns all manual orders."""
-    requests = _unhandled_requests(warehouse, orders.CANCEL_ALL)
-    table = warehouse["manual_orders"]
-    updated = table.publish(orders.cancel_open_orders(table.read(), requests, as_of))
-    _log_emergency(warehouse, requests, updated.where(F.col("canceled_at") == instant(as_of)), as_of)
-    return updated
-
-
-def emergency_liquidate(warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    """Issue a closing order for every holding of the accounts that confirmed it."""
-    requests = _unhandled_requests(warehouse, orders.CLOSE_ALL)
-    held = holdings(warehouse.read("position_history"), as_of)
-    closing = materialize(orders.liquidation_orders(held, requests, warehouse.read("bars"), as_of))
-    as_orders = closing.selectExpr(
-        "account_id",
-        "created_at AS time",
-        "ticker",
-        "if(side = 'BUY', 'buy', 'sell') AS side",
-        "quantity AS qty",
-        "price",
-        "estimated_value AS notional",
-    )
-    _issue(warehouse, as_orders, EMERGENCY_CLOSE)
-    _log_emergency(warehouse, requests, closing, as_of)
-    return closing
-
-
-def _issue(warehouse: Warehouse, rows: DataFrame, reason: str) -> None:
-    details = ("'MARKET' AS order_type", "'PENDING' AS status", f"'{reason}' AS reason")
-    warehouse["orders"].append_new(rows.selectExpr("*", *details))
-
-
-def _unhandled_requests(warehouse: Warehouse, action: str) -> DataFrame:
-    """A request stays in the settings after it is handled, so the log tells which documents are done."""
-    requests = orders.emergency_requests(warehouse.read("account_settings"), action)
-    log = warehouse["emergency_log"]
-    return requests.join(log.read(), list(log.keys), "left_anti")
-
-
-def _log_emergency(warehouse: Warehouse, requests: DataFrame, affected: DataFrame, as_of: datetime) -> None:
-    counts = affected.groupBy("account_id").agg(F.expr("count(*) AS order_count"))
-    handled = requests.join(counts, "account_id", "left").fillna(0, "order_count")
-    warehouse["emergency_log"].append(handled.withColumn("time", instant(as_of)))

@@ -9,7 +9,20 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tickloom.functions.times import as_utc, midnight
-from tickloom.jobs import advice, broker, forecasting, history, indicators, quotes, reports, rollups, trading, training
+from tickloom.jobs import (
+    advice,
+    broker,
+    emergencies,
+    forecasting,
+    history,
+    indicators,
+    prices,
+    quotes,
+    reports,
+    rollups,
+    trading,
+    training,
+)
 from tickloom.operators.market_hours import Holidays
 from tickloom.session import concurrently
 from tickloom.sources.files import Folder
@@ -39,9 +52,9 @@ def run_trading_day(
 ) -> DataFrame:
     """Ingest, backfill, train, forecast, settle, decide orders and publish reports for the day of ``as_of``.
 
-    ``since`` limits ingestion and settlement to the polls and forecasts from that date on. Each finished step
-    leaves a marker, and a second run for the same ``as_of`` skips those. Returns each step's main table and its
-    row count.
+    Emergency actions and manual orders are handled before any automatic order. ``since`` limits ingestion to the
+    polls with responses landed from that date on. Each finished step leaves a marker, and a second run for the
+    same ``as_of`` skips those. Returns each step's main table and its row count.
     """
     markers = Folder(warehouse.spark, f"{warehouse.root}/trading_days/{as_utc(as_of):%Y%m%dT%H%M%S}")
 
@@ -59,7 +72,7 @@ def run_trading_day(
 
     ingestion = _ingestion(as_of, since)
     context, _ = concurrently(warehouse.spark, partial(training.load_context, warehouse), partial(run_stage, ingestion))
-    analysis, decisions = _analysis(as_of, context), _decisions(as_of, since, holidays)
+    analysis, decisions = _analysis(as_of, context), _decisions(as_of, holidays)
     run_stage(analysis)
     run_stage(decisions)
 
@@ -89,9 +102,15 @@ def _analysis(as_of: datetime, context: DataFrame) -> Stage:
         ],
         [
             Step(rollups.refresh_stale_rollups, {}, "candles_15min"),
+            Step(prices.refresh_day_ends, now, "day_ends"),
             Step(indicators.publish_indicators, {}, "indicators"),
             Step(history.scan_for_backfill, now, "backfill_requests"),
         ],
+        [
+            Step(emergencies.handle_emergencies, now, "emergency_log"),
+            Step(trading.screen_manual_orders, {}, "orders_to_submit"),
+            Step(reports.publish_active_orders, now, "active_orders"),
+        ],
         [
             Step(advice.publish_universe, now, "universe"),
             Step(reports.publish_recent_trades, now, "recent_trades"),
@@ -101,10 +120,10 @@ def _analysis(as_of: datetime, context: DataFrame) -> Stage:
     ]
 
 
-def _decisions(as_of: datetime, since: date | None, holidays: Holidays) -> Stage:
+def _decisions(as_of: datetime, holidays: Holidays) -> Stage:
     now = {"as_of": as_of}
     return [
-        [Step(forecasting.settle_forecasts, {**now, "made_since": since and midnight(since)}, "settlements")],
+        [Step(forecasting.settle_forecasts, now, "settlements")],
         [
             Step(forecasting.publish_forecast_quality, now, "forecast_quality"),
             Step(forecasting.publish_trading_signals, now, "trading_signals"),

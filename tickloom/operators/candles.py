@@ -9,7 +9,8 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start, micros
+from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start
+from tickloom.operators.ranking import top_per_key
 from tickloom.operators.series import running
 
 TIMEFRAMES = {
@@ -58,44 +59,35 @@ def coarsen(finer: DataFrame, timeframe: str) -> DataFrame:
     return buckets.groupBy("ticker", "bucket").agg(*measures(bar_count="sum(bar_count)"))
 
 
-def chart_candles(bars: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES), limit: int = 100) -> DataFrame:
-    """Each ticker's newest candles at several timeframes, numbered oldest first, with null volume as 0.
-
-    ``limit`` is clamped to 1..`MAX_CHART_CANDLES`. Bars are first merged into the finest candles, which the
-    calendar bounds per ticker. One walk through those finds each one's place in every timeframe, so that only
-    candles that will be shown are ever made.
-    """
+def candles_at(bars: DataFrame, timeframes: Sequence[str]) -> DataFrame:
+    """The `candles` of several timeframes from one scan, told apart by their width in ``minutes``."""
     if not timeframes:
         raise ValueError("name at least one timeframe")
-    names, limit = list(dict.fromkeys(timeframes)), min(max(limit, 1), MAX_CHART_CANDLES)
-    by_time = "PARTITION BY ticker ORDER BY time"
-    places, memberships = {}, []
-    for index, name in enumerate(names):
-        buckets = f"count_if(gap IS NULL OR gap > pmod(unix_micros(time), {micros(width(name))}))"
-        so_far = f"{buckets} OVER ({by_time} ROWS UNBOUNDED PRECEDING)"
-        in_all = f"{buckets} OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        places[f"place_{index}"] = F.expr(f"int({so_far} - greatest({in_all} - {limit}, 0))")
-        bucket = bucket_start("time", width(name)).alias("bucket")
-        memberships.append(F.struct(F.lit(index).alias("frame"), bucket, F.col(f"place_{index}").alias("place")))
-    return (
-        candles(bars, min(names, key=width))
-        .withColumnRenamed("bucket", "time")
-        .withColumn("gap", F.expr(f"unix_micros(time) - unix_micros(lag(time) OVER ({by_time}))"))
-        .withColumns(places)
-        .select("ticker", "time", *OHLCV, F.inline(F.array(*memberships)))
-        .where("place >= 1")
-        .groupBy("ticker", "frame", "bucket", "place")
-        .agg(*measures())
-        .selectExpr(
-            "ticker",
-            f"array({', '.join(map(repr, names))})[frame] AS timeframe",
-            "bucket",
-            *OHLCV,
-            "place",
-            "unix_seconds(bucket) AS epoch_seconds",
-        )
-        .fillna(0, "volume")
+    buckets = (
+        F.struct(F.lit(width(name) // MINUTE).alias("minutes"), bucket_start("time", width(name)).alias("bucket"))
+        for name in dict.fromkeys(timeframes)
     )
+    in_buckets = bars.select("ticker", "time", *OHLCV, F.inline(F.array(*buckets)))
+    return in_buckets.groupBy("ticker", "minutes", "bucket").agg(*measures())
+
+
+def chart_candles(all_candles: DataFrame, limit: int = 100) -> DataFrame:
+    """Each ticker's newest of `candles_at` per timeframe, numbered oldest first, with null volume as 0.
+
+    ``limit`` is clamped to 1..`MAX_CHART_CANDLES`. Up to there, Spark trims every partition before it gathers a
+    ticker's candles, so a long history makes no long task.
+    """
+    chart = ["ticker", "minutes"]
+    newest = top_per_key(all_candles, chart, [F.desc("bucket")], min(max(limit, 1), MAX_CHART_CANDLES), "age")
+    names = " ".join(f"WHEN {length // MINUTE} THEN '{name}'" for name, length in TIMEFRAMES.items())
+    return newest.selectExpr(
+        "ticker",
+        f"CASE minutes {names} END AS timeframe",
+        "bucket",
+        *OHLCV,
+        f"max(age) OVER (PARTITION BY {', '.join(chart)}) - age + 1 AS place",
+        "unix_seconds(bucket) AS epoch_seconds",
+    ).fillna(0, "volume")
 
 
 def running_candle(bars: DataFrame, timeframe: str = "1hour") -> DataFrame:

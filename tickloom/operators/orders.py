@@ -15,10 +15,15 @@ OPEN_STATUSES = ("PENDING", "SUBMITTED", "PARTIALLY_FILLED")
 CANCELABLE_STATUSES = ("PENDING", "SUBMITTED")
 EXCLUSION_REASON = "Symbol in exclusion list"
 EMERGENCY_REASON = "Emergency action"
-CANCEL_ALL, CLOSE_ALL = "CANCEL_ALL_ORDERS", "CLOSE_ALL_POSITIONS"
+NO_REASON = "No reason provided"
+STOP_ALL, CANCEL_ALL, CLOSE_ALL = "STOP_ALL_TRADING", "CANCEL_ALL_ORDERS", "CLOSE_ALL_POSITIONS"
+# Why an order was issued.
+FORECAST, MAX_HOLD_TIME, EMERGENCY_CLOSE = "forecast", "max_hold_time", "emergency_close"
 DEFAULT_MAX_HOLD_HOURS = 4
 MAX_HISTORY_ORDERS = 500
 
+_CLOSING = "if(side = 'short', 'buy', 'sell') AS side", "abs(bigint(qty)) AS qty"
+
 
 def active_orders(orders: DataFrame, bars: DataFrame, as_of: datetime) -> DataFrame:
     """The open manual orders, valued at the latest price."""
@@ -47,36 +52,46 @@ def screen_orders(orders: DataFrame, settings: DataFrame) -> DataFrame:
     return _update(screened, rejecting, changes).drop("excluded")
 
 
-def emergency_requests(settings: DataFrame, action: str) -> DataFrame:
-    """The accounts that confirmed ``action``, with their reason. ``request_id`` identifies the document."""
-    requests = json.with_document(settings, "emergency_action")
-    confirmed = (F.col("members.action") == action) & json.is_true("emergency_action", "$.confirmed")
-    return requests.where(confirmed).select(
+def as_pending(rows: DataFrame, reason: str) -> DataFrame:
+    """The rows as market orders that were issued for ``reason`` and have yet to be sent."""
+    return rows.withColumns({"order_type": F.lit("MARKET"), "status": F.lit("PENDING"), "reason": F.lit(reason)})
+
+
+def emergency_requests(settings: DataFrame) -> DataFrame:
+    """Each account's confirmed ``action``, known or not, and its ``reason``. ``request_id`` identifies the document."""
+    confirmed = json.with_document(settings, "emergency_action").where(json.is_true("members.confirmed"))
+    return confirmed.select(
         "account_id",
         F.sha2("emergency_action", 256).alias("request_id"),
-        F.lit(action).alias("action"),
-        F.col("members.reason").alias("reason"),
+        json.string("members.action").alias("action"),
+        F.coalesce(json.string("members.reason"), F.lit(NO_REASON)).alias("reason"),
     )
 
 
-def cancel_open_orders(orders: DataFrame, accounts: DataFrame, as_of: datetime) -> DataFrame:
-    """All orders, with those of ``accounts`` that nothing has been filled of canceled."""
-    canceling = F.expr(f"asked AND status IN {CANCELABLE_STATUSES}")
-    changes = {"status": F.lit("CANCELED"), "canceled_at": instant(as_of), "cancel_reason": F.lit(EMERGENCY_REASON)}
-    marked = orders.join(accounts.selectExpr("account_id", "true AS asked"), "account_id", "left")
-    return _update(marked, canceling, changes).drop("asked")
+def stop_trading(settings: DataFrame, requests: DataFrame) -> DataFrame:
+    """All settings, with trading disabled and the emergency stop set for the accounts of ``requests``."""
+    marked = settings.join(requests.selectExpr("account_id", "true AS asked"), "account_id", "left")
+    return _update(marked, F.col("asked"), {"enabled": F.lit(False), "emergency_stop": F.lit(True)}).drop("asked")
 
 
-def liquidation_orders(held: DataFrame, accounts: DataFrame, bars: DataFrame, as_of: datetime) -> DataFrame:
-    """One order on the opposite side for each holding of ``accounts``."""
-    closing = held.where("qty != 0").join(accounts, "account_id", "left_semi")
-    return (
-        with_latest_price(closing, bars, as_of)
-        .selectExpr(
-            "account_id", "ticker", "if(side = 'short', 'BUY', 'SELL') AS side", "abs(bigint(qty)) AS quantity", "price"
-        )
-        .withColumns({"estimated_value": F.expr("quantity * price"), "created_at": instant(as_of)})
-    )
+def cancel_open_orders(orders: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
+    """All orders, with those that nothing has been filled of canceled under the id of their account's request."""
+    canceling = F.expr(f"asked_by IS NOT NULL AND status IN {CANCELABLE_STATUSES}")
+    changes = {
+        "status": F.lit("CANCELED"),
+        "canceled_at": instant(as_of),
+        "cancel_reason": F.lit(EMERGENCY_REASON),
+        "request_id": F.col("asked_by"),
+    }
+    marked = orders.join(requests.selectExpr("account_id", "request_id AS asked_by"), "account_id", "left")
+    return _update(marked, canceling, changes).drop("asked_by")
+
+
+def liquidation_orders(held: DataFrame, requests: DataFrame, bars: DataFrame, as_of: datetime) -> DataFrame:
+    """One pending order on the opposite side for each holding, under the id of its account's request."""
+    closing = held.where("qty != 0").join(requests.select("account_id", "request_id"), "account_id")
+    priced = with_latest_price(closing.selectExpr("account_id", "request_id", "ticker", *_CLOSING), bars, as_of)
+    return as_pending(priced.withColumns({"notional": F.expr("qty * price"), "time": instant(as_of)}), EMERGENCY_CLOSE)
 
 
 def expiry_orders(held: DataFrame, trades: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
@@ -92,7 +107,7 @@ def expiry_orders(held: DataFrame, trades: DataFrame, settings: DataFrame, as_of
     )
     return (
         held.where("qty != 0")
-        .selectExpr("account_id", "ticker", "if(side = 'short', 'buy', 'sell') AS side", "abs(bigint(qty)) AS qty")
+        .selectExpr("account_id", "ticker", *_CLOSING)
         .join(entries, ["account_id", "ticker", "side"])
         .withColumn("hours_held", elapsed("entry_time", instant(as_of), HOUR))
         .join(settings.selectExpr("account_id", "max_hold_hours"), "account_id", "left")
@@ -101,6 +116,14 @@ def expiry_orders(held: DataFrame, trades: DataFrame, settings: DataFrame, as_of
     )
 
 
+def without_closing_order(expired: DataFrame, issued: DataFrame) -> DataFrame:
+    """The `expiry_orders` for whose holdings no closing order has been ``issued`` since their entry."""
+    keys = ["account_id", "ticker", "side"]
+    closings = issued.where(F.col("reason").isin(MAX_HOLD_TIME, EMERGENCY_CLOSE))
+    newest = closings.groupBy(keys).agg(F.expr("max(time) AS last_closing"))
+    return expired.join(newest, keys, "left").where("(last_closing >= entry_time) IS NOT TRUE").drop("last_closing")
+
+
 def closed_order_history(order_records: DataFrame, limit: int = 50, ticker: str | None = None) -> DataFrame:
     """Each account's newest closed broker orders in their last reported version, optionally for one ticker."""
     final = last_per_key(order_records, ["account_id", "broker_order_id"], ["poll_time", "payload_id", "position"])

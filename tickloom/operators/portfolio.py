@@ -87,7 +87,7 @@ def open_positions(payloads: DataFrame, as_of: datetime) -> DataFrame:
 
 def portfolio_overview(payloads: DataFrame, as_of: datetime) -> DataFrame:
     """Each account's value, cash and unrealised profit according to its newest broker responses."""
-    responses = account_entries(payloads.where(up_to(as_of, "poll_time"))).where("well_formed")
+    responses = account_entries(payloads.where(up_to(as_of, "poll_time")), distinct=False).where("well_formed")
     profits = open_positions(payloads, as_of).groupBy("account_id")
     profits = profits.agg(F.expr("count(*) AS positions_count"), F.expr("sum(unrealized_pnl) AS total_profit"))
     return (

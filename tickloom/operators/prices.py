@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import instant, midnight, up_to
+from tickloom.functions.times import instant, midnight, up_to, utc_date
 from tickloom.operators.joins import asof_join
 from tickloom.operators.ranking import top, top_per_key
 
@@ -31,6 +31,12 @@ def latest_prices(bars: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
+def day_end_bars(bars: DataFrame) -> DataFrame:
+    """The bars of each ticker and UTC date that later lookups can need: its last two with a close, and without."""
+    grouped = bars.withColumns({"day": utc_date("time"), "priced": F.expr("close IS NOT NULL")})
+    return top_per_key(grouped, ["ticker", "day", "priced"], [F.desc("time")], 2).select(bars.columns)
+
+
 def with_latest_price(rows: DataFrame, bars: DataFrame, as_of: datetime, fallback: float | None = None) -> DataFrame:
     """Add ``price``: the ticker's newest non-null close up to ``as_of``, else ``fallback``."""
     closes = bars.where(up_to(as_of)).where("close IS NOT NULL")

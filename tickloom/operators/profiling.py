@@ -16,18 +16,17 @@ QUANTILE_ACCURACY = 10_000
 SKETCH_BITS = 14
 
 
-def table_stats(tables: Mapping[str, DataFrame], files: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows, dates and bytes per table, largest first. ``files`` lists each table's data files with a ``length``."""
+def table_stats(tables: Mapping[str, DataFrame], files: DataFrame) -> DataFrame:
+    """Rows, dates and bytes per table, largest first. ``files`` has each file's ``table_name`` and ``length``."""
     per_table = (
-        rows.select(F.lit(name).alias("table_name"), "time", utc_date("time").alias("day")).unionByName(
-            files[name].select(F.lit(name).alias("table_name"), "length"), allowMissingColumns=True
-        )
+        rows.select(F.lit(name).alias("table_name"), "time", utc_date("time").alias("day"))
         for name, rows in tables.items()
     )
     spark = next(iter(tables.values())).sparkSession
     even_if_empty = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     per_day = (
         reduce(DataFrame.unionByName, per_table)
+        .unionByName(files, allowMissingColumns=True)
         .unionByName(even_if_empty, allowMissingColumns=True)
         .groupBy("table_name", "day")
         .agg(

@@ -14,7 +14,9 @@ from tickloom.operators.joins import fan_out_join
 from tickloom.operators.market_hours import Holidays, with_market_status
 from tickloom.operators.prices import with_price_at
 from tickloom.operators.ranking import top_per_key
+from tickloom.operators.series import running
 from tickloom.operators.trades import daily_trade_stats
+from tickloom.session import materialize
 
 # Decisions follow this horizon where there is one. Accounts without settings of their own use these defaults.
 DECISION_HORIZON = 60
@@ -101,34 +103,53 @@ def order_candidates(
     )
 
 
-def after_last_order(candidates: DataFrame, issued: DataFrame) -> DataFrame:
-    """The candidates that come later than every order ``issued`` to their account on their UTC day."""
-    day = utc_date("run_time")
-    last_orders = issued.groupBy("account_id", day.alias("day")).agg(F.expr("max(run_time) AS last_order"))
-    compared = candidates.withColumn("day", day).join(last_orders, ["account_id", "day"], "left")
-    return compared.where("last_order IS NULL OR run_time > last_order").drop("day", "last_order")
+def apply_risk_limits(candidates: DataFrame, holidays: Holidays = None, issued: DataFrame | None = None) -> DataFrame:
+    """Decide all `order_candidates`, adding ``decision``, and the day's ``spent`` and ``order_no`` through each row.
 
+    ``issued`` holds orders from earlier runs of the same days, which count against the limits. Candidates that
+    meet a closed gate change no state, so they skip the walk and only have its totals carried forward to them.
+    """
+    rows = materialize(_with_gates(candidates, holidays, issued))
+    gated = rows.where("gate != ''").selectExpr(*_ORDER_FIELDS, "day", "gate AS decision")
+    decided = _walk(rows, issued).unionByName(gated, allowMissingColumns=True)
+    carried = {"spent": "last", "order_no": "last"}
+    totals = running(decided, ["account_id", "day"], ["run_time", "ticker"], carried, like=rows)
+    return totals.where(F.col("decision") != _ISSUED).fillna(0, list(carried)).drop("day")
+
+
+def accepted_orders(candidates: DataFrame, holidays: Holidays = None, issued: DataFrame | None = None) -> DataFrame:
+    """Only the accepted rows of `apply_risk_limits`, which takes one shuffle instead of two."""
+    return _walk(_with_gates(candidates, holidays, issued), issued).where("decision = 'accepted'").drop("day")
 
-def apply_risk_limits(candidates: DataFrame, holidays: Holidays = None, issued: DataFrame | None = None) -> DataFrame:
-    """Decide `order_candidates`, adding ``decision``, and the day's ``spent`` and ``order_no`` through each row.
+
+def _with_gates(candidates: DataFrame, holidays: Holidays, issued: DataFrame | None) -> DataFrame:
+    """Add the UTC ``day`` and the ``gate`` that stops a candidate whatever the limits; '' if none does."""
+    day, turn = F.unix_date(utc_date("run_time")).alias("day"), F.struct("run_time", "ticker")
+    rows, gates = with_market_status(candidates, "run_time", holidays).withColumn("day", day), [F.expr(_GATE)]
+    if issued is not None:
+        last_orders = issued.groupBy("account_id", day).agg(F.max(turn).alias("last_order"))
+        rows = rows.join(last_orders, ["account_id", "day"], "left")
+        gates.append(F.when(turn <= F.col("last_order"), "too_late"))
+    return rows.select(*_ORDER_FIELDS, "day", F.coalesce(*gates, F.lit("")).alias("gate"), *LIMITS)
+
+
+def _walk(gated: DataFrame, issued: DataFrame | None) -> DataFrame:
+    """Decide the rows that no gate stops; the result includes the ``issued`` orders.
 
     A rejected candidate uses no budget, so this is an ordered walk per account and UTC day rather than a
     running sum. The sorted rows stream through it; a task holds only the `Ledger` of the day it is on.
-    ``issued`` holds orders from earlier runs of the same days, which count against the limits.
     """
-    rows = with_market_status(candidates, "run_time", holidays).selectExpr(
-        *_ORDER_FIELDS, f"coalesce({_GATE}, '') AS gate", *LIMITS
-    )
+    rows = gated.where("gate = ''")
     if issued is not None:
         earlier = issued.selectExpr("account_id", "run_time", "ticker", "notional", f"'{_ISSUED}' AS gate")
-        rows = rows.unionByName(earlier, allowMissingColumns=True)
+        rows = rows.unionByName(earlier.withColumn("day", F.unix_date(utc_date("run_time"))), allowMissingColumns=True)
     schema = ", ".join(f"{name} {data_type}" for name, data_type in _ORDER_FIELDS.items())
     return (
-        rows.withColumns({"day": F.unix_date(utc_date("run_time")), "moment": F.unix_micros("run_time")})
+        rows.withColumn("moment", F.unix_micros("run_time"))
         .fillna(0, list(LIMITS))
         .repartition("account_id", "day")
-        .sortWithinPartitions("account_id", "moment", F.col("gate") != _ISSUED, "ticker")
-        .mapInArrow(_walk_ledgers, f"{schema}, decision string, spent double, order_no int")
+        .sortWithinPartitions("account_id", "moment", "ticker")
+        .mapInArrow(_walk_ledgers, f"{schema}, day int, decision string, spent double, order_no int")
     )
 
 
@@ -206,9 +227,8 @@ def _walk_ledgers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             spent.append(ledger.spent)
             order_counts.append(ledger.order_count)
         yield (
-            batch.select(list(_ORDER_FIELDS))
+            batch.select([*_ORDER_FIELDS, "day"])
             .append_column("decision", pa.array(decisions, pa.string()))
             .append_column("spent", pa.array(spent, pa.float64()))
             .append_column("order_no", pa.array(order_counts, pa.int32()))
-            .filter(pa.array([decision != _ISSUED for decision in decisions], pa.bool_()))
         )

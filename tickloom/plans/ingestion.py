@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import advice, history, quotes
-from tickloom.operators import backfill, consensus, signals
+from tickloom.operators import backfill, consensus, scorecard, signals
 from tickloom.operators.candles import OHLCV
 from tickloom.operators.profiling import quantile_report
 from tickloom.operators.universe import watched_tickers
@@ -125,6 +125,11 @@ def signal_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.signal_feed(read_input(spark, data_dir, "signals"), AS_OF)
 
 
+def advice_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Week by week, how well each advice feed foretold the price moves of the following seven days."""
+    return scorecard.advice_scorecard(*read_inputs(spark, data_dir, "signals", "bars"), AS_OF)
+
+
 def ticker_universe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tickers to track, and whether each is watched, held or advised."""
     return advice.publish_universe(fresh_warehouse(spark, data_dir), AS_OF)

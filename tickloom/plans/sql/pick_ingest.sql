@@ -15,7 +15,7 @@ fields AS (
            number(e -> '$.sentiment') AS mood,
            regexp_replace(coalesce(nullif(e ->> '$.reason', ''), e ->> '$.explanation', ''), '^[\s\pZ]+|[\s\pZ]+$', '', 'g') AS why,
            regexp_extract_all(why, '[^\s\v\x{85}\pZ]+') AS words
-    FROM elements)
+    FROM elements WHERE json_type(e, if((e ->> '$.ticker') != '', '$.ticker', '$.symbol')) = 'VARCHAR')
 SELECT payload_id, (row_number() OVER (PARTITION BY payload_id ORDER BY item))::INT AS item_no, poll_time AS time, ticker,
        round(gain::VARCHAR::DECIMAL(18, 10), 2)::DOUBLE AS expected_gain,
        round(mood::VARCHAR::DECIMAL(18, 10), 2)::DOUBLE AS sentiment,

@@ -9,7 +9,7 @@ fields AS (
            number(e -> '$.sentiment') AS mood,
            coalesce(nullif(e ->> '$.explanation_de', ''), e ->> '$.explanation', '') AS why,
            regexp_extract_all(why, '[^\s\v\x{85}\pZ]+') AS words
-    FROM elements)
+    FROM elements WHERE json_type(e, if((e ->> '$.ticker') != '', '$.ticker', '$.symbol')) = 'VARCHAR')
 SELECT payload_id, (row_number() OVER (PARTITION BY payload_id ORDER BY item))::INT AS item_no, poll_time AS time,
        upper(symbol) AS ticker, round(mood::VARCHAR::DECIMAL(18, 10), 2)::DOUBLE AS sentiment,
        if(len(words) > 60, array_to_string(words[:60], ' '), why) AS explanation

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs import reports, trading
+from tickloom.jobs import emergencies, reports, trading
 from tickloom.operators import orders, risk
 from tickloom.plans.defaults import AS_OF, HOLIDAYS, fresh_warehouse, read_inputs
 from tickloom.sources.broker import order_entries
@@ -21,6 +21,11 @@ def auto_trade_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.auto_trade(fresh_warehouse(spark, data_dir), holidays=HOLIDAYS).drop("price", "order_no")
 
 
+def auto_trade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each accepted automatic order would have earned by its stop-loss, take-profit or time limit."""
+    return trading.backtest_auto_trades(fresh_warehouse(spark, data_dir), AS_OF, holidays=HOLIDAYS)
+
+
 def trading_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each account may trade now, and if not, why."""
     return risk.trading_gate(*read_inputs(spark, data_dir, "account_settings", "trades"), AS_OF, HOLIDAYS)
@@ -39,13 +44,23 @@ def manual_order_screening(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def emergency_cancel_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All manual orders after the confirmed emergency cancels."""
-    updated = trading.emergency_cancel(fresh_warehouse(spark, data_dir), AS_OF)
+    updated = emergencies.emergency_cancel(fresh_warehouse(spark, data_dir), AS_OF)
     return updated.selectExpr("order_id", "account_id", "status", "canceled_at", "cancel_reason")
 
 
 def emergency_liquidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Closing orders for all positions of the accounts that confirmed an emergency close."""
-    return trading.emergency_liquidate(fresh_warehouse(spark, data_dir), AS_OF)
+    closing = emergencies.emergency_liquidate(fresh_warehouse(spark, data_dir), AS_OF)
+    amounts = "qty AS quantity", "price", "notional AS estimated_value"
+    return closing.selectExpr("account_id", "ticker", "upper(side) AS side", *amounts, "time AS created_at")
+
+
+def emergency_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Handle every confirmed emergency action; returns the log with each account's switches afterwards."""
+    warehouse = fresh_warehouse(spark, data_dir)
+    log = emergencies.handle_emergencies(warehouse, AS_OF).join(warehouse.read("account_settings"), "account_id")
+    entry = "time AS logged_at", "action", "reason", "status", "order_count"
+    return log.selectExpr("account_id", *entry, *risk.SWITCHES)
 
 
 def active_orders(spark: SparkSession, data_dir: str) -> DataFrame:

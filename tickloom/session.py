@@ -14,20 +14,14 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Settings the jobs count on. They are applied to any session that has not chosen otherwise.
-JOB_SETTINGS = {
+# Settings for sessions that the library starts itself. No result depends on them, and no job changes a setting.
+SESSION_SETTINGS = {
     # Lookups by ticker or account leave their hot keys to adaptive execution.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Responses and series compress so well that a megabyte of them is still seconds of work.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # The JVM never compiles a longer method, so wide projections run faster outside whole-stage code generation.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A JSON object that repeats a key is still valid.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
-
-# Settings for sessions that the library starts itself. No result depends on them.
-SESSION_SETTINGS = {
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -45,18 +39,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_job_settings(spark)
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
     return spark
 
 
-def apply_job_settings(spark: SparkSession) -> None:
-    """Fill in the `JOB_SETTINGS` that the session leaves unset and, on one machine, one shuffle partition per core."""
-    local = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if _is_local(spark) else {}
-    for key, value in (JOB_SETTINGS | local).items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -27,7 +27,7 @@ def pick_entries(payloads: DataFrame, ticker_pattern: str = PICK_TICKER) -> Data
     gains = (json.number(f"entry.{name}") for name in ("expected_gain", "gain", "expected_return"))
     entries = _entries(json.with_document(replies, "content")).withColumns(
         {
-            "ticker": F.upper(strip(_first_text("ticker", "symbol"))),
+            "ticker": F.upper(strip(json.string(_first_given("ticker", "symbol")))),
             "expected_gain": F.coalesce(*gains),
             "sentiment": json.number("entry.sentiment"),
             "reason": strip(_first_text("reason", "explanation")),
@@ -53,7 +53,7 @@ def sentiment_entries(payloads: DataFrame, max_ticker_length: int = SENTIMENT_TI
     embedded = F.when(~F.col("is_json"), bracketed_span(F.col("content")))
     entries = _entries(_unless_array(replies, embedded)).withColumns(
         {
-            "ticker": _first_text("ticker", "symbol"),
+            "ticker": json.string(_first_given("ticker", "symbol")),
             "sentiment": json.number("entry.sentiment"),
             "reason": _first_text("explanation_de", "explanation"),
         }
@@ -73,9 +73,9 @@ def recommendation_entries(payloads: DataFrame) -> DataFrame:
     replies = _unless_array(_replies(payloads, "recommendations"), F.col("content"))
     fields = {
         "item_no": F.col("position") + 1,
-        "ticker": json.string("item", "$.ticker"),
+        "ticker": json.string("entry.ticker"),
         "score": json.number("entry.score"),
-        "reason": F.col("entry.reason"),
+        "reason": json.text("entry.reason"),
     }
     return _entries(replies).withColumns(fields).drop("item", "entry").withColumn("valid", F.col("ticker").isNotNull())
 
@@ -84,8 +84,9 @@ PARSERS = {"picks": pick_entries, "sentiment": sentiment_entries, "recommendatio
 
 
 def _replies(payloads: DataFrame, kind: str) -> DataFrame:
-    content = F.when(F.col("is_json"), json.string("body", "$.choices[0].message.content"))
-    return decode(payloads, kind).withColumn("content", content)
+    message = json.members(json.members(F.get(json.elements("members.choices"), 0))["message"])
+    replies = json.with_columns_once(decode(payloads, kind), {"content": message["content"]})
+    return replies.withColumn("content", json.string("content"))
 
 
 def _unless_array(replies: DataFrame, text: Column) -> DataFrame:
@@ -99,8 +100,14 @@ def _entries(replies: DataFrame) -> DataFrame:
     return json.with_columns_once(items, {"entry": json.members("item")})
 
 
+def _first_given(*fields: str) -> str:
+    """SQL for the first of the entry's ``fields`` that is neither absent, null nor the empty string."""
+    given = (f"nullif(entry.{field}, {json.literal('')})" for field in fields)
+    return f"coalesce({', '.join(given)})"
+
+
 def _first_text(*fields: str) -> Column:
-    return first_non_empty(*(F.col(f"entry.{field}") for field in fields))
+    return F.coalesce(json.text(_first_given(*fields)), F.lit(""))
 
 
 def _top_items(entries: DataFrame, acceptable: Column) -> DataFrame:

@@ -28,7 +28,7 @@ POSITION_FIGURES = (
 )
 
 
-def account_entries(payloads: DataFrame) -> DataFrame:
+def account_entries(payloads: DataFrame, distinct: bool = True) -> DataFrame:
     """One entry per 'account' response. Absent figures are 0 and unusable ones null.
 
     ``well_formed`` entries are non-empty objects for a known account; valid ones also have no unusable figure.
@@ -37,10 +37,10 @@ def account_entries(payloads: DataFrame) -> DataFrame:
         name: F.when(F.map_contains_key("members", field), json.number(f"members.{field}")).otherwise(0.0)
         for name, field in ACCOUNT_FIGURES.items()
     }
-    flags = {name: json.is_true("body", f"$.{name}") for name in ACCOUNT_FLAGS}
+    flags = {name: json.is_true(f"members.{name}") for name in ACCOUNT_FLAGS}
     usable = " AND ".join(f"{name} IS NOT NULL" for name in ACCOUNT_FIGURES)
     return (
-        decode(payloads, "account")
+        decode(payloads, "account", distinct)
         .withColumns({**figures, **flags, "equity_point": F.map_contains_key("members", "equity")})
         .withColumn("well_formed", F.expr("coalesce(account_id IS NOT NULL AND size(members) > 0, false)"))
         .selectExpr("*", f"well_formed AND {usable} AS valid", "poll_time AS time", "int(NULL) AS position")
@@ -56,24 +56,24 @@ def position_entries(payloads: DataFrame) -> DataFrame:
 
 def newest_position_entries(payloads: DataFrame) -> DataFrame:
     """`position_entries` of each account's newest well-formed response only, even if that is an empty list."""
-    lists = _lists(payloads, "positions").where("well_formed")
+    lists = _lists(payloads, "positions", distinct=False).where("well_formed")
     return _read_positions(last_per_key(lists, ["account_id"], ["poll_time", "payload_id"]))
 
 
 def order_entries(payloads: DataFrame) -> DataFrame:
-    """The entries of 'orders' responses. A valid one has an id; its unusable figures are 0."""
+    """The entries of 'orders' responses, repeated ones included. A valid one has an id; its unusable figures are 0."""
     fields = {
-        "broker_order_id": F.col("entry.id"),
-        "ticker": F.col("entry.symbol"),
-        "side": F.col("entry.side"),
+        "broker_order_id": json.text("entry.id"),
+        "ticker": json.string("entry.symbol"),
+        "side": json.text("entry.side"),
         "quantity": json.whole_number("entry.filled_qty", default=0),
         "price": json.number("entry.filled_avg_price", default=0),
-        "filled_at": F.col("entry.filled_at"),
-        "status": F.col("entry.status"),
-        "order_type": F.col("entry.type"),
+        "filled_at": json.string("entry.filled_at"),
+        "status": json.text("entry.status"),
+        "order_type": json.text("entry.type"),
     }
     valid = F.expr("coalesce(well_formed AND broker_order_id != '', false)")
-    orders = _list_entries(_lists(payloads, "orders")).withColumns(fields)
+    orders = _list_entries(_lists(payloads, "orders", distinct=False)).withColumns(fields)
     return orders.withColumns({"filled_at": from_iso("filled_at"), "valid": valid}).drop("entry")
 
 
@@ -94,9 +94,9 @@ def rejected(entries: DataFrame) -> DataFrame:
     return set_aside.where("reason IS NOT NULL")
 
 
-def _lists(payloads: DataFrame, kind: str) -> DataFrame:
+def _lists(payloads: DataFrame, kind: str, distinct: bool = True) -> DataFrame:
     well_formed = "account_id IS NOT NULL AND elements IS NOT NULL AS well_formed"
-    return decode(payloads, kind).selectExpr(*ENVELOPE, "elements", well_formed)
+    return decode(payloads, kind, distinct).selectExpr(*ENVELOPE, "elements", well_formed)
 
 
 def _list_entries(lists: DataFrame) -> DataFrame:
@@ -107,8 +107,8 @@ def _list_entries(lists: DataFrame) -> DataFrame:
 def _read_positions(lists: DataFrame) -> DataFrame:
     fields = {
         "time": F.col("poll_time"),
-        "ticker": F.col("entry.symbol"),
-        "side": F.coalesce(F.col("entry.side"), F.lit("long")),
+        "ticker": json.string("entry.symbol"),
+        "side": F.coalesce(json.text("entry.side"), F.lit("long")),
         "qty": json.whole_number("entry.qty"),
         **{name: json.number(f"entry.{name}") for name in POSITION_FIGURES},
     }

@@ -38,13 +38,19 @@ _CANDLES = f"ticker string, bucket timestamp, {_OHLCV}, bar_count bigint"
 _READING = "price double, open double, high double, low double, change double, change_pct double, volume bigint"
 _OUTCOME = """payload_id bigint, kind string, source string, ticker string, poll_time timestamp, http_status int,
     status string, record_count bigint, note string"""
-_MODELS = """ticker string, horizon int, model_version string, features array<string>, weights array<double>,
-    signal_fills map<string, double>, ticker_effect double, penalty double, validation_mae double"""
+_MODELS = """ticker string, horizon int, model_version string, features array<string>, scales array<double>,
+    weights array<double>, signal_fills map<string, double>, ticker_effect double, penalty double,
+    validation_mae double"""
 _METRICS = "row_count bigint, baseline_mae double, mae double, mape double"
 _SETTLEMENTS = """forecast_id bigint, time timestamp, ticker string, horizon int, due_time timestamp,
     model_version string, predicted double, actual double, deviation double, drift boolean"""
 _QUALITY = "horizon int, forecast_count bigint, mae double, mape double, rmse double"
-_MANUAL_ORDERS = f"{INPUTS['manual_orders']}, rejection_reason string, canceled_at timestamp, cancel_reason string"
+_BARS = f"{INPUTS['bars']}, payload_id bigint"
+_MANUAL_ORDERS = f"""{INPUTS["manual_orders"]}, rejection_reason string, canceled_at timestamp, cancel_reason string,
+    request_id string"""
+_EMERGENCIES = """time timestamp, account_id bigint, request_id string, action string, reason string, status string,
+    order_count bigint"""
+_AUTOMATIC_ORDER = "account_id bigint, run_time timestamp, ticker string, side string, qty int"
 
 TableFactory = Callable[..., Table]
 
@@ -65,7 +71,7 @@ _json_lines = partial(Snapshot, schema="document string", file_format="text")
 
 TABLES: dict[str, TableFactory] = {
     # Inputs. Rows that jobs add to them name the response they came from.
-    "bars": _dated(f"{INPUTS['bars']}, payload_id bigint", "ticker", "time"),
+    "bars": _dated(_BARS, "ticker", "time"),
     "daily_bars": _snapshot(INPUTS["daily_bars"]),
     "payloads": _dated(INPUTS["payloads"], "payload_id", by="poll_time"),
     "companies": _snapshot(INPUTS["companies"], "ticker"),
@@ -135,6 +141,7 @@ TABLES: dict[str, TableFactory] = {
     "advice_log": _dated(_OUTCOME, "payload_id", by="poll_time"),
     "universe": _snapshot("ticker string, watched boolean, held boolean, advised boolean"),
     # Candles and indicators.
+    "day_ends": _dated(_BARS, "ticker", "time"),
     "candles_15min": _dated(_CANDLES, by="bucket"),
     "candles_1hour": _dated(_CANDLES, by="bucket"),
     "candles_1day": _dated(_CANDLES, by="bucket"),
@@ -206,23 +213,30 @@ TABLES: dict[str, TableFactory] = {
     # Orders.
     "orders": _dated(
         """account_id bigint, time timestamp, ticker string, side string, qty bigint, price double, notional double,
-        order_type string, status string, reason string""",
+        order_type string, status string, reason string, request_id string""",
         "account_id",
         "time",
         "ticker",
         "reason",
     ),
+    "trade_decisions": _dated(
+        f"{_AUTOMATIC_ORDER}, price double, notional double, decision string, spent double, order_no int",
+        "account_id",
+        "run_time",
+        "ticker",
+        by="run_time",
+    ),
+    "backtests": _snapshot(
+        f"{_AUTOMATIC_ORDER}, entry_price double, outcome string, exit_time timestamp, exit_price double, pnl double"
+    ),
     "risk_state": _dated(
         """account_id bigint, trade_date date, spent double, order_count bigint, last_order timestamp,
         cooldowns map<string, timestamp>""",
         by="last_order",
     ),
     "orders_to_submit": _snapshot(_MANUAL_ORDERS),
-    "emergency_log": _dated(
-        "time timestamp, account_id bigint, request_id string, action string, reason string, order_count bigint",
-        "account_id",
-        "request_id",
-    ),
+    "emergency_log": _dated(_EMERGENCIES, "account_id", "request_id"),
+    "recent_emergencies": _snapshot(f"{_EMERGENCIES}, place int"),
     # Account reports.
     "active_orders": _snapshot(
         """order_id bigint, account_id bigint, ticker string, side string, quantity int, filled_qty int,
@@ -251,16 +265,14 @@ TABLES: dict[str, TableFactory] = {
     "live_settlements": _change_log(_SETTLEMENTS, "forecast_id", by="due_time"),
     "live_unmeasured": _snapshot(INPUTS["forecasts"]),
     "live_errors": _dated(_SETTLEMENTS, "forecast_id", by="due_time"),
-    "live_error_sums": _snapshot(
+    "live_error_sums": _dated(
         """slot timestamp, horizon int, forecast_count bigint, absolute double, squared double,
         relative_count bigint, relative double""",
-        "slot",
-        "horizon",
+        by="slot",
     ),
-    "live_quality": _snapshot(f"window_end timestamp, {_QUALITY}"),
+    "live_quality": _change_log(f"window_end timestamp, {_QUALITY}", "window_end", "horizon", by="window_end"),
     "live_orders": _change_log(
-        """account_id bigint, run_time timestamp, ticker string, side string, qty int, notional double,
-        spent double, order_no int""",
+        f"{_AUTOMATIC_ORDER}, notional double, spent double, order_no int",
         "account_id",
         "run_time",
         "ticker",

@@ -38,6 +38,19 @@ class Folder:
         listed = (status.getPath().getName() for status in self._system.listStatus(self._location))
         return sorted(name for name in listed if name.startswith(prefix))
 
+    def count(self) -> int:
+        """The number of `names`, without fetching them."""
+        return len(self._system.listStatus(self._location)) if self.exists() else 0
+
+    def stamp(self) -> str:
+        """The number and total size of the files in and below this folder, or of this one file."""
+        summary = self._system.getContentSummary(self._location)
+        return f"{summary.getFileCount()}-{summary.getLength()}"
+
+    def qualified_path(self) -> str:
+        """The path as Spark reports it, with scheme and authority."""
+        return self._system.makeQualified(self._location).toString()
+
     def mark(self, name: str) -> None:
         """Put an empty file called ``name`` in this folder."""
         self._system.createNewFile(self.child(name)._location)

@@ -20,7 +20,7 @@ LAYOUTS = {
     "keyedfeed": ("1. open", "2. high", "3. low", "4. close", "6. volume"),
 }
 
-_TIME_TEXT = "CASE source WHEN 'seriesfeed' THEN entry.datetime WHEN 'listfeed' THEN entry.date ELSE label END"
+_TIME_MEMBER = "entry[if(source = 'seriesfeed', 'datetime', 'date')]"
 # Daily bars are named by their date, all others by a full time.
 _WELL_FORMED_TIME = r"""if(source = 'keyedfeed', label RLIKE r'^\d{4}-\d\d-\d\d\z',
                                                  label RLIKE r'^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z')"""
@@ -33,12 +33,13 @@ def history_entries(payloads: DataFrame, as_of: datetime, days: int = HISTORY_DA
     valid only if all values are numeric, except that keyedfeed may leave out any value and seriesfeed and
     listfeed may leave the volume blank; those count as 0.
     """
-    raw, values = {"label": F.expr(_TIME_TEXT), "epoch": json.number("label")}, {}
+    time_text = F.when(F.expr("source = 'keyedfeed'"), F.col("label")).otherwise(json.string(_TIME_MEMBER))
+    raw, values = {"label": time_text, "epoch": json.number("label")}, {}
     for index, name in enumerate(MEASURES):
         keys = {source: names[index] for source, names in LAYOUTS.items()}
         counts_as_zero = f"source = 'keyedfeed' AND NOT map_contains_key(entry, '{keys['keyedfeed']}')"
         if name == "volume":
-            counts_as_zero += " OR source IN ('seriesfeed', 'listfeed') AND coalesce(volume, '') = ''"
+            counts_as_zero += f" OR source IN ('seriesfeed', 'listfeed') AND nullif(volume, {json.literal('')}) IS NULL"
         raw[name] = json.member_by("source", "entry", keys)
         values[name] = F.when(F.expr(counts_as_zero), 0.0).otherwise(json.number(name))
     values["time"] = F.when(F.expr("source = 'flatfeed'"), from_epoch_seconds("epoch")).when(
@@ -69,7 +70,7 @@ def _labelled_bars() -> Column:
     rows = F.when(F.expr("source = 'listfeed'"), F.col("elements")).otherwise(json.elements("members.values"))
     days = F.map_entries(json.members(F.expr("members['Time Series (Daily)']")))
     return (
-        F.when(F.expr("source = 'flatfeed' AND members.s = 'ok'"), zipped)
+        F.when(F.expr(f"source = 'flatfeed' AND members.s = {json.literal('ok')}"), zipped)
         .when(
             F.expr("source = 'listfeed' OR source = 'seriesfeed' AND problem != 'api_error'"),
             F.transform(rows, lambda row: labelled(F.expr("string(NULL)"), json.members(row))),

@@ -16,33 +16,34 @@ UNREADABLE = ("exception", "http_error", "parse_error")
 NOTE_LENGTH = 160
 
 
-def decode(payloads: DataFrame, kind: str) -> DataFrame:
+def decode(payloads: DataFrame, kind: str, distinct: bool = True) -> DataFrame:
     """The distinct responses of one kind, each with its ``body`` parsed by `json.with_document`.
 
     ``requested`` is the ticker that was asked for. ``problem`` and ``note`` say what went wrong in case the
     response turns out to hold no valid entry. A stream keeps its repeats, since dropping them takes endless state.
+    Callers that go on to pick one response anyway can spare that shuffle of all bodies with ``distinct=False``.
     """
     responses = (
         payloads.where(F.col("kind") == kind)
         .withColumnRenamed("ticker", "requested")
         .withColumn("body", F.expr("CASE WHEN http_status = 200 THEN body END"))
     )
-    if not payloads.isStreaming:
+    if distinct and not payloads.isStreaming:
         responses = responses.dropDuplicates(["payload_id"])
-    problem = """CASE
+    problem = f"""CASE
         WHEN http_status IS NULL THEN 'exception'
         WHEN http_status != 200 THEN 'http_error'
         WHEN NOT is_json THEN 'parse_error'
         WHEN source = 'keyedfeed' AND arrays_overlap(map_keys(members), array('Note', 'Information')) THEN 'rate_limit'
-        WHEN source = 'seriesfeed' AND members.status = 'error' THEN 'api_error'
+        WHEN source = 'seriesfeed' AND members.status = {json.literal("error")} THEN 'api_error'
         ELSE 'empty' END AS problem"""
-    note = f"""CASE
+    unreadable = """CASE
         WHEN http_status IS NULL THEN 'the call failed'
         WHEN http_status != 200 THEN concat('HTTP status ', http_status)
-        WHEN NOT is_json THEN 'the body is not valid JSON'
-        ELSE left(coalesce(members.Note, members.Information, members.message, members.error), {NOTE_LENGTH})
-        END AS note"""
-    return json.with_document(responses, "body").selectExpr("*", problem, note)
+        WHEN NOT is_json THEN 'the body is not valid JSON' END"""
+    message = json.text("coalesce(members.Note, members.Information, members.message, members.error)")
+    note = F.coalesce(F.expr(unreadable), F.left(message, F.lit(NOTE_LENGTH)))
+    return json.with_document(responses, "body").select("*", F.expr(problem), note.alias("note"))
 
 
 def records(entries: DataFrame) -> DataFrame:

@@ -58,9 +58,9 @@ def quote_entries(payloads: DataFrame) -> DataFrame:
         WHEN 'listfeed' THEN get(elements, 0)
         WHEN 'keyedfeed' THEN by_time[array_max(map_keys(by_time))]
         ELSE get(bars, 0) END"""
-    layout = """CASE
+    layout = f"""CASE
         WHEN source != 'seriesfeed' THEN source
-        WHEN key IS NOT NULL AND NOT quote.status <=> 'ok' THEN NULL
+        WHEN key IS NOT NULL AND NOT quote.status <=> {json.literal("ok")} THEN NULL
         WHEN size(bars) > 0 THEN 'seriesfeed with values'
         ELSE source END"""
     bars = F.expr("CASE source WHEN 'seriesfeed' THEN quote.values WHEN 'eodfeed' THEN quote.data END")
@@ -86,8 +86,8 @@ def batch_entries(payloads: DataFrame) -> DataFrame:
     entry = F.when(F.expr("source = 'flatfeed'"), F.col("members")).otherwise(json.members("value"))
     responses = decode(payloads, "batch").select("*", F.posexplode_outer(items).alias("position", "value"))
     entries = json.with_columns_once(responses, {"entry": entry})
-    ticker = "if(source = 'flatfeed', requested, entry.symbol) AS ticker"
-    return _read_fields(entries.selectExpr("*", ticker, "source AS layout"), BATCH_LAYOUTS)
+    ticker = F.when(F.expr("source = 'flatfeed'"), F.col("requested")).otherwise(json.string("entry.symbol"))
+    return _read_fields(entries.withColumns({"ticker": ticker, "layout": F.col("source")}), BATCH_LAYOUTS)
 
 
 def _read_fields(entries: DataFrame, layouts: Layouts) -> DataFrame:

@@ -8,7 +8,6 @@ Each table has one writer at a time. It may start from delivered files, which ar
 """
 
 import random
-import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
@@ -225,7 +224,11 @@ class ChangeLog(DatedTable):
         self._revise(last_per_key(both, self.keys, ["_rank"]).drop("_rank"))
 
     def _revise(self, changes: DataFrame) -> None:
-        self.writer(self._by_date(changes.withColumn("revision", F.lit(time.time_ns())))).mode("append").save()
+        """A revision's number is claimed before its rows are written, so no stop or clock can make it recur."""
+        claims = self.folder.child("_revisions")
+        revision = claims.count() + 1
+        claims.mark(str(revision))
+        self.writer(self._by_date(changes.withColumn("revision", F.lit(revision).cast("long")))).mode("append").save()
 
 
 def _dates_after(prefix: str, names: Sequence[str]) -> list[date]:

@@ -5,8 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.functions.times import midnight
-from tickloom.session import apply_job_settings
+from tickloom.functions.times import between, midnight
 from tickloom.sources.catalog import INPUTS, TABLES
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import ChangeLog, DatedTable, Snapshot
@@ -20,7 +19,6 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, inputs: str | None = None, ignore: Collection[str] = ()):
-        apply_job_settings(spark)
         self.spark = spark
         self.root = root
         self._inputs = None if inputs is None else Folder(spark, inputs)
@@ -39,8 +37,14 @@ class Warehouse:
         return self[name].read()
 
     def payloads(self, since: date | None = None) -> DataFrame:
-        """The landed responses, or only those of the polls from a UTC date on."""
-        return self["payloads"].read(None if since is None else midnight(since))
+        """The landed responses, or only those polled on a date that a response landed for ``since`` a UTC date.
+
+        Responses can land days after their poll. Such a poll is read again whole, so its results can be redone.
+        """
+        table = self["payloads"]
+        if since is None:
+            return table.read()
+        return table.read_dates(table.dates_of(table.read().where(between(midnight(since), None, "landed_at"))))
 
     def _delivered(self, name: str) -> str | None:
         if self._inputs is None or name not in INPUTS or name in self._ignore:
@@ -51,5 +55,4 @@ class Warehouse:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One delivered table with its declared schema, for work that stores nothing."""
-    apply_job_settings(spark)
     return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")

@@ -5,8 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import micros, up_to
-from tickloom.jobs.forecasting import predict
+from tickloom.functions.times import DAY, micros, up_to
+from tickloom.jobs.forecasting import predict, settle_due
+from tickloom.jobs.prices import refresh_day_ends
 from tickloom.jobs.training import load_context
 from tickloom.operators import settlement
 from tickloom.operators.debounce import RETRAIN_GAP, debounce
@@ -16,7 +17,7 @@ from tickloom.operators.signals import MODEL_FEEDS
 from tickloom.session import concurrently, materialize
 from tickloom.sources.tables import ChangeLog
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import Pace, arrivals, clock, start, wait
+from tickloom.streaming.runner import Pace, arrivals, clock, start, wait, with_heartbeat
 
 
 def stream_forecasts(
@@ -35,7 +36,9 @@ def stream_forecasts(
         merged = tails.conform(known, "true AS stored").unionByName(arrived)
         newest = tails.publish(scoring_tails(last_per_key(merged, ["ticker", "time"], ["stored"])))
         tickers = batch.selectExpr("ticker").distinct()
-        made = predict(warehouse, newest.join(tickers, "ticker", "left_semi"), context, None, kind)
+        theirs = newest.join(tickers, "ticker", "left_semi")
+        since = earliest(theirs.groupBy("ticker").agg(F.expr("max(time) AS time")))
+        made = predict(warehouse, theirs, context, None, kind, since)
         current.publish(made.unionByName(current.read().join(tickers, "ticker", "left_anti")))
 
     wait(start(warehouse, "forecasts", arrivals(warehouse, "bars", bar_folder, pace), rescore, pace))
@@ -60,34 +63,46 @@ def stream_settlements(
         )
         first_due = earliest(work, "due_time")
         if first_due is not None:
-            settled.upsert(settlement.settle(work, bars.read(end=now), now, first_due))
-        pending.publish(waiting.join(work, "forecast_id", "left_anti").distinct())
+            refresh_day_ends(warehouse, first_due)
+            settled.upsert(settle_due(warehouse, work, now))
+        if first_due is not None or not batch.where("forecast_id IS NOT NULL").isEmpty():
+            pending.publish(waiting.join(work, "forecast_id", "left_anti").distinct())
 
     both = arrivals(warehouse, "forecasts", forecast_folder, pace).unionByName(
         arrivals(warehouse, "bars", bar_folder, pace), allowMissingColumns=True
     )
-    wait(start(warehouse, "settlements", both, handle, pace))
+    wait(start(warehouse, "settlements", with_heartbeat(both), handle, pace))
 
 
 def stream_forecast_quality(
     warehouse: Warehouse, forecast_folder: str, as_of: datetime | None = None, pace: Pace = Pace()
 ) -> None:
-    """Keep the errors per horizon in sliding windows up to date, settling arriving forecasts against stored bars."""
+    """Keep the errors per horizon in sliding windows up to date, settling arriving forecasts against stored bars.
+
+    A batch recounts the dates on which its forecasts fell due, and rewrites only the windows that hold them.
+    """
     errors, sums, unmeasured = warehouse["live_errors"], warehouse["live_error_sums"], warehouse["live_unmeasured"]
 
+    def update_windows(settled: DataFrame) -> None:
+        errors.append_new(settled)
+        days = errors.dates_of(settled)
+        sums.replace_dates(settlement.error_sums(errors.read_dates(days)))
+        nearby = sums.read_dates({day + offset * DAY for day in days for offset in (-1, 0, 1)})
+        touched = settlement.sliding_quality(settlement.error_sums(settled))
+        quality = warehouse["live_quality"]
+        quality.upsert(settlement.sliding_quality(nearby).join(touched, list(quality.keys), "left_semi"))
+
     def measure(batch: DataFrame) -> None:
         now = clock(as_of)
         waiting = materialize(unmeasured.read().unionByName(batch).distinct())
         due = settlement.schedule(waiting, now).where(up_to(now, "due_time"))
-        first_due = earliest(due, "due_time")
-        if first_due is not None:
-            settled = materialize(errors.conform(settlement.settle(due, warehouse.read("bars"), now, first_due)))
-            errors.append_new(settled)
-            all_sums = sums.upsert(settlement.error_sums(errors.read_dates(errors.dates_of(settled))))
-            warehouse["live_quality"].publish(settlement.sliding_quality(all_sums))
-        unmeasured.publish(waiting.join(due, "forecast_id", "left_anti"))
+        if any_due := not due.isEmpty():
+            update_windows(materialize(errors.conform(settle_due(warehouse, due, now))))
+        if any_due or not batch.isEmpty():
+            unmeasured.publish(waiting.join(due, "forecast_id", "left_anti"))
 
-    wait(start(warehouse, "quality", arrivals(warehouse, "forecasts", forecast_folder, pace), measure, pace))
+    arriving = with_heartbeat(arrivals(warehouse, "forecasts", forecast_folder, pace))
+    wait(start(warehouse, "quality", arriving, measure, pace))
 
 
 def stream_retrain_requests(

@@ -33,6 +33,12 @@ def arrivals(warehouse: Warehouse, table: str, folder: str, pace: Pace) -> DataF
     return reader.parquet(folder)
 
 
+def with_heartbeat(stream: DataFrame) -> DataFrame:
+    """The same rows, but with a batch on every trigger and every start, for work that falls due as time passes."""
+    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return stream.unionByName(beats.load().where("value < 0").select(), allowMissingColumns=True)
+
+
 def start(
     warehouse: Warehouse, name: str, stream: DataFrame, handle: Callable[[DataFrame], object], pace: Pace
 ) -> StreamingQuery:

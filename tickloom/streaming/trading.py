@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, date_start, instant, midnight
+from tickloom.functions.times import date_start, instant
+from tickloom.jobs.prices import pricing_bars
 from tickloom.operators import risk
 from tickloom.operators.market_hours import Holidays
 from tickloom.operators.ranking import earliest
@@ -30,11 +31,10 @@ def stream_orders(warehouse: Warehouse, forecast_folder: str, holidays: Holidays
         )
         if first is None:
             return
-        bars, settings = warehouse["bars"].read(end=midnight(max(days)) + DAY), warehouse.read("account_settings")
+        bars, settings = pricing_bars(warehouse, days), warehouse.read("account_settings")
         candidates = risk.order_candidates(forecasts.read_dates(days), bars, settings, first)
         stored, is_final = orders.read_dates(days), F.col("run_time") < instant(first)
-        decisions = risk.apply_risk_limits(candidates, holidays, issued=stored.where(is_final))
-        orders.replace(stored.where(~is_final), decisions.where("decision = 'accepted'"))
+        orders.replace(stored.where(~is_final), risk.accepted_orders(candidates, holidays, stored.where(is_final)))
 
     wait(start(warehouse, "orders", arrivals(warehouse, "forecasts", forecast_folder, pace), decide, pace))
 
