@@ -151,6 +151,15 @@ def test_new_indicators_replace_only_their_own_tickers(warehouse_with, frame):
     assert values(indicators.publish_indicators(warehouse, ["A"]), "ticker", "close") == [("A", 2), ("B", 1)]
 
 
+def test_published_indicators_are_reused_until_the_history_changes(warehouse_with, frame):
+    day = {"ticker": "A", "trade_date": date(2024, 1, 2), "close": 2.0}
+    warehouse = warehouse_with(daily_bars=[day])
+    published = indicators.publish_indicators(warehouse)
+    assert indicators.current_indicators(warehouse).inputFiles() == published.inputFiles()
+    warehouse["daily_bars"].publish(frame("daily_bars", [{**day, "close": 3.0}]))
+    assert values(indicators.current_indicators(warehouse), "close") == [3]
+
+
 def test_compaction_survives_a_stop_in_the_middle_of_its_overwrite(warehouse_with, frame):
     warehouse = warehouse_with()
     table = warehouse["bars"]

@@ -76,6 +76,11 @@ class Snapshot(Table):
     def exists(self) -> bool:
         return self.delivered is not None or self.current_path() is not None
 
+    def stamp(self) -> str:
+        """A text that changes whenever the table's content does."""
+        path = self.current_path() or self.delivered
+        return "empty" if path is None else f"{path.rpartition('/')[2]}-{Folder(self.spark, path).stamp()}"
+
     def read(self) -> DataFrame:
         path = self.current_path()
         return self.read_delivered() if path is None else self._read_version(path)
