@@ -113,6 +113,21 @@ def test_the_later_revision_wins_whatever_the_clock_says(warehouse_with, frame):
     assert values(table.read(), "trade_count") == [2]
 
 
+def test_a_compacted_change_log_holds_only_current_rows_and_can_still_be_corrected(spark, warehouse_with, frame):
+    warehouse = warehouse_with()
+    table = warehouse["live_trade_stats"]
+
+    def totals(count, *accounts):
+        return frame(table.schema, [(account, at(0).date(), count, 0.0, at(0)) for account in accounts])
+
+    table.upsert(totals(1, 1, 2, 3))
+    table.replace(totals(1, 2, 3), totals(2, 2))
+    storage.compact_change_logs(warehouse, at(4 * DAY))
+    assert values(spark.read.parquet(table.path), "account_id", "trade_count") == [(1, 1), (2, 2)]
+    table.upsert(totals(3, 1))
+    assert values(table.read(), "account_id", "trade_count") == [(1, 3), (2, 2)]
+
+
 def test_a_backfill_merges_bar_by_bar_and_uses_daily_bars_only_for_thin_histories(warehouse_with):
     offers = [history(1, {0: 2, 1: 2, 2: 2}, "listfeed"), history(2, {1: 3}), history(3, {0: 4}, "keyedfeed")]
     offers += [history(4, dict.fromkeys(range(-100, 0), 5), ticker="B"), history(5, {0: 6}, "keyedfeed", "B")]

@@ -84,6 +84,7 @@ JOBS = (
     reports.publish_portfolio_summary,
     storage.import_series,
     storage.compact_series,
+    storage.compact_change_logs,
     storage.table_stats,
     storage.data_freshness,
     market_streams.stream_candles,

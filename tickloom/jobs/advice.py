@@ -12,6 +12,7 @@ from tickloom.operators.universe import because, merge_universes, ticker_univers
 from tickloom.session import concurrently, materialize
 from tickloom.sources.advice import PARSERS
 from tickloom.sources.payloads import outcomes, records
+from tickloom.sources.serial_ids import append_numbered
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -23,7 +24,7 @@ def ingest_advice(warehouse: Warehouse, feeds: Sequence[str] = FEEDS, since: dat
     universe = warehouse["universe"]
     concurrently(
         warehouse.spark,
-        lambda: warehouse["signals"].append_numbered(items, ["payload_id", "item_no"]),
+        lambda: append_numbered(warehouse["signals"], items, ["payload_id", "item_no"]),
         lambda: warehouse["advice_log"].append_new(outcomes(entries)),
         lambda: universe.publish(merge_universes(universe.read(), because(items, "advised"))),
     )

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import DAY, as_utc, utc_date
 from tickloom.operators import profiling
 from tickloom.session import concurrently
+from tickloom.sources.catalog import TABLES
 from tickloom.sources.changes import Changes
 from tickloom.sources.files import Folder
-from tickloom.sources.tables import DatedTable
+from tickloom.sources.tables import ChangeLog, DatedTable
 from tickloom.sources.warehouse import Warehouse, read_input
 
 SERIES_TABLES = ("bars", "forecasts", "signals", "equity_points", "position_history", "trades", "training_runs")
@@ -65,6 +66,16 @@ def compact_series(warehouse: Warehouse, as_of: datetime, retain_days: int | Non
     return reduce(DataFrame.unionByName, reports)
 
 
+def compact_change_logs(warehouse: Warehouse, as_of: datetime, days: int = 3) -> None:
+    """Rewrite the streams' tables without superseded rows, for the dates that ended at least ``days`` ago.
+
+    Run it while the streams are stopped. A date that is corrected later is compacted again by the next run.
+    """
+    first_warm = (as_utc(as_of) - days * DAY).date()
+    logs = [warehouse[name] for name in TABLES if isinstance(warehouse[name], ChangeLog)]
+    concurrently(warehouse.spark, *(partial(_compact, log, first_warm, log.keys) for log in logs))
+
+
 def table_stats(warehouse: Warehouse, tables: Sequence[str] = SERIES_TABLES) -> DataFrame:
     """Rows, dates, files and bytes of each time-series table, largest first."""
     rows = {name: warehouse.read(name).selectExpr(f"{warehouse[name].time_column} AS time") for name in tables}

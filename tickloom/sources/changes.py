@@ -7,6 +7,11 @@ from tickloom.sources.files import Folder
 from tickloom.sources.tables import DatedTable
 
 
+def progress_folder(table: DatedTable, job: str) -> Folder:
+    """Where the job called ``job`` keeps its notes about ``table``, each the name of an empty file."""
+    return Folder(table.spark, f"{table.path}.progress/{job}")
+
+
 class Changes:
     """Compares each date of ``table`` with what the job called ``job`` has recorded about it.
 
@@ -16,7 +21,7 @@ class Changes:
 
     def __init__(self, table: DatedTable, job: str):
         self._table = table
-        self._records = Folder(table.spark, f"{table.path}.progress/{job}")
+        self._records = progress_folder(table, job)
         self._stamps = {day: f"{day}-{Folder(table.spark, table.date_path(day)).stamp()}" for day in table.dates()}
         self._delivery = table.delivered and f"delivered-{Folder(table.spark, table.delivered).stamp()}"
         recorded = set(self._records.names())
