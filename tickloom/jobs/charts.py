@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc, between, date_range
 from tickloom.operators.candle_sql import register_ohlcv
-from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, TIMEFRAMES, candles, candles_at, chart_candles, width
+from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, TIMEFRAMES, candles, chart_candles, width
 from tickloom.operators.ranking import top_per_key
 from tickloom.sources.warehouse import Warehouse
 
@@ -35,10 +35,10 @@ def last_candles(
     for timeframe in timeframes:
         served_by[next((name for name in stored if not width(timeframe) % width(name)), None)].append(timeframe)
     parts = (
-        candles_at(only_tickers(_history(warehouse, as_of, source), tickers), names)
+        chart_candles(only_tickers(_history(warehouse, as_of, source), tickers), names, limit)
         for source, names in served_by.items()
     )
-    return chart_candles(reduce(DataFrame.unionByName, parts), limit)
+    return reduce(DataFrame.unionByName, parts)
 
 
 def candle_range(

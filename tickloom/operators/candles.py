@@ -9,8 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start
-from tickloom.operators.ranking import top_per_key
+from tickloom.functions.times import DAY, HOUR, MINUTE, bucket_start, micros
 from tickloom.operators.series import running
 
 TIMEFRAMES = {
@@ -59,35 +58,47 @@ def coarsen(finer: DataFrame, timeframe: str) -> DataFrame:
     return buckets.groupBy("ticker", "bucket").agg(*measures(bar_count="sum(bar_count)"))
 
 
-def candles_at(bars: DataFrame, timeframes: Sequence[str]) -> DataFrame:
-    """The `candles` of several timeframes from one scan, told apart by their width in ``minutes``."""
+def chart_candles(bars: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES), limit: int = 100) -> DataFrame:
+    """Each ticker's newest candles at several timeframes, numbered oldest first, with null volume as 0.
+
+    ``limit`` is clamped to 1..`MAX_CHART_CANDLES`. Bars are first merged into the finest candles. Every chart lies
+    within the newest ``limit`` buckets of the coarsest timeframe, and Spark trims each partition to those before it
+    gathers a ticker, so no task grows with the length of the history. One walk back in time then finds each candle's
+    age in every timeframe, and only candles that will be shown are ever made.
+    """
     if not timeframes:
         raise ValueError("name at least one timeframe")
-    buckets = (
-        F.struct(F.lit(width(name) // MINUTE).alias("minutes"), bucket_start("time", width(name)).alias("bucket"))
-        for name in dict.fromkeys(timeframes)
+    names, limit = sorted(set(timeframes), key=width), min(max(limit, 1), MAX_CHART_CANDLES)
+    finest = candles(bars, names[0]).withColumnRenamed("bucket", "time")
+    recent = (
+        finest.withColumn("coarsest", bucket_start("time", width(names[-1])))
+        .withColumn("rank", F.expr("dense_rank() OVER (PARTITION BY ticker ORDER BY coarsest DESC)"))
+        .where(f"rank <= {limit}")
+    )
+    backwards, ages, memberships = "PARTITION BY ticker ORDER BY time DESC", {}, []
+    for index, name in enumerate(names):
+        start_of_later = f"unix_micros(later) - pmod(unix_micros(later), {micros(width(name))})"
+        opens_bucket = f"later IS NULL OR unix_micros(time) < {start_of_later}"
+        ages[f"age_{index}"] = F.expr(f"int(count_if({opens_bucket}) OVER ({backwards} ROWS UNBOUNDED PRECEDING))")
+        bucket = bucket_start("time", width(name)).alias("bucket")
+        memberships.append(F.struct(F.lit(index).alias("frame"), bucket, F.col(f"age_{index}").alias("age")))
+    return (
+        recent.withColumn("later", F.expr(f"lag(time) OVER ({backwards})"))
+        .withColumns(ages)
+        .select("ticker", "time", *OHLCV, F.inline(F.array(*memberships)))
+        .where(f"age <= {limit}")
+        .groupBy("ticker", "frame", "bucket", "age")
+        .agg(*measures())
+        .selectExpr(
+            "ticker",
+            f"array({', '.join(map(repr, names))})[frame] AS timeframe",
+            "bucket",
+            *OHLCV,
+            "max(age) OVER (PARTITION BY ticker, frame) - age + 1 AS place",
+            "unix_seconds(bucket) AS epoch_seconds",
+        )
+        .fillna(0, "volume")
     )
-    in_buckets = bars.select("ticker", "time", *OHLCV, F.inline(F.array(*buckets)))
-    return in_buckets.groupBy("ticker", "minutes", "bucket").agg(*measures())
-
-
-def chart_candles(all_candles: DataFrame, limit: int = 100) -> DataFrame:
-    """Each ticker's newest of `candles_at` per timeframe, numbered oldest first, with null volume as 0.
-
-    ``limit`` is clamped to 1..`MAX_CHART_CANDLES`. Up to there, Spark trims every partition before it gathers a
-    ticker's candles, so a long history makes no long task.
-    """
-    chart = ["ticker", "minutes"]
-    newest = top_per_key(all_candles, chart, [F.desc("bucket")], min(max(limit, 1), MAX_CHART_CANDLES), "age")
-    names = " ".join(f"WHEN {length // MINUTE} THEN '{name}'" for name, length in TIMEFRAMES.items())
-    return newest.selectExpr(
-        "ticker",
-        f"CASE minutes {names} END AS timeframe",
-        "bucket",
-        *OHLCV,
-        f"max(age) OVER (PARTITION BY {', '.join(chart)}) - age + 1 AS place",
-        "unix_seconds(bucket) AS epoch_seconds",
-    ).fillna(0, "volume")
 
 
 def running_candle(bars: DataFrame, timeframe: str = "1hour") -> DataFrame:
