@@ -68,6 +68,13 @@ def test_pairs_equal_brute_force(documents):
     assert values(jaccard.similar_pairs(documents(texts), similarity)) == links_by_brute_force(texts, similarity)
 
 
+def test_texts_made_from_one_template_need_no_comparing_among_themselves(documents):
+    texts = [" ".join([prose("template", 100), *(f"w{n}x{k}" for k in range(n % 40 + 5))]) for n in range(400)]
+    join = jaccard._TileJoin(documents(texts).coalesce(1), Similarity())
+    cells = join.around_pivots()
+    assert 0 < cells.count() == join.verified(cells).count() < 2 * len(texts)
+
+
 def test_the_threshold_itself_links(documents):
     words = [f"w{n}" for n in range(20)]
     texts = [" ".join(words), " ".join(words[:17]), " ".join(words[4:]), "É", "é"]

@@ -141,22 +141,27 @@ class _TileJoin:
         self.texts = materialize(worded.groupBy("key").agg(*firsts))
         copied = lookup_side(self.texts.where("rows > 1").selectExpr("key", "node AS root"))
         self.copies = lookup_side(worded.join(copied, "key").where("node != root").select("node", "root"))
+        self.entries = materialize(self._entries(worded.join(self.copies, "node", "left_anti")))
 
-        entries = worded.join(self.copies, "node", "left_anti")
-        entries = entries.selectExpr("node", "size", "bands", "posexplode(prefix) AS (position, shingle)")
-        entries = entries.withColumn("band", F.explode("bands"))
-        entries = entries.select(F.xxhash64("shingle", "band").alias("tile"), "node", "position", self._hosts())
-        # The member that needed the fewest shingles of its own to get here is the likeliest centre of its group.
-        pivot = F.min_by("node", "position").alias("pivot")
-        tiles = entries.groupBy("tile").agg(pivot, F.count("*").alias("members"), F.max("hosts").alias("hosted"))
-        shared = materialize(tiles.where("members > 1 AND hosted").select("tile", "pivot"))
-        self.entries = materialize(entries.select("tile", "node").join(shared, "tile"))
-
-    def _hosts(self) -> Column:
-        """Whether the entry can be the smaller side of a link whose first shared shingle is this tile's."""
-        size = F.col("size")
-        in_own_band = F.col("band") == F.array_max("bands")
-        return (in_own_band & self._similarity.reached(size - F.col("position"), 2 * size)).alias("hosts")
+    def _entries(self, profiles: DataFrame) -> DataFrame:
+        """The (``tile``, ``node``) entries that could be part of a link whose first shared shingle is the tile's.
+
+        A *host* could be the smaller side of such a link, and any entry must at least suit the smallest host. The
+        ``pivot`` is the host that has the fewest rarer shingles, which makes it the likeliest centre of a group.
+        """
+        entries = profiles.selectExpr("node", "size", "bands", "posexplode(prefix) AS (position, shingle)")
+        entries = entries.withColumn("band", F.explode("bands")).withColumn("tile", F.xxhash64("shingle", "band"))
+        size, reached = F.col("size"), self._similarity.reached
+        most_shared = size - F.col("position")
+        is_host = (F.col("band") == F.array_max("bands")) & reached(most_shared, 2 * size)
+        tiles = entries.groupBy("tile").agg(
+            F.count("*").alias("members"),
+            F.min(F.when(is_host, size)).alias("least_host"),
+            F.min_by("node", F.when(is_host, F.col("position"))).alias("pivot"),
+        )
+        shared = materialize(tiles.where("members > 1 AND least_host IS NOT NULL").drop("members"))
+        viable = entries.join(shared, "tile").where(reached(most_shared, size + F.col("least_host")))
+        return viable.select("tile", "node", "pivot")
 
     def around_pivots(self) -> DataFrame:
         """One cell for each text and each pivot of a tile that it is in."""
