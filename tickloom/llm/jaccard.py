@@ -191,7 +191,8 @@ class _TileJoin:
             "tile", "explode(sequence(0, height - 1)) AS y", "pmod(xxhash64(node), width) AS x", "member AS right"
         )
         sides = (F.sort_array(F.collect_list(end)).alias(f"{end}s") for end in ("left", "right"))
-        cells = lefts.unionByName(rights, allowMissingColumns=True).groupBy("tile", "y", "x").agg(*sides)
+        cell = "tile", "y", "x"
+        cells = spread(lefts.unionByName(rights, allowMissingColumns=True), *cell).groupBy(*cell).agg(*sides)
         # Texts that share a long passage meet in many tiles, but need comparing only once.
         return cells.select("lefts", "rights").distinct()
 
