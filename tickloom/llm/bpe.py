@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex, normalizers
 
-from tickloom.llm.columns import per_batch, text_or_empty
+from tickloom.llm.columns import per_batch, text_or_empty, unused_name
 
 # The encoder reads so many characters, and the decoder so many tokens, at a time.
 CHUNK = 1 << 14
@@ -44,8 +44,7 @@ def encode_texts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """
 
     def encode(texts: pa.Array) -> list[np.ndarray]:
-        encoder = worker_local(vocabulary, Encoder)
-        return [np.frombuffer(b"".join(encoder.stream(_chunks(text))), np.int32) for text in texts.to_pylist()]
+        return list(map(worker_local(vocabulary, Encoder).encode, texts.to_pylist()))
 
     return docs.withColumn("token_ids", per_batch(text_or_empty("text"), "array<int>", encode))
 
@@ -58,12 +57,24 @@ def decode_tokens(rows: DataFrame, vocabulary: Broadcast) -> DataFrame:
 
     def decode(lists: pa.Array) -> list[str]:
         decoder = worker_local(vocabulary, Decoder)
-        return ["".join(decoder.stream(_chunks(ids.values.fill_null(-1).to_numpy()))) for ids in lists]
+        return [decoder.decode(ids.values.fill_null(-1).to_numpy()) for ids in lists]
 
     ids = F.coalesce(F.col("token_ids"), F.array().cast("array<int>"))
     return rows.withColumn("decoded", per_batch(ids, "string", decode))
 
 
+def round_trip(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
+    """`encode_texts` and then `decode_tokens`, in one Python worker per task instead of two."""
+
+    def there_and_back(texts: pa.Array) -> list[tuple[np.ndarray, str]]:
+        encoder, decoder = worker_local(vocabulary, Encoder), worker_local(vocabulary, Decoder)
+        return [(ids, decoder.decode(ids)) for ids in map(encoder.encode, texts.to_pylist())]
+
+    name, layout = unused_name(), "struct<token_ids: array<int>, decoded: string>"
+    both = docs.withColumn(name, per_batch(text_or_empty("text"), layout, there_and_back))
+    return both.withColumns({field: F.col(name)[field] for field in ("token_ids", "decoded")}).drop(name)
+
+
 def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer file's vocabulary to the executors, which need no access to ``path``."""
     return spark.sparkContext.broadcast(read_vocabulary(path))
@@ -154,6 +165,10 @@ class Encoder:
         self._unsettled = _SPLIT_LOOKAHEAD + max(map(len, self.specials), default=0)
         self._packed = BoundedCache(lambda piece: _pack(self.encode_piece(piece)))
 
+    def encode(self, text: str) -> np.ndarray:
+        """All tokens that `stream` gives for one text."""
+        return np.frombuffer(b"".join(self.stream(_chunks(text))), np.int32)
+
     def stream(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """The tokens of the joined ``chunks`` as packed 32-bit ids, each as soon as no later text can change it.
 
@@ -237,6 +252,10 @@ class Decoder:
         # The extra, empty entry at the end is where unknown ids point.
         self._bytes = np.array([tokens.get(token_id, b"") for token_id in range(max(tokens) + 2)], object)
 
+    def decode(self, ids: np.ndarray) -> str:
+        """All text that `stream` gives for one list of ids."""
+        return "".join(self.stream(_chunks(ids)))
+
     def stream(self, chunks: Iterable[np.ndarray]) -> Iterator[str]:
         """The text of the joined ``chunks``. Between them it holds at most the three bytes of a split character."""
         utf8 = codecs.getincrementaldecoder("utf-8")(errors="replace")

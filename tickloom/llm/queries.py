@@ -58,9 +58,7 @@ def close_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: its number of tokens, and digests of the ids and of the decoded text."""
-    vocabulary = default_vocabulary(spark)
-    encoded = bpe.encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_tokens(encoded, vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), default_vocabulary(spark)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("token_ids").cast("array<string>")), 256).alias("ids_sha256"),
