@@ -35,8 +35,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row's token ids, none for a null text, and whether they decode to its text again."""
-    vocabulary = default_vocabulary(spark)
-    decoded = bpe.decode_tokens(bpe.encode_texts(docs, vocabulary), vocabulary)
+    decoded = bpe.round_trip(docs, default_vocabulary(spark))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     round_trip = (F.col("decoded") == text_or_empty("text")).alias("round_trip")
     return decoded.select("doc_id", "lang", "source", n_tokens, "token_ids", round_trip)
