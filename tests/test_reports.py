@@ -321,6 +321,15 @@ def test_data_freshness(report):
     assert values(found) == [("bars", "A", at(NOW - 0.03), 1), ("equity_points", "7000000001", at(NOW), 0)]
 
 
+def test_table_stats(report):
+    bars = [bar(minutes, float(minutes)) for minutes in range(-901, 0)]
+    stats = report(operations.table_stats, bars=bars, trades=[trade(1, 0, None, None, None)] * 2)
+    contents = values(stats, "table_name", "row_count", "date_count", "first_time", "last_time", "file_count")
+    assert len(contents) == 7 and values(stats.where("size_place = 1"), "table_name") == ["bars"]
+    expected = {("bars", 901, 2, at(-901), at(-1), 1), ("trades", 2, 1, at(0), at(0), 1)}
+    assert {*expected, ("signals", 0, 0, None, None, 1)} < set(contents)
+
+
 def test_recent_fetch_log(report):
     quotes = [payload(index, "quote", "flatfeed", {"c": 1}, minutes=index - 500) for index in range(405)]
     log = report(
