@@ -26,7 +26,7 @@ from tickloom.llm.shingles import word_shingles
 from tickloom.session import materialize, spread
 
 # Repeats of a shingle are counted within batches of about so many bytes, in a table of so many hashed slots.
-_SURVEY_BYTES = 8 << 20
+_TALLY_BYTES = 8 << 20
 _SLOTS = 1 << 22
 _SEAT = "is_left", "node", "root", "size"
 
@@ -219,13 +219,13 @@ class _TileJoin:
 def _commonness(docs: DataFrame, width: int):
     """A broadcast table with, per slot, the logarithm of how often its shingles recur in different texts of a batch."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in slices(batch["text"], _SURVEY_BYTES)):
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in slices(batch["text"], _TALLY_BYTES)):
             shingles = np.sort(np.concatenate([word_shingles(text, width) for text in set(part.to_pylist())]))
             slots, repeats = np.unique(shingles[1:][shingles[1:] == shingles[:-1]] % _SLOTS, return_counts=True)
             yield pa.record_batch({"slot": slots.astype(np.int32), "repeats": repeats})
 
-    repeats = docs.select("text").mapInArrow(survey, "slot int, repeats long").groupBy("slot")
+    repeats = docs.select("text").mapInArrow(tally, "slot int, repeats long").groupBy("slot")
     found = repeats.agg(F.log2(F.sum("repeats") + 1).cast("byte").alias("level")).toArrow()
     levels = np.zeros(_SLOTS, np.uint8)
     levels[found["slot"].to_numpy()] = found["level"].to_numpy()

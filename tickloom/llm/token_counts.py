@@ -17,18 +17,18 @@ from xxhash import xxh3_64_intdigest
 from tickloom.llm.bpe import CACHE_PIECE_LENGTH, BoundedCache, Encoder, worker_local
 from tickloom.llm.columns import per_batch, slices, text_or_empty
 
-_SURVEY_TASKS = 8
+_TALLY_TASKS = 8
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary: Broadcast, table_entries: int = 200_000, survey_docs: int = 20_000
+    docs: DataFrame, vocabulary: Broadcast, table_entries: int = 200_000, sample_docs: int = 20_000
 ) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of the whole ``text``, replacing a column of that name.
 
     Every input row gives one row. Null and empty texts count 0, and the string of a special token counts 1. The
-    table holds the ``table_entries`` commonest pre-tokens of about ``survey_docs`` texts; both affect only speed.
+    table holds the ``table_entries`` commonest pre-tokens of about ``sample_docs`` texts; both affect only speed.
     """
-    hashes, lengths = frequent_pieces(docs, vocabulary, table_entries, survey_docs)
+    hashes, lengths = frequent_pieces(docs, vocabulary, table_entries, sample_docs)
     table = docs.sparkSession.sparkContext.broadcast(build_table(hashes, lengths))
 
     def count(texts: pa.Array) -> np.ndarray:
@@ -52,10 +52,10 @@ class PieceLengths(BoundedCache):
         self.split = encoder.split
 
 
-def frequent_pieces(docs: DataFrame, vocabulary: Broadcast, limit: int, survey_docs: int) -> tuple[np.ndarray, ...]:
+def frequent_pieces(docs: DataFrame, vocabulary: Broadcast, limit: int, sample_docs: int) -> tuple[np.ndarray, ...]:
     """Hashes and token counts of at most ``limit`` common pre-tokens, commonest first."""
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, seen = worker_local(vocabulary, PieceLengths), Counter()
         for part in (part for batch in batches for part in slices(batch["text"])):
             seen.update(chain.from_iterable(map(lengths.split, part.to_pylist())))
@@ -67,8 +67,8 @@ def frequent_pieces(docs: DataFrame, vocabulary: Broadcast, limit: int, survey_d
         yield pa.record_batch({"hash": _hashes(common), **columns})
 
     texts = docs.select(text_or_empty("text").alias("text"))
-    surveyed = texts.sample(min(1.0, survey_docs / max(texts.count(), 1)), seed=0).repartition(_SURVEY_TASKS)
-    reported = surveyed.mapInArrow(survey, "hash long, length long, seen long").toArrow()
+    sampled = texts.sample(min(1.0, sample_docs / max(texts.count(), 1)), seed=0).repartition(_TALLY_TASKS)
+    reported = sampled.mapInArrow(tally, "hash long, length long, seen long").toArrow()
     best = reported.group_by(["hash", "length"]).aggregate([("seen", "sum")]).sort_by([("seen_sum", "descending")])
     return best["hash"].to_numpy()[:limit], best["length"].to_numpy()[:limit]
 
