@@ -24,6 +24,9 @@ STORY_TEXT = f"Title\n{FIRST}\nShort.\nPart two\n{SECOND}\nThe end."
         f"<article>{STORY}<section id=comments><article><p>{OTHER}</article></section><form>{OTHER}</form></article>",
         f"<body class='sidebar'><form><div class='has-sidebar' role=main>{STORY}</div></form>",
         f"<div><ul>{MENU}</ul></div><div>Buy the best of it.</div><div>{STORY}</div><div>&copy; 2024 Example</div>",
+        f"<form><nav>{MENU}</nav><article>{STORY}<div id=comments><article>{OTHER}</article></div></article></form>",
+        f"<div>Skip</div><div class=sidebar-left><article>{STORY}</article><aside><article><h1>Next</h1><p>{OTHER}",
+        f"<aside><article><h1>Teaser</h1><p>{OTHER}</article></aside><div>{STORY}</div>",
         f"<div>{STORY}</div><div><h3>2 comments</h3><div><p>{OTHER}</p></div></div>",
         f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<td><div>{'cheap pills casino ' * 20}</div></table>",
         f"<div class='cookie-notice'><p>{OTHER}</div><div>{STORY}<p hidden>x<p style='display: none'>y</div>",
@@ -52,6 +55,10 @@ def test_text_inside_an_article(markup, text):
     assert main_text(f"<article>{markup}</article>") == text
 
 
+def test_comments_are_no_stand_in_for_a_missing_article():
+    assert main_text(f"<nav>{MENU}</nav><div class=comments><article><p>{OTHER}</article></div>") == ""
+
+
 def test_an_ambiguous_block_takes_the_label_of_its_neighbours():
     between_good, between_bad = f"<p>{FIRST}<p>Maybe.<p>{SECOND}", f"<ul>{MENU}<li>Maybe.{MENU}</ul><p>{FIRST}"
     assert (main_text(between_good), main_text(between_bad)) == (f"{FIRST}\nMaybe.\n{SECOND}", FIRST)

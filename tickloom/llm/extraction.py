@@ -68,6 +68,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, a line each."""
     blocks = split_blocks(page)
+    _free_wrapped_article(blocks)
     _mark_comment_sections(blocks)
     labels = [_classify(block, rules) for block in blocks]
     content = _content_region(blocks, labels)
@@ -83,6 +84,19 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == Label.GOOD)
 
 
+def _free_wrapped_article(blocks: Sequence[Block]) -> None:
+    """Some sites wrap the whole page in a form or a "sidebar" layout, which makes all of it look like furniture.
+
+    If no headline or paragraph stands free, the first article with a headline is the content after all.
+    """
+    if any(block.region != Region.FURNITURE and block.tag in ("h1", "p") for block in blocks):
+        return
+    headline = next((block for block in blocks if block.tag == "h1" and block.article is not None), None)
+    for block in blocks if headline else ():
+        if block.article == headline.article:
+            block.region = Region.ARTICLE
+
+
 def _mark_comment_sections(blocks: Sequence[Block]) -> None:
     """Mark a heading such as "12 comments", and the rest of the element around it, as furniture."""
     depth = None

@@ -51,7 +51,11 @@ class Region(IntEnum):
 
 @dataclass
 class Block:
-    """A run of text between block-level tags. ``shared_depth`` counts the ancestors shared with the block before."""
+    """A run of text between block-level tags. ``shared_depth`` counts the ancestors shared with the block before.
+
+    ``article`` is the index of the first block of the outermost article around it, whatever encloses that article.
+    It is None outside articles and for the furniture inside them.
+    """
 
     text: str
     link_chars: int
@@ -59,6 +63,7 @@ class Block:
     region: Region
     depth: int
     shared_depth: int
+    article: int | None
 
 
 class _Element(NamedTuple):
@@ -71,6 +76,8 @@ class _Element(NamedTuple):
     in_header: bool = False
     in_link: bool = False
     muted: bool = False
+    article: int | None = None
+    in_article: bool = False
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -116,7 +123,7 @@ class _BlockBuilder:
         if tag in _CLOSED_BY_SIBLING and tag in (self._stack[-1].tag, self._stack[-1].block_tag):
             self.close(tag)
         if tag not in _EMPTY and not (tag == "svg" and attributes.endswith("/")):
-            self._stack.append(_child(self._stack[-1], tag, attributes))
+            self._stack.append(_child(self._stack[-1], tag, attributes, len(self.blocks)))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -133,8 +140,10 @@ class _BlockBuilder:
             return
         if text := " ".join("".join(self._parts).split()):
             where = self._stack[-1]
-            region = Region.FURNITURE if where.in_header and where.block_tag not in HEADINGS else where.region
-            self.blocks.append(Block(text, self._link_chars, where.block_tag, region, where.depth, self._shared_depth))
+            if where.in_header and where.block_tag not in HEADINGS:
+                where = where._replace(region=Region.FURNITURE, article=None)
+            place = where.region, where.depth, self._shared_depth, where.article
+            self.blocks.append(Block(text, self._link_chars, where.block_tag, *place))
             self._shared_depth = where.depth
         self._parts, self._link_chars = [], 0
 
@@ -146,19 +155,23 @@ class _BlockBuilder:
         self._after_break = True
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, next_block: int) -> _Element:
     marked = _marked_region(tag, attributes)
     if tag == "header" and parent.region == Region.UNMARKED:
         marked = Region.FURNITURE
     if tag not in _BLOCKS:
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
         muted = parent.muted or marked == Region.FURNITURE
-        return _Element(tag, parent.block_tag, parent.depth, parent.region, parent.in_header, in_link, muted)
+        place = parent.block_tag, parent.depth, parent.region, parent.in_header
+        return _Element(tag, *place, in_link, muted, parent.article, parent.in_article)
     # A page has one main part, so that mark outranks a form or a "sidebar" layout wrapped around everything.
     rescued = marked == Region.MAIN and parent.region == Region.FURNITURE
     region = marked if rescued else max(parent.region, marked)
     in_header = parent.in_header or tag == "header"
-    return _Element(tag, tag, parent.depth + 1, region, in_header, parent.in_link, parent.muted)
+    article, in_article = None if marked == Region.FURNITURE else parent.article, parent.in_article
+    if marked == Region.ARTICLE and not in_article:
+        article, in_article = next_block, True
+    return _Element(tag, tag, parent.depth + 1, region, in_header, parent.in_link, parent.muted, article, in_article)
 
 
 def _marked_region(tag: str, attributes: str) -> Region:
