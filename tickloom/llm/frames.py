@@ -1,26 +1,86 @@
-"""Reading corpus tables, and size-checked sides of joins."""
+"""Reading corpus tables, and joins that check the size of what they broadcast."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.columns import unused_name
 from tickloom.session import materialize
 
 BROADCAST_ROWS_SETTING = "spark.tickloom.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
+# A key sets so many bits of one 64-bit word of a Bloom filter. With more keys to a word, over half of all rows pass.
+_BITS_PER_KEY, _MAX_KEYS_PER_WORD = 3, 32
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``name`` of a corpus."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def lookup_side(rows: DataFrame, weight: str = "1") -> DataFrame:
+def lookup_side(rows: DataFrame) -> DataFrame:
     """Checkpoint narrow ``rows`` for a join: broadcast if they are counted to be few, else left to a shuffle.
 
-    ``weight`` is SQL for how many rows one counts as. Either way the join has plain inputs, so adaptive
-    execution can split its hot keys, which it cannot do directly above an aggregate.
+    Either way the join has plain inputs, so adaptive execution can split its hot keys, which it cannot do directly
+    above an aggregate.
     """
     stored = materialize(rows)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    size = stored.selectExpr(f"coalesce(sum({weight}), 0)").first()[0]
-    return F.broadcast(stored) if size <= limit else stored
+    return F.broadcast(stored) if stored.count() <= _broadcast_rows(rows.sparkSession) else stored
+
+
+def sparse_join(
+    wide: DataFrame, narrow: DataFrame, keys: Mapping[str, Column], how: str = "inner", weight: str = "1"
+) -> DataFrame:
+    """An "inner", "left" or "left_anti" join that avoids shuffling the ``wide`` rows which have no partner.
+
+    ``keys`` maps columns of ``narrow`` to expressions over ``wide`` of a like type; null equals null. The result
+    has the columns of ``wide``, then those of ``narrow`` but the keys. ``weight`` is SQL for how many rows a narrow
+    one counts as. Few narrow rows are broadcast. For more, a Bloom filter within the same bound picks the wide rows
+    worth shuffling, and only when that would be too full are all of them shuffled. The rows are the same each way.
+    """
+    if how not in ("inner", "left", "left_anti"):
+        raise ValueError(f"unsupported join type {how!r}")
+    wide_keys, narrow_keys = ([unused_name() for _ in keys] for _ in range(2))
+    keyed = wide.withColumns(dict(zip(wide_keys, keys.values())))
+    stored = materialize(narrow.withColumnsRenamed(dict(zip(keys, narrow_keys))))
+    same = [F.col(one).eqNullSafe(F.col(other)) for one, other in zip(wide_keys, narrow_keys)]
+
+    limit = _broadcast_rows(wide.sparkSession)
+    n_keys, size = stored.selectExpr("count(*)", f"coalesce(sum({weight}), 0)").first()
+    if size <= limit:
+        joined = keyed.join(F.broadcast(stored), same, how)
+    elif n_keys > limit * _MAX_KEYS_PER_WORD:
+        joined = keyed.join(stored, same, how)
+    else:
+        likely, unmatched = _sieve(keyed, wide_keys, stored.select(narrow_keys), limit)
+        joined = likely.join(stored, same, how)
+        if how != "inner":
+            nulls = (F.lit(None).cast(field.dataType) for field in joined.schema.fields[len(keyed.columns) :])
+            joined = joined.union(unmatched.select("*", *nulls))
+    return joined.drop(*wide_keys, *narrow_keys)
+
+
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def _sieve(rows: DataFrame, key: Sequence[str], wanted: DataFrame, n_words: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be a row of ``wanted``, and the others, by a Bloom filter of ``n_words`` rows."""
+
+    def place(columns: Sequence[str]) -> tuple[Column, Column]:
+        # As text, integers of different widths hash alike.
+        values = [F.col(name).cast("string") for name in columns]
+        positions = (F.pmod(F.xxhash64(F.lit(seed), *values), 64).cast("int") for seed in range(_BITS_PER_KEY))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), position) for position in positions)
+        return F.pmod(F.xxhash64(*values), n_words), reduce(Column.bitwiseOR, bits)
+
+    index, filled = unused_name(), unused_name()
+    word, mask = place(wanted.columns)
+    words = materialize(wanted.groupBy(word.alias(index)).agg(F.bit_or(mask).alias(filled)))
+    word, mask = place(key)
+    probed = rows.join(F.broadcast(words), word == F.col(index), "left")
+    passes = F.col(filled).bitwiseAND(mask).eqNullSafe(mask)
+    return probed.where(passes).drop(index, filled), probed.where(~passes).drop(index, filled)

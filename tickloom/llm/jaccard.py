@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.columns import per_batch, slices, text_key, unused_name
 from tickloom.llm.components import connected_components
-from tickloom.llm.frames import lookup_side
+from tickloom.llm.frames import lookup_side, sparse_join
 from tickloom.llm.shingles import word_shingles
 from tickloom.session import materialize, spread
 
@@ -77,14 +77,13 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     alike = _members(docs, similarity).where("size > 0").groupBy("root", "doc_id", "key").count()
     alike = materialize(alike.withColumn("rank", F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key")))
     groups = alike.groupBy("root").agg(F.min("rank").alias("best"), F.sum("count").alias("rows")).where("rows > 1")
-    doc_id, key, stays = unused_name(), unused_name(), unused_name()
     surplus = alike.join(lookup_side(groups), "root").where("rank != best OR count > 1")
-    surplus = lookup_side(surplus.selectExpr(f"doc_id AS {doc_id}", f"key AS {key}", f"rank = best AS {stays}"))
-    same = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (text_key("text") == F.col(key))
-    single, repeated = docs.join(surplus, same, "left_anti"), surplus.where(stays)
+    identity, root = {"doc_id": F.col("doc_id"), "key": text_key("text")}, unused_name()
+    single = sparse_join(docs, surplus.select(*identity), identity, "left_anti")
+    repeated = surplus.where("rank = best").select(*identity, F.col("root").alias(root))
     if repeated.isEmpty():
         return single
-    return single.union(docs.join(repeated, same).dropDuplicates([key]).drop(doc_id, key, stays))
+    return single.union(sparse_join(docs, repeated, identity).dropDuplicates([root]).drop(root))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -141,7 +140,8 @@ class _TileJoin:
         self.texts = materialize(worded.groupBy("key").agg(*firsts))
         copied = lookup_side(self.texts.where("rows > 1").selectExpr("key", "node AS root"))
         self.copies = lookup_side(worded.join(copied, "key").where("node != root").select("node", "root"))
-        self.entries = materialize(self._entries(worded.join(self.copies, "node", "left_anti")))
+        originals = sparse_join(worded, self.copies.select("node"), {"node": F.col("node")}, "left_anti")
+        self.entries = materialize(self._entries(originals))
 
     def _entries(self, profiles: DataFrame) -> DataFrame:
         """The (``tile``, ``node``) entries that could be part of a link whose first shared shingle is the tile's.
@@ -200,8 +200,9 @@ class _TileJoin:
         """The pairs of the cells that link, as ``left``, ``right`` and ``jaccard``."""
         pairs = materialize(self._within_bounds(cells))
         ends = pairs.selectExpr("left", "right", "explode(array(left, right)) AS node")
-        wanted = lookup_side(self.texts.join(ends.select("node").distinct(), "node").select("key", "node"))
-        texts = materialize(self._docs.join(wanted, "key").select("node", "text").dropDuplicates(["node"]))
+        wanted = self.texts.join(ends.select("node").distinct(), "node").select("key", "node")
+        fetched = sparse_join(self._docs, wanted, {"key": F.col("key")})
+        texts = materialize(fetched.select("node", "text").dropDuplicates(["node"]))
         both = ends.join(texts, "node").groupBy("left", "right").agg(F.collect_list("text").alias("texts"))
         return both.select("left", "right", _jaccard(self._similarity).alias("jaccard")).where("jaccard IS NOT NULL")
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import WORD, let, unused_name, words
-from tickloom.llm.frames import lookup_side
+from tickloom.llm.frames import lookup_side, sparse_join
 from tickloom.session import materialize
 
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 20, 30, 8
@@ -102,8 +102,10 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -
     ``too_few`` marks holdouts that would not have sufficed even without a false rejection. Null labels are ignored,
     and of conflicting ones 0 wins.
     """
-    known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    labelled = docs.select("doc_id", "text", _stratum(risk).alias("stratum")).join(lookup_side(known), "doc_id")
+    usable = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
+    known = usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    stratified = docs.select("doc_id", "text", _stratum(risk).alias("stratum"))
+    labelled = sparse_join(stratified, known, {"doc_id": F.col("doc_id")})
     signals = (_signal(rule).alias(rule) for rule in RULES)
     passing = with_counts(labelled).where("NOT base_failed")
     examples = materialize(passing.select("doc_id", "stratum", "good", *signals).distinct())

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import per_batch, text_key, text_or_empty, unused_name
-from tickloom.llm.frames import lookup_side
+from tickloom.llm.frames import sparse_join
 from tickloom.session import materialize
 
 LIVE, EXAMPLE, WEAK = "live", "example", "weak"
@@ -98,10 +98,10 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     finding = F.struct("start", "rank", "end", "kind", "n_owners", "n_repositories", "verdict")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda one: one.dropFields("rank"))
 
-    key, found = unused_name(), unused_name()
-    per_text = reported.groupBy(F.col("key").alias(key)).agg(in_order.alias(found))
-    joined = docs.join(lookup_side(per_text, f"size({found})"), text_key("text") == F.col(key), "left")
-    return joined.withColumn("secrets", F.coalesce(found, F.array())).drop(key, found)
+    found = unused_name()
+    per_text = reported.groupBy("key").agg(in_order.alias(found))
+    joined = sparse_join(docs, per_text, {"key": text_key("text")}, "left", weight=f"size({found})")
+    return joined.withColumn("secrets", F.coalesce(found, F.array())).drop(found)
 
 
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
