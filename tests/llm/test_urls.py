@@ -88,6 +88,26 @@ def test_the_model_stays_within_its_size(frame):
     assert 0 < sum(len(table["grams"]) for table in urls.train_url_model(labelled, max_grams=500).tables.value) <= 500
 
 
+@pytest.mark.parametrize("max_grams", [0, 500])
+def test_the_size_of_the_broadcast_changes_no_score(frame, monkeypatch, max_grams):
+    monkeypatch.setattr(urls, "BUCKET_BYTES", 2_000)
+    # All URLs are made up for the test.
+    ruled = [made_up_url(seed, seed % 5 == 0, "org" if seed % 5 else "biz") for seed in range(150)]
+    unruled = [made_up_url(seed, seed % 2, "net") for seed in range(140, 170)]
+    pages = frame(PAGES, list(enumerate([*ruled, *unruled, *unruled[:3], None, "", "http://é.example/new"])))
+    pages = with_clashes(pages, "log_ratio", "bucket")
+    rules = [urls.Rule("allow", "org", "/"), urls.Rule("block", "biz", "/")]
+    assert values(urls.filter_urls(pages, rules, max_grams=max_grams)) == values(urls.filter_urls(pages, rules))
+
+
+def test_the_broadcast_alone_never_stands_in_for_a_larger_model(frame):
+    labelled = frame("url string, rejected boolean", [(made_up_url(n, True, "biz"), True) for n in range(20)])
+    model = urls.train_url_model(labelled, max_grams=100)
+    assert model.with_log_ratio(frame(PAGES, [])).collect() == []
+    with pytest.raises(ValueError, match="with_log_ratio"):
+        model.log_ratio("url")
+
+
 def test_odd_rows_and_nothing_to_learn_from(frame):
     rows = [(None, None), (1, ""), (2, "http://a.org/"), (2, "http://a.org/"), (3, "http://a.net/" + "z" * 200_000)]
     judged = urls.filter_urls(with_clashes(frame(PAGES, rows), "host", "rule", "verdict", "rejected"), URL_RULES)

@@ -2,26 +2,35 @@
 
 One variable-order Markov model is trained on the accepted URLs and one on the rejected. A URL's score is how much
 likelier the second finds it, per byte. Held-out URLs calibrate that score into a probability of rejection.
+
+The models keep every count. Those of the frequent contexts are broadcast; the others stay in a Spark table, from
+which each bucket of URLs fetches the n-grams it needs, once each.
 """
 
 import string
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.columns import per_batch, slices, text_or_empty
+from tickloom.llm.columns import per_batch, slices, text_key, text_or_empty, unused_name
+from tickloom.llm.frames import lookup_side
 from tickloom.llm.logistic import Design, fit_logistic
 from tickloom.session import materialize
 
 ALLOW, BLOCK = "allow", "block"
 # One labelled URL in so many is held out for calibration.
 HOLDOUT_EVERY = 5
+# By default, at most so many counts are broadcast.
+MAX_GRAMS = 2_000_000
+# About so many bytes of URLs fetch their rare n-grams together.
+BUCKET_BYTES = 1 << 18
 
 # An n-gram is a number in base 512, its last symbol lowest. Bytes are 1 to 256; `_EDGE` pads and ends a URL.
 _SYMBOL_BITS = 9
@@ -40,39 +49,52 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """The count tables of the accepted and the rejected URLs, and the calibration of their score."""
+    """The counts of the accepted and the rejected URLs, and the calibration of their score.
+
+    All counts of a context are either in ``tables`` or in ``rare``, which is None if the broadcast holds everything.
+    """
 
     tables: Broadcast
     order: int
     intercept: float = 0.0
     slope: float = 0.0
+    rare: DataFrame | None = None
+
+    def with_log_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add ``log_ratio``: the log-likelihood of ``url`` as rejected minus that as accepted, per byte."""
+        if self.rare is None:
+            return rows.withColumn("log_ratio", self.log_ratio("url"))
+        url, key, score = text_or_empty("url"), unused_name(), unused_name()
+        scores = _score_by_join(self, rows.select(url.alias("url")))
+        scores = lookup_side(scores.select(text_key("url").alias(key), F.col("log_ratio").alias(score)))
+        joined = rows.join(scores, text_key(url) == F.col(key), "left")
+        return joined.withColumn("log_ratio", F.col(score)).drop(key, score)
 
     def log_ratio(self, url: Column | str) -> Column:
-        """Log-likelihood as a rejected URL minus that as an accepted one, per byte."""
+        """The score of `with_log_ratio` as an expression, which only a model without rare counts can give."""
+        if self.rare is not None:
+            raise ValueError("the model is larger than its broadcast; use with_log_ratio")
         tables, order = self.tables, self.order
-
-        def score(urls: pa.Array) -> np.ndarray:
-            grams, owner = _grams(urls.to_pylist(), order)
-            accepted, rejected = (_probabilities(table, grams) for table in tables.value)
-            return np.bincount(owner, np.log(rejected / accepted)) / np.bincount(owner)
-
-        return per_batch(text_or_empty(url), "double", score)
+        return per_batch(text_or_empty(url), "double", lambda urls: _log_ratios(urls.to_pylist(), order, tables.value))
 
     def block_probability(self, log_ratio: Column) -> Column:
         return 1 / (1 + F.exp(-self.intercept - self.slope * log_ratio))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5, order: int = 5) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[Rule], block_above: float = 0.5, order: int = 5, max_grams: int = MAX_GRAMS
+) -> DataFrame:
     """Judge every row's ``url``: by its rule if one fits, else by models trained on the URLs that rules decide.
 
     Adds ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``, replacing columns of
     those names. Every input row gives one row, and equal URLs get equal verdicts. A null URL is scored as an empty
     one. Unless the rules both accept and reject some URL there is nothing to learn, and the probability is 0.5.
+    At most ``max_grams`` counts are broadcast, which affects only speed.
     """
     ruled = apply_rules(pages, rules)
     labelled = ruled.where("rule IS NOT NULL").select("url", (F.col("verdict") == BLOCK).alias("rejected"))
-    model = train_url_model(labelled, order)
-    scored = ruled.withColumn("log_ratio", model.log_ratio("url"))
+    model = train_url_model(labelled, order, max_grams)
+    scored = model.with_log_ratio(ruled)
     probability = model.block_probability(F.col("log_ratio"))
     verdict = F.coalesce("verdict", F.when(probability > block_above, BLOCK).otherwise(ALLOW))
     return scored.withColumns({"block_probability": probability, "verdict": verdict})
@@ -97,24 +119,26 @@ def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return parsed.withColumns({"rule": of_winner(names), "verdict": of_winner(verdicts)})
 
 
-def train_url_model(labelled: DataFrame, order: int = 5, max_grams: int = 2_000_000) -> UrlModel:
+def train_url_model(labelled: DataFrame, order: int = 5, max_grams: int = MAX_GRAMS) -> UrlModel:
     """Train on the distinct rows of (``url``, ``rejected``), with contexts of up to ``order`` bytes.
 
-    All training URLs are counted. The model keeps at most ``max_grams`` counts, the highest ones, and backs off
-    to a shorter context where a long one is missing.
+    All training URLs are counted and all counts are kept. At most ``max_grams`` of them are broadcast and the rest
+    are joined; the scores are the same either way.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be between 0 and {MAX_ORDER}")
     examples = labelled.where("rejected IS NOT NULL").select(text_or_empty("url").alias("url"), "rejected")
     examples = materialize(examples.distinct())
     held_out = F.pmod(F.xxhash64("url"), HOLDOUT_EVERY) == 0
-    counts = _most_frequent(_count_grams(examples.where(~held_out), order), max_grams)
-    rejected, gram, count = (counts[name].to_numpy() for name in ("rejected", "gram", "count"))
-    tables = [_count_table(gram[rejected == label], count[rejected == label]) for label in (False, True)]
-    model = UrlModel(labelled.sparkSession.sparkContext.broadcast(tables), order)
-    if rejected.all() or not rejected.any():
+    counts = materialize(_count_grams(examples.where(~held_out), order))
+    per_label = dict(counts.groupBy("rejected").count().collect())
+    frequent, rare = (counts, None) if sum(per_label.values()) <= max_grams else _split_tiers(counts, max_grams)
+    tables = list(map(_count_table, _by_label(frequent.toArrow())))
+    model = UrlModel(labelled.sparkSession.sparkContext.broadcast(tables), order, rare=rare)
+    if len(per_label) < 2:
         return model
-    return UrlModel(model.tables, order, *_calibrate(model, examples.where(held_out)))
+    intercept, slope = _calibrate(model, examples.where(held_out))
+    return replace(model, intercept=intercept, slope=slope)
 
 
 def _grams(urls: Sequence[str], order: int) -> tuple[list[np.ndarray], np.ndarray]:
@@ -144,27 +168,84 @@ def _count_grams(examples: DataFrame, order: int) -> DataFrame:
     return partial.groupBy("rejected", "gram").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
-    """The counts that reach the least power of two which at most ``limit`` of them reach."""
-    counts = materialize(counts.withColumn("level", F.floor(F.log2("count"))))
+def _split_tiers(counts: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+    """At most ``limit`` counts, all those of the commonest contexts, and a row per label of every other context."""
+    level = F.floor(F.log2(F.sum("count").over(Window.partitionBy("context"))))
+    counts = counts.withColumn("context", F.shiftright("gram", _SYMBOL_BITS)).withColumn("level", level)
+    counts = materialize(counts)
     per_level = dict(counts.groupBy("level").count().collect())
     least = next(low for low in range(65) if sum(n for level, n in per_level.items() if level >= low) <= limit)
-    return counts.where(F.col("level") >= least).drop("level").toArrow()
+    frequent, rare = counts.where(F.col("level") >= least), counts.where(F.col("level") < least)
+    contexts = rare.groupBy("context", "rejected").agg(
+        F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("gram", "count"))).alias("counts")
+    )
+    return frequent.select("rejected", "gram", "count"), materialize(contexts)
 
 
-def _count_table(grams: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+def _by_label(counts: pa.Table) -> list[pa.Table]:
+    """The accepted and the rejected rows, each sorted by n-gram and so by context."""
+    rejected = counts["rejected"].to_numpy()
+    return [counts.filter(rejected == label).sort_by("gram") for label in (False, True)]
+
+
+def _count_table(rows: pa.Table) -> dict[str, np.ndarray]:
     """Sorted n-grams with their counts, and sorted contexts with their counts and numbers of distinct followers."""
-    by_gram = np.argsort(grams)
-    grams, counts = grams[by_gram], counts[by_gram]
+    grams, counts = rows["gram"].to_numpy(), rows["count"].to_numpy()
     contexts, context_of, followers = np.unique(grams >> _SYMBOL_BITS, return_inverse=True, return_counts=True)
     totals = np.bincount(context_of, counts, len(contexts))
     return {"grams": grams, "counts": counts, "contexts": contexts, "totals": totals, "followers": followers}
 
 
-def _probabilities(table: dict[str, np.ndarray], grams: Sequence[np.ndarray]) -> np.ndarray:
+def _fetched_table(rows: pa.Table) -> dict[str, np.ndarray]:
+    """Like `_count_table`, for n-grams that each bring the figures of their whole context."""
+    grams, counts, totals, followers = (rows[name].to_numpy() for name in ("gram", "count", "total", "followers"))
+    contexts = grams >> _SYMBOL_BITS
+    return {"grams": grams, "counts": counts, "contexts": contexts, "totals": totals, "followers": followers}
+
+
+def _score_by_join(model: UrlModel, urls: DataFrame) -> DataFrame:
+    """The ``log_ratio`` of each distinct ``url``, from both tiers of the model."""
+    tables, order = model.tables, model.order
+
+    def ask(bucket: pa.Table) -> pa.Table:
+        grams = np.unique(_grams(bucket["url"].to_pylist(), order)[0])
+        for table in tables.value:
+            (total,) = _look_up(table["contexts"], grams >> _SYMBOL_BITS, table["totals"])
+            grams = grams[total == 0]
+        return pa.table({"asker": np.full(len(grams), bucket["bucket"][0].as_py()), "gram": grams})
+
+    def score(bucket: pa.Table, answers: pa.Table) -> pa.Table:
+        fetched = list(map(_fetched_table, _by_label(answers)))
+        log_ratios = _log_ratios(bucket["url"].to_pylist(), order, tables.value, fetched)
+        return pa.table({"url": bucket["url"], "log_ratio": log_ratios})
+
+    urls = materialize(urls.distinct())
+    n_buckets = (urls.agg(F.sum(F.octet_length("url") + 1)).first()[0] or 0) // BUCKET_BYTES + 1
+    # Salted, because the held-out URLs were chosen by the remainder of their plain hash.
+    buckets = urls.withColumn("bucket", F.pmod(F.xxhash64(F.lit("bucket"), "url"), n_buckets)).groupBy(F.col("bucket"))
+    asked = buckets.applyInArrow(ask, "asker long, gram long").withColumn("context", F.shiftright("gram", _SYMBOL_BITS))
+    answered = asked.join(model.rare.hint("merge"), "context").select(
+        "asker",
+        "rejected",
+        "gram",
+        F.coalesce(F.try_element_at("counts", "gram"), F.lit(0)).alias("count"),
+        "total",
+        F.size("counts").alias("followers"),
+    )
+    return buckets.cogroup(answered.groupBy(F.col("asker"))).applyInArrow(score, "url string, log_ratio double")
+
+
+def _log_ratios(urls: Sequence[str], order: int, *tiers: Sequence[dict[str, np.ndarray]]) -> np.ndarray:
+    """Each tier is a table of accepted and one of rejected counts. No context is in two tiers."""
+    grams, owner = _grams(urls, order)
+    accepted, rejected = (_probabilities(tables, grams) for tables in zip(*tiers))
+    return np.bincount(owner, np.log(rejected / accepted)) / np.bincount(owner)
+
+
+def _probabilities(tables: Sequence[dict[str, np.ndarray]], grams: Sequence[np.ndarray]) -> np.ndarray:
     """Witten-Bell smoothing: a context leans on the next shorter one as often as it met a new follower."""
     probability = np.full(len(grams[0]), 1 / _EDGE)
-    for gram in grams:
+    for gram, table in product(grams, tables):
         (count,) = _look_up(table["grams"], gram, table["counts"])
         total, followers = _look_up(table["contexts"], gram >> _SYMBOL_BITS, table["totals"], table["followers"])
         np.divide(count + followers * probability, total + followers, out=probability, where=total > 0)
@@ -180,7 +261,7 @@ def _look_up(keys: np.ndarray, wanted: np.ndarray, *columns: np.ndarray) -> list
 
 def _calibrate(model: UrlModel, held_out: DataFrame) -> tuple[float, float]:
     """Platt scaling on a histogram of the scores. Smoothing bounds a score, and so the number of bins."""
-    scored = held_out.select(F.round(model.log_ratio("url"), _SCORE_DECIMALS).alias("score"), "rejected")
+    scored = model.with_log_ratio(held_out).select(F.round("log_ratio", _SCORE_DECIMALS).alias("score"), "rejected")
     bins = scored.groupBy("score").agg(F.count_if("rejected"), F.count("*")).toArrow().sort_by("score")
     score, rejected, total = (column.to_numpy() for column in bins.columns)
     design = Design(np.arange(len(score)), np.zeros(len(score), int), score)
