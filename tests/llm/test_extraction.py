@@ -64,6 +64,35 @@ def test_an_ambiguous_block_takes_the_label_of_its_neighbours():
     assert (main_text(between_good), main_text(between_bad)) == (f"{FIRST}\nMaybe.\n{SECOND}", FIRST)
 
 
+@pytest.mark.parametrize("region", ["article", "main"])
+@pytest.mark.parametrize(
+    "clutter",
+    [
+        f"<div>{'cheap pills casino ' * 20}</div>",
+        f"<div><div>{'cheap pills casino ' * 20}</div><div>Order now</div></div>",
+        f"<ul>{MENU}<li>Maybe.{MENU}</ul>",
+        f"<ul>{MENU}</ul><p>Maybe.</p><ul>{MENU}</ul>",
+    ],
+    ids=["spam", "beside spam", "inside a menu", "between menus"],
+)
+def test_unnamed_clutter_goes_from_a_marked_region(region, clutter):
+    assert main_text(f"<{region}>{STORY}{clutter}</{region}>") == STORY_TEXT
+    assert main_text(f"<{region}>{clutter}{STORY}</{region}>") == STORY_TEXT
+
+
+@pytest.mark.parametrize(
+    "markup, text",
+    [
+        (f"<h1>Title</h1><div>{'слово ' * 30}конец</div>", f"Title\n{'слово ' * 30}конец"),
+        (f"<p>{FIRST}<div class=ad>Buy</div><p>Short.<div class=ad>Buy</div>", f"{FIRST}\nShort."),
+        (f"<p>{FIRST}<ul>{MENU}</ul><ul><li>Flour<li>Eggs</ul>", f"{FIRST}\nFlour\nEggs"),
+    ],
+    ids=["unlisted language", "between adverts", "list after links"],
+)
+def test_a_marked_region_keeps_its_doubtful_text(markup, text):
+    assert main_text(f"<article>{markup}</article>") == text
+
+
 @settings(max_examples=300, deadline=None, database=None)
 @given(
     st.lists(

@@ -2,7 +2,8 @@
 
 The first pass judges each block alone, by its length, link density and stop-word density. The second gives each
 block that stayed ambiguous the label of the nearer of its two decided neighbours. Where the markup names an article
-or furniture such as menus and comments, that narrows down which blocks compete.
+or furniture such as menus and comments, that narrows down which blocks compete and favours those in the article,
+but both passes can still reject them.
 """
 
 import re
@@ -75,9 +76,7 @@ def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     # The bounds of a marked article vouch for what is inside it; those of a bare page do not.
     edge = Label.BAD if content == Region.UNMARKED else Label.GOOD
     if edge == Label.GOOD:
-        labels = [
-            label if block.region == content and label != Label.BAD else None for block, label in zip(blocks, labels)
-        ]
+        labels = _labels_within(content, blocks, labels, rules)
     elif Label.GOOD not in labels:
         _promote_best(blocks, labels)
     labels = _inherit(blocks, labels, edge)
@@ -137,6 +136,23 @@ def _length(blocks: Iterable[Block]) -> int:
     return sum(len(block.text) for block in blocks)
 
 
+def _labels_within(
+    content: Region, blocks: Sequence[Block], labels: Sequence[Label], rules: BlockRules
+) -> list[Label | None]:
+    """The labels in a marked region. All else is None: named furniture says nothing about the text beside it.
+
+    A lack of stop words condemns only beside text that has them; without any, the language may just be unlisted.
+    """
+    within = [label if block.region == content else None for block, label in zip(blocks, labels)]
+    listed_language = Label.GOOD in within or Label.NEARLY_GOOD in within
+    for at, (block, label) in enumerate(zip(blocks, within)):
+        if label == Label.NEARLY_GOOD or (label == Label.UNSURE and block.tag == "h1"):
+            within[at] = Label.GOOD
+        elif label == Label.UNSURE and listed_language and block.tag == "div" and len(block.text) >= rules.short_length:
+            within[at] = Label.BAD
+    return within
+
+
 def _promote_best(blocks: Sequence[Block], labels: list[Label]) -> None:
     """On a page too short for any block to be good alone, start from the headline or else the longest block."""
     ambiguous = [at for at, label in enumerate(labels) if label != Label.BAD]
@@ -147,26 +163,34 @@ def _promote_best(blocks: Sequence[Block], labels: list[Label]) -> None:
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label | None], edge: Label) -> list[Label | None]:
     """Decide the ambiguous blocks. The nearer neighbour is the one that shares more ancestors; None takes no part.
 
-    Between equally near neighbours that disagree, a block is kept if it is their sibling and reads like text.
+    Between equally near neighbours that disagree, a block is kept if it is their sibling and reads like text. In a
+    marked region, whose ``edge`` is good, a tie always keeps it, and one good neighbour keeps a paragraph or heading.
     """
     gaps = [*(block.shared_depth for block in blocks), 0]
+    if edge == Label.GOOD:
+        # The edges are those of the innermost element around the whole region, not those of the page.
+        inside = [at for at, label in enumerate(labels) if label is not None]
+        region_depth = min(gaps[inside[0] + 1 : inside[-1] + 1], default=0)
+        gaps = [max(gap, region_depth) for gap in gaps]
     before = _nearest_decided(labels, gaps[:-1], edge)
     after = _nearest_decided(labels[::-1], gaps[:0:-1], edge)[::-1]
     decided = list(labels)
     for at, (block, (left, left_depth), (right, right_depth)) in enumerate(zip(blocks, before, after)):
         if labels[at] not in (Label.NEARLY_GOOD, Label.UNSURE):
             continue
-        if left == right or left_depth != right_depth:
+        like_text = labels[at] == Label.NEARLY_GOOD or block.tag == "p" or block.tag in HEADINGS
+        if edge == Label.GOOD and left != right and (like_text or left_depth == right_depth):
+            decided[at] = Label.GOOD
+        elif left == right or left_depth != right_depth:
             decided[at] = left if left_depth > right_depth else right
         else:
-            like_text = labels[at] == Label.NEARLY_GOOD or block.tag == "p" or block.tag in HEADINGS
             decided[at] = Label.GOOD if like_text and left_depth >= block.depth - 1 else Label.BAD
     return decided
 
 
 def _nearest_decided(labels: Sequence[Label | None], gaps: Sequence[int], edge: Label) -> list[tuple[Label, int]]:
     """For each block, the label of the last decided one before it and how many ancestors the two share."""
-    nearest, shared, found = edge, 0, []
+    nearest, shared, found = edge, None, []
     for label, gap in zip(labels, gaps):
         shared = gap if shared is None else min(shared, gap)
         found.append((nearest, shared))
