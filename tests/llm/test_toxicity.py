@@ -68,6 +68,21 @@ def test_seed_terms_work_without_labels(documents, frame):
     assert values(scored.where("score >= 0.3"), "doc_id") == list(range(len(abuse)))
 
 
+def test_short_terms_are_found_in_disguise(documents, frame):
+    training = ["you grob"] * 2 + [f"grob number {n}" for n in range(8)] + [f"groob number {n}" for n in range(30)]
+    model = toxicity.train_toxicity(documents(training), frame(LABELS, [(n, 1, int(n < 10)) for n in range(40)]))
+    abuse = [f"you {word}, you {word}" for word in ("sc*m", "scuum", "5cum", "gr0b", "gr@b")]
+    harmless = [f"you {word}, you {word}" for word in ("scam", "scrum", "sum", "grab", "groob")]
+    scored = toxicity.score_toxicity(documents(abuse + harmless), model)
+    assert values(scored.where("score >= 0.3"), "doc_id") == list(range(len(abuse)))
+
+
+def test_a_disguise_hides_no_other_term_and_takes_no_further_edit():
+    lexicon = FuzzyLexicon({"grob": 0, "grubs": 1, "groob": 1}, ["grob"])
+    found = [(hit.term, hit.edits) for hit in lexicon.find("grub groob g*ob g*0b gr0d")]
+    assert found == [("grubs", 1), ("groob", 0), ("grob", 1)]
+
+
 def test_terms_and_their_innocent_neighbours_are_learned(documents, frame):
     def text(seed, *planted):
         words = [*word_list(seed, 40), *planted]

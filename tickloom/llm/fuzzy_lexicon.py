@@ -5,7 +5,8 @@ reach it. Sets of positions become the states of one deterministic automaton, bu
 words of a batch run through its table side by side.
 """
 
-from collections.abc import Mapping
+import string
+from collections.abc import Collection, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -31,11 +32,13 @@ class Match(NamedTuple):
 class FuzzyLexicon:
     """Matches whole words against terms, each with its own number of allowed edits.
 
-    An edit inserts, deletes or replaces a character, or swaps two adjacent ones.
+    An edit inserts, deletes or replaces a character, or swaps two adjacent ones. The terms named in ``disguised``
+    also match, as one edit, with one letter doubled or replaced by a mask or a digit, even if they allow no edit.
     """
 
-    def __init__(self, allowed_edits: Mapping[str, int]):
-        symbols = {char: symbol for symbol, char in enumerate(sorted(set("".join(allowed_edits))), _OTHER + 1)}
+    def __init__(self, allowed_edits: Mapping[str, int], disguised: Collection[str] = ()):
+        alphabet = sorted(set("".join(allowed_edits) + string.digits))
+        symbols = {char: symbol for symbol, char in enumerate(alphabet, _OTHER + 1)}
         every_char = np.arange(_LAST_CODE_POINT + 1, dtype=np.uint32).view("U1")
         self._symbol_of = np.where(np.char.isalnum(every_char), _OTHER, _GAP).astype(np.uint16)
         self._symbol_of[list(map(ord, MASKS))] = _MASK
@@ -45,14 +48,11 @@ class FuzzyLexicon:
         self._allowed = allowed_edits
         self._children, self._budget, self._term_at = [{}], [max(allowed_edits.values(), default=0)], {}
         for term, edits in allowed_edits.items():
-            node = 0
-            for char in term:
-                node = self._children[node].setdefault(symbols[char], len(self._children))
-                if node == len(self._children):
-                    self._children.append({})
-                    self._budget.append(0)
-                self._budget[node] = max(self._budget[node], edits)
-            self._term_at[node] = term
+            self._term_at[self._insert(term, edits)] = term
+        self._disguise_at = {}
+        for term in sorted(disguised):
+            for spelling in _disguises(term):
+                self._disguise_at.setdefault(self._insert(spelling, 0), term)
         self._restart()
 
     def find(self, text: str) -> list[Match]:
@@ -75,6 +75,17 @@ class FuzzyLexicon:
         hits = np.flatnonzero(self._accepts[final])
         return [Match(int(starts[hit]), int(ends[hit]), *self._nearest[final[hit]]) for hit in hits]
 
+    def _insert(self, spelling: str, edits: int) -> int:
+        """Add a path to the trie that may be walked with so many edits, and give its last node."""
+        node = 0
+        for symbol in self._symbol_of[list(map(ord, spelling))].tolist():
+            node = self._children[node].setdefault(symbol, len(self._children))
+            if node == len(self._children):
+                self._children.append({})
+                self._budget.append(0)
+            self._budget[node] = max(self._budget[node], edits)
+        return node
+
     def _restart(self) -> None:
         self._table = np.full((64, self._n_symbols), _UNBUILT, np.int32)
         self._accepts = np.zeros(64, bool)
@@ -125,7 +136,16 @@ class FuzzyLexicon:
             self._table = np.concatenate([self._table, np.full_like(self._table, _UNBUILT)])
             self._accepts = np.concatenate([self._accepts, np.zeros_like(self._accepts)])
         ended = [(edits, self._term_at[node]) for node, edits, owed in positions if not owed and node in self._term_at]
-        best = min(((edits, term) for edits, term in ended if edits <= self._allowed[term]), default=())
+        near = [(edits, term) for edits, term in ended if edits <= self._allowed[term]]
+        spelled = [node for node, edits, _ in positions if not edits]
+        near += [(1, self._disguise_at[node]) for node in spelled if node in self._disguise_at]
+        best = min(near, default=())
         self._positions.append(positions)
         self._nearest.append(best[::-1])
         self._accepts[state] = bool(best)
+
+
+def _disguises(term: str) -> Iterator[str]:
+    for at, char in enumerate(term):
+        if char.isalpha():
+            yield from (term[:at] + written + term[at + 1 :] for written in (*MASKS, *string.digits, char * 2))

@@ -36,6 +36,8 @@ WINDOW_WORDS, WINDOW_CHARS = 4, 160
 QUOTED, REPORTED, PLAIN, ADDRESSED = 0.15, 0.4, 1.0, 1.5
 # Repeating one word adds evidence up to so many plain hits.
 SATURATION = 3.0
+# Shorter terms have too many ordinary neighbours to allow just any edit.
+FREE_EDIT_LENGTH = 5
 
 # Log-odds before any label: of a text without hits, and what a seed term adds. Each edit keeps a share of a weight.
 _PRIOR_INTERCEPT, _SEED_WEIGHT, _EDIT_SHARE = -3.0, 4.0, 0.7
@@ -106,19 +108,21 @@ def train_toxicity(
 
 
 def allowed_edits(term: str) -> int:
-    """Short terms have too many ordinary neighbours to allow any edit."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+    """Under `FREE_EDIT_LENGTH`, the edit must be a disguise: a letter doubled, or replaced by a mask or a digit."""
+    return 1 if len(term) < 9 else 2
 
 
 class HitFinder:
     """Finds the weighted hits of (term, edits) features. Its automaton is built on first use, inside the task."""
 
     def __init__(self, features: Iterable[tuple[str, int]]):
-        self._allowed_edits = dict(sorted(features))
+        allowed = dict(sorted(features))
+        self._disguised = [term for term, edits in allowed.items() if edits and len(term) < FREE_EDIT_LENGTH]
+        self._allowed_edits = allowed | dict.fromkeys(self._disguised, 0)
         self._lexicon = None
 
     def hits(self, texts: Sequence[str]) -> list[Hits]:
-        self._lexicon = self._lexicon or FuzzyLexicon(self._allowed_edits)
+        self._lexicon = self._lexicon or FuzzyLexicon(self._allowed_edits, self._disguised)
         lowered = [text.lower() for text in texts]
         joined, ends = "\n".join(lowered), list(accumulate(len(text) + 1 for text in lowered))
         found, current = [defaultdict(float) for _ in texts], 0
