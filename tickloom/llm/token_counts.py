@@ -1,4 +1,4 @@
-"""Exact token counts without shuffling a single pre-token.
+"""Exact token counts without shuffling a single text.
 
 A text's count is the sum over its pre-tokens. The frequent ones are looked up in a broadcast open-addressing table
 of 64-bit hashes and one-byte lengths; the others are encoded, and remembered in a bounded cache on each worker.
@@ -12,23 +12,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.bpe import CACHE_PIECE_LENGTH, BoundedCache, Encoder, worker_local
 from tickloom.llm.columns import per_batch, slices, text_or_empty
 
-_TALLY_TASKS = 8
 
-
-def count_tokens(
-    docs: DataFrame, vocabulary: Broadcast, table_entries: int = 200_000, sample_docs: int = 20_000
-) -> DataFrame:
+def count_tokens(docs: DataFrame, vocabulary: Broadcast, table_entries: int = 200_000) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of the whole ``text``, replacing a column of that name.
 
     Every input row gives one row. Null and empty texts count 0, and the string of a special token counts 1. The
-    table holds the ``table_entries`` commonest pre-tokens of about ``sample_docs`` texts; both affect only speed.
+    table holds the ``table_entries`` commonest pre-tokens, tallied over all texts; its size affects only speed.
     """
-    hashes, lengths = frequent_pieces(docs, vocabulary, table_entries, sample_docs)
+    hashes, lengths = frequent_pieces(docs, vocabulary, table_entries)
     table = docs.sparkSession.sparkContext.broadcast(build_table(hashes, lengths))
 
     def count(texts: pa.Array) -> np.ndarray:
@@ -52,8 +49,12 @@ class PieceLengths(BoundedCache):
         self.split = encoder.split
 
 
-def frequent_pieces(docs: DataFrame, vocabulary: Broadcast, limit: int, sample_docs: int) -> tuple[np.ndarray, ...]:
-    """Hashes and token counts of at most ``limit`` common pre-tokens, commonest first."""
+def frequent_pieces(docs: DataFrame, vocabulary: Broadcast, limit: int) -> tuple[np.ndarray, ...]:
+    """Hashes and token counts of at most ``limit`` common pre-tokens, commonest first.
+
+    Each task tallies all its texts in a bounded counter and reports at most ``limit`` repeated pre-tokens. Spark adds
+    the reports up, so no more than ``limit`` rows are collected, however many tasks there are.
+    """
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, seen = worker_local(vocabulary, PieceLengths), Counter()
@@ -67,10 +68,10 @@ def frequent_pieces(docs: DataFrame, vocabulary: Broadcast, limit: int, sample_d
         yield pa.record_batch({"hash": _hashes(common), **columns})
 
     texts = docs.select(text_or_empty("text").alias("text"))
-    sampled = texts.sample(min(1.0, sample_docs / max(texts.count(), 1)), seed=0).repartition(_TALLY_TASKS)
-    reported = sampled.mapInArrow(tally, "hash long, length long, seen long").toArrow()
-    best = reported.group_by(["hash", "length"]).aggregate([("seen", "sum")]).sort_by([("seen_sum", "descending")])
-    return best["hash"].to_numpy()[:limit], best["length"].to_numpy()[:limit]
+    reported = texts.mapInArrow(tally, "hash long, length long, seen long")
+    totals = reported.groupBy("hash", "length").agg(F.sum("seen").alias("seen"))
+    best = totals.orderBy(F.desc("seen"), "hash").limit(limit).toArrow()
+    return best["hash"].to_numpy(), best["length"].to_numpy()
 
 
 def build_table(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
