@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 LABELS = "doc_id long, quality int, toxic int"
 PAGES = "page_id long, url string, html string"
+EMBEDDINGS = "vec_id long, embedding array<float>, label int"
+BENCHMARK = "item_id long, text string"
 
 _SYLLABLES = "an ba ce do el fi ga he in jo ku la me no or pa qui ra se tu ve wo".split()
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpus import DOCUMENTS, LABELS, ODD_ROWS, PAGES, prose
+from tests.llm.corpus import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, ODD_ROWS, PAGES, prose
 from tickloom.llm import cross_checks, queries
 
 AWKWARD_TEXTS = [
@@ -33,6 +33,9 @@ def folder(request, data_root, tmp_path, deliver):
     deliver(tmp_path / "documents.parquet", DOCUMENTS, ODD_ROWS + added)
     deliver(tmp_path / "labels.parquet", LABELS, [(None, 1, 0), (5, None, None), (8, 1, 0)])
     deliver(tmp_path / "pages.parquet", PAGES, [(at, url, "") for at, url in enumerate(AWKWARD_URLS)])
+    vectors = [[1, 2], [1, 2], [1, 2.5], [1, 4], [2, 1], [0, 0], [1, None], [float("nan"), 1], [1, 2, 0], None]
+    deliver(tmp_path / "embeddings.parquet", EMBEDDINGS, [(at, vector, 1) for at, vector in enumerate(vectors)])
+    deliver(tmp_path / "benchmark.parquet", BENCHMARK, list(enumerate([None, *AWKWARD_TEXTS])))
     return str(tmp_path)
 
 
@@ -44,11 +47,14 @@ def folder(request, data_root, tmp_path, deliver):
         pytest.param(queries.secret_findings, cross_checks.SECRET_COUNTS_SQL, id="secrets"),
         pytest.param(queries.training_mix, cross_checks.MIX_TARGETS_SQL, id="mix"),
         pytest.param(queries.quality_verdicts, cross_checks.QUALITY_COUNTS_SQL, id="quality"),
+        pytest.param(queries.embedding_duplicates, cross_checks.EMBEDDING_CLASSES_SQL, id="embeddings"),
+        pytest.param(queries.benchmark_matches, cross_checks.BENCHMARK_MATCHES_SQL, id="search"),
+        pytest.param(queries.top_collocations, cross_checks.TOP_COLLOCATIONS_SQL, id="collocations"),
     ],
 )
 def test_stated_columns_equal_their_sql(spark, folder, query, sql):
     with duckdb.connect() as connection:
-        for name in ("documents", "pages"):
+        for name in ("documents", "pages", "embeddings", "benchmark"):
             connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = pa.table(connection.sql(sql))
     assert_same_rows(query(spark, folder).toArrow().select(expected.column_names), expected)

@@ -1,6 +1,6 @@
 """Plain DuckDB SQL for the columns of the corpus queries that need no model, written to check the Spark code.
 
-It reads ``documents`` and ``pages`` by name and works by brute force, so it suits small tables only.
+It reads the corpus tables by name and works by brute force, so it suits small tables only.
 """
 
 _WORDS = r"""
@@ -101,3 +101,88 @@ SELECT doc_id, n_words, length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g'))
        coalesce(repeated, 0) AS n_repeat_words, n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
 FROM lined LEFT JOIN repeats USING (row)
 """
+
+EMBEDDING_CLASSES_SQL = """
+WITH RECURSIVE numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS row, vec_id, label, embedding::DOUBLE[] AS vector FROM embeddings
+),
+usable AS MATERIALIZED (
+    SELECT *, sqrt(list_sum([x * x FOR x IN vector])) AS norm FROM numbered
+    WHERE len([x FOR x IN vector IF isfinite(x)]) = len(vector) AND len([x FOR x IN vector IF x != 0]) > 0
+),
+pairs AS MATERIALIZED (
+    SELECT a.row, b.row AS other, a.vector, b.vector AS other_vector, a.norm * b.norm AS norms
+    FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector) AND a.row != b.row
+),
+links AS MATERIALIZED (SELECT row, other FROM pairs WHERE list_dot_product(vector, other_vector) / norms >= 0.98),
+reached(row, other) AS (
+    SELECT row, row FROM numbered
+    UNION
+    SELECT reached.row, links.other FROM reached JOIN links ON links.row = reached.other
+)
+SELECT own.vec_id, (SELECT count(*) FROM links WHERE links.row = own.row) AS n_links,
+       min(member.vec_id) AS component_id, own.vec_id IS NOT DISTINCT FROM component_id AS kept
+FROM numbered own JOIN reached ON reached.row = own.row JOIN numbered member ON member.row = reached.other
+GROUP BY own.row, own.vec_id
+"""
+
+_TERMS = rf"unnest(regexp_extract_all(translate(text, {_ALPHABETS}), '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'))"
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH terms AS MATERIALIZED (
+    SELECT row, doc_id, {_TERMS} AS term FROM (SELECT row_number() OVER () AS row, * FROM documents)
+),
+asked AS (SELECT item, item_id, {_TERMS} AS term FROM (SELECT row_number() OVER () AS item, * FROM benchmark)),
+corpus AS (SELECT count(DISTINCT row) AS n_docs, count(*) AS n_terms FROM terms),
+norms AS (SELECT row, 25 + (75 * count(*) * n_docs) // n_terms AS m FROM terms, corpus GROUP BY row, n_docs, n_terms),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_docs + 2) / (2 * count(DISTINCT row) + 1)))::BIGINT AS w
+    FROM terms, corpus GROUP BY term, n_docs
+),
+counts AS (SELECT row, doc_id, term, count(*) AS tf FROM terms GROUP BY ALL),
+scores AS (
+    SELECT item, item_id, row, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN counts USING (term) JOIN norms USING (row) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+TOP_COLLOCATIONS_SQL = rf"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words FROM (
+        SELECT coalesce(lang, 'und') AS lang,
+               unnest(regexp_split_to_array(translate(text, {_ALPHABETS}), '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+),
+placed AS (
+    SELECT lang, piece, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM (SELECT row_number() OVER () AS piece, * FROM pieces)
+),
+runs AS (
+    SELECT lang, word, word || ' ' || lead(word) OVER onward AS two, two || ' ' || lead(word, 2) OVER onward AS three
+    FROM placed WINDOW onward AS (PARTITION BY piece ORDER BY place)
+),
+counts AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS a
+    FROM (SELECT lang, unnest([word, two, three]) AS phrase FROM runs) WHERE phrase IS NOT NULL
+    GROUP BY lang, phrase HAVING a >= 10
+),
+weakest AS (
+    SELECT own.lang, own.phrase, own.a, head.a AS l, tail.a AS r,
+           ((1000000::HUGEINT * own.a * own.a) // (l::HUGEINT * r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) own
+    JOIN counts head ON head.lang = own.lang AND head.words = own.words[:k]
+    JOIN counts tail ON tail.lang = own.lang AND tail.words = own.words[k + 1:]
+    WHERE NOT EXISTS (
+        FROM counts longer WHERE longer.lang = own.lang AND len(longer.words) > len(own.words)
+        AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' ') AND 100 * longer.a >= 50 * own.a
+    )
+    QUALIFY row_number() OVER (PARTITION BY own.lang, own.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+QUALIFY rank <= 2000
+"""

@@ -1,9 +1,9 @@
-"""Reading corpus tables, and joins that check the size of what they broadcast."""
+"""Reading and writing corpus tables, top lists, and joins that check the size of what they broadcast."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import unused_name
@@ -21,6 +21,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def write_large_rows(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows of up to megabytes each as a new Parquet folder, and return them as read from there.
+
+    Row groups stay small, so that neither the writer nor a reader holds many such rows at once.
+    """
+    limits = {"parquet.block.size": 1 << 23, "parquet.page.size.row.check.min": 1, "parquet.page.size.row.check.max": 1}
+    rows.write.options(**limits).option("parquet.enable.dictionary", False).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def first_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int) -> DataFrame:
+    """The first ``count`` rows of each ``group`` with their ``rank`` from 1.
+
+    A group is first cut to length in many parts, so the task that ranks it sees only each part's first rows.
+    """
+    part = F.pmod(F.xxhash64(*rows.columns), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    for keys in ([group, part], [group]):
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        rows = rows.withColumn("rank", rank).where(F.col("rank") <= count)
+    return rows
+
+
 def lookup_side(rows: DataFrame) -> DataFrame:
     """Checkpoint narrow ``rows`` for a join: broadcast if they are counted to be few, else left to a shuffle.
 

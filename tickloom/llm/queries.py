@@ -1,4 +1,7 @@
-"""Each corpus operator as a query of a session and a folder with ``documents``, ``labels`` and ``pages``."""
+"""Each corpus operator as a query of a session and a folder of corpus tables.
+
+The tables are ``documents``, ``labels``, ``pages``, ``embeddings`` and ``benchmark``.
+"""
 
 import os
 from fractions import Fraction
@@ -8,7 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm import bpe, extraction, jaccard, mixing, quality, secret_scans, token_counts, toxicity, urls
+from tickloom.llm.collocations import mine_collocations
+from tickloom.llm.embedding_dedup import embedding_classes
 from tickloom.llm.frames import read_table
+from tickloom.llm.lexical_search import rank_documents
 
 URL_RULES = (
     urls.Rule(urls.ALLOW, "org", "/"),
@@ -101,3 +107,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
     return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "guarantee")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.98 or more within its label, its class, and whether it is kept."""
+    classes = embedding_classes(read_table(spark, data_dir, "embeddings"))
+    return classes.select("vec_id", "n_links", "component_id", "kept")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that BM25 ranks highest for each benchmark item."""
+    return rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 best collocations of two or three words that occur ten times or more.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts of its weakest cut, and ``n`` all words of the language.
+    """
+    counts = "count AS a", "left_count AS l", "right_count AS r", "language_words AS n"
+    mined = mine_collocations(read_table(spark, data_dir, "documents"))
+    return mined.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
