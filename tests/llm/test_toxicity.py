@@ -1,6 +1,9 @@
 """Fuzzy lexicon matching and toxicity scores. All insults and their targets are made up for the tests."""
 
+import math
 import random
+import re
+from collections import Counter
 from functools import cache
 
 import pytest
@@ -98,6 +101,32 @@ def test_terms_and_their_innocent_neighbours_are_learned(documents, frame):
     assert values(toxicity.score_toxicity(unseen, model).where("score >= 0.3"), "doc_id") == [0, 1]
 
 
+def test_every_supported_term_is_learned_however_many_or_long(documents, frame):
+    rng = random.Random(1)
+    terms = {"".join(rng.choices("bcdfghjklmnpqrstvwxz", k=7)) for _ in range(6000)} | {"傻逼", "zq", "grob" * 10}
+    texts = [f"{opening} {term}" for term in sorted(terms) for opening in ("what a", "such a", "oh the")]
+    texts += [f"what a day, such a {n}, oh the" for n in range(2 * len(texts))]
+    labels = frame(LABELS, [(n, 1, int(n < 3 * len(terms))) for n in range(len(texts))])
+    model = toxicity.train_toxicity(documents(texts).repartition(3), labels)
+    assert {term for (term, edits), weight in model.weights.items() if weight >= 1 and not edits} >= terms
+
+
+def test_scores_equal_brute_force(documents):
+    weights = {("idiot", 0): 2.0, ("idiot", 1): 1.5, **{("blockhead", edits): 1 / (1 + edits) for edits in range(3)}}
+    rng, parts = random.Random(2), [*'idiot Idiot idoit idio blockhead blokhed blkhd you said " . day'.split(), "\n"]
+    texts = [" ".join(rng.choices(parts, k=rng.randrange(25))) for _ in range(200)]
+
+    def score(text):
+        evidence = Counter()
+        for word in re.finditer(r"\w+", text):
+            edits, term = min((distance(word[0], term), term) for term, _ in weights)
+            evidence[word[0], weights.get((term, edits), 0)] += toxicity.context_weight(text, *word.span())
+        return 1 / (1 + math.exp(4 - sum(weight * min(total, 3) for (_, weight), total in evidence.items())))
+
+    scored = values(toxicity.score_toxicity(documents(texts), toxicity.ToxicityModel(-4, weights)), "doc_id", "score")
+    assert [found for _, found in scored] == pytest.approx([score(text.lower()) for text in texts])
+
+
 def test_odd_rows(odd_documents, documents, frame):
     docs = with_clashes(odd_documents, "score", "toxic", "word")
     model = toxicity.train_toxicity(docs, frame(LABELS, [(None, 1, 1), (1, 1, None), (5, 1, 0), (5, 1, 1), (8, 1, 0)]))

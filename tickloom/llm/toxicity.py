@@ -69,8 +69,8 @@ class ToxicityModel:
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that the whole ``text`` is toxic, replacing a column of that name.
 
-    Only the text counts, so equal texts tie. Every input row gives one row. Null and empty texts get the score of
-    a text without hits. Nothing is shuffled.
+    Only the text counts, so equal texts tie. Every input row gives one row, so an empty table gives none. Null and
+    empty texts get the score of a text without hits. Nothing is shuffled.
     """
     finder = HitFinder(model.weights)
 
@@ -81,20 +81,17 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    seed_terms: Sequence[str] = SEED_TERMS,
-    max_examples: int = 200_000,
-    max_terms: int = 5_000,
+    docs: DataFrame, labels: DataFrame, seed_terms: Sequence[str] = SEED_TERMS, max_examples: int = 200_000
 ) -> ToxicityModel:
     """Learn from the texts that (``doc_id``, ``toxic``) ``labels`` mark with 0 or 1.
 
     At most ``max_examples`` labelled documents are used, chosen by a hash of their ids, and copies of a text count
-    once. Null labels are ignored, and of conflicting ones 1 wins. Without any, the model knows the seed terms only.
+    once. Every word that tells for toxicity among them is a candidate term, however many or how long they are.
+    Null labels are ignored, and of conflicting ones 1 wins. With empty tables the model knows the seed terms only.
     """
     examples = _examples(docs, labels, max_examples)
     seeds = {(term, 0): _SEED_WEIGHT for term in seed_terms}
-    candidates = {(term, 0): 0.0 for term in _telling_words(examples, max_terms)} | seeds
+    candidates = {(term, 0): 0.0 for term in _telling_words(examples)} | seeds
     # A sparse fit drops the words that only keep company with real terms.
     exact = _fit(*_labelled_hits(examples, candidates), ToxicityModel(_PRIOR_INTERCEPT, candidates), l1=0.5)
     kept = seeds | {feature: weight for feature, weight in exact.weights.items() if weight >= 1}
@@ -108,8 +105,11 @@ def train_toxicity(
 
 
 def allowed_edits(term: str) -> int:
-    """Under `FREE_EDIT_LENGTH`, the edit must be a disguise: a letter doubled, or replaced by a mask or a digit."""
-    return 1 if len(term) < 9 else 2
+    """Under `FREE_EDIT_LENGTH`, the edit must be a disguise: a letter doubled, or replaced by a mask or a digit.
+
+    An edit would leave too little of a term of one or two characters, so those must be spelt exactly.
+    """
+    return 0 if len(term) < 3 else 1 if len(term) < 9 else 2
 
 
 class HitFinder:
@@ -155,13 +155,12 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     return materialize(labelled.groupBy("text").agg(F.max("toxic").alias("toxic")))
 
 
-def _telling_words(examples: DataFrame, limit: int) -> list[str]:
-    """The words found in two toxic texts or more and mostly in toxic ones, the best supported first."""
+def _telling_words(examples: DataFrame) -> list[str]:
+    """All words found in two toxic texts or more and mostly in toxic ones."""
     distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    seen = examples.select(F.explode(distinct_words).alias("word"), "toxic").where("length(word) BETWEEN 3 AND 30")
+    seen = examples.select(F.explode(distinct_words).alias("word"), "toxic")
     counts = seen.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("texts"))
-    telling = counts.where("toxic >= 2 AND 2 * toxic > texts")
-    return [row.word for row in telling.orderBy(F.expr("texts - 2 * toxic"), "word").limit(limit).collect()]
+    return sorted(counts.where("toxic >= 2 AND 2 * toxic > texts").toArrow()["word"].to_pylist())
 
 
 def _labelled_hits(examples: DataFrame, features: Iterable[tuple[str, int]]) -> tuple[list[Hits], np.ndarray]:
