@@ -12,7 +12,6 @@ from tests.llm.corpus import LABELS, LONG_TEXT, ODD_ROWS, with_clashes, word_lis
 from tests.rows import values
 from tickloom.llm import quality, queries
 from tickloom.llm.frames import read_table
-from tickloom.llm.quality import Risk
 
 COUNTS = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
 
@@ -69,36 +68,51 @@ def test_each_stratum_keeps_its_good_documents(documents, frame, either_join):
     judged = quality.judge_quality(docs, labels.where("doc_id < 1600")).where("doc_id >= 1600").join(labels, "doc_id")
     kept = {
         key[:2]: key[2:]
-        for key in values(judged.groupBy("lang", "quality", "guarantee").agg(F.avg(F.col("kept").cast("int"))))
+        for key in values(judged.groupBy("lang", "quality", "certified").agg(F.avg(F.col("kept").cast("int"))))
     }
-    assert kept["prose", 1] == ("stratum", 1) and kept["prose", 0] == ("stratum", 0) and kept["code", 1][1] >= 0.95
-
-
-def test_a_cutoff_needs_enough_labels(documents, frame):
-    rows = [(n, with_symbols(n, 90 * (n % 10 == 0)), "en" if n < 400 else None) for n in range(420)]
-    docs, labels = documents([*rows, (420, with_symbols(0, 90), "new")]), frame(
-        LABELS, [(n, int(n % 10 > 0)) for n in range(420)]
-    )
-
-    def junk_verdicts(known, risk):
-        judged = quality.judge_quality(docs, known, risk)
-        return values(judged.where("doc_id % 10 = 0").select("lang", "guarantee", "kept").distinct())
-
-    assert junk_verdicts(labels, Risk()) == [
-        (None, "corpus", False),
-        ("en", "stratum", False),
-        ("new", "corpus", False),
-    ]
-    assert junk_verdicts(labels, Risk(pool_small_strata=False)) == [
-        (None, None, True),
-        ("en", "stratum", False),
-        ("new", None, True),
-    ]
-    assert junk_verdicts(labels.where("doc_id < 60"), Risk()) == [
-        (None, None, True),
-        ("en", None, True),
-        ("new", None, True),
-    ]
+    assert kept["prose", 1] == (True, 1) and kept["prose", 0] == (True, 0) and kept["code", 1][1] >= 0.95
+
+
+def test_a_stratum_with_few_labels_keeps_its_good_documents(documents, frame):
+    # The good documents of the small strata look just like the junk of the large one.
+    rows = [(n, with_symbols(n, 90 * (n % 10 == 0)), "en") for n in range(400)]
+    rows += [(n, with_symbols(n, 90), None) for n in range(400, 430)] + [(430, with_symbols(0, 90), "unlabelled")]
+    labels = frame(LABELS, [(n, int(n % 10 > 0 or n >= 400)) for n in range(430)])
+
+    def verdicts(known):
+        judged = quality.judge_quality(documents(rows), known).where("n_symbols > 0")
+        return values(judged.groupBy("lang", "certified", "kept").count())
+
+    assert verdicts(labels) == [(None, False, True, 30), ("en", True, False, 40), ("unlabelled", False, True, 1)]
+    assert verdicts(labels.where("doc_id < 60"))[1] == ("en", False, True, 40)
+
+
+def test_cutoffs_and_verdicts_equal_brute_force(documents, frame):
+    rng, rows = random.Random(3), []
+    for n in range(1500):
+        lang, good = rng.choice(["en", "en", "de"]), rng.random() < 0.7
+        rows.append((n, lang, good, min(int(rng.expovariate(1 / ((9 if lang == "de" else 3) if good else 40))), 100)))
+    labels = frame(LABELS, [(n, int(good)) for n, _, good, _ in rows])
+    scaling = set(values(labels.where(F.pmod(F.xxhash64("doc_id"), quality.SCALE_EVERY) == 0), "doc_id"))
+    # The documents that set the scales have no symbols, so each scale is its floor, and symbols decide alone.
+    rows = [(n, lang, good, count * (n not in scaling)) for n, lang, good, count in rows]
+    words = [first + second for first in "abcdefghij" for second in "klmnopqrst"]
+    texts = [(n, " ".join(word + "#" * (at < k) for at, word in enumerate(words)), lang) for n, lang, _, k in rows]
+
+    def cutoff(stratum):
+        held = [(good, count / 100) for n, lang, good, count in rows if lang == stratum and n not in scaling]
+        n_good, options = sum(good for good, _ in held), []
+        for limit in (0.02 * multiple for multiple in quality.MULTIPLES):
+            wronged = sum(good and share > limit for good, share in held)
+            if Fraction(sum(comb(n_good, k) * 19 ** (n_good - k) for k in range(wronged + 1)), 20**n_good) <= 0.05 / 2:
+                options.append((sum(good == (share > limit) for good, share in held), limit))
+        best = [limit for errors, limit in options if errors == min(options)[0]]
+        return best[len(best) // 2]
+
+    cutoffs = {lang: cutoff(lang) for lang in ("de", "en")}
+    assert cutoffs["en"] < cutoffs["de"] < 1
+    expected = [(n, count / 100 <= cutoffs[lang]) for n, lang, _, count in rows]
+    assert values(quality.judge_quality(documents(texts), labels), "doc_id", "kept") == expected
 
 
 def test_odd_rows(odd_documents, documents, frame):
@@ -112,8 +126,7 @@ def test_odd_rows(odd_documents, documents, frame):
 
 def test_verdicts_agree_with_labels(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    judged = queries.quality_verdicts(spark, folder).where("NOT base_failed").join(
-        read_table(spark, folder, "labels"), "doc_id"
-    )
+    judged = queries.quality_verdicts(spark, folder).where("certified AND NOT base_failed")
+    judged = judged.join(read_table(spark, folder, "labels"), "doc_id")
     kept = dict(values(judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept[0] < 0.1 and kept[1] > 0.98

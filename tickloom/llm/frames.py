@@ -85,6 +85,14 @@ def sparse_join(
     return joined.drop(*wide_keys, *narrow_keys)
 
 
+def possible_partners(wide: DataFrame, narrow: DataFrame, key: str) -> DataFrame:
+    """The ``wide`` rows whose ``key`` is in ``narrow``, and some others: the more, the larger ``narrow`` is.
+
+    No wide row is shuffled, and the Bloom filter that picks them keeps to the bound on broadcasts.
+    """
+    return _sieve(wide, [key], narrow.select(key), max(_broadcast_rows(wide.sparkSession), 1))[0]
+
+
 def _broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 

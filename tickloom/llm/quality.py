@@ -1,8 +1,8 @@
 """Quality rules whose cutoffs come with a guarantee on how many good documents they reject. No Python runs in tasks.
 
 Fixed base rules reject texts that are very short or repeat themselves. The other rules each put a cutoff on a signal
-that junk drives up. One part of the labelled documents gives every signal its scale. The rest is the holdout, on
-which ever smaller multiples of those scales are tested with the exact binomial distribution, stratum by stratum.
+that junk drives up. In each stratum, one part of the labelled documents gives every signal its scale. The rest is
+the holdout, on which ever smaller multiples of those scales are tested with the exact binomial distribution.
 
 Stricter cutoffs only ever reject more, so the tests of a stratum form a fixed sequence and need no correction among
 themselves. The strata share the chance of error by Bonferroni's rule.
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import WORD, let, unused_name, words
-from tickloom.llm.frames import lookup_side, sparse_join
+from tickloom.llm.frames import lookup_side, possible_partners
 from tickloom.session import materialize
 
 MIN_WORDS, MAX_REPEAT_PERCENT, REPEAT_WINDOW = 20, 30, 8
@@ -34,21 +34,17 @@ MULTIPLES = tuple(2 ** (step / 4) for step in range(25))
 # One labelled document in so many sets the scales, each at this quantile of the good ones.
 SCALE_EVERY, SCALE_QUANTILE = 4, 0.99
 
-_WHOLE_CORPUS = "*"
-
 
 @dataclass(frozen=True)
 class Risk:
     """With ``confidence``, the cutoffs reject at most ``false_rejection`` of the good documents of every stratum.
 
-    That is of those which pass the base rules. A stratum with too few labels to certify anything takes the cutoffs
-    certified for the corpus as a whole if ``pool_small_strata`` is set, and otherwise has none.
+    That is of those which pass the base rules. A stratum whose own labels certify no cutoffs gets none.
     """
 
     false_rejection: float = 0.05
     confidence: float = 0.95
     stratum: str = "lang"
-    pool_small_strata: bool = True
 
     def __post_init__(self):
         if not (0 < self.false_rejection < 1 and 0.5 <= self.confidence < 1):
@@ -56,18 +52,18 @@ class Risk:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """Add the columns of `with_counts`, ``failed_rules``, ``kept`` and ``guarantee``, replacing any of those names.
+    """Add the columns of `with_counts`, ``failed_rules``, ``kept`` and ``certified``, replacing any of those names.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good. ``guarantee`` says what the row's cutoffs are certified
-    for: "stratum", "corpus", or null where there are none and only the base rules apply. Every input row gives one
-    row. A signal equal to its cutoff passes. Null is a stratum like any other; null and empty texts are too short.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good. Where a row's stratum is not ``certified``, only the base
+    rules apply. Every input row gives one row, so an empty table gives none. A signal equal to its cutoff passes.
+    Null is a stratum like any other; null and empty texts are too short.
     """
-    name = unused_name()
-    chosen = lookup_side(_cutoffs_in_force(docs, labels, risk).select(F.struct("*").alias(name)))
+    name, cutoffs = unused_name(), certified_cutoffs(docs, labels, risk).where("multiple IS NOT NULL")
+    chosen = lookup_side(cutoffs.select(F.struct("stratum", *RULES).alias(name)))
     judged = with_counts(docs.join(chosen, _stratum(risk) == F.col(name)["stratum"], "left"))
     failed = F.array_compact(F.array(*(F.when(_signal(rule) > F.col(name)[rule], rule) for rule in RULES)))
     kept = ~F.col("base_failed") & (F.size(failed) == 0)
-    return judged.withColumns({"failed_rules": failed, "kept": kept, "guarantee": F.col(name)["guarantee"]}).drop(name)
+    return judged.withColumns({"failed_rules": failed, "kept": kept, "certified": F.col(name).isNotNull()}).drop(name)
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
@@ -96,23 +92,21 @@ def with_counts(docs: DataFrame) -> DataFrame:
 
 
 def certified_cutoffs(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> DataFrame:
-    """Per labelled ``stratum``, and for the whole corpus: a cutoff for each rule, null if none can be certified.
+    """Per labelled ``stratum``: a cutoff for each rule, null if none can be certified.
 
     Of the certified multiples, the one with the fewest errors on the holdout is taken, the middle one on a tie.
-    ``too_few`` marks holdouts that would not have sufficed even without a false rejection. Null labels are ignored,
-    and of conflicting ones 0 wins.
+    Null labels are ignored, and of conflicting ones 0 wins. Only signals are joined to the labels, never texts.
     """
     usable = labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
     known = usable.groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
-    stratified = docs.select("doc_id", "text", _stratum(risk).alias("stratum"))
-    labelled = sparse_join(stratified, known, {"doc_id": F.col("doc_id")})
+    likely = possible_partners(docs.select("doc_id", "text", _stratum(risk).alias("stratum")), usable, "doc_id")
     signals = (_signal(rule).alias(rule) for rule in RULES)
-    passing = with_counts(labelled).where("NOT base_failed")
-    examples = materialize(passing.select("doc_id", "stratum", "good", *signals).distinct())
+    passing = with_counts(likely).where("NOT base_failed").select("doc_id", "stratum", *signals)
+    examples = materialize(passing.distinct().join(known, "doc_id"))
     sets_scale = F.pmod(F.xxhash64("doc_id"), SCALE_EVERY) == 0
-    scales = _scales(examples.where(sets_scale & F.col("good")))
+    scales = lookup_side(_scale_steps(examples.where(sets_scale & F.col("good"))))
 
-    trials = materialize(_trials(examples.where(~sets_scale), scales))
+    trials = materialize(_trials(examples.where(~sets_scale).join(scales, "stratum", "left")))
     level = (1 - risk.confidence) / max(trials.count() // len(MULTIPLES), 1)
     # At the expected count or above, the tail is over a half; only counts under it need summing.
     promising = F.col("wronged") < F.col("n_good") * risk.false_rejection
@@ -121,9 +115,8 @@ def certified_cutoffs(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -
     options = trials.groupBy("stratum", "n_good").agg(F.sort_array(F.collect_list(option)).alias("options"))
     best = F.filter("options", lambda one: one["errors"] == F.col("options")[0]["errors"])
     multiple = F.get(best, (F.size(best) / 2).cast("int"))["multiple"]
-    too_few = F.pow(1 - risk.false_rejection, "n_good") > level
-    cutoffs = ((multiple * scale).alias(rule) for rule, scale in scales.items())
-    return options.select("stratum", "n_good", too_few.alias("too_few"), multiple.alias("multiple"), *cutoffs)
+    cutoffs = ((multiple * _scale(rule)).alias(rule) for rule in RULES)
+    return options.join(scales, "stratum", "left").select("stratum", "n_good", multiple.alias("multiple"), *cutoffs)
 
 
 def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
@@ -140,7 +133,7 @@ def binomial_cdf(successes: Column, trials: Column, chance: float) -> Column:
 
 
 def _stratum(risk: Risk) -> Column:
-    """The stratum as a key that is never null and never `_WHOLE_CORPUS`."""
+    """The stratum as a key that is never null."""
     return F.coalesce(F.concat(F.lit("+"), F.col(risk.stratum).cast("string")), F.lit("-"))
 
 
@@ -149,33 +142,22 @@ def _signal(rule: str) -> Column:
     return F.try_divide(numerator, denominator)
 
 
-def _cutoffs_in_force(docs: DataFrame, labels: DataFrame, risk: Risk) -> DataFrame:
-    """The cutoffs and their ``guarantee`` for each ``stratum`` of ``docs`` that has any."""
-    found = materialize(certified_cutoffs(docs, labels, risk))
-    certified = found.where("multiple IS NOT NULL")
-    own = certified.select("stratum", F.lit("stratum").alias("guarantee"), *RULES)
-    pooled = certified.where(F.col("stratum") == _WHOLE_CORPUS).first() if risk.pool_small_strata else None
-    if pooled is None:
-        return own
-    strata = docs.select(_stratum(risk).alias("stratum")).distinct()
-    small = strata.join(found.where("NOT too_few"), "stratum", "left_anti")
-    return own.union(small.select("stratum", F.lit("corpus"), *(F.lit(pooled[rule]) for rule in RULES)))
+def _scale_steps(good: DataFrame) -> DataFrame:
+    """Per stratum, each signal's quantile in steps of 2% above its floor, which bound what the aggregate holds."""
+    steps = {rule: F.ceil(F.log(1.02, F.greatest(F.col(rule) / RULES[rule][-1], F.lit(1)))) for rule in RULES}
+    quantiles = (F.percentile(step, SCALE_QUANTILE).alias(f"{rule}_steps") for rule, step in steps.items())
+    return good.groupBy("stratum").agg(*quantiles)
 
 
-def _scales(good: DataFrame) -> dict[str, float]:
-    """Each signal's quantile. Rounding up to steps of 2% bounds the number of values that the aggregate holds."""
-    floors = {rule: floor for rule, (*_, floor) in RULES.items()}
-    steps = {rule: F.ceil(F.log(1.02, F.greatest(F.col(rule) / floor, F.lit(1)))) for rule, floor in floors.items()}
-    found = good.agg(*(F.percentile(step, SCALE_QUANTILE).alias(rule) for rule, step in steps.items())).first()
-    return {rule: floor * 1.02 ** (found[rule] or 0) for rule, floor in floors.items()}
+def _scale(rule: str) -> Column:
+    return RULES[rule][-1] * F.pow(1.02, F.coalesce(f"{rule}_steps", F.lit(0)))
 
 
-def _trials(holdout: DataFrame, scales: dict[str, float]) -> DataFrame:
+def _trials(holdout: DataFrame) -> DataFrame:
     """Per stratum and multiple: the ``n_good`` documents, those of them ``wronged``, and the bad ones ``missed``."""
-    tested = holdout.withColumn("stratum", F.explode(F.array("stratum", F.lit(_WHOLE_CORPUS))))
-    tested = tested.withColumn("multiple", F.explode(F.lit(list(MULTIPLES))))
+    tested = holdout.withColumn("multiple", F.explode(F.lit(list(MULTIPLES))))
     good = F.col("good")
-    rejected = F.greatest(*(F.col(rule) > F.col("multiple") * scale for rule, scale in scales.items()))
+    rejected = F.greatest(*(F.col(rule) > F.col("multiple") * _scale(rule) for rule in RULES))
     return tested.groupBy("stratum", "multiple").agg(
         F.count_if(good).alias("n_good"),
         F.count_if(good & rejected).alias("wronged"),

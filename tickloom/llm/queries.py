@@ -106,7 +106,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether every document is kept, with the counts behind the base rules and the other rules that it fails."""
     judged = quality.judge_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "guarantee")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "failed_rules", "certified")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
