@@ -51,13 +51,24 @@ def test_sketches_of_overlapping_parts_merge_into_that_of_the_whole(side_by_side
     assert row.select(fingerprints.merge("s0", "s1") == F.col("s2")).first()[0]
 
 
-def test_short_and_empty_texts(side_by_side):
-    row = side_by_side("Hi  THERE", "hi there\n", "bye", "", None)
-    likeness = [fingerprints.resemblance(f"s{a}", f"s{b}") for a, b in [(0, 1), (0, 2), (0, 3), (3, 4)]]
-    assert tuple(row.select(*likeness, fingerprints.as_string("s4")).first()) == (1, 0, 0, 1, "")
+@pytest.mark.parametrize("length", [30, 50, 100])
+def test_an_exact_excerpt_is_wholly_contained_or_gives_no_evidence(documents, length):
+    whole = fingerprints.with_sketches(documents([LONG_TEXT[:9000]])).select("sketch").scalar()
+    excerpts = fingerprints.with_sketches(documents([LONG_TEXT[at : at + length] for at in range(0, 8800, 22)]))
+    found = excerpts.select(F.size("sketch") > 0, fingerprints.containment("sketch", whole)).distinct()
+    assert values(found) == [(False, None), (True, 1)]
+
+
+def test_likeness_is_defined_even_without_evidence(frame):
+    pairs = [("Hi", "Hi"), ("Hi", "bye"), ("Hi", ""), ("", None), (prose(1).upper() + "\n", prose(1)), ("", prose(1))]
+    rows = frame("n int, a string, b string", [(n, *pair) for n, pair in enumerate(pairs)])
+    prints = rows.withColumns({name: fingerprints.fingerprint_of(name) for name in "ab"})
+    equal = fingerprints.as_string(prints.a) == fingerprints.as_string(prints.b)
+    found = [row[1:] for row in values(prints.select("n", fingerprints.likeness(prints.a, prints.b), equal))]
+    assert found == [(1, True), (0, False), (0, False), (1, True), (1, False), (0, False)]
 
 
 def test_odd_rows(odd_documents, documents):
-    sketched = fingerprints.with_sketches(with_clashes(odd_documents, "sketch"))
+    sketched = fingerprints.with_sketches(with_clashes(odd_documents, "sketch"), scale=1)
     assert values(sketched, "size(sketch) > 0") == [False] * 3 + [True] * (len(ODD_ROWS) - 3)
     assert fingerprints.with_sketches(documents([])).collect() == []

@@ -20,9 +20,9 @@ _LARGEST_HASH = 2**63 - 1
 def with_sketches(docs: DataFrame, scale: int = SCALE, shingle_bytes: int = SHINGLE_BYTES) -> DataFrame:
     """Add ``sketch``: the ascending hashes of about one in ``scale`` of the distinct shingles of the whole ``text``.
 
-    A column of that name is replaced, and every input row gives one row. Texts that differ only in white space or
-    the case of A-Z have equal sketches. Null and blank texts have the empty sketch. Any other text with no hash under
-    the threshold keeps its least one, so that short texts do not all look alike. Nothing is shuffled.
+    A column of that name is replaced. Every input row gives one row, so an empty table gives none. Texts that differ
+    only in white space or the case of A-Z have equal sketches. Null and blank texts have the empty sketch, and so may
+    any text with few shingles. Nothing is shuffled.
     """
     return docs.withColumn("sketch", sketch_of("text", scale, shingle_bytes))
 
@@ -34,7 +34,7 @@ def sketch_of(column: str, scale: int = SCALE, shingle_bytes: int = SHINGLE_BYTE
 
     def sketch(text: bytes | None) -> np.ndarray:
         hashes = (byte_shingles(text or b"", shingle_bytes) >> 1).view(np.int64)
-        return distinct(hashes[hashes <= max(_LARGEST_HASH // scale, hashes.min(initial=_LARGEST_HASH))])
+        return distinct(hashes[hashes <= _LARGEST_HASH // scale])
 
     def sketches(texts: pa.Array) -> list[np.ndarray]:
         return [sketch(text) for text in texts.to_pylist()]
@@ -44,21 +44,32 @@ def sketch_of(column: str, scale: int = SCALE, shingle_bytes: int = SHINGLE_BYTE
 
 def merge(first: Column | str, second: Column | str, scale: int = SCALE) -> Column:
     """The sketch of two texts' shingles together. A larger ``scale`` than theirs also thins it."""
-    united = F.sort_array(F.array_union(first, second))
-    return F.filter(united, lambda value, index: (value <= _LARGEST_HASH // scale) | (index == 0))
+    return F.filter(F.sort_array(F.array_union(first, second)), lambda value: value <= _LARGEST_HASH // scale)
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:
-    """The estimated share of the shingles of ``part`` that ``whole`` has; 1 if ``part`` has none."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(1.0))
+    """The estimated share of the shingles of ``part`` that ``whole`` has; null if its sketch is empty."""
+    return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
 def resemblance(first: Column | str, second: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles; 1 if neither has any."""
+    """The estimated Jaccard similarity of two texts' shingles; null if both sketches are empty."""
     shared = F.size(F.array_intersect(first, second))
-    return F.coalesce(F.try_divide(shared, F.size(first) + F.size(second) - shared), F.lit(1.0))
+    return F.try_divide(shared, F.size(first) + F.size(second) - shared)
 
 
-def as_string(sketch: Column | str) -> Column:
-    """The sketch's hashes in hexadecimal, joined by commas."""
-    return F.array_join(F.transform(sketch, lambda value: F.hex(value)), ",")
+def fingerprint_of(column: str) -> Column:
+    """A text's ``sketch`` with a ``digest`` of all of it, which tells apart texts whose sketches are empty."""
+    return F.struct(F.xxhash64(F.coalesce(column, F.lit(""))).alias("digest"), sketch_of(column).alias("sketch"))
+
+
+def likeness(first: Column, second: Column) -> Column:
+    """The `resemblance` of two fingerprints, from 0 to 1. Without any evidence, 1 for equal texts and else 0."""
+    equal = (first["digest"] == second["digest"]).cast("double")
+    return F.coalesce(resemblance(first["sketch"], second["sketch"]), equal)
+
+
+def as_string(fingerprint: Column) -> Column:
+    """The digest, a colon and the sketch's hashes joined by commas, all in hexadecimal."""
+    hashes = F.array_join(F.transform(fingerprint["sketch"], lambda value: F.hex(value)), ",")
+    return F.concat_ws(":", F.hex(fingerprint["digest"]), hashes)
