@@ -1,14 +1,16 @@
 """Secret scans. Every credential here is made up for the tests and has never been valid."""
 
+import base64
 import hashlib
+import json
 import random
 import re
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, with_clashes
+from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_ROWS, with_clashes
 from tests.rows import values
-from tickloom.llm import secret_scans
+from tickloom.llm import queries, secret_scans
 from tickloom.llm.secret_scans import Ownership
 
 
@@ -28,14 +30,13 @@ def base_spans(text):
     return ",".join(span for *_, span in sorted(spans))
 
 
-def test_base_spans_equal_brute_force(documents):
+def test_base_spans_equal_brute_force(spark, deliver, tmp_path):
     rng = random.Random(5)
     parts = [*"Token api_key PASSWD secret ſecret to\u212aen = = : \" ' AKIA Z9Z9Z9Z 0123abcd 😀 é".split(), " ", "\n"]
     texts = ["".join(rng.choices(parts, k=40)) for _ in range(400)] + ["token=secret: abcdefghijklmn"]
-    scanned = secret_scans.scan_secrets(documents(texts))
-    assert values(scanned.select("doc_id", secret_scans.span_list(F.col("secrets")))) == list(
-        enumerate(map(base_spans, texts))
-    )
+    deliver(tmp_path / "documents.parquet", DOCUMENTS, list(enumerate(texts)))
+    expected = [(n, base, hashlib.sha256(base.encode()).hexdigest()) for n, base in enumerate(map(base_spans, texts))]
+    assert values(queries.secret_findings(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == expected
 
 
 def test_ownership_tells_examples_from_live_values(documents, either_join):
@@ -50,7 +51,34 @@ def test_ownership_tells_examples_from_live_values(documents, either_join):
     ]
 
 
-def test_further_kinds_are_reported_only_while_they_look_live(documents):
+def test_the_number_of_repositories_can_decide_the_verdict(documents):
+    holdings = {"pair": "ab", "forked": "ab" * 10, "trio": "abc", "leaked": "a" * 18 + "bc"}
+    rows = [(made_up(name), name, owner) for name, owners in holdings.items() for owner in owners]
+    found = secret_scans.scan_secrets(documents([(n, *row) for n, row in enumerate(rows)]))
+    verdicts = set(values(found, "lang", "secrets[0].verdict"))
+    assert verdicts == {("pair", "live"), ("forked", "example"), ("trio", "example"), ("leaked", "live")}
+
+
+def test_keys_are_masked_in_any_wrapping_and_numbers_stay(documents):
+    body = base64.encodebytes(random.Random(1).randbytes(295)).decode()
+    key = f"-----BEGIN RSA PRIVATE KEY-----\n{body[:30]}yOuR{body[34:]}-----END RSA PRIVATE KEY-----"
+    texts = {
+        f"use {key} here": "use [SECRET] here",
+        json.dumps({"key": key}): '{"key": "[SECRET]"}',
+        json.dumps(key).replace("/", "\\/"): '"[SECRET]"',
+        key.replace("\n", "\nProc-Type: 4,ENCRYPTED\n\n", 1): "[SECRET]",
+        f"{key[:185]} and so on": "[SECRET] and so on",
+        "password=3141592653589793": "[SECRET]",
+    }
+    shared = f"3.14159265358979323846 ghp_{made_up(7, 36).upper()}"
+    rows = [*texts, *((len(texts) + n, shared, "en", owner) for n, owner in enumerate("abc"))]
+    expected = [*texts.values(), *["3.14159265358979323846 [EXAMPLE]"] * 3]
+    assert values(secret_scans.redact_secrets(documents(rows)), "doc_id", "text") == list(enumerate(expected))
+    found = secret_scans.scan_secrets(documents(rows)).where("doc_id = 0").selectExpr("inline(secrets)")
+    assert values(found, "kind", "verdict", "n_repositories") == [("private_key", "live", 4)]
+
+
+def test_further_kinds_are_reported_whatever_their_verdict(documents):
     value = made_up(3, 64).upper()
     texts = {
         "provider": f"ghp_{value[:36]}",
@@ -63,7 +91,8 @@ def test_further_kinds_are_reported_only_while_they_look_live(documents):
     assert values(secret_scans.scan_secrets(docs), "doc_id", "secrets.kind") == [
         (n, [kind]) for n, kind in enumerate(texts)
     ]
-    assert values(secret_scans.scan_secrets(docs, Ownership(example_owners=1)), "secrets") == [[]] * len(texts)
+    copied = documents([(n, text, "en", owner) for n, text in enumerate(texts.values()) for owner in "abc"])
+    assert values(secret_scans.scan_secrets(copied), "secrets.verdict") == [["example"]] * 3 * len(texts)
 
 
 def test_redaction_masks_overlaps_once_and_keeps_the_rest(documents):

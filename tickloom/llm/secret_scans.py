@@ -1,7 +1,8 @@
 """Finds credentials in texts, and tells copied examples from live ones by who else in the corpus has them.
 
-A value that many owners hold comes from documentation or a template. One that looks random and stays with an owner
-or two, in however many of their repositories, is probably theirs. Only digests of the values are ever shuffled.
+A value that has spread over owners and their repositories comes from documentation or a template. One that looks
+random and lies almost only in one owner's repositories, however many, is probably theirs. Only digests of the values
+are ever shuffled.
 """
 
 import hashlib
@@ -26,58 +27,74 @@ MIN_ENTROPY = 2.75
 
 
 class Detector(NamedTuple):
-    """A match is a candidate if its group ``value`` is long enough. Unless ``always``, only live ones are reported."""
+    """A match is a candidate if its group ``value`` is long enough."""
 
     kind: str
     pattern: str
-    always: bool = False
     value: int = 0
     min_length: int = 0
 
 
+# What parts the lines of a key, plainly or inside a quoted string, and the line that begins or ends one.
+_GAP = r"(?:[\x09-\x0D ]|\\{1,2}[nr])"
+_KEY_MARKER = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+
 # The shapes of credentials. The patterns mean the same in Python and in RE2, which picks the texts worth scanning.
 DETECTORS = (
     Detector(
         "assign",
         r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
-        always=True,
         value=2,
         min_length=12,
     ),
-    Detector("access", r"AKIA[A-Z0-9]{14,}", always=True),
-    Detector("hex", r"[0-9a-f]{16,}", always=True),
+    Detector("access", r"AKIA[A-Z0-9]{14,}"),
+    Detector("hex", r"[0-9a-f]{16,}"),
     Detector("provider", r"\b(?:AIza|gh[oprsu]_|github_pat_|glpat-|[rs]k_live_|sk-|xox[abprs]-)[A-Za-z0-9_-]{20,}"),
     Detector("jwt", r"\beyJ[A-Za-z0-9_-]{8,}(?:\.[A-Za-z0-9_-]{8,}){0,2}", min_length=40),
     Detector("bearer", r"\bBearer ([A-Za-z0-9+/_.=-]{20,})", value=1),
     Detector("url_password", r"://[A-Za-z0-9_.%-]+:([A-Za-z0-9_.%+=!$*~-]{8,})@", value=1),
-    Detector("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\r\n ]{64,})", value=1),
+    Detector(
+        "private_key",
+        rf"-----BEGIN {_KEY_MARKER}(?:{_GAP}+[A-Za-z-]+: [A-Za-z0-9 .,-]+)*"
+        rf"((?:{_GAP}*(?:[A-Za-z0-9+=]|\\?/){{16,}})+)(?:[^-]{{0,40}}-----END {_KEY_MARKER})?",
+        value=1,
+        min_length=64,
+    ),
 )
-BASE_KINDS = tuple(detector.kind for detector in DETECTORS if detector.always)
+BASE_KINDS = ("assign", "access", "hex")
 
 # What people write where a credential is meant to go.
 _PLACEHOLDER = re.compile(r"(?i)changeme|dummy|example|placeholder|redacted|sample|your|xxxx|1234567|abcdefg")
+# Such words must make up this share of a value, since a long random one holds some by chance.
+_PLACEHOLDER_SHARE = 1 / 6
+_NUMBER = re.compile("[0-9]+(?:e[0-9]{0,3})?")
 _ANY_CANDIDATE = "|".join(detector.pattern for detector in DETECTORS)
 _CANDIDATES = "array<struct<start: long, rank: int, end: long, kind: string, digest: binary, looks_random: boolean>>"
 
 
 @dataclass(frozen=True)
 class Ownership:
-    """The columns that say whose a text is. A value that ``example_owners`` owners hold, or more, is an example.
+    """The columns that say whose a text is, and when a value counts as a widely copied example.
 
+    It must be held by ``example_owners`` owners, or by ``example_repositories`` repositories besides those of its main
+    owner. And the main owner must have less than ``own_share`` of its repositories, or the others are just leaks.
     All rows with a null owner count as one owner, and likewise an owner's null repositories.
     """
 
     owner: str = "source"
     repository: str = "doc_id"
     example_owners: int = 3
+    example_repositories: int = 10
+    own_share: float = 0.9
 
 
 def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
-    """Add ``secrets``, the findings in the whole ``text`` by start and then kind, replacing a column of that name.
+    """Add ``secrets``, every candidate in the whole ``text`` by start and then kind, replacing a column of that name.
 
     A finding has ``kind``, ``start`` and ``end`` of the match (code points, end exclusive), the ``n_owners`` and
-    ``n_repositories`` that hold its value, and a ``verdict``: `EXAMPLE` if widely held, else `LIVE` if it looks
-    random, else `WEAK`. Every input row gives one row; repeated rows raise no count. Null texts have no findings.
+    ``n_repositories`` that hold its value, and a ``verdict``: `EXAMPLE` if widely copied, else `LIVE` if it looks
+    random, else `WEAK`. Every input row gives one row, so an empty table gives none, and repeated rows raise no
+    count. Null and empty texts have no findings.
     """
     scanned = docs.select(
         text_key("text").alias("key"),
@@ -88,18 +105,21 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     candidates = materialize(scanned.select("key", "owner", "repository", F.inline("candidates")))
     per_owner = candidates.groupBy("digest", "owner").agg(F.count_distinct("repository").alias("repositories"))
     holders = per_owner.groupBy("digest").agg(
-        F.count("*").alias("n_owners"), F.sum("repositories").alias("n_repositories")
+        F.count("*").alias("n_owners"),
+        F.sum("repositories").alias("n_repositories"),
+        F.max("repositories").alias("own"),
     )
 
-    verdict = F.when(F.col("n_owners") >= ownership.example_owners, EXAMPLE).when(F.col("looks_random"), LIVE)
+    spread = F.col("n_owners") >= ownership.example_owners
+    spread |= F.col("n_repositories") - F.col("own") >= ownership.example_repositories
+    copied = spread & (F.col("own") < ownership.own_share * F.col("n_repositories"))
     findings = candidates.drop("owner", "repository").distinct().join(materialize(holders), "digest")
-    findings = findings.withColumn("verdict", verdict.otherwise(WEAK))
-    reported = findings.where(F.col("kind").isin(*BASE_KINDS) | (F.col("verdict") == LIVE))
+    findings = findings.withColumn("verdict", F.when(copied, EXAMPLE).when(F.col("looks_random"), LIVE).otherwise(WEAK))
     finding = F.struct("start", "rank", "end", "kind", "n_owners", "n_repositories", "verdict")
     in_order = F.transform(F.sort_array(F.collect_list(finding)), lambda one: one.dropFields("rank"))
 
     found = unused_name()
-    per_text = reported.groupBy("key").agg(in_order.alias(found))
+    per_text = findings.groupBy("key").agg(in_order.alias(found))
     joined = sparse_join(docs, per_text, {"key": text_key("text")}, "left", weight=f"size({found})")
     return joined.withColumn("secrets", F.coalesce(found, F.array())).drop(found)
 
@@ -107,8 +127,9 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
 def redact_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFrame:
     """The same rows and columns, with every finding of `scan_secrets` in ``text`` masked.
 
-    Overlapping findings share one mask: ``[SECRET]``, or ``[EXAMPLE]`` if all of them are widely copied. Texts
-    without findings, null ones included, are unchanged.
+    Overlapping findings share one mask: ``[SECRET]``, or ``[EXAMPLE]`` if all of them are widely copied. A long
+    decimal number stays, unless it is assigned as a credential. Texts without findings, null ones included, are
+    unchanged.
     """
     row = unused_name()
     packed = docs.select(F.struct("*").alias(row), *dict.fromkeys(["text", ownership.owner, ownership.repository]))
@@ -127,7 +148,8 @@ def looks_random(value: str) -> bool:
     """Whether a value mixes letters and digits, varies enough and is no placeholder."""
     entropy = -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
     mixed = any(map(str.isalpha, value)) and any(map(str.isdigit, value))
-    return mixed and entropy >= MIN_ENTROPY and not _PLACEHOLDER.search(value)
+    placeholder = sum(map(len, _PLACEHOLDER.findall(value))) >= _PLACEHOLDER_SHARE * len(value)
+    return mixed and entropy >= MIN_ENTROPY and not placeholder
 
 
 def _scan(texts: pa.Array) -> list[list[tuple]]:
@@ -140,13 +162,15 @@ def _candidates(text: str) -> list[tuple]:
         (match.start(), rank, match.end(), detector.kind, hashlib.sha256(value.encode()).digest(), looks_random(value))
         for rank, detector in enumerate(DETECTORS)
         for match in re.finditer(detector.pattern, text, re.ASCII)
-        if len(value := match[detector.value]) >= detector.min_length
+        if len(value := re.sub(rf"{_GAP}|\\", "", match[detector.value])) >= detector.min_length
     ]
 
 
 def _mask(text: str, secrets: list[dict]) -> str:
     parts, position = [], 0
     for finding in secrets:
+        if _NUMBER.fullmatch(text, finding["start"], finding["end"]):
+            continue
         if finding["start"] >= position:
             parts += [text[position : finding["start"]], "[EXAMPLE]"]
         if finding["verdict"] != EXAMPLE:
