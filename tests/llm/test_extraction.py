@@ -1,7 +1,10 @@
 """Main text of web pages. All pages are made up."""
 
+import re
 import time
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +33,13 @@ STORY_TEXT = f"Title\n{FIRST}\nShort.\nPart two\n{SECOND}\nThe end."
         f"<div>{STORY}</div><div><h3>2 comments</h3><div><p>{OTHER}</p></div></div>",
         f"<table><tr><td><ul>{MENU}</ul><td>{STORY}<td><div>{'cheap pills casino ' * 20}</div></table>",
         f"<div class='cookie-notice'><p>{OTHER}</div><div>{STORY}<p hidden>x<p style='display: none'>y</div>",
+        f"<article class='post comments-open'>{STORY}</article><div class=comment-body><p>{OTHER * 9}</div>",
+        f"<article class='post sponsored'>{STORY}<div class=related-posts><p>{OTHER}</div></article><p>Imprint",
+        f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar><p>{OTHER}</div></div><p>Imprint",
+        f"<form><ul>{MENU}</ul><div>{STORY}</div><div id=user-comments><p>{OTHER * 9}</div></form>",
+        f"<article>{STORY}<div class=social-media>Follow us</div></article><div class=modal><h1>Hi</h1><p>{OTHER * 9}",
+        f"<article>{STORY}<h2>3 responses</h2><p>{OTHER}</article>",
+        f"<article>{STORY}<h2>Responses</h2><ol><li><p>{OTHER}</ol></article>",
     ],
 )
 def test_only_the_story_is_left(page):
@@ -55,6 +65,58 @@ def test_text_inside_an_article(markup, text):
     assert main_text(f"<article>{markup}</article>") == text
 
 
+@pytest.mark.parametrize(
+    "markup, lines",
+    [
+        (f"<p>{FIRST}<section id=related-work><h2>Related work</h2><p>{SECOND}", [FIRST, "Related work", SECOND]),
+        (f"<p>{FIRST}<div id=social-policy><p>{SECOND}<p>So.</div>", [FIRST, SECOND, "So."]),
+        (f"<p>{FIRST}<h2>Responses</h2><p>{SECOND}", [FIRST, "Responses", SECOND]),
+        (f"<header><h1>Title</h1><p>By someone<p>{FIRST}</header><p>{SECOND}", ["Title", FIRST, SECOND]),
+    ],
+)
+def test_prose_outweighs_doubtful_markup(markup, lines):
+    assert main_text(f"<article>{markup}</article>").split("\n") == lines
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+def test_a_wrapped_story_needs_no_headline(wrapper):
+    assert main_text(f"<div><h1><a href=/>Site</a></h1></div><{wrapper}><p>{FIRST}<p>{SECOND}") == f"{FIRST}\n{SECOND}"
+
+
+@pytest.mark.parametrize("sentence", ["Это обычное предложение из статьи", "Tavallinen lause uudesta artikkelista."])
+def test_an_unmarked_page_in_an_unlisted_language_keeps_its_prose(sentence):
+    lines = ["Title", " ".join([sentence] * 8), " ".join([sentence] * 3)]
+    story = "<h1>{}</h1><div>{}</div><div>{}</div>".format(*lines)
+    assert main_text(f"<ul>{MENU}</ul><div>{story}</div><div>{'cheap pills casino ' * 20}</div>").split("\n") == lines
+
+
+class ArticleLines(HTMLParser):
+    """The paragraphs and headings of a page's article element, by the standard library's parser."""
+
+    def __init__(self, page):
+        super().__init__()
+        self.parts = []
+        self.feed(page[page.index("<article>") : page.rindex("</article>")])
+        self.close()
+        self.lines = [" ".join(part.split()) for part in self.parts if part.split()]
+
+    def handle_starttag(self, tag, attributes):
+        self.parts += [""] * (tag in ("h1", "p"))
+
+    def handle_data(self, data):
+        self.parts[-1] += data
+
+
+def test_the_given_pages_yield_their_articles_with_and_without_semantic_markup(data_root):
+    pages = pq.read_table(f"{data_root}/sf0.1/pages.parquet")["html"].to_pylist()
+    articles = [ArticleLines(page).lines for page in pages]
+    assert [main_text(page).split("\n") for page in pages] == articles
+    telling_tag = re.compile(r"<(/?)(?:article|div|footer|nav)\b[^>]*>")
+    bare = [main_text(telling_tag.sub(r"<\1div>", page)).split("\n") for page in pages]
+    assert sum(found == wanted for found, wanted in zip(bare, articles)) > 0.98 * len(pages)
+    assert sum(set(found) >= set(wanted) for found, wanted in zip(bare, articles)) > 0.99 * len(pages)
+
+
 def test_comments_are_no_stand_in_for_a_missing_article():
     assert main_text(f"<nav>{MENU}</nav><div class=comments><article><p>{OTHER}</article></div>") == ""
 

@@ -1,12 +1,13 @@
 """The main text of web pages, by two passes over their blocks.
 
 The first pass judges each block alone, by its length, link density and stop-word density. The second gives each
-block that stayed ambiguous the label of the nearer of its two decided neighbours. Where the markup names an article
-or furniture such as menus and comments, that narrows down which blocks compete and favours those in the article,
-but both passes can still reject them.
+block that stayed ambiguous the label of the nearer of its two decided neighbours. The markup is a prior: it favours
+the blocks of a marked article and casts suspicion on what it names as menus, adverts or comments. But an element
+around the main text is never furniture, and prose outweighs a name that could as well be a topic.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.columns import per_batch, text_or_empty
-from tickloom.llm.html_blocks import HEADINGS, Block, Region, split_blocks
+from tickloom.llm.html_blocks import HEADINGS, Block, Region, Suspect, Suspicion, split_blocks
 
 # The commonest function words of English, German, French and Spanish, one language to a line.
 STOP_WORDS = frozenset(
@@ -31,6 +32,10 @@ _COMMENTS_HEADING = re.compile(
     r"|kommentare|commentaires|comentarios)[\s\d():]*",
     re.IGNORECASE,
 )
+# The end of a sentence, or a run of letters beyond the Latin scripts: signs of prose in any language.
+_ANY_PROSE = re.compile(r"\w[.!?](?: |$)|[^\W\x00-\u024f]{3}")
+# In the search for the main text, a headline multiplies the weight of the text beside it by this.
+_HEADLINE_WEIGHT = 4
 
 
 class Label(Enum):
@@ -56,7 +61,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     """Add ``text``, the main text of ``html`` with one line per block, and ``n_chars``, its code points.
 
     Columns of those names are replaced. Every input row gives one row, whatever its length or the state of its
-    markup. Null html, empty html and pages of nothing but furniture give the empty text. Nothing is shuffled.
+    markup, so an empty table gives none. Null html, empty html and pages of nothing but furniture give the empty
+    text. Nothing is shuffled.
     """
 
     def extract(batch: pa.Array) -> list[str]:
@@ -69,63 +75,130 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(page: str, rules: BlockRules = BlockRules()) -> str:
     """The good blocks of one page, a line each."""
     blocks = split_blocks(page)
-    _free_wrapped_article(blocks)
-    _mark_comment_sections(blocks)
-    labels = [_classify(block, rules) for block in blocks]
+    labels = _first_pass(blocks, rules)
     content = _content_region(blocks, labels)
     # The bounds of a marked article vouch for what is inside it; those of a bare page do not.
     edge = Label.BAD if content == Region.UNMARKED else Label.GOOD
     if edge == Label.GOOD:
         labels = _labels_within(content, blocks, labels, rules)
-    elif Label.GOOD not in labels:
-        _promote_best(blocks, labels)
+    else:
+        labels = [label or Label.BAD for label in labels]
+        if Label.GOOD not in labels:
+            _promote_best(blocks, labels)
     labels = _inherit(blocks, labels, edge)
     return "\n".join(block.text for block, label in zip(blocks, labels) if label == Label.GOOD)
 
 
-def _free_wrapped_article(blocks: Sequence[Block]) -> None:
-    """Some sites wrap the whole page in a form or a "sidebar" layout, which makes all of it look like furniture.
+def _first_pass(blocks: Sequence[Block], rules: BlockRules) -> list[Label | None]:
+    """Each block's own label; None for furniture.
 
-    If no headline or paragraph stands free, the first article with a headline is the content after all.
+    A lack of stop words condemns only on a page whose text tends to have them. Else its language is just unlisted.
     """
-    if any(block.region != Region.FURNITURE and block.tag in ("h1", "p") for block in blocks):
-        return
-    headline = next((block for block in blocks if block.tag == "h1" and block.article is not None), None)
-    for block in blocks if headline else ():
-        if block.article == headline.article:
-            block.region = Region.ARTICLE
-
-
-def _mark_comment_sections(blocks: Sequence[Block]) -> None:
-    """Mark a heading such as "12 comments", and the rest of the element around it, as furniture."""
-    depth = None
-    for block in blocks:
-        if depth is not None and block.shared_depth < depth:
-            depth = None
-        if depth is None and block.tag in HEADINGS and len(block.text) < 40 and _COMMENTS_HEADING.fullmatch(block.text):
-            depth = block.depth - 1
-        if depth is not None:
-            block.region = Region.FURNITURE
+    readable = [_is_link_poor(block, rules) for block in blocks]
+    wordy = [poor and len(block.text) >= rules.short_length for block, poor in zip(blocks, readable)]
+    listed = [is_wordy and _has_stop_words(block.text, rules) for block, is_wordy in zip(blocks, wordy)]
+    prose = [
+        is_listed or (is_wordy and bool(_ANY_PROSE.search(block.text)))
+        for block, is_wordy, is_listed in zip(blocks, wordy, listed)
+    ]
+    cleared, comments = _cleared_suspects(blocks, readable, prose), _in_comment_sections(blocks)
+    # An article's own header holds its headings and lead, but also bylines and dates.
+    free = [
+        block.suspect in cleared and not is_comment and (is_prose or block.tag in HEADINGS or not block.in_header)
+        for block, is_prose, is_comment in zip(blocks, prose, comments)
+    ]
+
+    def free_length(chosen: Sequence[bool]) -> int:
+        return _length(block for block, *flags in zip(blocks, free, chosen) if all(flags))
+
+    fluent = listed if 4 * free_length(listed) >= free_length(prose) else prose
+    return [_classify(*traits, rules) if is_free else None for is_free, *traits in zip(free, blocks, readable, fluent)]
 
 
-def _classify(block: Block, rules: BlockRules) -> Label:
+def _is_link_poor(block: Block, rules: BlockRules) -> bool:
+    most = rules.max_link_density if block.region == Region.UNMARKED else rules.max_article_link_density
+    return block.link_chars <= len(block.text) * most
+
+
+def _has_stop_words(text: str, rules: BlockRules) -> bool:
+    words = text.lower().split()
+    return sum(map(rules.stop_words.__contains__, words)) >= len(words) * rules.min_stop_density
+
+
+def _classify(block: Block, link_poor: bool, fluent: bool, rules: BlockRules) -> Label:
     length, marked = len(block.text), block.region != Region.UNMARKED
-    if block.region == Region.FURNITURE or (not marked and "©" in block.text and length < rules.long_length):
+    if not marked and "©" in block.text and (length < rules.long_length or block.text.startswith("©")):
         return Label.BAD
-    if block.link_chars > length * (rules.max_article_link_density if marked else rules.max_link_density):
+    if not link_poor:
         return Label.UNSURE if marked and block.tag == "h1" else Label.BAD
     if length < rules.short_length:
         return Label.UNSURE
-    words = block.text.lower().split()
-    if sum(map(rules.stop_words.__contains__, words)) < len(words) * rules.min_stop_density:
+    if not fluent:
         return Label.UNSURE if marked or block.tag != "div" else Label.BAD
     return Label.GOOD if length >= rules.long_length else Label.NEARLY_GOOD
 
 
-def _content_region(blocks: Sequence[Block], labels: Sequence[Label]) -> Region:
+def _cleared_suspects(blocks: Sequence[Block], readable: Sequence[bool], prose: Sequence[bool]) -> set[Suspect | None]:
+    """The suspects that are no furniture after all, and lie in none; None stands for the text outside all of them.
+
+    They are those around the main text, and those with a doubtful name whose own text is mostly prose. The main text
+    is the weightiest: a headline adds to its weight, and each suspect around it halves that. It can lie in firmly
+    named furniture only with a headline, and only if no headed text stands elsewhere.
+    """
+    headed, total, body, fluent = set(), defaultdict(int), defaultdict(int), defaultdict(int)
+    for block, link_poor, is_prose in zip(blocks, readable, prose):
+        total[block.suspect] += len(block.text)
+        fluent[block.suspect] += len(block.text) * is_prose
+        if block.tag == "h1":
+            headed.add(block.suspect)
+        elif is_prose or (link_poor and block.tag == "p"):
+            body[block.suspect] += len(block.text)
+
+    def weight(place: Suspect | None) -> float:
+        return body[place] * (_HEADLINE_WEIGHT if place in headed else 1) * 0.5 ** (place.level if place else 0)
+
+    places = [place for place in body if place is None or place.strongest < Suspicion.FIRM]
+    if headed.isdisjoint(places):
+        places += [place for place in body if place in headed]
+    verdicts, main = {None: True}, max(places, key=weight, default=None)
+    while main:
+        verdicts[main], main = True, main.parent
+    for suspect in list(total):
+        undecided = []
+        while suspect not in verdicts:
+            undecided.append(suspect)
+            suspect = suspect.parent
+        for one in reversed(undecided):
+            verdicts[one] = verdicts[one.parent] and one.suspicion == Suspicion.TOPIC and 2 * fluent[one] >= total[one]
+    return {suspect for suspect, is_cleared in verdicts.items() if is_cleared}
+
+
+def _in_comment_sections(blocks: Sequence[Block]) -> list[bool]:
+    """Whether each block is a heading such as "12 comments", or follows one within the element around that."""
+    depth, found = None, []
+    for at, block in enumerate(blocks):
+        if depth is not None and block.shared_depth < depth:
+            depth = None
+        if depth is None and block.tag in HEADINGS and _opens_comments(*blocks[at : at + 2]):
+            depth = block.depth - 1
+        found.append(depth is not None)
+    return found
+
+
+def _opens_comments(heading: Block, following: Block | None = None) -> bool:
+    """A single word such as "Responses" is the author's own if the story just goes on in a paragraph beside it."""
+    if len(heading.text) >= 40 or not _COMMENTS_HEADING.fullmatch(heading.text):
+        return False
+    in_story = heading.region == Region.ARTICLE or heading.shared_depth == heading.depth - 1
+    goes_on = following and following.tag == "p" and following.depth == heading.depth == following.shared_depth + 1
+    return not (heading.text.isalpha() and in_story and goes_on)
+
+
+def _content_region(blocks: Sequence[Block], labels: Sequence[Label | None]) -> Region:
     """The narrowest marked region with the headline, or with half as much text as there is good text outside it."""
+    standing = [block for block, label in zip(blocks, labels) if label not in (None, Label.BAD)]
     for region in (Region.ARTICLE, Region.MAIN):
-        inside = [block for block, label in zip(blocks, labels) if block.region == region and label != Label.BAD]
+        inside = [block for block in standing if block.region == region]
         outside = [block for block, label in zip(blocks, labels) if block.region != region and label == Label.GOOD]
         if any(block.tag == "h1" for block in inside) or 2 * _length(inside) > _length(outside):
             return region
@@ -163,8 +236,9 @@ def _promote_best(blocks: Sequence[Block], labels: list[Label]) -> None:
 def _inherit(blocks: Sequence[Block], labels: Sequence[Label | None], edge: Label) -> list[Label | None]:
     """Decide the ambiguous blocks. The nearer neighbour is the one that shares more ancestors; None takes no part.
 
-    Between equally near neighbours that disagree, a block is kept if it is their sibling and reads like text. In a
-    marked region, whose ``edge`` is good, a tie always keeps it, and one good neighbour keeps a paragraph or heading.
+    Between equally near neighbours that disagree, a block is kept if it is their sibling and reads like text, which
+    above the headline only paragraphs and headings do. In a marked region, whose ``edge`` is good, a tie always keeps
+    it, and one good neighbour keeps a paragraph or heading.
     """
     gaps = [*(block.shared_depth for block in blocks), 0]
     if edge == Label.GOOD:
@@ -175,10 +249,11 @@ def _inherit(blocks: Sequence[Block], labels: Sequence[Label | None], edge: Labe
     before = _nearest_decided(labels, gaps[:-1], edge)
     after = _nearest_decided(labels[::-1], gaps[:0:-1], edge)[::-1]
     decided = list(labels)
+    headline = next((at for at, block in enumerate(blocks) if block.tag == "h1" and labels[at] != Label.BAD), 0)
     for at, (block, (left, left_depth), (right, right_depth)) in enumerate(zip(blocks, before, after)):
         if labels[at] not in (Label.NEARLY_GOOD, Label.UNSURE):
             continue
-        like_text = labels[at] == Label.NEARLY_GOOD or block.tag == "p" or block.tag in HEADINGS
+        like_text = (labels[at] == Label.NEARLY_GOOD and at >= headline) or block.tag == "p" or block.tag in HEADINGS
         if edge == Label.GOOD and left != right and (like_text or left_depth == right_depth):
             decided[at] = Label.GOOD
         elif left == right or left_depth != right_depth:

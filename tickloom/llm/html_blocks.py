@@ -19,15 +19,24 @@ _UNRENDERED = "iframe noembed noframes noscript script style template textarea t
 _FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 
-# Words in class, id and role attributes that sites use for what surrounds an article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist "
-    "comments complementary consent contentinfo cookie cookies dialog disqus footer masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor "
-    "sponsored subscribe toolbar widget".split()
+# Words in class, id and role attributes that sites use for what surrounds an article: always, also for the layout
+# around the whole page, or also for a topic.
+_FIRM_WORDS = frozenset(
+    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments complementary "
+    "contentinfo disqus masthead modal pagination popup promo sponsored".split()
 )
-# Class names such as has-sidebar or tag-social describe the content instead of naming furniture.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|is|no|tag|with)[-_]\S*")
+_LAYOUT_WORDS = frozenset("footer nav navbar sidebar toolbar".split())
+_TOPIC_WORDS = frozenset(
+    "advertising alert banner consent cookie cookies dialog menu navigation newsletter notice related replies reply "
+    "share sharing social sponsor subscribe widget".split()
+)
+# Words that say where or in what shape something stands, and add nothing to its name.
+_FILLER_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container form icons info inner item items left links list "
+    "main message panel posts right section signup site slot stories text top wrap wrapper".split()
+)
+# Class names such as has-sidebar, tag-social or comments-open describe the content instead of naming furniture.
+_DESCRIPTIVE_NAME = re.compile(r"^(?:category|has|is|no|tag|with)[-_]|[-_](?:allowed|closed|disabled|enabled|open)$")
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*"|'[^']*')?)*+)(?:>|\Z)|<[!?/][^>]*>?""",
@@ -46,15 +55,31 @@ class Region(IntEnum):
     UNMARKED = 0
     MAIN = 1
     ARTICLE = 2
-    FURNITURE = 3
+
+
+class Suspicion(IntEnum):
+    """How strongly an element's tag or name suggests furniture."""
+
+    NONE = 0
+    TOPIC = 1
+    LAYOUT = 2
+    FIRM = 3
+
+
+class Suspect:
+    """A block-level element that may be furniture. ``level`` counts such elements from the outermost down to it."""
+
+    def __init__(self, suspicion: Suspicion, parent: "Suspect | None"):
+        self.suspicion, self.parent = suspicion, parent
+        self.level = parent.level + 1 if parent else 1
+        self.strongest = max(suspicion, parent.strongest) if parent else suspicion
 
 
 @dataclass
 class Block:
-    """A run of text between block-level tags. ``shared_depth`` counts the ancestors shared with the block before.
+    """A run of text between block-level tags, with the innermost ``suspect`` around it.
 
-    ``article`` is the index of the first block of the outermost article around it, whatever encloses that article.
-    It is None outside articles and for the furniture inside them.
+    ``shared_depth`` counts the ancestors shared with the block before.
     """
 
     text: str
@@ -63,7 +88,8 @@ class Block:
     region: Region
     depth: int
     shared_depth: int
-    article: int | None
+    suspect: Suspect | None
+    in_header: bool
 
 
 class _Element(NamedTuple):
@@ -73,11 +99,10 @@ class _Element(NamedTuple):
     block_tag: str = ""
     depth: int = 0
     region: Region = Region.UNMARKED
+    suspect: Suspect | None = None
     in_header: bool = False
     in_link: bool = False
     muted: bool = False
-    article: int | None = None
-    in_article: bool = False
 
 
 def split_blocks(page: str) -> list[Block]:
@@ -123,7 +148,7 @@ class _BlockBuilder:
         if tag in _CLOSED_BY_SIBLING and tag in (self._stack[-1].tag, self._stack[-1].block_tag):
             self.close(tag)
         if tag not in _EMPTY and not (tag == "svg" and attributes.endswith("/")):
-            self._stack.append(_child(self._stack[-1], tag, attributes, len(self.blocks)))
+            self._stack.append(_child(self._stack[-1], tag, attributes))
             self._open_tags[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -140,9 +165,7 @@ class _BlockBuilder:
             return
         if text := " ".join("".join(self._parts).split()):
             where = self._stack[-1]
-            if where.in_header and where.block_tag not in HEADINGS:
-                where = where._replace(region=Region.FURNITURE, article=None)
-            place = where.region, where.depth, self._shared_depth, where.article
+            place = where.region, where.depth, self._shared_depth, where.suspect, where.in_header
             self.blocks.append(Block(text, self._link_chars, where.block_tag, *place))
             self._shared_depth = where.depth
         self._parts, self._link_chars = [], 0
@@ -155,39 +178,47 @@ class _BlockBuilder:
         self._after_break = True
 
 
-def _child(parent: _Element, tag: str, attributes: str, next_block: int) -> _Element:
-    marked = _marked_region(tag, attributes)
-    if tag == "header" and parent.region == Region.UNMARKED:
-        marked = Region.FURNITURE
+def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+    marked, suspicion = _marks(tag, attributes)
     if tag not in _BLOCKS:
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
-        muted = parent.muted or marked == Region.FURNITURE
-        place = parent.block_tag, parent.depth, parent.region, parent.in_header
-        return _Element(tag, *place, in_link, muted, parent.article, parent.in_article)
-    # A page has one main part, so that mark outranks a form or a "sidebar" layout wrapped around everything.
-    rescued = marked == Region.MAIN and parent.region == Region.FURNITURE
-    region = marked if rescued else max(parent.region, marked)
-    in_header = parent.in_header or tag == "header"
-    article, in_article = None if marked == Region.FURNITURE else parent.article, parent.in_article
-    if marked == Region.ARTICLE and not in_article:
-        article, in_article = next_block, True
-    return _Element(tag, tag, parent.depth + 1, region, in_header, parent.in_link, parent.muted, article, in_article)
-
-
-def _marked_region(tag: str, attributes: str) -> Region:
+        place = parent.block_tag, parent.depth, parent.region, parent.suspect, parent.in_header
+        return _Element(tag, *place, in_link, parent.muted or suspicion > Suspicion.TOPIC)
+    if tag == "header" and parent.region == Region.UNMARKED:
+        suspicion = Suspicion.FIRM
+    # A page has one main part, so that mark clears whatever is wrapped around it.
+    around = None if marked == Region.MAIN else parent.suspect
+    suspect, in_header = Suspect(suspicion, around) if suspicion else around, parent.in_header or tag == "header"
+    place = parent.depth + 1, max(parent.region, marked), suspect, in_header
+    return _Element(tag, tag, *place, parent.in_link, parent.muted)
+
+
+def _marks(tag: str, attributes: str) -> tuple[Region, Suspicion]:
     if tag in _FURNITURE:
-        return Region.FURNITURE
-    role = tag
+        return Region.UNMARKED, Suspicion.LAYOUT if tag == "form" else Suspicion.FIRM
+    role, suspicion = tag, Suspicion.NONE
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         role = values.get("role", tag)
         # The id of a heading is usually made from its own words.
         naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        names = _DESCRIPTIVE_NAME.sub("", " ".join(values.get(name, "") for name in naming))
-        hidden = "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", ""))
-        if hidden or (role != "main" and _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))):
-            return Region.FURNITURE
-    return Region.ARTICLE if role == "article" else Region.MAIN if role == "main" else Region.UNMARKED
+        names = " ".join(values.get(name, "") for name in naming).split()
+        if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
+            suspicion = Suspicion.FIRM
+        elif role != "main":
+            suspicion = max(map(_suspicion_of_name, names), default=Suspicion.NONE)
+    return Region.ARTICLE if role == "article" else Region.MAIN if role == "main" else Region.UNMARKED, suspicion
+
+
+def _suspicion_of_name(name: str) -> Suspicion:
+    """A name is firm if it says nothing but furniture, like "related-posts". "related-work" may be a topic."""
+    words = set(map(str.lower, _NAME_WORD.findall(name))) - _FILLER_WORDS
+    telling = words & _FIRM_WORDS | words & _LAYOUT_WORDS | words & _TOPIC_WORDS
+    if not telling or _DESCRIPTIVE_NAME.search(name):
+        return Suspicion.NONE
+    if telling == words or len(telling) > 1 or telling <= _FIRM_WORDS:
+        return Suspicion.FIRM
+    return Suspicion.LAYOUT if telling <= _LAYOUT_WORDS else Suspicion.TOPIC
 
 
 def _unescape(raw: str) -> str:
