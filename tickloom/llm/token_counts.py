@@ -1,32 +1,30 @@
-"""Exact token counts without shuffling a single text.
+"""Exact token counts in one pass, without any shuffle.
 
 A text's count is the sum over its pre-tokens. The frequent ones are looked up in a broadcast open-addressing table
 of 64-bit hashes and one-byte lengths; the others are encoded, and remembered in a bounded cache on each worker.
+Which are frequent is read off the merge list, which was built by joining the commonest pair again and again.
 """
 
-from collections import Counter
 from collections.abc import Iterator, Sequence
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.bpe import CACHE_PIECE_LENGTH, BoundedCache, Encoder, worker_local
-from tickloom.llm.columns import per_batch, slices, text_or_empty
+from tickloom.llm.columns import per_batch, text_or_empty
 
 
 def count_tokens(docs: DataFrame, vocabulary: Broadcast, table_entries: int = 200_000) -> DataFrame:
     """Add ``n_tokens``, the number of tokens of the whole ``text``, replacing a column of that name.
 
-    Every input row gives one row. Null and empty texts count 0, and the string of a special token counts 1. The
-    table holds the ``table_entries`` commonest pre-tokens, tallied over all texts; its size affects only speed.
+    Every input row gives one row, so an empty table gives none. Null and empty texts count 0, and the string of a
+    special token counts 1. The table holds at most ``table_entries`` pre-tokens; its size affects only speed.
     """
-    hashes, lengths = frequent_pieces(docs, vocabulary, table_entries)
-    table = docs.sparkSession.sparkContext.broadcast(build_table(hashes, lengths))
+    table = docs.sparkSession.sparkContext.broadcast(build_table(*frequent_pieces(vocabulary.value, table_entries)))
 
     def count(texts: pa.Array) -> np.ndarray:
         rare = worker_local(vocabulary, PieceLengths)
@@ -49,29 +47,18 @@ class PieceLengths(BoundedCache):
         self.split = encoder.split
 
 
-def frequent_pieces(docs: DataFrame, vocabulary: Broadcast, limit: int) -> tuple[np.ndarray, ...]:
-    """Hashes and token counts of at most ``limit`` common pre-tokens, commonest first.
+def frequent_pieces(vocabulary: dict, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and token counts of the first ``limit`` entries of the vocabulary that can stand as a pre-token."""
+    encoder = Encoder(vocabulary)
 
-    Each task tallies all its texts in a bounded counter and reports at most ``limit`` repeated pre-tokens. Spark adds
-    the reports up, so no more than ``limit`` rows are collected, however many tasks there are.
-    """
+    def whole_pieces() -> Iterator[str]:
+        for token in chain(vocabulary["byte_ids"], (merged for *_, merged in vocabulary["merges"])):
+            piece = vocabulary["tokens"][token].decode(errors="replace")
+            if "\ufffd" not in piece and len(piece) <= CACHE_PIECE_LENGTH and encoder.split(piece) == [piece]:
+                yield piece
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lengths, seen = worker_local(vocabulary, PieceLengths), Counter()
-        for part in (part for batch in batches for part in slices(batch["text"])):
-            seen.update(chain.from_iterable(map(lengths.split, part.to_pylist())))
-            if len(seen) > 3 * limit:
-                seen = Counter(dict(seen.most_common(limit)))
-        common = [piece for piece, n in seen.most_common(limit) if n > 1 and len(piece) <= CACHE_PIECE_LENGTH]
-        columns = {"length": [lengths[piece] for piece in common], "seen": [seen[piece] for piece in common]}
-        columns = {name: np.array(values, np.int64) for name, values in columns.items()}
-        yield pa.record_batch({"hash": _hashes(common), **columns})
-
-    texts = docs.select(text_or_empty("text").alias("text"))
-    reported = texts.mapInArrow(tally, "hash long, length long, seen long")
-    totals = reported.groupBy("hash", "length").agg(F.sum("seen").alias("seen"))
-    best = totals.orderBy(F.desc("seen"), "hash").limit(limit).toArrow()
-    return best["hash"].to_numpy(), best["length"].to_numpy()
+    pieces = list(islice(whole_pieces(), limit))
+    return _hashes(pieces), np.array([len(encoder.encode_piece(piece)) for piece in pieces])
 
 
 def build_table(hashes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
