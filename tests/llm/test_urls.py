@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -83,6 +84,24 @@ def test_scores_equal_witten_bell_smoothing_by_brute_force(frame):
     assert scored == pytest.approx(expected)
 
 
+def test_calibration_and_verdicts_equal_newtons_method_on_the_held_out_urls(frame):
+    # A fifth of the made-up URLs lie in the other kind's zone, so that the classes overlap.
+    ruled = [made_up_url(seed, seed % 2, "biz" if seed % 2 != (seed % 5 == 0) else "org") for seed in range(600)]
+    pages = frame(PAGES, list(enumerate([*ruled, *(made_up_url(seed, seed % 2, "net") for seed in range(600, 640))])))
+    judged = urls.filter_urls(pages, [urls.Rule("allow", "org", "/"), urls.Rule("block", "biz", "/")], 0.4, order=1)
+    held_out = judged.where("rule IS NOT NULL").where(F.pmod(F.xxhash64("url"), urls.HOLDOUT_EVERY) == 0)
+    *inputs, blocked = np.array(values(held_out, "1", "log_ratio", "verdict = 'block'"), float).T
+    inputs, weights = np.array(inputs), np.array([0.0, 1.0])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-weights @ inputs))
+        curvature = (inputs * chance * (1 - chance)) @ inputs.T + 0.1 * np.eye(2)
+        weights -= np.linalg.solve(curvature, inputs @ (chance - blocked) + 0.1 * (weights - [0, 1]))
+    unruled = judged.where("rule IS NULL")
+    for ratio, probability, verdict in values(unruled, "log_ratio", "block_probability", "verdict"):
+        assert probability == pytest.approx(1 / (1 + math.exp(-weights @ [1, ratio])), abs=0.005)
+        assert verdict == ("block" if probability > 0.4 else "allow")
+
+
 def test_the_model_stays_within_its_size(frame):
     labelled = frame("url string, rejected boolean", [(made_up_url(n, n % 2, "org"), bool(n % 2)) for n in range(200)])
     assert 0 < sum(len(table["grams"]) for table in urls.train_url_model(labelled, max_grams=500).tables.value) <= 500

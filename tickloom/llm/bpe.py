@@ -39,8 +39,8 @@ _NO_MERGE = sys.maxsize
 def encode_texts(docs: DataFrame, vocabulary: Broadcast) -> DataFrame:
     """Add ``token_ids``, the tokens of the whole ``text``, replacing a column of that name.
 
-    Every input row gives one row. Null and empty texts have no tokens. No special token is added, but the string
-    of one inside a text becomes that token. Nothing is shuffled.
+    Every input row gives one row, so an empty table gives none. Null and empty texts have no tokens. No special
+    token is added, but the string of one inside a text becomes that token. Nothing is shuffled.
     """
 
     def encode(texts: pa.Array) -> list[np.ndarray]:

@@ -60,7 +60,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
 
     The component is all rows reachable by links, and its id is their least ``doc_id``. Null and blank texts have no
     shingles and link with nothing. Rows are told apart by their texts, so repeated and null ids do no harm; a
-    component of nothing but null ids has a null id.
+    component of nothing but null ids has a null id. An empty table gives no rows.
     """
     members = _members(docs, similarity)
     totals = members.where("size > 0").groupBy("root").agg(F.min("doc_id").alias("least"), F.count("*").alias("rows"))

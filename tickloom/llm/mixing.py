@@ -43,7 +43,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Columns of those names are replaced, and every input row gives one row. Documents are taken whole, so a source
     misses its target by at most half a document. Null is a source like any other, and a null text has size 0. Rows
-    with equal ``doc_id`` and ``text`` share a hash and count as one document here. Reruns agree.
+    with equal ``doc_id`` and ``text`` share a hash and count as one document here. An empty table gives no rows.
+    Reruns agree.
     """
     size, position = F.size(words("text")).cast("long"), _hash(mix.seed)
     sized = materialize(docs.select(_source().alias("source"), size.alias("size"), position.alias("hash")))

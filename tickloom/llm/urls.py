@@ -89,7 +89,7 @@ def filter_urls(
     Adds ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``, replacing columns of
     those names. Every input row gives one row, and equal URLs get equal verdicts. A null URL is scored as an empty
     one. Unless the rules both accept and reject some URL there is nothing to learn, and the probability is 0.5.
-    At most ``max_grams`` counts are broadcast, which affects only speed.
+    An empty table gives no rows. At most ``max_grams`` counts are broadcast, which affects only speed.
     """
     ruled = apply_rules(pages, rules)
     labelled = ruled.where("rule IS NOT NULL").select("url", (F.col("verdict") == BLOCK).alias("rejected"))
