@@ -1,6 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, mask secrets, mix and encode.
 
 Each stage is a function of the session, the documents that the stage before it left, and the corpus folder.
+Every stage reads whole texts, however long, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,27 +15,47 @@ from tickloom.session import scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality rules reject, null and empty texts included. The folder's labels certify the cutoffs."""
+    """Drop what the quality rules reject, null and empty texts included. The folder's labels certify the cutoffs.
+
+    Whole texts are judged, and a signal equal to its cutoff passes. Repeated rows share their fate, further columns
+    pass through whatever their names, and an empty table stays empty.
+    """
     return quality.keep_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group linked at 0.8 on five-word shingles. Blank texts all stay."""
+    """Keep the row with the least id of each group linked at 0.8 on five-word shingles. Blank texts all stay.
+
+    Whole texts are compared, and null ones count as blank. Of repeated rows one stays, further columns pass through
+    whatever their names, and an empty table stays empty.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in every text and bring ``n_chars`` up to date. No row goes, and null texts stay null."""
+    """Mask the secrets in every text and bring ``n_chars`` up to date. No row goes, and null texts stay null.
+
+    Whole texts are scanned. Repeated rows are masked alike and raise no count of owners, further columns pass through
+    whatever their names, and an empty table stays empty.
+    """
     return secret_scans.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop whole documents so that the sources, null being one, meet their targets in the training mix."""
+    """Repeat or drop whole documents so that the sources, null being one, meet their targets in the training mix.
+
+    A document weighs all its words, so null and empty texts weigh nothing. Repeated rows each count, further columns
+    pass through whatever their names, and an empty table stays empty.
+    """
     return mixing.mix_sources(docs, TRAINING_MIX)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row's token ids, none for a null text, and whether they decode to its text again."""
+    """Give every row's token ids, none for a null or empty text, and whether they decode to its text again.
+
+    Whole texts are encoded, and repeated rows stay repeated. Of the input's columns only ``doc_id``, ``lang`` and
+    ``source`` are kept. An empty table stays empty.
+    """
     decoded = bpe.round_trip(docs, default_vocabulary(spark))
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     round_trip = (F.col("decoded") == text_or_empty("text")).alias("round_trip")
