@@ -10,18 +10,20 @@ from tickloom.llm.phrase_counts import Counting, frequent_phrases
 def mine_collocations(
     docs: DataFrame, counting: Counting = Counting(), top: int = 2000, absorbed_percent: int = 50
 ) -> DataFrame:
-    """Each ``lang``'s ``top`` collocations in the whole ``text``: `score_phrases` with a ``rank`` from 1.
+    """Each ``lang``'s ``top`` collocations in the whole ``text``, with their ``rank`` and the ``language_words``.
 
-    They rank by falling score, then falling count, then the phrase's UTF-8 bytes, so no two tie. A null language is
-    "und", null and empty texts have no words, repeated rows count each time, and other columns are ignored. An empty
-    table gives no rows.
+    The other columns are those of `score_phrases`. Ranks go by falling score, then falling count, then the phrase's
+    UTF-8 bytes, so no two tie. A null language is "und", null and empty texts have no words, repeated rows count each
+    time, and other columns are ignored. An empty table gives no rows.
     """
-    scored = score_phrases(frequent_phrases(docs, counting), absorbed_percent)
-    return first_per_group(scored, "lang", [F.desc("score"), F.desc("count"), F.asc("phrase")], top)
+    phrases = frequent_phrases(docs, counting)
+    order = F.desc("score"), F.desc("count"), F.asc("phrase")
+    ranked = first_per_group(score_phrases(phrases, absorbed_percent), "lang", order, top)
+    return ranked.join(phrases.where("n_words = 0").selectExpr("lang", "count AS language_words"), "lang")
 
 
 def score_phrases(phrases: DataFrame, absorbed_percent: int = 50) -> DataFrame:
-    """The `frequent_phrases` of two words or more with their weakest cut, and the ``language_words``.
+    """The `frequent_phrases` of two words or more with their weakest cut.
 
     A cut into parts that occur ``left_count`` and ``right_count`` times has the ``score``
     floor(1,000,000 count² / (left_count right_count)), in exact arithmetic; the earliest wins a tie. A phrase is left
@@ -51,5 +53,4 @@ def score_phrases(phrases: DataFrame, absorbed_percent: int = 50) -> DataFrame:
     weakest = cuts.groupBy("lang", "phrase", "count").agg(
         F.min(F.struct("score", "cut", "left_count", "right_count")).alias("weakest")
     )
-    totals = phrases.where("n_words = 0").selectExpr("lang", "count AS language_words")
-    return weakest.select("lang", "phrase", "count", "weakest.*").join(totals, "lang")
+    return weakest.select("lang", "phrase", "count", "weakest.*")

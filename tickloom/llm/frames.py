@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # A key sets so many bits of one 64-bit word of a Bloom filter. With more keys to a word, over half of all rows pass.
 _BITS_PER_KEY, _MAX_KEYS_PER_WORD = 3, 32
+_LISTS_PER_TASK = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,10 +35,13 @@ def write_large_rows(rows: DataFrame, path: str) -> DataFrame:
 def first_per_group(rows: DataFrame, group: str, order: Sequence[Column], count: int) -> DataFrame:
     """The first ``count`` rows of each ``group`` with their ``rank`` from 1.
 
-    A group is first cut to length in many parts, so the task that ranks it sees only each part's first rows.
+    A group is cut to length in ever fewer parts, so no task sees much more than its share or a few such lists.
     """
-    part = F.pmod(F.xxhash64(*rows.columns), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    for keys in ([group, part], [group]):
+    parts, stages = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), []
+    while parts > 1:
+        stages.append([group, F.pmod(F.xxhash64(*rows.columns), parts)])
+        parts //= _LISTS_PER_TASK
+    for keys in (*stages, [group]):
         rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
         rows = rows.withColumn("rank", rank).where(F.col("rank") <= count)
     return rows

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tickloom.llm.columns import text_or_empty
 from tickloom.llm.frames import write_large_rows
 from tickloom.llm.word_arrays import as_lines, bounded_parts, from_lines, join_words, scramble, split_words, word_hashes
-from tickloom.session import scratch_folder, spread
+from tickloom.session import scratch_folder
 
 UNKNOWN_LANGUAGE = "und"
 # Phrases never cross these characters. Spaces and tabs part their words.
@@ -38,6 +38,7 @@ PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 # A task works on so many bytes of texts or packs at a time.
 PART_BYTES = 1 << 22
 
+_BUCKETS_PER_TASK = 4
 _NEVER = 255
 # A pack holds the counters of one bucket whose cycles end in the step ``due``.
 _PACKS = pa.schema({"bucket": pa.int64(), "due": pa.int64(), "names": pa.binary(), "counts": pa.binary()})
@@ -76,14 +77,17 @@ def frequent_phrases(docs: DataFrame, counting: Counting = Counting()) -> DataFr
     """
     spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession)
     shards, n_bytes = _write_shards(docs, counting.shards, f"{folder}/shards")
-    n_buckets = max(n_bytes // counting.bucket_bytes + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = max(n_bytes // counting.bucket_bytes + 1, n_tasks)
+    n_tasks = max(n_tasks, n_buckets // _BUCKETS_PER_TASK)
     reached = np.full(min(n_bytes // 32 + 1024, counting.filter_cells), _NEVER, np.uint8)
     step, last_step, open_packs = 0, counting.shards - 1, None
     while step <= last_step:
         shared = spark.sparkContext.broadcast(reached)
         packs = _scan(shards.where(f"shard = {step % counting.shards}"), step, shared, n_buckets, counting)
         packs = packs if open_packs is None else packs.unionByName(open_packs)
-        outcomes = write_large_rows(_add_up(packs, step, shared, counting), f"{folder}/steps/step={step}")
+        added = _add_up(packs.repartition(n_tasks, "bucket"), step, shared, counting)
+        outcomes = write_large_rows(added, f"{folder}/steps/step={step}")
         shared.unpersist()
         open_packs = outcomes.where("names IS NOT NULL").select(*_PACKS.names)
         if (newly_set := _set_cells(outcomes, len(reached))).any():
@@ -196,8 +200,7 @@ def _add_up(packs: DataFrame, step: int, reached: Broadcast, counting: Counting)
         else:
             yield _outcomes(bucket=[bucket], due=[due], **_compressed(counters, [0]))
 
-    by_bucket = spread(packs, "bucket").groupBy("bucket", "due")
-    return by_bucket.applyInArrow(add_up, from_arrow_schema(_OUTCOMES))
+    return packs.groupBy("bucket", "due").applyInArrow(add_up, from_arrow_schema(_OUTCOMES))
 
 
 def _outcomes(**columns) -> pa.RecordBatch:
