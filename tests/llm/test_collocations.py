@@ -89,8 +89,9 @@ def test_a_phrase_is_active_for_one_cycle_after_both_its_subphrases_reach_the_th
     for phrase, step in {"a": 0, "b": 0, "c": 1, "a b": 1, "b c": 3}.items():
         hashes, _ = phrase_counts._name_hashes(pa.array([f"_ {phrase}"]))
         reached[np.concatenate(phrase_counts._cells(hashes, len(reached)))] = step
+    languages, texts = pa.array(["_"]), pa.array(["a b c rare"])
     for step in range(9):
-        for counters in phrase_counts.count_active(pa.array(["_"]), pa.array(["a b c rare"]), step, reached, Counting()):
+        for counters in phrase_counts.count_active(languages, texts, step, reached, Counting()):
             for name in counters["name"].to_pylist():
                 steps.setdefault(name.decode()[2:], []).append(step)
     words = dict.fromkeys(["", "a", "b", "c", "rare"], [0, 1, 2])

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_ROWS, with_clashes
 from tests.rows import values
 from tickloom.llm import queries, secret_scans
-from tickloom.llm.secret_scans import Ownership
 
 
 def made_up(seed, length=24):
