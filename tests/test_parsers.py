@@ -245,6 +245,33 @@ def test_recommendations_keep_their_places_and_need_a_string_ticker(frame):
     assert values(found, "payload_id", "item_no", "ticker", "score") == expected
 
 
+def test_text_fields_keep_nested_values_and_tildes_as_they_came(frame):
+    given = ["~cheap", ["cheap", "~growing", 'a "~b": ~c', 1], {"~why": {"": "~", "k": ["x", None]}}]
+    expected = [value if isinstance(value, str) else json.dumps(value, separators=(",", ":")) for value in given]
+    fields = "id", "side", "status", "type", "reason", "explanation", "sector", "industry", "message"
+    figures = dict.fromkeys(["qty", "gain", "sentiment", "filled_qty", "filled_avg_price"], 1)
+    items = [{"ticker": "A", "symbol": "A", **figures, **dict.fromkeys(fields, value)} for value in given]
+
+    def parsed(entries, kind, source):
+        return entries(frame("payloads", [payload(1, kind, source, items, account_id=1)]))
+
+    def advised(entries, kind):
+        return entries(frame("payloads", [reply(1, kind, json.dumps(items))]))
+
+    errors = frame("payloads", [payload(number, "quote", "flatfeed", item) for number, item in enumerate(items)])
+    results = [
+        (parsed(broker.order_entries, "orders", "broker"), ["broker_order_id", "side", "status", "order_type"]),
+        (parsed(broker.position_entries, "positions", "broker"), ["side"]),
+        (parsed(advice.recommendation_entries, "recommendations", "advisor"), ["reason"]),
+        (advised(advice.pick_entries, "picks"), ["reason"]),
+        (advised(advice.sentiment_entries, "sentiment"), ["reason"]),
+        (companies.fundamentals(frame("companies", [("A", json.dumps(item)) for item in items])), fields[6:8]),
+        (outcomes(quote_entries(errors)), ["note"]),
+    ]
+    for rows, columns in results:
+        assert values(rows, *columns, "1") == sorted((*[text] * len(columns), 1) for text in expected)
+
+
 def test_accounts_default_absent_figures_and_reject_unusable_ones(frame):
     bodies = [{"equity": 0, "trading_blocked": True}, {"cash": "5", "trading_blocked": "true"}, {"cash": None}, {}, "{"]
     rows = [payload(index, "account", "broker", body, account_id=1) for index, body in enumerate(bodies)]

@@ -17,7 +17,9 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED_DECIMAL = rf"^{STRING_MARK}[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 _REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 # All up to the opening quote of the next string that is not a key, and the rest of that string.
-_NEXT_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")({_REST_OF_STRING})'
+_UP_TO_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")'
+_NEXT_STRING_VALUE = f"{_UP_TO_VALUE}({_REST_OF_STRING})"
+_NEXT_MARKED_VALUE = f"{_UP_TO_VALUE}{STRING_MARK}({_REST_OF_STRING})"
 
 
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -86,8 +88,8 @@ def string(value: str) -> Column:
 
 
 def text(value: str) -> Column:
-    """`string`, but any other value except null as its JSON."""
-    return F.coalesce(string(value), F.expr(value))
+    """`string`, but any other value except null as its JSON, without the marks of the strings inside it."""
+    return F.coalesce(string(value), F.expr(f"regexp_replace({value}, r'{_NEXT_MARKED_VALUE}', '$1$2')"))
 
 
 def literal(content: str) -> str:
