@@ -1,8 +1,7 @@
 """Following orders through later prices to their stop-loss, take-profit or time limit.
 
-Pairing each order with all later bars would explode on a hot ticker. Instead, orders that share a ticker, time and
-side are followed once, and the bars are cut into segments at the times of those entries. An entry skips from
-segment to segment by their lowest and highest close, and meets the bars of only the first one that ends it.
+Pairing each order with all later bars would explode on a hot ticker. Instead, orders that agree in all but their
+account and size are followed once, by a search in a tree of lowest and highest closes.
 """
 
 from datetime import datetime
@@ -10,15 +9,15 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import HOUR, MICROSECOND, instant, micros, up_to, utc_date
-from tickloom.operators.joins import asof_join
+from tickloom.functions.times import HOUR, instant, micros, up_to
+from tickloom.operators.first_passage import first_passages
 from tickloom.operators.orders import DEFAULT_MAX_HOLD_HOURS
 from tickloom.session import materialize
 
 # An order ends once it has lost or gained these fractions of its entry price.
 STOP_LOSS, TAKE_PROFIT = 0.05, 0.03
 
-_ENTRY = ["ticker", "run_time", "side", "entry_price"]
+_WATCH = ["ticker", "start", "end", "side", "entry_price"]
 
 
 def follow_orders(
@@ -37,56 +36,35 @@ def follow_orders(
     if stop_loss <= 0 or take_profit <= 0:
         raise ValueError("the stop-loss and the take-profit must be positive fractions")
 
-    def trigger(close: str) -> Column:
-        gain = F.expr(f"if(side = 'sell', -1, 1) * try_divide({close} - entry_price, entry_price)")
+    def trigger(close: Column) -> Column:
+        gain = F.expr("if(side = 'sell', -1, 1)") * F.try_divide(close - F.col("entry_price"), "entry_price")
         return F.when(gain <= -stop_loss, "stop_loss").when(gain >= take_profit, "take_profit")
 
     closes = bars.where(up_to(as_of)).where("close > 0").select("ticker", "time", "close")
-    watched = materialize(_with_watch_end(orders.where(up_to(as_of, "run_time")), settings, as_of))
-    followed = watched.join(_first_triggers(watched, closes, trigger), _ENTRY, "left")
-    newest = closes.selectExpr("ticker", "time", "struct(time, close) AS newest")
-    ended = asof_join(materialize(followed), newest, left_on="watch_end", left_id="account_id").selectExpr(
-        "* EXCEPT (hit)", "if(hit.time <= watch_end, hit, NULL) AS hit"
-    )
+    watched = materialize(_with_watch(orders.where(up_to(as_of, "run_time")), settings, as_of))
+    exits = first_passages(watched.select(_WATCH).distinct(), closes, lambda close: trigger(close).isNotNull())
+    ended = watched.join(materialize(exits), _WATCH, "left").withColumn("trigger", trigger(F.col("close")))
     return ended.selectExpr(
         "account_id",
-        "run_time",
+        "start AS run_time",
         "ticker",
         "side",
         "qty",
         "entry_price",
-        "coalesce(hit.outcome, if(expires, 'expired', 'open')) AS outcome",
-        "coalesce(hit.time, if(expires, watch_end, NULL)) AS exit_time",
-        "coalesce(hit.close, if(newest.time > run_time, newest.close, entry_price)) AS exit_price",
+        "coalesce(trigger, if(expires, 'expired', 'open')) AS outcome",
+        "CASE WHEN passed THEN time WHEN expires THEN `end` END AS exit_time",
+        "coalesce(close, entry_price) AS exit_price",
     ).withColumn("pnl", F.expr("if(side = 'sell', -1, 1) * (qty * (exit_price - entry_price))"))
 
 
-def _with_watch_end(orders: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
-    """Add whether an order ``expires`` by ``as_of``, and the earlier of those two times."""
+def _with_watch(orders: DataFrame, settings: DataFrame, as_of: datetime) -> DataFrame:
+    """Each order with its ``start``, whether it ``expires`` by ``as_of``, and the earlier of those as its ``end``."""
     hours = F.expr(f"bigint(greatest(coalesce(max_hold_hours, {DEFAULT_MAX_HOLD_HOURS}), 0))")
-    age = F.unix_micros(instant(as_of)) - F.unix_micros("run_time")
+    age = F.unix_micros(instant(as_of)) - F.unix_micros("start")
     expires = hours <= (age - age % micros(HOUR)) / micros(HOUR)
-    deadline = F.timestamp_micros(F.unix_micros("run_time") + hours * micros(HOUR))
+    deadline = F.timestamp_micros(F.unix_micros("start") + hours * micros(HOUR))
     return (
-        orders.selectExpr("account_id", "run_time", "ticker", "side", "qty", "price AS entry_price")
+        orders.selectExpr("account_id", "run_time AS start", "ticker", "side", "qty", "price AS entry_price")
         .join(settings.select("account_id", "max_hold_hours"), "account_id", "left")
-        .withColumns({"expires": expires, "watch_end": F.when(expires, deadline).otherwise(instant(as_of))})
-    )
-
-
-def _first_triggers(watched: DataFrame, closes: DataFrame, trigger) -> DataFrame:
-    """Per entry: the ``hit``, its first later close that reaches a limit while any of its orders is watched."""
-    entries = materialize(watched.groupBy(_ENTRY).agg(F.max("watch_end").alias("watch_end")))
-    just_after = F.timestamp_micros(F.unix_micros("run_time") + micros(MICROSECOND))
-    cuts = entries.select("ticker", just_after.alias("time"), F.col("run_time").alias("segment")).distinct()
-    segmented = materialize(asof_join(closes, cuts).where("segment IS NOT NULL"))
-    ranges = segmented.groupBy("ticker", "segment").agg(F.expr("min(close) AS low"), F.expr("max(close) AS high"))
-    last_segments = (
-        entries.withColumn("day", F.explode(F.sequence(utc_date("run_time"), utc_date("watch_end"))))
-        .join(ranges.withColumn("day", utc_date("segment")), ["ticker", "day"])
-        .where(F.expr("segment >= run_time") & F.coalesce(trigger("low"), trigger("high")).isNotNull())
-        .groupBy(_ENTRY)
-        .agg(F.expr("min(segment) AS segment"))
+        .withColumns({"expires": expires, "end": F.when(expires, deadline).otherwise(instant(as_of))})
     )
-    hits = last_segments.join(segmented, ["ticker", "segment"]).withColumn("outcome", trigger("close"))
-    return hits.where("outcome IS NOT NULL").groupBy(_ENTRY).agg(F.expr("min(struct(time, close, outcome)) AS hit"))
