@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 T = TypeVar("T")
 
@@ -44,6 +47,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the same settings but for the given ones. ``spark`` stays as it is."""
+    sibling = spark.newSession()
+    changed = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for key, value in (*changed, *settings.items()):
+        sibling.conf.set(key, value)
+    return sibling
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder all executors can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -76,6 +88,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def from_records(spark: SparkSession, schema: str, records: Sequence[Mapping[str, object]]) -> DataFrame:
+    """A few rows given as values, in the columns of a DDL ``schema``. Values that a record lacks are null."""
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(StructType.fromDDL(schema))))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` into all shuffle partitions.
 

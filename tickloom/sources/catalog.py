@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from tickloom.sources.tables import ChangeLog, DatedTable, Snapshot, Table
+from tickloom.sources.tables import AmendedSnapshot, ChangeLog, DatedTable, Snapshot, Table
 
 _OHLCV = "open double, high double, low double, close double, volume bigint"
 
@@ -34,17 +34,18 @@ INPUTS = {
         filled_at timestamp""",
 }
 
-_CANDLES = f"ticker string, bucket timestamp, {_OHLCV}, bar_count bigint"
+_CANDLES = f"ticker string, bucket timestamp, {_OHLCV}, bar_count bigint, first_time timestamp, last_time timestamp"
 _READING = "price double, open double, high double, low double, change double, change_pct double, volume bigint"
 _OUTCOME = """payload_id bigint, kind string, source string, ticker string, poll_time timestamp, http_status int,
     status string, record_count bigint, note string"""
 _MODELS = """ticker string, horizon int, model_version string, features array<string>, scales array<double>,
     weights array<double>, signal_fills map<string, double>, ticker_effect double, penalty double,
-    validation_mae double"""
+    validation_mae double, move_scale double, trees string"""
 _METRICS = "row_count bigint, baseline_mae double, mae double, mape double"
 _SETTLEMENTS = """forecast_id bigint, time timestamp, ticker string, horizon int, due_time timestamp,
     model_version string, predicted double, actual double, deviation double, drift boolean"""
 _QUALITY = "horizon int, forecast_count bigint, mae double, mape double, rmse double"
+_SOURCE_DRIFT = "poll_time timestamp, source string, compared bigint, strayed bigint"
 _BARS = f"{INPUTS['bars']}, payload_id bigint"
 _MANUAL_ORDERS = f"""{INPUTS["manual_orders"]}, rejection_reason string, canceled_at timestamp, cancel_reason string,
     request_id string"""
@@ -55,8 +56,8 @@ _AUTOMATIC_ORDER = "account_id bigint, run_time timestamp, ticker string, side s
 TableFactory = Callable[..., Table]
 
 
-def _dated(schema: str, *keys: str, by: str = "time") -> TableFactory:
-    return partial(DatedTable, schema=schema, keys=keys, time_column=by)
+def _dated(schema: str, *keys: str, by: str = "time", lookup: str | None = None) -> TableFactory:
+    return partial(DatedTable, schema=schema, keys=keys, time_column=by, lookup=lookup)
 
 
 def _change_log(schema: str, *keys: str, by: str = "time") -> TableFactory:
@@ -67,22 +68,31 @@ def _snapshot(schema: str, *keys: str) -> TableFactory:
     return partial(Snapshot, schema=schema, keys=keys)
 
 
+def _amended(schema: str, key: str, amendable: str, holds_while: str = "true") -> TableFactory:
+    return partial(AmendedSnapshot, schema=schema, keys=[key], amendable=amendable.split(), holds_while=holds_while)
+
+
 _json_lines = partial(Snapshot, schema="document string", file_format="text")
 
 TABLES: dict[str, TableFactory] = {
     # Inputs. Rows that jobs add to them name the response they came from.
-    "bars": _dated(_BARS, "ticker", "time"),
+    "bars": _dated(_BARS, "ticker", "time", lookup="ticker"),
     "daily_bars": _snapshot(INPUTS["daily_bars"]),
     "payloads": _dated(INPUTS["payloads"], "payload_id", by="poll_time"),
     "companies": _snapshot(INPUTS["companies"], "ticker"),
     "signals": _dated(f"{INPUTS['signals']}, payload_id bigint, item_no int", "signal_id"),
-    "forecasts": _dated(INPUTS["forecasts"], "forecast_id"),
+    "forecasts": _dated(INPUTS["forecasts"], "forecast_id", lookup="ticker"),
     "training_runs": _dated(INPUTS["training_runs"], "run_id", "ticker", "horizon"),
-    "account_settings": _snapshot(INPUTS["account_settings"], "account_id"),
+    "account_settings": _amended(INPUTS["account_settings"], "account_id", "enabled emergency_stop"),
     "equity_points": _dated(f"{INPUTS['equity_points']}, payload_id bigint", "payload_id"),
     "position_history": _dated(INPUTS["position_history"], "account_id", "time", "ticker"),
     "trades": _dated(INPUTS["trades"], "trade_id"),
-    "manual_orders": _snapshot(_MANUAL_ORDERS, "order_id"),
+    "manual_orders": _amended(
+        _MANUAL_ORDERS,
+        "order_id",
+        "status rejection_reason canceled_at cancel_reason request_id",
+        holds_while="status IN ('PENDING', 'SUBMITTED')",
+    ),
     # Quotes and history.
     "ingest_log": _dated(f"entry_id string, {_OUTCOME}", "entry_id", by="poll_time"),
     "quote_readings": _dated(
@@ -118,6 +128,17 @@ TABLES: dict[str, TableFactory] = {
         "time",
         "ticker",
     ),
+    # Audits.
+    "sound_bars": _dated(_BARS, "ticker", "time", lookup="ticker"),
+    "quarantined_bars": _snapshot(f"{_BARS}, fault string"),
+    "bar_gaps": _snapshot("ticker string, gap_start timestamp, gap_end timestamp, slots int"),
+    "source_drift": _dated(f"{_SOURCE_DRIFT}, downgraded boolean", by="poll_time"),
+    "downgraded_sources": _snapshot(_SOURCE_DRIFT),
+    "trusted_prices": _dated(
+        """poll_time timestamp, ticker string, median_price double, excluded_sources string, trusted_count int,
+        trusted_price double""",
+        by="poll_time",
+    ),
     # Broker data and advice.
     "rejected_positions": _dated(
         "payload_id bigint, item_no int, account_id bigint, poll_time timestamp, reason string",
@@ -141,10 +162,10 @@ TABLES: dict[str, TableFactory] = {
     "advice_log": _dated(_OUTCOME, "payload_id", by="poll_time"),
     "universe": _snapshot("ticker string, watched boolean, held boolean, advised boolean"),
     # Candles and indicators.
-    "day_ends": _dated(_BARS, "ticker", "time"),
-    "candles_15min": _dated(_CANDLES, by="bucket"),
-    "candles_1hour": _dated(_CANDLES, by="bucket"),
-    "candles_1day": _dated(_CANDLES, by="bucket"),
+    "day_ends": _dated(_BARS, "ticker", "time", lookup="ticker"),
+    "candles_15min": _dated(_CANDLES, by="bucket", lookup="ticker"),
+    "candles_1hour": _dated(_CANDLES, by="bucket", lookup="ticker"),
+    "candles_1day": _dated(_CANDLES, by="bucket", lookup="ticker"),
     "indicators": _snapshot(
         f"""ticker string, trade_date date, {_OHLCV}, sma_20 double, sma_50 double, sma_200 double, rsi double,
         macd double, macd_signal double, macd_histogram double, bb_upper double, bb_lower double,
@@ -211,7 +232,7 @@ TABLES: dict[str, TableFactory] = {
         confidence double, predicted_return double, target_price double, stop_loss double, expires_at timestamp"""
     ),
     # Orders.
-    "orders": _dated(
+    "orders": _change_log(
         """account_id bigint, time timestamp, ticker string, side string, qty bigint, price double, notional double,
         order_type string, status string, reason string, request_id string""",
         "account_id",
@@ -235,6 +256,12 @@ TABLES: dict[str, TableFactory] = {
         by="last_order",
     ),
     "orders_to_submit": _snapshot(_MANUAL_ORDERS),
+    "rebalancing_orders": _snapshot(
+        "account_id bigint, ticker string, side string, reason string, qty bigint, price double, worth double"
+    ),
+    "standing_requests": _snapshot(
+        "account_id bigint, document string, request_id string, action string, reason string"
+    ),
     "emergency_log": _dated(_EMERGENCIES, "account_id", "request_id"),
     "recent_emergencies": _snapshot(f"{_EMERGENCIES}, place int"),
     # Account reports.
@@ -261,9 +288,10 @@ TABLES: dict[str, TableFactory] = {
     "live_candles_1hour": _change_log(_CANDLES, "ticker", "bucket", by="bucket"),
     "live_candles_1day": _change_log(_CANDLES, "ticker", "bucket", by="bucket"),
     "live_bar_tails": _snapshot(INPUTS["bars"]),
-    "live_pending": _snapshot(INPUTS["forecasts"]),
+    "settlement_day_ends": _dated(_BARS, "ticker", "time"),
+    "quality_day_ends": _dated(_BARS, "ticker", "time"),
+    "order_day_ends": _dated(_BARS, "ticker", "time"),
     "live_settlements": _change_log(_SETTLEMENTS, "forecast_id", by="due_time"),
-    "live_unmeasured": _snapshot(INPUTS["forecasts"]),
     "live_errors": _dated(_SETTLEMENTS, "forecast_id", by="due_time"),
     "live_error_sums": _dated(
         """slot timestamp, horizon int, forecast_count bigint, absolute double, squared double,

@@ -28,15 +28,17 @@ class Changes:
         self.written_dates = {day for day, stamp in self._stamps.items() if stamp not in recorded}
         self.new_delivery = self._delivery is not None and self._delivery not in recorded
 
-    def work_off(self, work: Callable[[set[date]], object], before: date = date.max) -> set[date]:
-        """Call ``work`` with the changed dates, if any, and then record them. Returns those dates.
+    def dates(self, before: date = date.max) -> set[date]:
+        """The changed dates, except for written ones from ``before`` on.
 
-        Written dates from ``before`` on are left for later. Delivered files are not laid out by date, so when
-        they change, all their dates count.
+        Delivered files are not laid out by date, so when they change, all their dates count.
         """
         days = {day for day in self.written_dates if day < before}
-        if self.new_delivery:
-            days |= self._table.dates_of(self._table.read_delivered())
+        return days | self._table.dates_of(self._table.read_delivered()) if self.new_delivery else days
+
+    def work_off(self, work: Callable[[set[date]], object], before: date = date.max) -> set[date]:
+        """Call ``work`` with the changed `dates`, if any, and then record them. Returns those dates."""
+        days = self.dates(before)
         if days:
             work(days)
         self.record(days, delivery=self.new_delivery)

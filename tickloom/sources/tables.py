@@ -2,7 +2,8 @@
 
 * `DatedTable`: history in one folder per UTC date. Appends skip keys that are already there.
 * `ChangeLog`: history whose rows get corrected. Corrections are appended and the newest one is read.
-* `Snapshot`: current state. Each version is a new folder, and readers take the newest complete one.
+* `Snapshot`: current state. Each version is a new folder, and readers take the newest complete one. Where another
+  system keeps delivering the state, an `AmendedSnapshot` lays the jobs' changes over its newest delivery.
 
 Each table has one writer at a time. It may start from delivered files, which are read but never changed.
 """
@@ -13,16 +14,19 @@ from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import as_utc, between, on_dates, utc_date
 from tickloom.operators.ranking import last_per_key
+from tickloom.session import from_records
 from tickloom.sources.files import Folder
 
+# Small pages let the column index narrow a lookup down, and a Bloom filter rules out row groups with too many
+# different values for a dictionary.
+_PAGE_ROWS, _BLOOM_FILTER_VALUES = 2048, 200_000
+
 
 @dataclass
 class Table:
@@ -103,11 +107,47 @@ class Snapshot(Table):
         return self.spark.read.schema(self.schema).format(self.file_format).load(path)
 
 
+@dataclass
+class AmendedSnapshot(Snapshot):
+    """A snapshot that follows its deliveries, with the jobs' changes to its ``amendable`` columns kept apart.
+
+    A change shows for as long as its row is delivered and meets the SQL condition ``holds_while``.
+    """
+
+    amendable: Sequence[str] = ()
+    holds_while: str = "true"
+
+    @cached_property
+    def amendments(self) -> Snapshot:
+        schema = ", ".join(f"{name} {self.types[name]}" for name in (*self.keys, *self.amendable))
+        return Snapshot(self.spark, f"{self.path}.amendments", schema, self.keys)
+
+    def read(self) -> DataFrame:
+        rows = super().read()
+        if not self.amendments.exists():
+            return rows
+        changes = self.amendments.read().select(*self.keys, F.struct(*self.amendable).alias("_new"))
+        applies = f"_new IS NOT NULL AND ({self.holds_while})"
+        amended = {name: F.expr(f"if({applies}, _new.{name}, {name})") for name in self.amendable}
+        return rows.join(changes, list(self.keys), "left").withColumns(amended).select(rows.columns)
+
+    def publish(self, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the table's content, in place of any delivery and of all changes so far."""
+        published = super().publish(rows)
+        if self.amendments.exists():
+            self.amendments.publish(self.amendments.empty())
+        return published
+
+
 @dataclass
 class DatedTable(Table):
-    """A table partitioned by the UTC date of ``time_column``. Reads list only the dates they need."""
+    """A table partitioned by the UTC date of ``time_column``. Reads list only the dates they need.
+
+    Files are sorted and indexed by the column ``lookup``, if any, so that a filter on it skips most of their pages.
+    """
 
     time_column: str = "time"
+    lookup: str | None = None
 
     def dates(self) -> list[date]:
         """The dates that jobs have written and that have not expired, oldest first."""
@@ -163,8 +203,7 @@ class DatedTable(Table):
 
     def append_records(self, *records: Mapping[str, object]) -> None:
         """`append_new` for a few rows given as values, such as the status of a run."""
-        schema = to_arrow_schema(StructType.fromDDL(self.schema))
-        self.append_new(self.spark.createDataFrame(pa.Table.from_pylist(records, schema)))
+        self.append_new(from_records(self.spark, self.schema, records))
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Rewrite the dates that occur in ``rows`` and leave the others. For tables that can be rebuilt."""
@@ -176,9 +215,15 @@ class DatedTable(Table):
 
     def writer(self, dated_rows: DataFrame, compression: str = "snappy") -> DataFrameWriter:
         """A writer to this table for rows that already have their ``date`` column and file order."""
+        indexed = {
+            "parquet.page.row.count.limit": _PAGE_ROWS,
+            f"parquet.bloom.filter.enabled#{self.lookup}": True,
+            f"parquet.bloom.filter.expected.ndv#{self.lookup}": _BLOOM_FILTER_VALUES,
+        }
         return (
             dated_rows.write.format("parquet")
             .partitionBy("date")
+            .options(**(indexed if self.lookup else {}))
             .options(path=self.path, compression=compression, partitionOverwriteMode="dynamic")
             # Under a shared attempt id the commit would also publish task output left by a killed run.
             .option("mapreduce.job.application.attempt.id", random.SystemRandom().randrange(1, 2**31))
@@ -186,7 +231,8 @@ class DatedTable(Table):
 
     def _by_date(self, rows: DataFrame) -> DataFrame:
         """Gather each date into few files; rebalancing splits a date that is too large for one."""
-        return rows.withColumn("date", utc_date(self.time_column)).hint("rebalance", "date")
+        gathered = rows.withColumn("date", utc_date(self.time_column)).hint("rebalance", "date")
+        return gathered.sortWithinPartitions("date", self.lookup, self.time_column) if self.lookup else gathered
 
     def _scan(self, days: Sequence[date], schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*map(self.date_path, days))
