@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, instant, lookback, micros
@@ -27,20 +28,36 @@ DAILY_BELOW = 100
 BAR_KEY = ("ticker", "time")
 
 
-def coverage(bars: DataFrame, as_of: datetime, days: int = COVERAGE_DAYS, min_bars: int = MIN_BARS) -> DataFrame:
-    """Each ticker's recent bar count and span, and whether training includes it.
+class Coverage(NamedTuple):
+    """Each ticker's recent bar count and span and whether training has ``included`` it, and the totals of those."""
+
+    tickers: DataFrame
+    recent_rows: int
+    eligible_rows: int
+    longest: int
+    degraded_mode: bool
+
+
+def coverage(bars: DataFrame, as_of: datetime, days: int = COVERAGE_DAYS, min_bars: int = MIN_BARS) -> Coverage:
+    """How well each ticker is covered, from one scan.
 
     In ``degraded_mode`` no ticker has ``min_bars``, and the `DEGRADED_TICKERS` with most bars are included instead.
     """
+    observed = Observation()
+    totals = "sum(row_count)", f"sum(if(row_count >= {min_bars}, row_count, 0))", "max(row_count)"
     counts = materialize(
         bars.where(lookback(as_of, days * DAY))
         .groupBy("ticker")
         .agg(F.expr("count(*) AS row_count"), F.expr("min(time) AS first_time"), F.expr("max(time) AS last_time"))
+        .observe(observed, *(F.expr(total).alias(total) for total in totals))
     )
-    largest = counts.orderBy(F.desc("row_count"), "ticker").take(DEGRADED_TICKERS)
-    degraded = all(row.row_count < min_bars for row in largest)
-    included = F.col("ticker").isin([row.ticker for row in largest]) if degraded else F.col("row_count") >= min_bars
-    return counts.withColumns({"included": included, "degraded_mode": F.lit(degraded)})
+    recent, eligible, longest = (observed.get.get(total) or 0 for total in totals)
+    included, degraded = F.col("row_count") >= min_bars, longest < min_bars
+    if degraded:
+        largest = dict(counts.select("ticker", "row_count").sort(F.desc("row_count"), "ticker").take(DEGRADED_TICKERS))
+        included, eligible = F.col("ticker").isin(list(largest)), sum(largest.values())
+    tickers = counts.withColumns({"included": included, "degraded_mode": F.lit(degraded)})
+    return Coverage(tickers, recent, eligible, longest, degraded)
 
 
 def sparse_tickers(

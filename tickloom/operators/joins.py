@@ -28,6 +28,7 @@ def asof_join(
     since: datetime | None = None,
     then: SeriesJob | None = None,
     bounded: bool = False,
+    left_bounded: bool = False,
 ) -> DataFrame:
     """Give each left row the newest non-null value, at or before its time, of every other right column.
 
@@ -40,6 +41,7 @@ def asof_join(
         since: a time that no left row precedes. Older right rows are then reduced before the shuffle.
         then: more ordered work on the joined rows, which reuses their partitioning.
         bounded: every key is known to have few rows, such as one a day, so none needs slicing.
+        left_bounded: that is known of the left rows only, so they are not sampled.
     """
     values = [name for name in right.columns if name not in (*by, right_on, right_id)]
     probes = left.selectExpr("*", f"{left_on} AS _at", "true AS _is_left", f"bigint({left_id or 0}) AS _tie")
@@ -58,7 +60,8 @@ def asof_join(
 
     if bounded:
         return carry_forward(Series(by, _ASOF_ORDER), stacked).drop(*_ASOF_ORDER)
-    return per_series(stacked, by, _ASOF_ORDER, carry_forward, like=recent).drop(*_ASOF_ORDER)
+    sampled = updates.where(is_recent) if left_bounded else recent
+    return per_series(stacked, by, _ASOF_ORDER, carry_forward, like=sampled).drop(*_ASOF_ORDER)
 
 
 def _as_one_update(updates: DataFrame, by: Sequence[str], values: Sequence[str], order: str) -> DataFrame:
