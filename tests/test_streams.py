@@ -1,14 +1,18 @@
 """Streams fed with late and repeated rows, and stopped in the middle of a batch."""
 
 import itertools
+import math
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import DAY, at, bar, forecast, history, payload, signal, stopped_at, trade, values
-from tickloom.jobs.prices import refresh_day_ends
 from tickloom.operators.candles import STORED_TIMEFRAMES, candles
-from tickloom.streaming import forecasts, market, trading
+from tickloom.streaming import forecasts, market, runner, trading
+from tickloom.streaming.delays import hold_until
 
 
 @pytest.fixture
@@ -41,6 +45,18 @@ def test_streamed_history_is_stored_once_however_old(warehouse_with, land):
     assert values(warehouse.read("bars"), "close", "payload_id") == [(1, None), (2, 1), (3, 3)]
 
 
+def test_repeated_offers_are_dropped_in_state_without_reading_the_table(warehouse_with, land):
+    warehouse = warehouse_with()
+    folder = land("payloads", *(history(number, {0: number, 1: number}) for number in range(40, 0, -1)))
+    with stopped_at(warehouse["bars"], "append"):
+        market.stream_history(warehouse, folder, at(9))
+    market.stream_history(warehouse, folder, at(9))
+    with patch.object(warehouse["bars"], "unseen", side_effect=AssertionError("the table was read")):
+        market.stream_history(warehouse, land("payloads", history(50, {0: 9, 1: 9, 10: 9})), at(9))
+    market.stream_history(warehouse, land("payloads", history(60, {1: 8, 10: 8})), at(10))
+    assert values(warehouse.read("bars"), "time", "close") == [(at(0), 1), (at(1), 1), (at(10), 8)]
+
+
 def test_a_late_quote_corrects_its_own_poll_only(warehouse_with, land):
     warehouse = warehouse_with()
     first = [payload(1, "quote", "flatfeed", {"c": 10}, minutes=5), payload(2, "quote", "flatfeed", {"c": 7}, "B")]
@@ -60,13 +76,71 @@ def test_forecasts_wait_until_due_and_late_bars_correct_them(warehouse_with, lan
     folders = land("forecasts", forecast(1, 0, 10.0), forecast(2, 30, 10.0)), land("bars", bar(0, 5.0))
     forecasts.stream_settlements(warehouse, *folders, at(60))
     assert values(warehouse.read("live_settlements"), "forecast_id", "actual") == [(1, 5)]
-    assert values(warehouse.read("live_pending"), "forecast_id") == [2]
+    assert values(forecasts.read_pending(warehouse), "forecast_id") == [2]
     land("bars", bar(59, 8.0), bar(61, 9.0))
     with stopped_at(warehouse["live_settlements"], "upsert"):
         forecasts.stream_settlements(warehouse, *folders, at(90))
     forecasts.stream_settlements(warehouse, *folders, at(90))
     assert values(warehouse.read("live_settlements"), "forecast_id", "actual") == [(1, 8), (2, 9)]
-    assert warehouse.read("live_pending").isEmpty()
+    assert forecasts.read_pending(warehouse).isEmpty()
+
+
+def test_a_batch_touches_only_its_own_groups_of_a_hot_tickers_waiting_rows(spark, warehouse_with, land):
+    warehouse, released = warehouse_with(), []
+
+    def run(now, *rows):
+        arriving = runner.arrivals(warehouse, "forecasts", land("forecasts", *rows), runner.Pace())
+        held = hold_until(arriving, F.col("time"), at(now))
+        query = runner.start(warehouse, "held", held, lambda batch: released.extend(values(batch)), runner.Pace())
+        runner.wait(query)
+        state = [progress.stateOperators[0] for progress in query.recentProgress]
+        return sum(batch.numRowsUpdated + batch.numRowsRemoved for batch in state)
+
+    rows = [forecast(number, 15 * (1 + number % 10), 1.0, "HOT") for number in range(2400)]
+    assert run(0, *rows, *rows[:100]) == 120
+    state = spark.read.format("statestore").load(runner.progress_path(warehouse, "held"))
+    sizes = values(state, "size(value.groupState.rows)")
+    assert sum(sizes) == 2400 and max(sizes) < 50
+    assert (run(1, forecast(-1, 150, 1.0, "HOT")), len(released)) == (1, 0)
+    assert (run(15), len(released)) == (12, 240)
+
+
+def test_waiting_forecasts_keep_their_values_and_never_fall_due_a_microsecond_early(warehouse_with, land):
+    warehouse, eta = warehouse_with(), "2024-03-12T15:10:00.000500"
+    rows = [forecast(2**62 + 1, 0.00001, 1 / 3, 'Ä"', eta=eta), forecast(2, 0, None, horizon=None, eta=eta)]
+    rows += [forecast(3, 0, math.inf, eta=eta), forecast(4, 5, math.nan, eta="soon")]
+    folders = land("forecasts", *rows), land("bars")
+    almost, due = (at(10) + timedelta(microseconds=count) for count in (499, 1000))
+    for now, waiting in [(at(1), 4), (at(0), 4), (almost, 3), (due, 0)]:
+        forecasts.stream_settlements(warehouse, *folders, now)
+        assert forecasts.read_pending(warehouse).count() == waiting
+    columns = "forecast_id", "time", "ticker", "string(predicted)", "unix_micros(due_time) % 1000"
+    assert values(warehouse.read("live_settlements"), *columns) == [
+        (2, at(0), "A", None, 500),
+        (3, at(0), "A", "Infinity", 500),
+        (4, at(5), "A", "NaN", 499),
+        (2**62 + 1, at(0.00001), 'Ä"', repr(1 / 3), 500),
+    ]
+
+
+def test_a_live_stream_settles_by_the_present(warehouse_with, land):
+    warehouse, tomorrow = warehouse_with(), datetime.now(UTC) + timedelta(days=1)
+    folders = land("forecasts", forecast(1, 0, 2.0), forecast(2, 0, 2.0, eta=tomorrow.isoformat())), land("bars")
+    forecasts.stream_settlements(warehouse, *folders, at(0))
+    land("forecasts", forecast(3, 0, 2.0))
+    forecasts.stream_settlements(warehouse, *folders)
+    assert values(warehouse.read("live_settlements"), "forecast_id") == [1, 3]
+    assert values(forecasts.read_pending(warehouse), "forecast_id") == [2]
+
+
+def test_a_late_bar_rewrites_only_the_settlements_that_it_changes(spark, warehouse_with, land):
+    warehouse = warehouse_with()
+    folders = land("forecasts", forecast(1, 0, 1.0), forecast(2, 30, 1.0)), land("bars", bar(0, 5.0), bar(70, 7.0))
+    forecasts.stream_settlements(warehouse, *folders, at(99))
+    land("bars", bar(50, 6.0))
+    forecasts.stream_settlements(warehouse, *folders, at(99))
+    written = spark.read.parquet(warehouse["live_settlements"].path)
+    assert values(written, "forecast_id", "revision", "actual") == [(1, 1, 5), (1, 2, 6), (2, 1, 7)]
 
 
 def test_quality_windows_count_late_and_repeated_forecasts_once(warehouse_with, land):
@@ -82,23 +156,26 @@ def test_forecasts_fall_due_without_a_new_file(warehouse_with, land):
     for now in (59, 120):
         forecasts.stream_settlements(warehouse, *folders, at(now))
         forecasts.stream_forecast_quality(warehouse, folders[0], at(now))
-        counts = [warehouse.read(name).count() for name in ("live_pending", "live_settlements", "live_quality")]
+        tables = forecasts.read_pending(warehouse), warehouse.read("live_settlements"), warehouse.read("live_quality")
+        counts = [table.count() for table in tables]
         assert counts == ([1, 0, 0] if now < 60 else [0, 1, 48])
 
 
 def test_a_batch_reads_no_bars_of_other_dates_and_rewrites_no_other_windows(warehouse_with, frame, land):
     warehouse = warehouse_with(account_settings=[{"account_id": 1, "enabled": True, "watchlist": ["A"]}])
     warehouse["bars"].append(frame("bars", [bar(-40 * DAY, 5.0), bar(1 - 40 * DAY, None)]))
-    refresh_day_ends(warehouse, at(0))
-    # The old bar file is corrupted on purpose, so that reading it would fail.
-    (old_file,) = Path(warehouse["bars"].path).glob("date=*/*.parquet")
-    old_file.write_bytes(bytes(old_file.stat().st_size))
 
-    forecasts.stream_forecast_quality(warehouse, land("forecasts", forecast(1, -7 * DAY, 6.0)), at(99))
-    folder = land("forecasts", forecast(2, 0, 7.0))
-    forecasts.stream_forecast_quality(warehouse, folder, at(99))
-    forecasts.stream_settlements(warehouse, folder, land("bars", bar(0, 1.0, "B")), at(99))
-    trading.stream_orders(warehouse, folder)
+    def run_all(row):
+        folder = land("forecasts", row)
+        forecasts.stream_forecast_quality(warehouse, folder, at(99))
+        forecasts.stream_settlements(warehouse, folder, land("bars", bar(0, 1.0, "B")), at(99))
+        trading.stream_orders(warehouse, folder)
+
+    run_all(forecast(1, -7 * DAY, 6.0))
+    # The old bar file is corrupted on purpose, so that reading it again would fail.
+    old_file = min(Path(warehouse["bars"].path).glob("date=*/*.parquet"))
+    old_file.write_bytes(bytes(old_file.stat().st_size))
+    run_all(forecast(2, 0, 7.0))
     assert values(warehouse.read("live_settlements"), "actual") == values(
         warehouse.read("live_orders"), "notional"
     ) == [5, 5]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import json
-from tickloom.functions.times import DAY, from_epoch_seconds, from_iso, lookback
+from tickloom.functions.times import DAY, from_epoch_seconds, from_iso, instant, micros
 from tickloom.sources.payloads import ENVELOPE, decode
 
 HISTORY_DAYS = 60
@@ -26,7 +26,7 @@ _WELL_FORMED_TIME = r"""if(source = 'keyedfeed', label RLIKE r'^\d{4}-\d\d-\d\d\
                                                  label RLIKE r'^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z')"""
 
 
-def history_entries(payloads: DataFrame, as_of: datetime, days: int = HISTORY_DAYS) -> DataFrame:
+def history_entries(payloads: DataFrame, as_of: datetime | Column, days: int = HISTORY_DAYS) -> DataFrame:
     """The entries of 'history' responses. A valid one is a bar within ``days`` up to ``as_of``.
 
     flatfeed sends parallel arrays, and its bars keep nulls for unusable values. The other sources' bars are
@@ -46,7 +46,9 @@ def history_entries(payloads: DataFrame, as_of: datetime, days: int = HISTORY_DA
         F.expr(_WELL_FORMED_TIME), from_iso("label")
     )
     complete = " AND ".join(f"{name} IS NOT NULL" for name in MEASURES)
-    valid = F.expr(f"requested IS NOT NULL AND (source = 'flatfeed' OR {complete})") & lookback(as_of, days * DAY)
+    now = as_of if isinstance(as_of, Column) else instant(as_of)
+    recent = F.col("time").between(F.timestamp_micros(F.unix_micros(now) - micros(days * DAY)), now)
+    valid = F.expr(f"requested IS NOT NULL AND (source = 'flatfeed' OR {complete})") & recent
     bars = decode(payloads, "history").select(*ENVELOPE, F.posexplode_outer(_labelled_bars()).alias("position", "bar"))
     return (
         json.with_columns_once(bars.selectExpr(*ENVELOPE, "position", "bar.*").withColumns(raw), values)

@@ -1,13 +1,14 @@
 """Streams that score, settle and measure forecasts, and request retraining."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import DAY, micros, up_to
-from tickloom.jobs.forecasting import predict, settle_due
-from tickloom.jobs.prices import refresh_day_ends
+from tickloom.functions.times import DAY, micros, midnight
+from tickloom.jobs.forecasting import predict
+from tickloom.jobs.prices import refreshed_pricing_bars
 from tickloom.jobs.training import load_context
 from tickloom.operators import settlement
 from tickloom.operators.debounce import RETRAIN_GAP, debounce
@@ -15,9 +16,13 @@ from tickloom.operators.features import scoring_tails
 from tickloom.operators.ranking import earliest, last_per_key
 from tickloom.operators.signals import MODEL_FEEDS
 from tickloom.session import concurrently, materialize
+from tickloom.sources.catalog import INPUTS
 from tickloom.sources.tables import ChangeLog
 from tickloom.sources.warehouse import Warehouse
-from tickloom.streaming.runner import Pace, arrivals, clock, start, wait, with_heartbeat
+from tickloom.streaming.delays import hold_until, waiting_rows
+from tickloom.streaming.runner import Pace, arrivals, progress_path, start, wait
+
+_SETTLEMENT_STREAM = "due_settlements"
 
 
 def stream_forecasts(
@@ -47,31 +52,37 @@ def stream_forecasts(
 def stream_settlements(
     warehouse: Warehouse, forecast_folder: str, bar_folder: str, as_of: datetime | None = None, pace: Pace = Pace()
 ) -> None:
-    """Hold arriving forecasts until they are due, settle them, and correct settlements that a late bar changes."""
-    bars, pending, settled = warehouse["bars"], warehouse["live_pending"], warehouse["live_settlements"]
+    """Hold arriving forecasts until they are due, settle them, and correct settlements that a late bar changes.
+
+    The pending forecasts live in the stream's state, from which `read_pending` lists them. A batch writes only the
+    settlements that are new or have changed.
+    """
+    bars, settled = warehouse["bars"], warehouse["live_settlements"]
     terms = ("forecast_id", "time", "ticker", "horizon", "due_time", "model_version", "predicted")
 
     def handle(batch: DataFrame) -> None:
-        now = clock(as_of)
+        batch = materialize(batch)
         new_bars = batch.where("forecast_id IS NULL")
-        waiting = pending.read().unionByName(pending.conform(batch.where("forecast_id IS NOT NULL")))
-        due = settlement.schedule(waiting, now).where(up_to(now, "due_time")).selectExpr(*terms)
+        due = settlement.schedule(batch, F.col("released_at")).select(*terms).distinct()
+        affected = _affected(settled, new_bars).selectExpr(*terms, "struct(actual) AS stored")
+        work = due.unionByName(affected.join(due, "forecast_id", "left_anti"), allowMissingColumns=True)
         work, _ = concurrently(
             warehouse.spark,
-            lambda: materialize(due.unionByName(_affected(settled, new_bars).selectExpr(*terms)).distinct()),
+            partial(materialize, work),
             lambda: bars.append_new(bars.conform(new_bars).dropDuplicates(list(bars.keys))),
         )
-        first_due = earliest(work, "due_time")
-        if first_due is not None:
-            refresh_day_ends(warehouse, first_due)
-            settled.upsert(settle_due(warehouse, work, now))
-        if first_due is not None or not batch.where("forecast_id IS NOT NULL").isEmpty():
-            pending.publish(waiting.join(work, "forecast_id", "left_anti").distinct())
+        if not work.isEmpty():
+            priced = _settle(warehouse, work, "settlement_day_ends")
+            settled.upsert(priced.where("stored IS NULL OR NOT actual <=> stored.actual"))
+
+    ready = hold_until(arrivals(warehouse, "forecasts", forecast_folder, pace), settlement.ready_time(), as_of)
+    both = ready.unionByName(arrivals(warehouse, "bars", bar_folder, pace), allowMissingColumns=True)
+    wait(start(warehouse, _SETTLEMENT_STREAM, both, handle, pace))
 
-    both = arrivals(warehouse, "forecasts", forecast_folder, pace).unionByName(
-        arrivals(warehouse, "bars", bar_folder, pace), allowMissingColumns=True
-    )
-    wait(start(warehouse, "settlements", with_heartbeat(both), handle, pace))
+
+def read_pending(warehouse: Warehouse) -> DataFrame:
+    """The forecasts that `stream_settlements` holds because they are not yet due."""
+    return waiting_rows(warehouse.spark, progress_path(warehouse, _SETTLEMENT_STREAM), INPUTS["forecasts"])
 
 
 def stream_forecast_quality(
@@ -79,9 +90,10 @@ def stream_forecast_quality(
 ) -> None:
     """Keep the errors per horizon in sliding windows up to date, settling arriving forecasts against stored bars.
 
-    A batch recounts the dates on which its forecasts fell due, and rewrites only the windows that hold them.
+    Forecasts wait in the stream's state until they are due. A batch recounts the dates on which its forecasts fell
+    due, and rewrites only the windows that hold them.
     """
-    errors, sums, unmeasured = warehouse["live_errors"], warehouse["live_error_sums"], warehouse["live_unmeasured"]
+    errors, sums = warehouse["live_errors"], warehouse["live_error_sums"]
 
     def update_windows(settled: DataFrame) -> None:
         errors.append_new(settled)
@@ -93,16 +105,12 @@ def stream_forecast_quality(
         quality.upsert(settlement.sliding_quality(nearby).join(touched, list(quality.keys), "left_semi"))
 
     def measure(batch: DataFrame) -> None:
-        now = clock(as_of)
-        waiting = materialize(unmeasured.read().unionByName(batch).distinct())
-        due = settlement.schedule(waiting, now).where(up_to(now, "due_time"))
-        if any_due := not due.isEmpty():
-            update_windows(materialize(errors.conform(settle_due(warehouse, due, now))))
-        if any_due or not batch.isEmpty():
-            unmeasured.publish(waiting.join(due, "forecast_id", "left_anti"))
+        due = materialize(settlement.schedule(batch, F.col("released_at")).distinct())
+        if not due.isEmpty():
+            update_windows(materialize(errors.conform(_settle(warehouse, due, "quality_day_ends"))))
 
-    arriving = with_heartbeat(arrivals(warehouse, "forecasts", forecast_folder, pace))
-    wait(start(warehouse, "quality", arriving, measure, pace))
+    ready = hold_until(arrivals(warehouse, "forecasts", forecast_folder, pace), settlement.ready_time(), as_of)
+    wait(start(warehouse, "due_quality", ready, measure, pace))
 
 
 def stream_retrain_requests(
@@ -139,6 +147,13 @@ def read_retrain_requests(warehouse: Warehouse) -> DataFrame:
     return requests.select("ticker", F.col("time").alias("request_time"), number.alias("request_no"))
 
 
+def _settle(warehouse: Warehouse, due: DataFrame, ends: str) -> DataFrame:
+    """Settle forecasts that are all due, reading the bars of their dates and only the ``ends`` of earlier ones."""
+    days = warehouse["bars"].dates_of(due.selectExpr("due_time AS time"))
+    bars = refreshed_pricing_bars(warehouse, days, ends)
+    return settlement.settle(due, bars, midnight(max(days)) + DAY, since=midnight(min(days)))
+
+
 def _affected(settled: ChangeLog, new_bars: DataFrame) -> DataFrame:
     """The stored settlements that are due at or after a new close of their ticker."""
     closes = new_bars.where("close IS NOT NULL")

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions.times import micros, midnight, utc_date
 from tickloom.jobs.quotes import append_to_log, update_latest
 from tickloom.jobs.rollups import miscounted, read_rollups
-from tickloom.operators.backfill import first_offers
-from tickloom.operators.candles import candles, measures, width
+from tickloom.operators.backfill import BAR_KEY, first_offers
+from tickloom.operators.candles import OHLCV, candles, measures, width
 from tickloom.operators.consensus import latest_consensus
 from tickloom.session import concurrently, materialize
 from tickloom.sources.history import history_entries
@@ -22,6 +22,8 @@ from tickloom.streaming.runner import Pace, arrivals, clock, start, wait
 
 # How long each timeframe's candles stay open for late bars.
 LOOK_BACKS = {"15min": "1 hour", "1hour": "3 hours", "1day": "3 days"}
+# How long the history stream's state remembers that a bar was offered.
+OFFER_MEMORY = "2 hours"
 
 
 def stream_candles(warehouse: Warehouse, bar_folder: str, pace: Pace = Pace()) -> None:
@@ -67,14 +69,25 @@ def stream_history(
 ) -> None:
     """Store the bars of arriving history responses exactly once per ticker and time; the first write wins.
 
-    The bar table itself remembers the keys, so a repeat is dropped however much later it comes.
+    Polls overlap heavily, so the stream's state remembers the keys offered within `OFFER_MEMORY` and drops their
+    repeats without reading any stored date. Other keys are looked up in the bar table, so a repeat is dropped however
+    much later it comes. The watermark follows the time of arrival, by which no bar is ever too old.
     """
+    bars, keys = warehouse["bars"], list(BAR_KEY)
 
     def store(batch: DataFrame) -> None:
-        offers = records(history_entries(batch, clock(as_of)))
-        warehouse["bars"].append_new(materialize(warehouse["bars"].conform(first_offers(offers))))
-
-    wait(start(warehouse, "history", arrivals(warehouse, "payloads", payload_folder, pace), store, pace))
+        batch = materialize(batch)
+        unknown = batch.where("payload_id IS NULL").select(keys)
+        if not unknown.isEmpty():
+            offered = batch.where("payload_id IS NOT NULL").join(unknown, keys, "left_semi")
+            bars.append_new(materialize(bars.conform(first_offers(offered))))
+
+    offers = records(history_entries(arrivals(warehouse, "payloads", payload_folder, pace), clock(as_of)))
+    # Of a batch's offers for one key the state would keep any one, so it passes on keys and `first_offers` chooses.
+    arrived = offers.select(*keys, clock(None).alias("arrival")).withWatermark("arrival", OFFER_MEMORY)
+    new_keys = arrived.dropDuplicatesWithinWatermark(keys).select(keys)
+    both = offers.select(*keys, *OHLCV, "payload_id", "position").unionByName(new_keys, allowMissingColumns=True)
+    wait(start(warehouse, "history_offers", both, store, pace))
 
 
 def stream_latest_quotes(warehouse: Warehouse, payload_folder: str, pace: Pace = Pace()) -> None:

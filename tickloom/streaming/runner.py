@@ -2,12 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import as_utc
+from tickloom.functions.times import instant
 from tickloom.sources.catalog import INPUTS
 from tickloom.sources.warehouse import Warehouse
 
@@ -20,9 +21,9 @@ class Pace:
     max_files: int | None = None
 
 
-def clock(as_of: datetime | None) -> datetime:
-    """The time at which a batch counts as handled: ``as_of`` in a replay, and the present in a live stream."""
-    return datetime.now(UTC) if as_of is None else as_utc(as_of)
+def clock(as_of: datetime | None) -> Column:
+    """The time at which a batch counts as handled: ``as_of`` in a replay, and its first attempt in a live stream."""
+    return F.current_timestamp() if as_of is None else instant(as_of)
 
 
 def arrivals(warehouse: Warehouse, table: str, folder: str, pace: Pace) -> DataFrame:
@@ -33,10 +34,14 @@ def arrivals(warehouse: Warehouse, table: str, folder: str, pace: Pace) -> DataF
     return reader.parquet(folder)
 
 
-def with_heartbeat(stream: DataFrame) -> DataFrame:
-    """The same rows, but with a batch on every trigger and every start, for work that falls due as time passes."""
-    beats = stream.sparkSession.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
-    return stream.unionByName(beats.load().where("value < 0").select(), allowMissingColumns=True)
+def heartbeat(spark: SparkSession) -> DataFrame:
+    """A stream with one row on every trigger and every start, for work that falls due as time passes."""
+    return spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+
+
+def progress_path(warehouse: Warehouse, name: str) -> str:
+    """Where the stream called ``name`` saves its progress and state."""
+    return f"{warehouse.root}/stream_progress/{name}"
 
 
 def start(
@@ -49,7 +54,7 @@ def start(
     nothing = warehouse.spark.range(0).limit(0).drop("id")
     return (
         stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{warehouse.root}/stream_progress/{name}")
+        .option("checkpointLocation", progress_path(warehouse, name))
         .foreachBatch(lambda batch, _: handle(nothing.unionByName(batch, allowMissingColumns=True)))
         .trigger(**trigger)
         .start()

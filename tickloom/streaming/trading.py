@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import date_start, instant
-from tickloom.jobs.prices import pricing_bars
+from tickloom.jobs.prices import refreshed_pricing_bars
 from tickloom.operators import risk
 from tickloom.operators.market_hours import Holidays
 from tickloom.operators.ranking import earliest
@@ -31,7 +31,7 @@ def stream_orders(warehouse: Warehouse, forecast_folder: str, holidays: Holidays
         )
         if first is None:
             return
-        bars, settings = pricing_bars(warehouse, days), warehouse.read("account_settings")
+        bars, settings = refreshed_pricing_bars(warehouse, days, "order_day_ends"), warehouse.read("account_settings")
         candidates = risk.order_candidates(forecasts.read_dates(days), bars, settings, first)
         stored, is_final = orders.read_dates(days), F.col("run_time") < instant(first)
         orders.replace(stored.where(~is_final), risk.accepted_orders(candidates, holidays, stored.where(is_final)))
