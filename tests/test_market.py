@@ -12,7 +12,7 @@ from tickloom.functions.times import as_utc
 from tickloom.jobs import charts, rollups
 from tickloom.jobs import prices as price_jobs
 from tickloom.operators import backfill, prices
-from tickloom.operators.candles import candles, chart_candles, coarsen
+from tickloom.operators.candles import candles, chart_candles, merge_candles
 from tickloom.operators.indicators import daily_indicators
 from tickloom.operators.market_hours import with_market_status
 
@@ -25,8 +25,11 @@ BARS = [
 
 def test_candles_keep_a_null_open_or_close(frame):
     quarters = candles(frame("bars", BARS), "15min")
-    assert values(quarters) == [("A", at(0), None, 15, 9, None, 150, 2), ("A", at(15), 14, None, None, 13, None, 1)]
-    assert values(coarsen(quarters, "1hour")) == [("A", at(0), None, 15, 9, 13, 150, 3)]
+    assert values(quarters) == [
+        ("A", at(0), None, 15, 9, None, 150, 2, at(0), at(7)),
+        ("A", at(15), 14, None, None, 13, None, 1, at(15), at(15)),
+    ]
+    assert values(merge_candles(quarters, "1hour")) == [("A", at(0), None, 15, 9, 13, 150, 3, at(0), at(15))]
 
 
 @pytest.mark.parametrize(("limit", "shown"), [(-1, [15]), (2, [5, 15]), (10**9, [0, 5, 15])])
@@ -159,7 +162,7 @@ def test_daily_indicators_equal_pandas(frame):
 
 def test_without_a_well_covered_ticker_the_five_largest_are_included(frame):
     bars = [bar(step, 1.0, ticker) for ticker in "ABCDEFG" for step in range(3 if ticker == "G" else 2)]
-    covered = backfill.coverage(frame("bars", bars), at(9))
+    covered = backfill.coverage(frame("bars", bars), at(9)).tickers
     assert values(covered.where("included AND degraded_mode"), "ticker") == list("ABCDG")
 
 

@@ -9,8 +9,9 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from tests.metrics import output_rows
 from tests.rows import DAY, at, bar, forecast, history, payload, reply, signal, stopped_at, values
-from tickloom.jobs import advice, broker, indicators, quotes, rollups, storage
+from tickloom.jobs import advice, broker, charts, indicators, prices, quotes, rollups, storage
 from tickloom.jobs import history as history_jobs
 from tickloom.operators.candles import STORED_TIMEFRAMES, candles
 from tickloom.sources.warehouse import Warehouse
@@ -160,6 +161,63 @@ def test_refreshes_rewrite_only_the_dates_that_got_bars(warehouse_with, frame):
         assert values(warehouse.read(f"candles_{timeframe}")) == values(candles(warehouse.read("bars"), timeframe))
 
 
+def test_late_bars_are_merged_into_candles_once_and_without_reading_stored_bars(warehouse_with, frame):
+    warehouse = warehouse_with()
+    bars = warehouse["bars"]
+
+    def priced(minutes, price):
+        return bar(minutes, price, open=price, high=price, low=price, volume=1)
+
+    def merge(*rows):
+        late = frame("bars", rows)
+        rollups.merge_late_bars(warehouse, late, lambda: bars.append(late))
+
+    def assert_candles_equal_a_rebuild():
+        for timeframe in STORED_TIMEFRAMES:
+            assert values(warehouse.read(f"candles_{timeframe}")) == values(candles(bars.read(), timeframe))
+
+    bars.append(frame("bars", [priced(5, 2.0), priced(9, 3.0), priced(20, 4.0), bar(5, 7.0, "B")]))
+    rollups.build_rollups(warehouse)
+    with patch.object(bars, "read_written", side_effect=AssertionError("stored bars were read")):
+        merge(priced(1, None), priced(7, 9.0), priced(25, 1.0), priced(-DAY, 5.0))
+    assert_candles_equal_a_rebuild()
+    with stopped_at(warehouse["candles_1hour"], "replace_dates"):
+        merge(priced(8, 6.0))
+    merge(priced(10, 8.0))
+    assert_candles_equal_a_rebuild()
+
+
+def test_a_lookup_skips_most_rows_of_other_tickers(spark, warehouse_with):
+    warehouse, start = warehouse_with(), int(at(-DAY).timestamp())
+    times = f"timestamp_seconds({start} + id div 1000 * 400) AS time"
+    warehouse["bars"].append(spark.range(200_000).selectExpr("concat('T', id % 1000) AS ticker", times, "id AS close"))
+    rollups.build_rollups(warehouse)
+    lookups = {
+        200: lambda ticker: charts.candle_range(warehouse, "5min", at(-DAY), at(0), [ticker]),
+        89: lambda ticker: charts.candle_range(warehouse, "15min", at(-DAY), at(0), [ticker]),
+        1: lambda ticker: prices.latest_prices(warehouse, at(0), [ticker]),
+    }
+    for expected, lookup in lookups.items():
+        with output_rows(spark, "Scan") as scanned:
+            assert len(lookup("t512").collect()) == expected
+        assert 0 < sum(scanned) < 10_000
+        with output_rows(spark, "Scan") as scanned:
+            assert lookup("T512X").isEmpty()
+        assert sum(scanned) == 0
+
+
+def test_stored_tables_are_counted_from_their_footers(spark, warehouse_with, frame):
+    warehouse = warehouse_with(bars=[bar(-5 * DAY, 1.0, "B"), bar(-20 * DAY, 1.0, "B")])
+    rows = [bar(minutes - days * DAY, 1.0) for days in range(10) for minutes in range(100)]
+    warehouse["bars"].append(frame("bars", rows))
+    warehouse["signals"].append(frame("signals", [signal(1, 0), signal(2, -3 * DAY)]))
+    warehouse["signals"].expire_before(at(-DAY).date())
+    with output_rows(spark, "Scan") as scanned:
+        stats = values(storage.table_stats(warehouse).where("row_count > 0").drop("size_bytes"))
+    assert stats == [("bars", 1002, 11, at(-20 * DAY), at(99), 11, 1), ("signals", 1, 1, at(0), at(0), 1, 2)]
+    assert 200 < sum(scanned) < 300
+
+
 def test_new_indicators_replace_only_their_own_tickers(warehouse_with, frame):
     warehouse = warehouse_with(daily_bars=[{"ticker": "A", "trade_date": date(2024, 1, 2), "close": 2.0}])
     warehouse["indicators"].publish(frame("ticker string, close double", [("A", 1.0), ("B", 1.0)]))

@@ -1,18 +1,18 @@
 """Jobs that keep the 15-minute, hourly and daily candle tables.
 
-No bucket crosses UTC midnight, so each date can be rebuilt alone.
+No bucket crosses UTC midnight, so each date can be rebuilt alone. Late bars are merged into the stored candles instead.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import bucket_start, date_range, utc_date
+from tickloom.functions.times import bucket_start, date_range, on_dates, utc_date
 from tickloom.jobs.history import LOAD_DAYS, choose_history, store_history
-from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, candles, coarsen, width
+from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, candles, merge_candles, width
 from tickloom.session import concurrently
 from tickloom.sources.changes import Changes
 from tickloom.sources.warehouse import Warehouse
@@ -43,17 +43,10 @@ def refresh_stale_rollups(warehouse: Warehouse) -> DataFrame:
 def load_late_history(
     warehouse: Warehouse, as_of: datetime, days: int = LOAD_DAYS, since: date | None = None
 ) -> DataFrame:
-    """Load history and rebuild only the dates that received bars. Returns the candles that changed.
-
-    Candles are written before the bars. After a stop, the bars that are still unstored lead to the same dates.
-    """
+    """Load history and merge it into the candles of the dates that received bars. Returns the candles that changed."""
     entries, chosen = choose_history(warehouse, as_of, days, since)
-    bars = warehouse["bars"]
-    late = bars.conform(chosen.where("inserted"))
-    touched = bars.dates_of(late)
-    write_rollups(warehouse, bars.read_dates(touched).unionByName(late), touched)
-    store_history(warehouse, "load", entries, chosen, as_of)
-    Changes(bars, "rollups").record(touched)
+    late = warehouse["bars"].conform(chosen.where("inserted"))
+    touched = merge_late_bars(warehouse, late, partial(store_history, warehouse, "load", entries, chosen, as_of))
     buckets = (
         F.struct(F.lit(name).alias("timeframe"), bucket_start("time", width(name)).alias("bucket"))
         for name in STORED_TIMEFRAMES
@@ -63,6 +56,31 @@ def load_late_history(
     return read_rollups(warehouse, touched).join(counts, keys)
 
 
+def merge_late_bars(warehouse: Warehouse, late: DataFrame, store: Callable[[], object]) -> set[date]:
+    """Call ``store`` to add the unseen ``late`` bars, and merge them into the candles. Returns their dates.
+
+    Merging reads no stored bar, but must happen exactly once. So it is used only for dates whose candles were up to
+    date. Storing the bars makes a date stale until its merge is recorded, and stale dates are rebuilt from their bars.
+    """
+    bars = warehouse["bars"]
+    touched, stale = bars.dates_of(late), Changes(bars, "rollups").dates()
+    store()
+
+    def merge(timeframe: str, days: set[date]) -> None:
+        table = warehouse[f"candles_{timeframe}"]
+        parts = table.read_dates(days).unionByName(candles(late.where(on_dates(days)), timeframe))
+        table.replace_dates(merge_candles(parts, timeframe))
+
+    def update(days: set[date]) -> None:
+        if mergeable := touched - stale:
+            concurrently(warehouse.spark, *(partial(merge, timeframe, mergeable) for timeframe in STORED_TIMEFRAMES))
+        if others := days - mergeable:
+            write_rollups(warehouse, bars.read_dates(others), others)
+
+    Changes(bars, "rollups").work_off(update)
+    return touched
+
+
 def write_rollups(
     warehouse: Warehouse,
     bars: DataFrame,
@@ -75,7 +93,7 @@ def write_rollups(
     table.replace_dates(candles(bars, finest))
     if coarser:
         finer = table.read() if days is None else table.read_dates(days)
-        writes = (partial(warehouse[f"candles_{name}"].replace_dates, coarsen(finer, name)) for name in coarser)
+        writes = (partial(warehouse[f"candles_{name}"].replace_dates, merge_candles(finer, name)) for name in coarser)
         concurrently(warehouse.spark, *writes)
 
 

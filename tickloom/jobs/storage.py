@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, as_utc, utc_date
 from tickloom.operators import profiling
-from tickloom.session import concurrently
+from tickloom.session import concurrently, sibling_session
 from tickloom.sources.catalog import TABLES
 from tickloom.sources.changes import Changes
 from tickloom.sources.files import Folder
@@ -27,6 +27,8 @@ FRESHNESS_ENTITIES = {
 }
 COLD_CODEC = "zstd"
 
+_FOOTER_COUNTS = {"spark.sql.parquet.aggregatePushdown": "true", "spark.sql.sources.useV1SourceList": ""}
+
 
 @dataclass(frozen=True)
 class ColdPolicy:
@@ -77,11 +79,30 @@ def compact_change_logs(warehouse: Warehouse, as_of: datetime, days: int = 3) ->
 
 
 def table_stats(warehouse: Warehouse, tables: Sequence[str] = SERIES_TABLES) -> DataFrame:
-    """Rows, dates, files and bytes of each time-series table, largest first."""
-    rows = {name: warehouse.read(name).selectExpr(f"{warehouse[name].time_column} AS time") for name in tables}
-    files = _data_files(*(warehouse[name] for name in tables))
-    owners = (F.when(_is_file_of(warehouse[name]), name) for name in tables)
-    return profiling.table_stats(rows, files.select(F.coalesce(*owners).alias("table_name"), "length"))
+    """Rows, dates, files and bytes of each time-series table, largest first.
+
+    Stored dates are counted from their files' footers, and only the times of the first and last one are read.
+    Delivered files are not laid out by date, so all their times are.
+    """
+
+    def contents(name: str) -> DataFrame:
+        table, days = warehouse[name], warehouse[name].dates()
+        # A change log's files also hold superseded rows.
+        inner = [] if isinstance(table, ChangeLog) else days[1:-1]
+        rows = table.read_delivered().unionByName(table.read_written([days[0], days[-1]])) if inner else table.read()
+        read = rows.selectExpr(f"'{name}' AS table_name", f"{table.time_column} AS time")
+        if not inner:
+            return read
+        counted = _count_from_footers(table, inner).withColumn("table_name", F.lit(name))
+        return read.unionByName(counted, allowMissingColumns=True)
+
+    def files() -> DataFrame:
+        owners = (F.when(_is_file_of(warehouse[name]), name) for name in tables)
+        listed = _data_files(*(warehouse[name] for name in tables))
+        return listed.select(F.coalesce(*owners).alias("table_name"), "length")
+
+    parts = concurrently(warehouse.spark, files, *(partial(contents, name) for name in tables))
+    return profiling.table_stats(tables, parts)
 
 
 def data_freshness(warehouse: Warehouse, as_of: datetime) -> DataFrame:
@@ -117,6 +138,14 @@ def _restore(table: DatedTable, backups: Folder) -> None:
             backup.mark("_RESTORED")
 
 
+def _count_from_footers(table: DatedTable, days: Sequence[date]) -> DataFrame:
+    """The ``row_count`` of each ``day``. The settings that push the count into the scan get a session of their own."""
+    session = sibling_session(table.spark, _FOOTER_COUNTS)
+    reader = session.read.schema(f"{table.time_column} timestamp, date date").option("basePath", table.path)
+    counts = reader.parquet(*map(table.date_path, days)).groupBy("date").count().toDF("day", "row_count")
+    return table.spark.createDataFrame(counts.where("row_count > 0").toArrow())
+
+
 def _describe_dates(table: DatedTable) -> DataFrame:
     contents = (
         table.read_written()

@@ -34,15 +34,17 @@ def width(timeframe: str) -> timedelta:
     return TIMEFRAMES[timeframe]
 
 
-def measures(time: str = "time", bar_count: str = "count(*)") -> list[Column]:
-    """The aggregates that make a candle. Candles merge, so the same ones apply to bars and to finer candles."""
+def measures(first: str = "time", last: str = "time", bar_count: str = "count(*)") -> list[Column]:
+    """The aggregates that make a candle. Candles merge, so the same ones apply to bars and to other candles."""
     aggregates = (
-        f"min_by(open, {time}) AS open",
+        f"min_by(open, {first}) AS open",
         "max(high) AS high",
         "min(low) AS low",
-        f"max_by(close, {time}) AS close",
+        f"max_by(close, {last}) AS close",
         "sum(volume) AS volume",
         f"{bar_count} AS bar_count",
+        f"min({first}) AS first_time",
+        f"max({last}) AS last_time",
     )
     return [F.expr(aggregate) for aggregate in aggregates]
 
@@ -52,10 +54,13 @@ def candles(bars: DataFrame, timeframe: str) -> DataFrame:
     return bars.groupBy("ticker", bucket_start("time", width(timeframe)).alias("bucket")).agg(*measures())
 
 
-def coarsen(finer: DataFrame, timeframe: str) -> DataFrame:
-    """Merge candles into those of a longer timeframe; the result equals `candles` of the same bars."""
-    buckets = finer.withColumnRenamed("bucket", "time").withColumn("bucket", bucket_start("time", width(timeframe)))
-    return buckets.groupBy("ticker", "bucket").agg(*measures(bar_count="sum(bar_count)"))
+def merge_candles(parts: DataFrame, timeframe: str) -> DataFrame:
+    """Merge candles of this or a finer timeframe that share no bar. The result equals `candles` of all their bars.
+
+    A candle carries the times of its first and last bar, so parts may cover the same bucket in any order.
+    """
+    buckets = parts.groupBy("ticker", bucket_start("bucket", width(timeframe)).alias("bucket"))
+    return buckets.agg(*measures("first_time", "last_time", "sum(bar_count)"))
 
 
 def chart_candles(bars: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES), limit: int = 100) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reports about the data itself: table sizes, freshness and the spread of a measure."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +16,20 @@ QUANTILE_ACCURACY = 10_000
 SKETCH_BITS = 14
 
 
-def table_stats(tables: Mapping[str, DataFrame], files: DataFrame) -> DataFrame:
-    """Rows, dates and bytes per table, largest first. ``files`` has each file's ``table_name`` and ``length``."""
-    per_table = (
-        rows.select(F.lit(name).alias("table_name"), "time", utc_date("time").alias("day"))
-        for name, rows in tables.items()
+def table_stats(tables: Sequence[str], facts: Sequence[DataFrame]) -> DataFrame:
+    """Rows, dates and bytes per table, largest first.
+
+    Each of the ``facts`` has a ``table_name`` and describes one row by its ``time``, a ``day`` by its ``row_count``,
+    or a file by its ``length``.
+    """
+    even_if_empty = facts[0].sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(tables))).alias("table_name"), F.expr("date(NULL) AS day"), F.expr("0L AS row_count")
     )
-    spark = next(iter(tables.values())).sparkSession
-    even_if_empty = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     per_day = (
-        reduce(DataFrame.unionByName, per_table)
-        .unionByName(files, allowMissingColumns=True)
-        .unionByName(even_if_empty, allowMissingColumns=True)
-        .groupBy("table_name", "day")
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts, even_if_empty)
+        .groupBy("table_name", F.coalesce("day", utc_date("time")).alias("day"))
         .agg(
-            F.expr("count(time) AS row_count"),
+            F.expr("count(time) + coalesce(sum(row_count), 0) AS row_count"),
             F.expr("min(time) AS first_time"),
             F.expr("max(time) AS last_time"),
             F.expr("count(length) AS file_count"),

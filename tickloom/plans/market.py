@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import as_utc, date_range
 from tickloom.jobs import charts, rollups
+from tickloom.jobs import prices as price_jobs
 from tickloom.jobs.indicators import publish_indicators, publish_ticker_documents
 from tickloom.operators import candles, indicators, prices
 from tickloom.operators.market_hours import with_market_status
@@ -23,7 +24,7 @@ def candle_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
 def rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the candles, load late history, and return the candles that it changed."""
     warehouse = fresh_warehouse(spark, data_dir)
-    rollups.write_rollups(warehouse, warehouse.read("bars"))
+    rollups.build_rollups(warehouse)
     return rollups.load_late_history(warehouse, AS_OF)
 
 
@@ -59,7 +60,7 @@ def running_candle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ticker's newest bar and its change from the one before."""
-    return prices.latest_prices(read_input(spark, data_dir, "bars"), AS_OF)
+    return price_jobs.latest_prices(fresh_warehouse(spark, data_dir), AS_OF)
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
