@@ -2,6 +2,7 @@
 
 import json
 import random
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +15,10 @@ def account(account_id=1, **settings):
     return {"account_id": account_id, "enabled": True, "watchlist": ["A", "B", "C", "A", None], **settings}
 
 
+def asking(account_id, action, confirmed=True):
+    return account(account_id, emergency_action=json.dumps({"action": action, "confirmed": confirmed}))
+
+
 def buy_signals(*cycles):
     """Forecasts far above their price, from (minutes, ticker, price)."""
     return [
@@ -146,12 +151,9 @@ def test_screening_twice_changes_nothing(warehouse_with):
 
 
 @pytest.mark.parametrize(
-    ("table", "write"), [("orders", "append"), ("emergency_log", "append"), ("recent_emergencies", "publish")]
+    ("table", "write"), [("orders", "upsert"), ("emergency_log", "append"), ("recent_emergencies", "publish")]
 )
 def test_each_emergency_request_is_handled_once_even_by_a_later_rerun(warehouse_with, table, write):
-    def asking(account_id, action, confirmed=True):
-        return account(account_id, emergency_action=json.dumps({"action": action, "confirmed": confirmed}))
-
     warehouse = warehouse_with(
         account_settings=[
             asking(1, "CANCEL_ALL_ORDERS"),
@@ -182,6 +184,55 @@ def test_each_emergency_request_is_handled_once_even_by_a_later_rerun(warehouse_
         assert values(entries, "account_id", "status", "order_count") == outcomes
 
 
+def test_later_deliveries_bring_new_and_repeated_stops(warehouse_with, deliver):
+    warehouse, stop = warehouse_with(account_settings=[]), "STOP_ALL_TRADING"
+
+    def stopped_after(day, *settings):
+        deliver(Path(warehouse["account_settings"].delivered), "account_settings", settings)
+        emergencies.handle_emergencies(warehouse, at(day * DAY))
+        return values(warehouse.read("account_settings").where("emergency_stop AND NOT enabled"), "account_id")
+
+    assert stopped_after(0, asking(1, stop), account(2)) == [1]
+    assert stopped_after(1, account(1), asking(2, stop)) == [2]
+    assert stopped_after(2, asking(1, stop), asking(2, "CANCEL_ALL_ORDERS")) == [1, 2]
+    assert stopped_after(3, asking(1, stop), asking(2, "CANCEL_ALL_ORDERS")) == [1, 2]
+    logged = values(warehouse.read("emergency_log"), "account_id", "time")
+    assert logged == [(1, at(0)), (1, at(2 * DAY)), (2, at(DAY)), (2, at(2 * DAY))]
+
+
+def test_later_deliveries_bring_new_orders_and_fills_but_revive_nothing(warehouse_with, deliver):
+    def order(order_id, account_id, ticker="A", status="PENDING"):
+        return {"order_id": order_id, "account_id": account_id, "ticker": ticker, "status": status}
+
+    settings = [asking(1, "CANCEL_ALL_ORDERS"), account(2, excluded_tickers=["X"])]
+    warehouse = warehouse_with(manual_orders=[], account_settings=settings)
+    first = [order(1, 1), order(2, 2, "X"), order(3, 1)]
+    for day, rows in enumerate([first, [*first[:2], order(3, 1, status="FILLED"), order(4, 1), order(5, 2, "X")]]):
+        deliver(Path(warehouse["manual_orders"].delivered), "manual_orders", rows)
+        emergencies.handle_emergencies(warehouse, at(day * DAY))
+        trading.screen_manual_orders(warehouse)
+    statuses = [status for _, status in values(warehouse.read("manual_orders"), "order_id", "status")]
+    assert statuses == ["CANCELED", "REJECTED", "FILLED", "PENDING", "REJECTED"]
+    assert values(warehouse.read("orders_to_submit"), "order_id") == [4]
+
+
+def test_an_emergency_close_supersedes_a_pending_expiry(warehouse_with):
+    warehouse = warehouse_with(
+        account_settings=[asking(1, "CLOSE_ALL_POSITIONS"), account(2)],
+        position_history=[(account_id, at(0), "A", "long", 10) for account_id in (1, 2)],
+        trades=[trade(account_id, -DAY, "buy", 10.0, 1.0, account_id=account_id) for account_id in (1, 2)],
+    )
+    for minutes in (0, 5):
+        trading.close_expired_positions(warehouse, at(minutes))
+        log = emergencies.handle_emergencies(warehouse, at(minutes))
+    assert values(log, "order_count") == [1]
+    assert values(warehouse.read("orders"), "account_id", "status", "reason", "qty") == [
+        (1, "PENDING", "emergency_close", 10),
+        (1, "SUPERSEDED", "max_hold_time", 10),
+        (2, "PENDING", "max_hold_time", 10),
+    ]
+
+
 def test_the_trimmed_log_is_longer_than_the_recent_trades(warehouse_with):
     warehouse = warehouse_with(trades=[trade(index, index // 2, "buy", 1.0, None) for index in range(6)] * 2)
     recent = reports.publish_recent_trades(warehouse, at(1), shown=2, kept=3)

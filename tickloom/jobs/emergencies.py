@@ -2,6 +2,9 @@
 
 Every order that a request issues or cancels carries the request's id. A run that resumes finds those orders, so it
 repeats none of them and logs their true number. The log entry is written last and marks the request as handled.
+
+Settings and manual orders are read afresh from their deliveries by every run. Stops and cancellations are kept apart
+as amendments, so they hide no request or order that is delivered later.
 """
 
 from collections.abc import Sequence
@@ -26,9 +29,10 @@ _REQUEST = ["account_id", "request_id"]
 def handle_emergencies(warehouse: Warehouse, as_of: datetime, actions: Sequence[str] | None = None) -> DataFrame:
     """Stop, cancel or close for every confirmed request, or only those for some ``actions``. Returns the whole log.
 
-    A request stays in the settings after it is handled, so an identical document counts as the same request.
+    A document counts as one request for as long as it stands. Once a run has seen it cleared or replaced, the same
+    text is a new request. A stop holds until a run finds the account without any confirmed request.
     """
-    log, requests = warehouse["emergency_log"], orders.emergency_requests(warehouse.read("account_settings"))
+    log, requests = warehouse["emergency_log"], _note_requests(warehouse)
     if actions is not None:
         requests = requests.where(F.col("action").isin(*actions))
     requests = materialize(requests.join(log.read(), _REQUEST, "left_anti"))
@@ -57,24 +61,37 @@ def emergency_cancel(warehouse: Warehouse, as_of: datetime) -> DataFrame:
 def emergency_liquidate(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     """Close every holding of the accounts that confirmed it. Returns the orders of their current requests."""
     handle_emergencies(warehouse, as_of, [orders.CLOSE_ALL])
-    requests = orders.emergency_requests(warehouse.read("account_settings"))
-    return warehouse.read("orders").join(requests, _REQUEST, "left_semi")
+    return warehouse.read("orders").join(warehouse.read("standing_requests"), _REQUEST, "left_semi")
+
+
+def _note_requests(warehouse: Warehouse) -> DataFrame:
+    """Publish the requests that stand now with their ids, and lift the stops of the accounts that have none."""
+    settings, standing = warehouse["account_settings"], warehouse["standing_requests"]
+    asked = orders.emergency_requests(settings.read())
+    requests = standing.publish(orders.with_request_ids(asked, standing.read(), warehouse.read("emergency_log")))
+    if settings.amendments.exists():
+        settings.amendments.publish(settings.amendments.read().join(requests, "account_id", "left_semi"))
+    return requests
 
 
 def _stop(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> None:
-    table = warehouse["account_settings"]
-    table.publish(orders.stop_trading(table.read(), requests))
+    stops = requests.selectExpr("account_id", "false AS enabled", "true AS emergency_stop")
+    warehouse["account_settings"].amendments.upsert(stops)
 
 
 def _cancel(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> None:
     table = warehouse["manual_orders"]
-    table.publish(orders.cancel_open_orders(table.read(), requests, as_of))
+    table.amendments.upsert(orders.cancel_open_orders(table.read(), requests, as_of).where("request_id IS NOT NULL"))
 
 
 def _close(warehouse: Warehouse, requests: DataFrame, as_of: datetime) -> None:
+    """Earlier closing orders are superseded first, so that no stop leaves two of them pending for one holding."""
     table, bars = warehouse["orders"], pricing_bars(warehouse, {as_utc(as_of).date()})
     closing = orders.liquidation_orders(holdings(warehouse.read("position_history"), as_of), requests, bars, as_of)
-    table.append(closing.join(table.read(), [*_REQUEST, "ticker"], "left_anti"))
+    if table.exists():
+        closing = materialize(closing.join(table.read(), [*_REQUEST, "ticker"], "left_anti"))
+        table.upsert(orders.superseded_orders(table.read(), closing))
+    table.upsert(closing)
 
 
 _HANDLERS = {orders.STOP_ALL: _stop, orders.CANCEL_ALL: _cancel, orders.CLOSE_ALL: _close}

@@ -58,20 +58,28 @@ def as_pending(rows: DataFrame, reason: str) -> DataFrame:
 
 
 def emergency_requests(settings: DataFrame) -> DataFrame:
-    """Each account's confirmed ``action``, known or not, and its ``reason``. ``request_id`` identifies the document."""
+    """Each account's confirmed ``action``, known or not, and its ``reason``. ``document`` is a digest of its text."""
     confirmed = json.with_document(settings, "emergency_action").where(json.is_true("members.confirmed"))
     return confirmed.select(
         "account_id",
-        F.sha2("emergency_action", 256).alias("request_id"),
+        F.sha2("emergency_action", 256).alias("document"),
         json.string("members.action").alias("action"),
         F.coalesce(json.string("members.reason"), F.lit(NO_REASON)).alias("reason"),
     )
 
 
-def stop_trading(settings: DataFrame, requests: DataFrame) -> DataFrame:
-    """All settings, with trading disabled and the emergency stop set for the accounts of ``requests``."""
-    marked = settings.join(requests.selectExpr("account_id", "true AS asked"), "account_id", "left")
-    return _update(marked, F.col("asked"), {"enabled": F.lit(False), "emergency_stop": F.lit(True)}).drop("asked")
+def with_request_ids(requests: DataFrame, standing: DataFrame, log: DataFrame) -> DataFrame:
+    """Add ``request_id`` to `emergency_requests`: that of the same document if it was ``standing`` when last seen.
+
+    Any other request is new, even if its text is not. Its id also derives from the account's entries in the ``log``.
+    """
+    logged = log.groupBy("account_id").agg(F.expr("count(*) AS logged"))
+    return (
+        requests.join(standing.select("account_id", "document", "request_id"), ["account_id", "document"], "left")
+        .join(logged, "account_id", "left")
+        .withColumn("request_id", F.expr("coalesce(request_id, concat(document, '-', coalesce(logged, 0)))"))
+        .drop("logged")
+    )
 
 
 def cancel_open_orders(orders: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
@@ -124,6 +132,12 @@ def without_closing_order(expired: DataFrame, issued: DataFrame) -> DataFrame:
     return expired.join(newest, keys, "left").where("(last_closing >= entry_time) IS NOT TRUE").drop("last_closing")
 
 
+def superseded_orders(issued: DataFrame, closing: DataFrame) -> DataFrame:
+    """The pending closing orders for the holdings that ``closing`` closes too, which together would overshoot."""
+    pending = issued.where((F.col("status") == "PENDING") & F.col("reason").isin(MAX_HOLD_TIME, EMERGENCY_CLOSE))
+    return pending.join(closing, ["account_id", "ticker"], "left_semi").withColumn("status", F.lit("SUPERSEDED"))
+
+
 def closed_order_history(order_records: DataFrame, limit: int = 50, ticker: str | None = None) -> DataFrame:
     """Each account's newest closed broker orders in their last reported version, optionally for one ticker."""
     final = last_per_key(order_records, ["account_id", "broker_order_id"], ["poll_time", "payload_id", "position"])
