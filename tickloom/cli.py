@@ -9,6 +9,7 @@ from datetime import date
 from tickloom.functions.times import as_utc
 from tickloom.jobs import (
     advice,
+    audits,
     broker,
     charts,
     emergencies,
@@ -45,6 +46,8 @@ JOBS = (
     history.load_history,
     history.backfill_history,
     history.scan_for_backfill,
+    audits.audit_bars,
+    audits.downgrade_sources,
     broker.sync_positions,
     broker.sync_accounts,
     advice.ingest_advice,
@@ -74,6 +77,7 @@ JOBS = (
     trading.auto_trade,
     trading.backtest_auto_trades,
     trading.close_expired_positions,
+    trading.propose_rebalancing,
     trading.screen_manual_orders,
     emergencies.handle_emergencies,
     emergencies.emergency_cancel,
@@ -93,6 +97,7 @@ JOBS = (
     market_streams.stream_latest_quotes,
     forecast_streams.stream_forecasts,
     forecast_streams.stream_settlements,
+    forecast_streams.read_pending,
     forecast_streams.stream_forecast_quality,
     forecast_streams.stream_retrain_requests,
     trading_streams.stream_orders,
@@ -108,7 +113,12 @@ OPTIONS = {
         ("source", "model_location", *(f"{rows}_folder" for rows in ("bar", "payload", "forecast", "signal", "trade"))),
         {"metavar": "FOLDER"},
     ),
-    **dict.fromkeys(("stop_loss", "take_profit"), {"type": float, "metavar": "FRACTION"}),
+    **dict.fromkeys(
+        ("stop_loss", "take_profit", "threshold", "share", "max_weight", "drift", "min_score"),
+        {"type": float, "metavar": "FRACTION"},
+    ),
+    "cash_reserve": {"type": float, "metavar": "AMOUNT"},
+    "positions": {"type": int},
     "cause": {},
     "feeds": {"nargs": "+", "choices": FEEDS},
     "holidays": {"nargs": "*", "type": date.fromisoformat, "metavar": "DATE"},

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tickloom.functions.times import instant, midnight
 from tickloom.jobs.prices import pricing_bars
 from tickloom.operators import backtest, orders, risk
+from tickloom.operators.equity import latest_cash
 from tickloom.operators.market_hours import Holidays
 from tickloom.operators.portfolio import holdings
+from tickloom.operators.rebalancing import Targets, rebalancing_orders
 from tickloom.session import concurrently, materialize
 from tickloom.sources.warehouse import Warehouse
 
@@ -69,10 +71,33 @@ def close_expired_positions(warehouse: Warehouse, as_of: datetime) -> DataFrame:
     return closing
 
 
+def propose_rebalancing(
+    warehouse: Warehouse,
+    as_of: datetime,
+    max_weight: float = Targets.max_weight,
+    drift: float = Targets.drift,
+    positions: int = Targets.positions,
+    min_score: float = Targets.min_score,
+    cash_reserve: float = Targets.cash_reserve,
+) -> DataFrame:
+    """Publish proposals that trim oversized holdings and fill vacant positions. No holding or order changes."""
+    proposals = rebalancing_orders(
+        warehouse.read("account_settings"),
+        holdings(warehouse["position_history"].read(end=as_of), as_of),
+        latest_cash(warehouse["equity_points"].read(end=as_of), as_of),
+        warehouse["bars"].read(end=as_of),
+        warehouse["signals"].read(end=as_of),
+        as_of,
+        Targets(max_weight, drift, positions, min_score, cash_reserve),
+    )
+    return warehouse["rebalancing_orders"].publish(proposals)
+
+
 def screen_manual_orders(warehouse: Warehouse) -> DataFrame:
     """Reject pending manual orders for excluded tickers, and publish the others for submission."""
     table = warehouse["manual_orders"]
-    screened = table.publish(orders.screen_orders(table.read(), warehouse.read("account_settings")))
-    screened = screened.withColumn("to_submit", F.expr("status <=> 'PENDING'"))
+    screened = orders.screen_orders(table.read(), warehouse.read("account_settings"))
+    screened = materialize(screened.withColumn("to_submit", F.expr("status <=> 'PENDING'")))
+    table.amendments.upsert(screened.where("rejection_reason IS NOT NULL"))
     warehouse["orders_to_submit"].publish(screened.where("to_submit"))
     return screened

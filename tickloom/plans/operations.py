@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.jobs import storage
+from tickloom.jobs import audits, storage
 from tickloom.jobs.trading_day import run_trading_day
 from tickloom.plans.defaults import AS_OF, HOLIDAYS, fresh_warehouse
 from tickloom.session import scratch_folder
@@ -29,3 +29,13 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age of the newest data for every ticker and account."""
     return storage.data_freshness(fresh_warehouse(spark, data_dir), AS_OF)
+
+
+def bar_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ticker and exchange date: its faulty bars, and the quarter hours of trading without a sound one."""
+    return audits.audit_bars(fresh_warehouse(spark, data_dir), HOLIDAYS)
+
+
+def source_downgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poll's price without the sources that strayed from the consensus too often in the day before it."""
+    return audits.downgrade_sources(fresh_warehouse(spark, data_dir))

@@ -36,6 +36,11 @@ def close_expired_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return trading.close_expired_positions(fresh_warehouse(spark, data_dir), AS_OF)
 
 
+def portfolio_rebalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that would trim each account's oversized holdings and fill it up to five from recommendations."""
+    return trading.propose_rebalancing(fresh_warehouse(spark, data_dir), AS_OF)
+
+
 def manual_order_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """All manual orders after pending ones for excluded tickers were rejected."""
     screened = trading.screen_manual_orders(fresh_warehouse(spark, data_dir))
