@@ -1,5 +1,9 @@
 """The ready-made corpus queries against SQL. The awkward rows and their credentials are made up for the tests."""
 
+import os
+import subprocess
+import sys
+
 import duckdb
 import pyarrow as pa
 import pytest
@@ -58,3 +62,16 @@ def test_stated_columns_equal_their_sql(spark, folder, query, sql):
             connection.sql(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         expected = pa.table(connection.sql(sql))
     assert_same_rows(query(spark, folder).toArrow().select(expected.column_names), expected)
+
+
+def test_workers_need_no_copy_of_the_package(pytestconfig, data_root, tmp_path):
+    script = f"""
+import sys
+sys.path.append({str(pytestconfig.rootpath)!r})
+from tickloom.llm import queries
+from tickloom.session import build_session
+spark = build_session("local[2]", {{"spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1"}})
+for query in (queries.embedding_duplicates, queries.benchmark_matches, queries.top_collocations):
+    assert query(spark, {os.path.abspath(data_root)!r} + "/sf0.001").collect()
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)

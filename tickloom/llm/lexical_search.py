@@ -86,7 +86,8 @@ def search(
     blocks = [row.block for row in numbered.select("block").distinct().collect()] if n_docs else []
     for block in blocks:
         texts = numbered.where(F.col("block") == block).select("query", "text").toArrow()
-        shared = spark.sparkContext.broadcast(_weighted(index, texts, n_docs, n_terms))
+        # Broadcasts carry no code, so the block travels as a plain tuple.
+        shared = spark.sparkContext.broadcast(tuple(_weighted(index, texts, n_docs, n_terms)))
         hits = index.mapInArrow(partial(_best_of_task, shared=shared, ranking=ranking), _HITS)
         order = F.desc("score"), F.asc_nulls_last("doc_id")
         first_per_group(hits, "query", order, ranking.top).write.mode("append").parquet(folder)
@@ -173,7 +174,7 @@ def _document_counts(index: DataFrame, terms: pa.Array) -> np.ndarray:
 
 def _best_of_task(batches: Iterator[pa.RecordBatch], shared: Broadcast, ranking: Ranking) -> Iterator[pa.RecordBatch]:
     """Each query's best documents in some segments, held as sorted rows of (-score, id is null, id)."""
-    block = shared.value
+    block = QueryBlock(*shared.value)
     probes = signatures.term_probes(block.terms)
     best = dict.fromkeys(block.queries, np.empty((0, 3), np.int64))
     for row in (row for batch in batches for row in batch.to_struct_array()):
