@@ -121,7 +121,7 @@ def _compact(table: DatedTable, first_warm: date, cluster_by: Sequence[str]) ->
     days = sorted(day for day in Changes(table, "compaction").written_dates if day < first_warm)
     if not days:
         return
-    order = ["date", *cluster_by, F.desc(table.time_column)]
+    order = ["date", *cluster_by, F.expr(table.time_column).desc()]
     with backups.temporary_child() as backup:
         backup.write(table.read_written(days))
         rows = table.spark.read.schema(table.schema).parquet(backup.path)

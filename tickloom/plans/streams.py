@@ -35,7 +35,7 @@ def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     context = training.load_context(history)
     training.train_pooled_models(history, AS_OF, model_location=live.root, context=context)
     replay(partial(forecasts.stream_forecasts, context=context), live, data_dir, ["bars"])
-    return live.read("current_forecasts").drop("change_pct", "model_version")
+    return live.read("live_forecasts").drop("change_pct", "model_version")
 
 
 def stream_settlements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,8 @@ _MODELS = """ticker string, horizon int, model_version string, features array<st
 _METRICS = "row_count bigint, baseline_mae double, mae double, mape double"
 _SETTLEMENTS = """forecast_id bigint, time timestamp, ticker string, horizon int, due_time timestamp,
     model_version string, predicted double, actual double, deviation double, drift boolean"""
+_CURRENT_FORECASTS = """ticker string, horizon int, time timestamp, eta timestamp, current_price double,
+    predicted_price double, change_pct double, model_version string"""
 _QUALITY = "horizon int, forecast_count bigint, mae double, mape double, rmse double"
 _SOURCE_DRIFT = "poll_time timestamp, source string, compared bigint, strayed bigint"
 _BARS = f"{INPUTS['bars']}, payload_id bigint"
@@ -52,6 +54,8 @@ _MANUAL_ORDERS = f"""{INPUTS["manual_orders"]}, rejection_reason string, cancele
 _EMERGENCIES = """time timestamp, account_id bigint, request_id string, action string, reason string, status string,
     order_count bigint"""
 _AUTOMATIC_ORDER = "account_id bigint, run_time timestamp, ticker string, side string, qty int"
+# A log of current state files all rows under one date, so that compaction sees every revision of a key.
+_UNDATED = "timestamp_seconds(0)"
 
 TableFactory = Callable[..., Table]
 
@@ -208,11 +212,9 @@ TABLES: dict[str, TableFactory] = {
     "test_metrics": _snapshot(f"test_date date, horizon int, {_METRICS}"),
     "retrain_requests": _dated("time timestamp, cause string, drift_count bigint", "time", "cause"),
     # Forecasts.
-    "current_forecasts": _snapshot(
-        """ticker string, horizon int, time timestamp, eta timestamp, current_price double, predicted_price double,
-        change_pct double, model_version string"""
-    ),
+    "current_forecasts": _snapshot(_CURRENT_FORECASTS),
     "pending_forecasts": _snapshot(INPUTS["forecasts"], "forecast_id"),
+    "distant_forecasts": _dated(INPUTS["forecasts"], "forecast_id"),
     "upgraded_forecasts": _dated(
         """forecast_id bigint, ticker string, time timestamp, horizon int, predicted_price double, eta timestamp,
         upgraded boolean, current_price double, model_version string""",
@@ -287,7 +289,8 @@ TABLES: dict[str, TableFactory] = {
     "live_candles_15min": _change_log(_CANDLES, "ticker", "bucket", by="bucket"),
     "live_candles_1hour": _change_log(_CANDLES, "ticker", "bucket", by="bucket"),
     "live_candles_1day": _change_log(_CANDLES, "ticker", "bucket", by="bucket"),
-    "live_bar_tails": _snapshot(INPUTS["bars"]),
+    "stored_bar_tails": _snapshot(INPUTS["bars"]),
+    "live_forecasts": _change_log(_CURRENT_FORECASTS, "ticker", "horizon", by=_UNDATED),
     "settlement_day_ends": _dated(_BARS, "ticker", "time"),
     "quality_day_ends": _dated(_BARS, "ticker", "time"),
     "order_day_ends": _dated(_BARS, "ticker", "time"),

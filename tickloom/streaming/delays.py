@@ -20,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.functions.times import MINUTE, as_utc, micros
 from tickloom.sources.files import Folder
+from tickloom.streaming.packing import packed_row, unpacked
 from tickloom.streaming.runner import clock, heartbeat
 
 SLOT = 15 * MINUTE
@@ -27,8 +28,6 @@ SLOT = 15 * MINUTE
 GROUPS_PER_PARTITION = 4
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-# Rows wait as JSON, since pandas would turn null doubles into NaN and round integers beside nulls.
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 def hold_until(stream: DataFrame, release: Column, as_of: datetime | None = None) -> DataFrame:
@@ -39,9 +38,7 @@ def hold_until(stream: DataFrame, release: Column, as_of: datetime | None = None
     """
     spark, now = stream.sparkSession, clock(as_of)
     groups = GROUPS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    early = stream.where(release > now).select(
-        F.unix_micros(release).alias("release"), F.to_json(F.struct("*"), _EXACT_JSON).alias("row")
-    )
+    early = stream.where(release > now).select(F.unix_micros(release).alias("release"), packed_row())
     early = early.selectExpr("*", f"release div {micros(SLOT)} AS slot", f"pmod(xxhash64(row), {groups}) AS part")
     # A timer fires once the watermark is past it, so the beats run one millisecond ahead.
     beats = heartbeat(spark).select(F.timestamp_millis(F.unix_millis(now) + 1).alias("clock"))
@@ -57,7 +54,7 @@ def hold_until(stream: DataFrame, release: Column, as_of: datetime | None = None
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
-    released = _unpacked(released, stream.schema, F.timestamp_micros("now").alias("released_at"))
+    released = unpacked(released, stream.schema, F.timestamp_micros("now").alias("released_at"))
     return stream.where(release <= now).withColumn("released_at", now).unionByName(released)
 
 
@@ -66,11 +63,7 @@ def waiting_rows(spark: SparkSession, progress: str, schema: StructType | str) -
     if not any(name.isdigit() for name in Folder(spark, f"{progress}/commits").names()):
         return spark.createDataFrame([], schema)
     state = spark.read.format("statestore").load(progress)
-    return _unpacked(state.select(F.explode("value.groupState.rows").alias("row")), schema)
-
-
-def _unpacked(rows: DataFrame, schema: StructType | str, *others: Column) -> DataFrame:
-    return rows.withColumn("row", F.from_json("row", schema, _EXACT_JSON)).select("row.*", *others)
+    return unpacked(state.select(F.explode("value.groupState.rows").alias("row")), schema)
 
 
 def _release_due(

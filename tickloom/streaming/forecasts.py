@@ -12,7 +12,7 @@ from tickloom.jobs.prices import refreshed_pricing_bars
 from tickloom.jobs.training import load_context
 from tickloom.operators import settlement
 from tickloom.operators.debounce import RETRAIN_GAP, debounce
-from tickloom.operators.features import scoring_tails
+from tickloom.operators.features import HORIZONS, MIN_SCORING_BARS, scoring_tails
 from tickloom.operators.ranking import earliest, last_per_key
 from tickloom.operators.signals import MODEL_FEEDS
 from tickloom.session import concurrently, materialize
@@ -21,6 +21,7 @@ from tickloom.sources.tables import ChangeLog
 from tickloom.sources.warehouse import Warehouse
 from tickloom.streaming.delays import hold_until, waiting_rows
 from tickloom.streaming.runner import Pace, arrivals, progress_path, start, wait
+from tickloom.streaming.tails import running_tails
 
 _SETTLEMENT_STREAM = "due_settlements"
 
@@ -28,25 +29,27 @@ _SETTLEMENT_STREAM = "due_settlements"
 def stream_forecasts(
     warehouse: Warehouse, bar_folder: str, kind: str = "pooled", context: DataFrame | None = None, pace: Pace = Pace()
 ) -> None:
-    """Rescore the tickers of each batch of bars with the published models, and replace their current forecasts.
+    """Rescore the tickers of each batch of bars with the published models, and upsert their ``live_forecasts``.
 
-    Only each ticker's newest few bars are carried from batch to batch.
+    Each ticker's newest few bars live in the stream's state. Those that were stored before the stream first started
+    are set aside once. A batch writes the rows of its own tickers only.
     """
     context = load_context(warehouse) if context is None else context
-    tails, current = warehouse["live_bar_tails"], warehouse["current_forecasts"]
+    stored, current = warehouse["stored_bar_tails"], warehouse["live_forecasts"]
+    if not stored.exists():
+        stored.publish(scoring_tails(warehouse.read("bars")))
 
     def rescore(batch: DataFrame) -> None:
-        known = tails.read() if tails.exists() else scoring_tails(warehouse.read("bars"))
-        arrived = tails.conform(scoring_tails(batch), "false AS stored")
-        merged = tails.conform(known, "true AS stored").unionByName(arrived)
-        newest = tails.publish(scoring_tails(last_per_key(merged, ["ticker", "time"], ["stored"])))
-        tickers = batch.selectExpr("ticker").distinct()
-        theirs = newest.join(tickers, "ticker", "left_semi")
-        since = earliest(theirs.groupBy("ticker").agg(F.expr("max(time) AS time")))
-        made = predict(warehouse, theirs, context, None, kind, since)
-        current.publish(made.unionByName(current.read().join(tickers, "ticker", "left_anti")))
-
-    wait(start(warehouse, "forecasts", arrivals(warehouse, "bars", bar_folder, pace), rescore, pace))
+        streamed = materialize(stored.conform(batch, "false AS stored"))
+        tickers = streamed.selectExpr("ticker").distinct()
+        known = stored.conform(stored.read().join(tickers, "ticker", "left_semi"), "true AS stored")
+        tails = materialize(last_per_key(known.unionByName(streamed), ["ticker", "time"], ["stored"]))
+        since = earliest(tails.groupBy("ticker").agg(F.expr("max(time) AS time")))
+        made = predict(warehouse, tails, context.join(tickers, "ticker", "left_semi"), None, kind, since)
+        current.replace(tickers.withColumn("horizon", F.expr(f"explode(array{HORIZONS})")), made)
+
+    touched = running_tails(arrivals(warehouse, "bars", bar_folder, pace), MIN_SCORING_BARS)
+    wait(start(warehouse, "bar_tails", touched, rescore, pace))
 
 
 def stream_settlements(
