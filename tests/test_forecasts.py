@@ -1,5 +1,7 @@
 """Settling, measuring, labelling, migrating and exporting forecasts."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.rows import DAY, as_arrow, at, bar, forecast, signal, stopped_at, values
@@ -57,6 +59,22 @@ def test_a_stopped_settlement_settles_nothing_twice_and_keeps_its_request(wareho
     assert warehouse.read("pending_forecasts").isEmpty()
 
 
+def test_repeated_settlements_and_reports_leave_finished_dates_unread(warehouse_with, frame):
+    warehouse = warehouse_with(bars=[bar(-20 * DAY, 100.0)])
+    history = warehouse["forecasts"]
+    distant = [forecast(2, -8 * DAY, 102.0, eta="2024-03-12T15:30:00"), forecast(3, -8 * DAY, 104.0, eta="soon")]
+    history.append(frame("forecasts", [forecast(1, -9 * DAY, 101.0), *distant, forecast(4, -DAY, 108.0)]))
+    for _ in range(2):
+        forecasting.settle_forecasts(warehouse, at(-3 * DAY))
+        forecasting.publish_forecast_quality(warehouse, at(-3 * DAY))
+    # The oldest file is corrupted on purpose, so that reading it again would fail.
+    oldest = min(Path(history.path).glob("date=*/*.parquet"))
+    oldest.write_bytes(bytes(oldest.stat().st_size))
+    history.append(frame("forecasts", [forecast(5, -7 * DAY, 116.0, eta="late")]))
+    assert values(forecasting.settle_forecasts(warehouse, at(60)), "state") == ["settled"] * 5
+    assert values(forecasting.publish_forecast_quality(warehouse, at(60)), "forecast_count", "mae") == [(4, 7.5)]
+
+
 def test_the_strongest_horizon_makes_the_signal(frame):
     rows = [forecast(1, 0, 101.0, horizon=15), forecast(2, 0, 104.0, horizon=30), forecast(3, 0, 1.0)]
     rows += [forecast(4, 0, 94.0), forecast(5, -15, 500.0), forecast(6, 0, 103.0, "B"), forecast(7, 0, 1.0, "C")]

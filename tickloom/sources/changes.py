@@ -23,7 +23,7 @@ class Changes:
         self._table = table
         self._records = progress_folder(table, job)
         self._stamps = {day: f"{day}-{Folder(table.spark, table.date_path(day)).stamp()}" for day in table.dates()}
-        self._delivery = table.delivered and f"delivered-{Folder(table.spark, table.delivered).stamp()}"
+        self._delivery = table.delivered and f"delivered-{Folder(table.spark, table.delivered).delivery_stamp()}"
         recorded = set(self._records.names())
         self.written_dates = {day for day, stamp in self._stamps.items() if stamp not in recorded}
         self.new_delivery = self._delivery is not None and self._delivery not in recorded

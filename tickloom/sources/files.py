@@ -47,6 +47,10 @@ class Folder:
         summary = self._system.getContentSummary(self._location)
         return f"{summary.getFileCount()}-{summary.getLength()}"
 
+    def delivery_stamp(self) -> str:
+        """`stamp` with the time of the last change, since a delivery may be replaced by one of the same size."""
+        return f"{self.stamp()}-{self._system.getFileStatus(self._location).getModificationTime()}"
+
     def qualified_path(self) -> str:
         """The path as Spark reports it, with scheme and authority."""
         return self._system.makeQualified(self._location).toString()

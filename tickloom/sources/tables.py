@@ -83,7 +83,7 @@ class Snapshot(Table):
     def stamp(self) -> str:
         """A text that changes whenever the table's content does."""
         path = self.current_path() or self.delivered
-        return "empty" if path is None else f"{path.rpartition('/')[2]}-{Folder(self.spark, path).stamp()}"
+        return "empty" if path is None else f"{path.rpartition('/')[2]}-{Folder(self.spark, path).delivery_stamp()}"
 
     def read(self) -> DataFrame:
         path = self.current_path()
