@@ -5,7 +5,7 @@ from datetime import date
 
 import pytest
 
-from tests.rows import DAY, at, bar, forecast, payload, signal, trade, values
+from tests.rows import DAY, at, bar, forecast, history, payload, signal, trade, values
 from tickloom.operators.features import BAR_FEATURES
 from tickloom.plans import accounts, forecasting, ingestion, learning, market, operations, trading
 from tickloom.sources.catalog import INPUTS
@@ -330,6 +330,49 @@ def test_table_stats(report):
     assert {*expected, ("signals", 0, 0, None, None, 1)} < set(contents)
 
 
+def test_daily_context(report):
+    # Twenty days that close at 1 to 20, then the day of the later bars, whose own close must not reach them.
+    closes = [*range(1, 21), 999]
+    days = [{"trade_date": at((n - 20) * DAY).date(), "close": close, "volume": 7} for n, close in enumerate(closes)]
+    context = report(
+        learning.daily_context,
+        daily_bars=[{**day, "ticker": "A"} for day in days] + [{**days[0], "ticker": "B"}],
+        companies=[(ticker, '{"trailingPE": "12.5", "beta": 1.5}', [{"title": "made up"}] * 7) for ticker in "AC"],
+        bars=[bar(-901, 1.0), bar(-900, 1.0), bar(0, 1.0, "B"), bar(0, 1.0, "C")],
+    )
+    columns = "ticker", "day(context_date)", "sma_20", "bb_upper", "rsi", "volume_ratio", "pe_ratio", "news_count"
+    assert values(context, *columns) == about(
+        ("A", 10, None, None, 100, None, 12.5, 5),
+        ("A", 11, 10.5, 10.5 + 2 * math.sqrt(35), 100, 1, 12.5, 5),
+        ("B", 21, None, None, None, None, None, 0),
+        ("C", *[None] * 7),
+    )
+
+
+def test_history_load(report):
+    offers = [history(1, {0: 1, 1: 1, 2: 1}, "listfeed"), history(3, {1: 3, 3: 3}), history(2, {1: 2})]
+    offers += [history(4, {-40 * DAY: 4}, ticker="B"), history(5, {0: 5}, "listfeed", "B")]
+    offers += [history(6, {0: 6}, "keyedfeed", "C")]
+    loaded = report(ingestion.history_load, payloads=offers, bars=[bar(3, 9.0)])
+    assert values(loaded, "ticker", "time", "source", "close", "inserted") == [
+        ("A", at(1), "flatfeed", 2, True),
+        ("A", at(3), "flatfeed", 3, False),
+        ("B", at(0), "listfeed", 5, True),
+    ]
+
+
+def test_history_source_report(report):
+    offers = [history(1, {0: 1, 1: 1, 2: 1}, "listfeed"), history(2, {1: 2})]
+    offers += [payload(3, "history", "flatfeed", "", "B")]
+    found = report(ingestion.history_source_report, payloads=offers, bars=[bar(0, 9.0)])
+    assert values(found, "ticker", "source", "status", "offered", "inserted") == [
+        ("A", "flatfeed", "ok", 1, 1),
+        ("A", "listfeed", "ok", 3, 1),
+        ("B", "*", "failed_all", 0, 0),
+        ("B", "flatfeed", "parse_error", 0, 0),
+    ]
+
+
 def test_recent_fetch_log(report):
     quotes = [payload(index, "quote", "flatfeed", {"c": 1}, minutes=index - 500) for index in range(405)]
     log = report(
