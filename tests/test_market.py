@@ -12,7 +12,7 @@ from tickloom.functions.times import as_utc
 from tickloom.jobs import charts, rollups
 from tickloom.jobs import prices as price_jobs
 from tickloom.operators import backfill, prices
-from tickloom.operators.candles import candles, chart_candles, merge_candles
+from tickloom.operators.candles import candles, chart_candles, chartable_bars, merge_candles
 from tickloom.operators.indicators import daily_indicators
 from tickloom.operators.market_hours import with_market_status
 
@@ -38,6 +38,15 @@ def test_charts_clamp_their_limit_and_number_oldest_first(frame, limit, shown):
     assert found == [(place, at(minutes)) for place, minutes in enumerate(shown, 1)]
 
 
+def test_a_long_history_is_trimmed_before_its_candles_are_made(warehouse_with, frame):
+    warehouse, timeframes = warehouse_with(), ["5min", "1hour"]
+    bars = frame("bars", [bar(-10 * step, float(step)) for step in range(500)] + [bar(-9 * DAY, 1.0, "STOPPED")])
+    warehouse["bars"].append(bars)
+    assert values(chartable_bars(bars, timeframes, 3).groupBy("ticker").count()) == [("A", 13), ("STOPPED", 1)]
+    charted = charts.last_candles(warehouse, at(0), timeframes=timeframes, limit=3)
+    assert values(charted) == values(chart_candles(bars, timeframes, 3))
+
+
 @pytest.mark.parametrize("timeframes", [[], ["15min", "2min"]])
 def test_charts_reject_bad_timeframes(warehouse_with, timeframes):
     with pytest.raises(ValueError):

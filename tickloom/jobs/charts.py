@@ -11,9 +11,18 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import as_utc, between, date_range
+from tickloom.functions.times import DAY, as_utc, between, date_range
 from tickloom.operators.candle_sql import register_ohlcv
-from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, TIMEFRAMES, candles, chart_candles, width
+from tickloom.operators.candles import (
+    MAX_CHART_CANDLES,
+    OHLCV,
+    STORED_TIMEFRAMES,
+    TIMEFRAMES,
+    candles,
+    chart_candles,
+    chartable_bars,
+    width,
+)
 from tickloom.operators.ranking import top_per_key
 from tickloom.sources.warehouse import Warehouse
 
@@ -34,11 +43,16 @@ def last_candles(
     served_by = defaultdict(list)
     for timeframe in timeframes:
         served_by[next((name for name in stored if not width(timeframe) % width(name)), None)].append(timeframe)
-    parts = (
-        chart_candles(only_tickers(_history(warehouse, as_of, source), tickers), names, limit)
-        for source, names in served_by.items()
-    )
-    return reduce(DataFrame.unionByName, parts)
+    stored_span = len(warehouse["bars"].dates()) * DAY
+
+    def chart(source: str | None, names: Sequence[str]) -> DataFrame:
+        rows = only_tickers(_history(warehouse, as_of, source), tickers)
+        # Trimming first pays once the history is much longer than the longest chart.
+        if stored_span > 2 * min(limit, MAX_CHART_CANDLES) * max(map(width, names)):
+            rows = chartable_bars(rows, names, limit)
+        return chart_candles(rows, names, limit)
+
+    return reduce(DataFrame.unionByName, (chart(*item) for item in served_by.items()))
 
 
 def candle_range(

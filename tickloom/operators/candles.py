@@ -24,6 +24,7 @@ TIMEFRAMES = {
 # The timeframes that are kept as tables, finest first.
 STORED_TIMEFRAMES = ("15min", "1hour", "1day")
 MAX_CHART_CANDLES = 1000
+MAX_CUTOFFS = 500_000
 OHLCV = ("open", "high", "low", "close", "volume")
 
 
@@ -106,6 +107,25 @@ def chart_candles(bars: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES)
     )
 
 
+def chartable_bars(bars: DataFrame, timeframes: Sequence[str], limit: int) -> DataFrame:
+    """The bars that `chart_candles` can show, found without shuffling the others. It takes a further, narrow scan.
+
+    The cutoffs of the `MAX_CUTOFFS` tickers that lose most bars are broadcast. Any other ticker just keeps all of its.
+    """
+    bucket = bucket_start("time", max(map(width, timeframes))).alias("bucket")
+    surplus = (
+        bars.groupBy("ticker", bucket)
+        .count()
+        .withColumn("age", F.expr("row_number() OVER (PARTITION BY ticker ORDER BY bucket DESC)"))
+        .where(f"age > {max(limit, 1)}")
+        .groupBy("ticker")
+        .agg(F.expr("max(bucket) AS cutoff"), F.expr("sum(count) AS dropped"))
+    )
+    cutoffs = surplus.orderBy(F.desc("dropped")).limit(MAX_CUTOFFS)
+    marked = bars.join(F.broadcast(cutoffs), "ticker", "left")
+    return marked.where(F.coalesce(bucket > F.col("cutoff"), F.lit(True))).select(bars.columns)
+
+
 def running_candle(bars: DataFrame, timeframe: str = "1hour") -> DataFrame:
     """On every bar, the prices of its bucket's candle as it stood at that moment."""
     rows = bars.withColumns({"bucket": bucket_start("time", width(timeframe)), "open": F.struct("open")})
