@@ -109,7 +109,7 @@ def search_tree(spans: DataFrame, levels: Sequence[DataFrame], outside: Outside,
 def _timeline(watches: DataFrame, closes: DataFrame) -> DataFrame:
     """The watched closes and both ends of every watch, each with the number of closes ``_seen`` so far."""
     watched = watches.groupBy("ticker").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    seen = closes.join(watched, "ticker").where("time > start AND time <= end")
+    seen = closes.join(materialize(watched), "ticker").where("time > start AND time <= end")
     ends = watches.selectExpr("ticker", "explode(array(start, end)) AS time", "_watch", "0L AS _seen")
     stacked = seen.selectExpr("ticker", "time", "close", "1L AS _seen").unionByName(ends, allowMissingColumns=True)
     return running(materialize(stacked), ["ticker"], ["time", "_watch"], {"_seen": "sum"})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, micros
 from tickloom.operators.consensus import QUOTE_SOURCES, source_deviation
+from tickloom.session import materialize
 
 
 @dataclass(frozen=True)
@@ -64,7 +65,7 @@ def trusted_prices(quotes: DataFrame, drift: DataFrame) -> DataFrame:
     verdicts = drift.where("downgraded").groupBy("poll_time").agg(F.collect_set("source").alias("downgraded"))
     return (
         quotes.selectExpr("time AS poll_time", "ticker", "price AS median_price", "deviations")
-        .join(verdicts, "poll_time", "left")
+        .join(materialize(verdicts), "poll_time", "left")
         .withColumn("excluded", F.expr("sort_array(array_intersect(deviations.source, coalesce(downgraded, array())))"))
         .withColumn("kept", F.expr("filter(deviations, reading -> NOT array_contains(excluded, reading.source))"))
         .withColumn("kept", F.sort_array("kept.price"))

@@ -81,7 +81,10 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint, which outlives any executor."""
+    """Compute ``rows`` once into a reliable checkpoint, which outlives any executor.
+
+    It also lets adaptive execution split the hot keys of a join, which it cannot do directly above an aggregate.
+    """
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession))

@@ -159,9 +159,8 @@ def _settle(warehouse: Warehouse, due: DataFrame, ends: str) -> DataFrame:
 
 def _affected(settled: ChangeLog, new_bars: DataFrame) -> DataFrame:
     """The stored settlements that are due at or after a new close of their ticker."""
-    closes = new_bars.where("close IS NOT NULL")
-    first = earliest(closes)
+    firsts = materialize(new_bars.where("close IS NOT NULL").groupBy("ticker").agg(F.expr("min(time) AS first_new")))
+    first = earliest(firsts, "first_new")
     if first is None:
         return settled.empty()
-    firsts = closes.groupBy("ticker").agg(F.expr("min(time) AS first_new"))
     return settled.read(first).join(firsts, "ticker").where("due_time >= first_new")
