@@ -38,6 +38,9 @@ STORY_TEXT = f"Title\n{FIRST}\nShort.\nPart two\n{SECOND}\nThe end."
         f"<div class=content-sidebar-wrap><div>{STORY}</div><div class=sidebar><p>{OTHER}</div></div><p>Imprint",
         f"<form><ul>{MENU}</ul><div>{STORY}</div><div id=user-comments><p>{OTHER * 9}</div></form>",
         f"<article>{STORY}<div class=social-media>Follow us</div></article><div class=modal><h1>Hi</h1><p>{OTHER * 9}",
+        f"<div id=cookie-law><p>{OTHER}</div><div>{STORY}</div><div id=related-reading><p>{OTHER}</div>",
+        f"<article>{STORY}<div class=legal-notice><p>{OTHER}</div><div><b class=share-count>7</b></div></article>",
+        f"<div>{STORY}</div><div class=blog-sidebar><p>{OTHER * 9}</div>",
         f"<article>{STORY}<h2>3 responses</h2><p>{OTHER}</article>",
         f"<article>{STORY}<h2>Responses</h2><ol><li><p>{OTHER}</ol></article>",
     ],
@@ -78,6 +81,11 @@ def test_prose_outweighs_doubtful_markup(markup, lines):
     assert main_text(f"<article>{markup}</article>").split("\n") == lines
 
 
+def test_a_doubtful_section_of_an_unmarked_story_stays():
+    sections = f"<section id=intro><p>{FIRST}</section><section id=informed-consent><p>{SECOND}</section>"
+    assert main_text(f"<ul>{MENU}</ul><div>{sections}</div>") == f"{FIRST}\n{SECOND}"
+
+
 @pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
 def test_a_wrapped_story_needs_no_headline(wrapper):
     assert main_text(f"<div><h1><a href=/>Site</a></h1></div><{wrapper}><p>{FIRST}<p>{SECOND}") == f"{FIRST}\n{SECOND}"

@@ -34,8 +34,8 @@ _COMMENTS_HEADING = re.compile(
 )
 # The end of a sentence, or a run of letters beyond the Latin scripts: signs of prose in any language.
 _ANY_PROSE = re.compile(r"\w[.!?](?: |$)|[^\W\x00-\u024f]{3}")
-# In the search for the main text, a headline multiplies the weight of the text beside it by this.
-_HEADLINE_WEIGHT = 4
+# In the search for the main text, these multiply a text's weight for its headline and for each suspect around it.
+_HEADLINE_WEIGHT, _SUSPECT_WEIGHT = 4, 0.25
 
 
 class Label(Enum):
@@ -141,9 +141,9 @@ def _classify(block: Block, link_poor: bool, fluent: bool, rules: BlockRules) ->
 def _cleared_suspects(blocks: Sequence[Block], readable: Sequence[bool], prose: Sequence[bool]) -> set[Suspect | None]:
     """The suspects that are no furniture after all, and lie in none; None stands for the text outside all of them.
 
-    They are those around the main text, and those with a doubtful name whose own text is mostly prose. The main text
-    is the weightiest: a headline adds to its weight, and each suspect around it halves that. It can lie in firmly
-    named furniture only with a headline, and only if no headed text stands elsewhere.
+    They are those around the main text, and those within the story that have a doubtful name but mostly prose. The
+    main text is the weightiest. It can lie in firmly named furniture only with a headline, and only if no headed text
+    stands elsewhere.
     """
     headed, total, body, fluent = set(), defaultdict(int), defaultdict(int), defaultdict(int)
     for block, link_poor, is_prose in zip(blocks, readable, prose):
@@ -155,12 +155,16 @@ def _cleared_suspects(blocks: Sequence[Block], readable: Sequence[bool], prose:
             body[block.suspect] += len(block.text)
 
     def weight(place: Suspect | None) -> float:
-        return body[place] * (_HEADLINE_WEIGHT if place in headed else 1) * 0.5 ** (place.level if place else 0)
+        level = place.level if place else 0
+        return body[place] * (_HEADLINE_WEIGHT if place in headed else 1) * _SUSPECT_WEIGHT**level
 
     places = [place for place in body if place is None or place.strongest < Suspicion.FIRM]
     if headed.isdisjoint(places):
         places += [place for place in body if place in headed]
     verdicts, main = {None: True}, max(places, key=weight, default=None)
+    own = [at for at, block in enumerate(blocks) if block.suspect is main and (prose[at] or block.tag == "h1")]
+    in_story = {block.suspect for block in _story_blocks(blocks, own)} - {None}
+    topics = {one for one in in_story if one.suspicion == Suspicion.TOPIC and 2 * fluent[one] >= total[one]}
     while main:
         verdicts[main], main = True, main.parent
     for suspect in list(total):
@@ -169,10 +173,22 @@ def _cleared_suspects(blocks: Sequence[Block], readable: Sequence[bool], prose:
             undecided.append(suspect)
             suspect = suspect.parent
         for one in reversed(undecided):
-            verdicts[one] = verdicts[one.parent] and one.suspicion == Suspicion.TOPIC and 2 * fluent[one] >= total[one]
+            verdicts[one] = verdicts[one.parent] and one in topics
     return {suspect for suspect, is_cleared in verdicts.items() if is_cleared}
 
 
+def _story_blocks(blocks: Sequence[Block], main_text: Sequence[int]) -> list[Block]:
+    """The blocks of marked regions, and those from the start of the main text to the end of its part of the page."""
+    marked = [block for block in blocks if block.region != Region.UNMARKED]
+    if not main_text:
+        return marked
+    gaps, start, end = [block.shared_depth for block in blocks], main_text[0], main_text[-1] + 1
+    depth = min(blocks[start].depth - 1, min(gaps[1:], default=0) + 1, *gaps[start + 1 : end])
+    while end < len(blocks) and gaps[end] >= depth:
+        end += 1
+    return [*marked, *blocks[start:end]]
+
+
 def _in_comment_sections(blocks: Sequence[Block]) -> list[bool]:
     """Whether each block is a heading such as "12 comments", or follows one within the element around that."""
     depth, found = None, []

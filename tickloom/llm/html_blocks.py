@@ -183,7 +183,8 @@ def _child(parent: _Element, tag: str, attributes: str) -> _Element:
     if tag not in _BLOCKS:
         in_link = parent.in_link or (tag == "a" and "href" in attributes.lower())
         place = parent.block_tag, parent.depth, parent.region, parent.suspect, parent.in_header
-        return _Element(tag, *place, in_link, parent.muted or suspicion > Suspicion.TOPIC)
+        tolerated = Suspicion.TOPIC if parent.block_tag == "p" or parent.block_tag in HEADINGS else Suspicion.NONE
+        return _Element(tag, *place, in_link, parent.muted or suspicion > tolerated)
     if tag == "header" and parent.region == Region.UNMARKED:
         suspicion = Suspicion.FIRM
     # A page has one main part, so that mark clears whatever is wrapped around it.
@@ -200,25 +201,30 @@ def _marks(tag: str, attributes: str) -> tuple[Region, Suspicion]:
     if attributes and tag not in ("html", "body"):
         values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         role = values.get("role", tag)
-        # The id of a heading is usually made from its own words.
-        naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
-        names = " ".join(values.get(name, "") for name in naming).split()
+        names = " ".join(values.get(name, "") for name in ("class", "role")).split()
+        # The id of a heading is usually made from its own words, and that of a section often is.
+        by_id = Suspicion.NONE if tag in HEADINGS else _suspicion_of_name(values.get("id", ""), is_title=True)
         if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
             suspicion = Suspicion.FIRM
         elif role != "main":
-            suspicion = max(map(_suspicion_of_name, names), default=Suspicion.NONE)
+            suspicion = max([by_id, *map(_suspicion_of_name, names)])
     return Region.ARTICLE if role == "article" else Region.MAIN if role == "main" else Region.UNMARKED, suspicion
 
 
-def _suspicion_of_name(name: str) -> Suspicion:
-    """A name is firm if it says nothing but furniture, like "related-posts". "related-work" may be a topic."""
-    words = set(map(str.lower, _NAME_WORD.findall(name))) - _FILLER_WORDS
-    telling = words & _FIRM_WORDS | words & _LAYOUT_WORDS | words & _TOPIC_WORDS
+def _suspicion_of_name(name: str, is_title: bool = False) -> Suspicion:
+    """A name is firm if it says nothing but furniture, like "related-posts", while "related-work" may be a topic.
+
+    So is one that ends in such a word, like "legal-notice", unless it may be a title, like "informed-consent".
+    """
+    words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in _FILLER_WORDS]
+    telling = {word for word in words if word in _FIRM_WORDS or word in _LAYOUT_WORDS or word in _TOPIC_WORDS}
     if not telling or _DESCRIPTIVE_NAME.search(name):
         return Suspicion.NONE
-    if telling == words or len(telling) > 1 or telling <= _FIRM_WORDS:
+    if telling.issuperset(words) or len(telling) > 1 or telling <= _FIRM_WORDS:
         return Suspicion.FIRM
-    return Suspicion.LAYOUT if telling <= _LAYOUT_WORDS else Suspicion.TOPIC
+    if telling <= _LAYOUT_WORDS:
+        return Suspicion.LAYOUT
+    return Suspicion.FIRM if words[-1] in telling and not is_title else Suspicion.TOPIC
 
 
 def _unescape(raw: str) -> str:
