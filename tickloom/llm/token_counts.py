@@ -12,10 +12,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from xxhash import xxh3_64_intdigest
 
 from tickloom.llm.bpe import CACHE_PIECE_LENGTH, BoundedCache, Encoder, worker_local
 from tickloom.llm.columns import per_batch, text_or_empty
+from tickloom.llm.word_arrays import word_hashes
 
 
 def count_tokens(docs: DataFrame, vocabulary: Broadcast, table_entries: int = 200_000) -> DataFrame:
@@ -29,11 +29,12 @@ def count_tokens(docs: DataFrame, vocabulary: Broadcast, table_entries: int = 20
     def count(texts: pa.Array) -> np.ndarray:
         rare = worker_local(vocabulary, PieceLengths)
         per_text = [rare.split(text) for text in texts.to_pylist()]
-        pieces = list(chain.from_iterable(per_text))
-        found = look_up(*table.value, _hashes(pieces))
-        missed = np.flatnonzero(found == 0)
-        found[missed] = [rare[pieces[at]] for at in missed.tolist()]
-        return np.diff(np.append(0, found.cumsum())[np.cumsum([0, *map(len, per_text)])])
+        pieces = pa.array(list(chain.from_iterable(per_text)), pa.large_string()).dictionary_encode()
+        lengths = look_up(*table.value, _hashes(pieces.dictionary))
+        missed = np.flatnonzero(lengths == 0)
+        lengths[missed] = list(map(rare.__getitem__, pieces.dictionary.take(missed).to_numpy(zero_copy_only=False)))
+        so_far = np.append(0, lengths[pieces.indices.to_numpy()].cumsum())
+        return np.diff(so_far[np.cumsum([0, *map(len, per_text)])])
 
     return docs.withColumn("n_tokens", per_batch(text_or_empty("text"), "long", count))
 
@@ -83,5 +84,5 @@ def look_up(keys: np.ndarray, values: np.ndarray, hashes: np.ndarray) -> np.ndar
     return values[slot].astype(np.int64)
 
 
-def _hashes(pieces: Sequence[str]) -> np.ndarray:
-    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, pieces)), np.uint64, len(pieces)).view(np.int64)
+def _hashes(pieces: Sequence[str] | pa.Array) -> np.ndarray:
+    return word_hashes(pa.array(pieces, pa.large_string()).cast(pa.large_binary())).view(np.int64)
