@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.times import DAY, as_utc, utc_date
@@ -97,8 +97,9 @@ def table_stats(warehouse: Warehouse, tables: Sequence[str] = SERIES_TABLES) ->
         return read.unionByName(counted, allowMissingColumns=True)
 
     def files() -> DataFrame:
-        owners = (F.when(_is_file_of(warehouse[name]), name) for name in tables)
-        listed = _data_files(*(warehouse[name] for name in tables))
+        listed = _data_files(*(warehouse[name] for name in tables)).selectExpr("concat(path, '/') AS path", "length")
+        path = F.col("path")
+        owners = (F.when(path.startswith(root), name) for name in tables for root in _roots(warehouse[name]))
         return listed.select(F.coalesce(*owners).alias("table_name"), "length")
 
     parts = concurrently(warehouse.spark, files, *(partial(contents, name) for name in tables))
@@ -174,6 +175,6 @@ def _data_files(*tables: DatedTable) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths).selectExpr("path", "length")
 
 
-def _is_file_of(table: DatedTable) -> Column:
-    roots = [f"{Folder(table.spark, root).qualified_path()}/" for root in (table.path, table.delivered) if root]
-    return F.exists(F.lit(roots), lambda root: F.concat("path", F.lit("/")).startswith(root))
+def _roots(table: DatedTable) -> list[str]:
+    folders = [table.folder, Folder(table.spark, table.delivered)] if table.delivered else [table.folder]
+    return [f"{folder.qualified_path()}/" for folder in folders]

@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tickloom.operators.series import per_series
+from tickloom.operators.series import MIN_SLICES, per_series, slice_rows
 from tickloom.session import materialize
 
 
@@ -54,10 +54,14 @@ def latest(rows: DataFrame, column: str = "time") -> datetime | None:
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has any value, the middle two averaged.
 
-    Spark's own ``median`` gathers all distinct values in one task; this walks their sorted counts instead.
+    Spark's own ``median`` gathers all distinct values in one task. It is used only if they are counted to be few
+    enough for that; otherwise their sorted counts are walked in parallel.
     """
-    counts = rows.unpivot([], list(columns), "name", "value").dropna().groupBy("name", "value").count()
-    counts = materialize(counts.withColumn("through", F.col("count")))
+    counts, distinct = rows.unpivot([], list(columns), "name", "value").dropna().groupBy("name", "value"), Observation()
+    counts = counts.count().withColumn("through", F.col("count"))
+    counts = materialize(counts.observe(distinct, F.expr("count(*) AS values")))
+    if distinct.get.get("values", 0) < MIN_SLICES * slice_rows(rows.sparkSession):
+        return dict(counts.coalesce(1).groupBy("name").agg(F.percentile("value", 0.5, F.col("count"))).collect())
     ranked = per_series(counts, ["name"], ["value"], lambda series, part: series.running(part, {"through": "sum"}))
     middle = (
         ranked.join(F.broadcast(counts.groupBy("name").agg(F.sum("count").alias("total"))), "name")

@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 class Folder:
     """A folder on a Hadoop-compatible file system."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self._spark = spark
         self.path = path
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(path)
-        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path_type = parent._path_type if parent else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._path_type(path)
+        self._system = parent._system if parent else self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self.path}/{name}")
+        return Folder(self._spark, f"{self.path}/{name}", self)
 
     def exists(self) -> bool:
         return self._system.exists(self._location)
