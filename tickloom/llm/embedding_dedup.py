@@ -30,10 +30,12 @@ THRESHOLD = 0.98
 BLOCK_ROWS, BLOCK_COMPONENTS = 1 << 14, 1 << 22
 # A task multiplies so many codes by as many at a time.
 PANEL_ROWS = 512
+# A first, looser bound multiplies only one in so many components.
+HEAD_ONE_IN = 4
 
 _LARGEST_CODE = 127
 # Covers all floating-point rounding in a bound; scaled products are kept in single precision.
-_ROUNDING = 1e-5
+_ROUNDING = 1e-4
 _TILE = ("group", "low", "high")
 
 
@@ -104,10 +106,7 @@ def possible_pairs(codes: Codes, blocks: np.ndarray, threshold: float) -> Iterat
     exact_type = np.float32 if codes.values.shape[1] * _LARGEST_CODE**2 < 2**24 else np.float64
     values, scales, errors = codes.values.astype(exact_type), codes.scales.astype(exact_type), codes.errors
     one_block = blocks.min() == blocks.max()
-    sides = (np.flatnonzero(blocks == block) for block in (blocks.min(), blocks.max()))
-    for rows, columns in product(*(np.split(side, range(PANEL_ROWS, len(side), PANEL_ROWS)) for side in sides)):
-        if one_block and rows[0] > columns[0]:
-            continue
+    for rows, columns in _near_panels(values * scales[:, None], errors, blocks, threshold):
         products = values[rows] @ values[columns].T
         products *= scales[columns]
         needed = (threshold - _margin(errors[rows], errors[columns].max())) / scales[rows]
@@ -119,6 +118,28 @@ def possible_pairs(codes: Codes, blocks: np.ndarray, threshold: float) -> Iterat
             yield left[possible], right[possible], (surplus >= margin)[possible]
 
 
+def _near_panels(
+    decoded: np.ndarray, errors: np.ndarray, blocks: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows and columns of each panel of a tile that a cheap bound cannot rule out.
+
+    It multiplies the leading components only. The others can add no more than the product of their two lengths.
+    """
+    head, tail = np.hsplit(decoded, [decoded.shape[1] // HEAD_ONE_IN])
+    outlines = np.column_stack([head, np.linalg.norm(tail, axis=1)])
+    needed, low, high = threshold - _margin(errors, errors.max()), blocks.min(), blocks.max()
+
+    def panels(block: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        members = np.flatnonzero(blocks == block)
+        return [(part, outlines[part]) for part in np.split(members, range(PANEL_ROWS, len(members), PANEL_ROWS))]
+
+    for (rows, left), (columns, right) in product(panels(low), panels(high)):
+        if low != high or rows[0] <= columns[0]:
+            bounds = left @ right.T
+            if (near := bounds.max(axis=1) >= needed[rows]).any():
+                yield rows[near], columns[(bounds[near] >= needed[rows[near], None]).any(axis=0)]
+
+
 def _margin(error: np.ndarray, other: np.ndarray) -> np.ndarray:
     return error + other + error * other + _ROUNDING
 
