@@ -5,7 +5,9 @@ import hashlib
 import json
 import random
 import re
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import DOCUMENTS, LONG_TEXT, ODD_ROWS, with_clashes
@@ -104,6 +106,13 @@ def test_redaction_masks_overlaps_once_and_keeps_the_rest(documents):
     assert values(redacted, "doc_id", "text") == list(enumerate(expected))
 
 
+@pytest.mark.parametrize("unit", ["  a: b", " ", "\\", "a-", "-----BEGIN PRIVATE KEY-----"])
+def test_a_key_marker_before_hostile_text_takes_linear_time(unit):
+    started = time.process_time()
+    assert secret_scans._candidates("-----BEGIN PRIVATE KEY----- a: b" + unit * 50_000) == []
+    assert time.process_time() - started < 5
+
+
 def test_odd_rows(documents):
     rows = [*ODD_ROWS, (None, f"{LONG_TEXT} {made_up(6)}"), (12, "a" * 300_000)]
     scanned = secret_scans.scan_secrets(with_clashes(documents(rows), "secrets", "digest"))

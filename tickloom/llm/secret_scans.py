@@ -35,9 +35,10 @@ class Detector(NamedTuple):
     min_length: int = 0
 
 
-# What parts the lines of a key, plainly or inside a quoted string, and the line that begins or ends one.
+# What parts the lines of a key, plainly or inside a quoted string, its first or last line, and a header line.
 _GAP = r"(?:[\x09-\x0D ]|\\{1,2}[nr])"
 _KEY_MARKER = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_KEY_HEADER = "[A-Za-z-]{1,20}: [A-Za-z0-9 .,-]{0,80}[A-Za-z0-9]"
 
 # The shapes of credentials. The patterns mean the same in Python and in RE2, which picks the texts worth scanning.
 DETECTORS = (
@@ -55,7 +56,7 @@ DETECTORS = (
     Detector("url_password", r"://[A-Za-z0-9_.%-]+:([A-Za-z0-9_.%+=!$*~-]{8,})@", value=1),
     Detector(
         "private_key",
-        rf"-----BEGIN {_KEY_MARKER}(?:{_GAP}+[A-Za-z-]+: [A-Za-z0-9 .,-]+)*"
+        rf"-----BEGIN {_KEY_MARKER}(?:{_GAP}+{_KEY_HEADER}){{0,4}}"
         rf"((?:{_GAP}*(?:[A-Za-z0-9+=]|\\?/){{16,}})+)(?:[^-]{{0,40}}-----END {_KEY_MARKER})?",
         value=1,
         min_length=64,
