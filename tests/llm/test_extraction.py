@@ -41,6 +41,8 @@ STORY_TEXT = f"Title\n{FIRST}\nShort.\nPart two\n{SECOND}\nThe end."
         f"<div id=cookie-law><p>{OTHER}</div><div>{STORY}</div><div id=related-reading><p>{OTHER}</div>",
         f"<article>{STORY}<div class=legal-notice><p>{OTHER}</div><div><b class=share-count>7</b></div></article>",
         f"<div>{STORY}</div><div class=blog-sidebar><p>{OTHER * 9}</div>",
+        f"<div><h1>Site</h1><p>Our motto</div><div class=sidebar-right><article>{STORY}</article></div>",
+        f"<article>{STORY}<section><h2>Comments</h2><p>{OTHER}</section></article><article class=comment><p>{OTHER}",
         f"<article>{STORY}<h2>3 responses</h2><p>{OTHER}</article>",
         f"<article>{STORY}<h2>Responses</h2><ol><li><p>{OTHER}</ol></article>",
     ],
@@ -86,7 +88,7 @@ def test_a_doubtful_section_of_an_unmarked_story_stays():
     assert main_text(f"<ul>{MENU}</ul><div>{sections}</div>") == f"{FIRST}\n{SECOND}"
 
 
-@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap"])
+@pytest.mark.parametrize("wrapper", ["form", "div class=content-sidebar-wrap", "div id=ad-free", "article id=share"])
 def test_a_wrapped_story_needs_no_headline(wrapper):
     assert main_text(f"<div><h1><a href=/>Site</a></h1></div><{wrapper}><p>{FIRST}<p>{SECOND}") == f"{FIRST}\n{SECOND}"
 

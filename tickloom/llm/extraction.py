@@ -142,7 +142,7 @@ def _cleared_suspects(blocks: Sequence[Block], readable: Sequence[bool], prose:
     """The suspects that are no furniture after all, and lie in none; None stands for the text outside all of them.
 
     They are those around the main text, and those within the story that have a doubtful name but mostly prose. The
-    main text is the weightiest. It can lie in firmly named furniture only with a headline, and only if no headed text
+    main text is the weightiest. It can lie in firmly named furniture only with a headline, and only if no headed prose
     stands elsewhere.
     """
     headed, total, body, fluent = set(), defaultdict(int), defaultdict(int), defaultdict(int)
@@ -159,7 +159,7 @@ def _cleared_suspects(blocks: Sequence[Block], readable: Sequence[bool], prose:
         return body[place] * (_HEADLINE_WEIGHT if place in headed else 1) * _SUSPECT_WEIGHT**level
 
     places = [place for place in body if place is None or place.strongest < Suspicion.FIRM]
-    if headed.isdisjoint(places):
+    if not any(place in headed and fluent[place] for place in places):
         places += [place for place in body if place in headed]
     verdicts, main = {None: True}, max(places, key=weight, default=None)
     own = [at for at, block in enumerate(blocks) if block.suspect is main and (prose[at] or block.tag == "h1")]
@@ -202,12 +202,12 @@ def _in_comment_sections(blocks: Sequence[Block]) -> list[bool]:
 
 
 def _opens_comments(heading: Block, following: Block | None = None) -> bool:
-    """A single word such as "Responses" is the author's own if the story just goes on in a paragraph beside it."""
+    """A bare "Responses" or "Replies" is the author's own if the story just goes on in a paragraph beside it."""
     if len(heading.text) >= 40 or not _COMMENTS_HEADING.fullmatch(heading.text):
         return False
     in_story = heading.region == Region.ARTICLE or heading.shared_depth == heading.depth - 1
     goes_on = following and following.tag == "p" and following.depth == heading.depth == following.shared_depth + 1
-    return not (heading.text.isalpha() and in_story and goes_on)
+    return not (heading.text.lower() in ("responses", "replies") and in_story and goes_on)
 
 
 def _content_region(blocks: Sequence[Block], labels: Sequence[Label | None]) -> Region:

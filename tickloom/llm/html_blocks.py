@@ -22,10 +22,10 @@ _CLOSED_BY_SIBLING = frozenset("a dd dt li option td th tr".split())
 # Words in class, id and role attributes that sites use for what surrounds an article: always, also for the layout
 # around the whole page, or also for a topic.
 _FIRM_WORDS = frozenset(
-    "ad ads advert advertisement adverts breadcrumb breadcrumbs comment commentlist comments complementary "
-    "contentinfo disqus masthead modal pagination popup promo sponsored".split()
+    "breadcrumb breadcrumbs comment commentlist comments complementary contentinfo disqus masthead modal pagination "
+    "popup promo sponsored".split()
 )
-_LAYOUT_WORDS = frozenset("footer nav navbar sidebar toolbar".split())
+_LAYOUT_WORDS = frozenset("ad ads advert advertisement adverts footer nav navbar sidebar toolbar".split())
 _TOPIC_WORDS = frozenset(
     "advertising alert banner consent cookie cookies dialog menu navigation newsletter notice related replies reply "
     "share sharing social sponsor subscribe widget".split()
@@ -207,7 +207,8 @@ def _marks(tag: str, attributes: str) -> tuple[Region, Suspicion]:
         if "hidden" in values or _INVISIBLE_STYLE.search(values.get("style", "")):
             suspicion = Suspicion.FIRM
         elif role != "main":
-            suspicion = max([by_id, *map(_suspicion_of_name, names)])
+            named = max([by_id, *map(_suspicion_of_name, names)])
+            suspicion = min(named, Suspicion.LAYOUT) if role == "article" else named
     return Region.ARTICLE if role == "article" else Region.MAIN if role == "main" else Region.UNMARKED, suspicion
 
 
