@@ -1,12 +1,13 @@
 """Running the library: the command line, the whole day, the shared folder and the plans that Spark makes."""
 
 import json
+from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import patch
 
 import pytest
 
-from tests.rows import at, bar, forecast, stopped_at, values
+from tests.rows import DAY, at, bar, forecast, stopped_at, values
 from tickloom import cli
 from tickloom.jobs.trading_day import run_trading_day
 from tickloom.operators.trades import newest_trades
@@ -44,7 +45,7 @@ def test_a_stopped_day_resumes_after_its_finished_steps(spark, data_root, tmp_pa
     assert values(warehouse.read("bars"), "count(DISTINCT ticker, time)") == [counts["bars"]]
 
 
-def test_emergencies_and_screening_come_before_automatic_orders(warehouse_with):
+def test_emergencies_and_screening_come_before_automatic_orders_on_every_day(warehouse_with, deliver, frame):
     def asking(account_id, action):
         request = json.dumps({"action": action, "confirmed": True})
         settings = {"enabled": True, "watchlist": ["A"], "excluded_tickers": ["X"]}
@@ -69,6 +70,15 @@ def test_emergencies_and_screening_come_before_automatic_orders(warehouse_with):
     assert values(warehouse.read("active_orders"), "order_id", "estimated_value") == [(1, 20)]
     assert values(warehouse.read("settlements"), "actual", "drift") == [(10, True)]
 
+    settings = [asking(1, "STOP_ALL_TRADING"), asking(2, None)]
+    deliver(Path(warehouse["account_settings"].delivered), "account_settings", settings)
+    deliver(Path(warehouse["manual_orders"].delivered), "manual_orders", [(3, 2, "A", "BUY", 2, 0, "", 0, "PENDING")])
+    warehouse["forecasts"].append(frame("forecasts", [forecast(2, DAY, 20.0)]))
+    run_trading_day(warehouse, at(DAY + 60))
+    assert values(warehouse["orders"].read(at(DAY)), "account_id", "reason") == [(2, "forecast")]
+    assert values(warehouse.read("orders_to_submit"), "order_id") == [3]
+    assert values(warehouse.read("forecast_quality"), "forecast_count") == [2]
+
 
 def test_reading_changes_no_setting_of_the_callers_session(spark, data_root):
     session = spark.newSession()

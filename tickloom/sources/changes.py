@@ -22,7 +22,8 @@ class Changes:
     def __init__(self, table: DatedTable, job: str):
         self._table = table
         self._records = progress_folder(table, job)
-        self._stamps = {day: f"{day}-{Folder(table.spark, table.date_path(day)).stamp()}" for day in table.dates()}
+        folders = {day: Folder(table.spark, table.date_path(day), table.folder) for day in table.dates()}
+        self._stamps = {day: f"{day}-{folder.stamp()}" for day, folder in folders.items()}
         self._delivery = table.delivered and f"delivered-{Folder(table.spark, table.delivered).delivery_stamp()}"
         recorded = set(self._records.names())
         self.written_dates = {day for day, stamp in self._stamps.items() if stamp not in recorded}
