@@ -69,9 +69,9 @@ def compact_series(warehouse: Warehouse, as_of: datetime, retain_days: int | Non
 
 
 def compact_change_logs(warehouse: Warehouse, as_of: datetime, days: int = 3) -> None:
-    """Rewrite the streams' tables without superseded rows, for the dates that ended at least ``days`` ago.
+    """Rewrite the orders and the streams' tables without superseded rows, for dates that ended ``days`` ago or more.
 
-    Run it while the streams are stopped. A date that is corrected later is compacted again by the next run.
+    Run it while nothing writes to them. A date that is corrected later is compacted again by the next run.
     """
     first_warm = (as_utc(as_of) - days * DAY).date()
     logs = [warehouse[name] for name in TABLES if isinstance(warehouse[name], ChangeLog)]
