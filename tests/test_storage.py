@@ -14,6 +14,7 @@ from tests.rows import DAY, at, bar, forecast, history, payload, reply, signal,
 from tickloom.jobs import advice, broker, charts, indicators, prices, quotes, rollups, storage
 from tickloom.jobs import history as history_jobs
 from tickloom.operators.candles import STORED_TIMEFRAMES, candles
+from tickloom.sources.files import Folder
 from tickloom.sources.warehouse import Warehouse
 
 
@@ -169,8 +170,8 @@ def test_late_bars_are_merged_into_candles_once_and_without_reading_stored_bars(
         return bar(minutes, price, open=price, high=price, low=price, volume=1)
 
     def merge(*rows):
-        late = frame("bars", rows)
-        rollups.merge_late_bars(warehouse, late, lambda: bars.append(late))
+        bars.append(frame("bars", rows))
+        rollups.refresh_stale_rollups(warehouse)
 
     def assert_candles_equal_a_rebuild():
         for timeframe in STORED_TIMEFRAMES:
@@ -179,11 +180,29 @@ def test_late_bars_are_merged_into_candles_once_and_without_reading_stored_bars(
     bars.append(frame("bars", [priced(5, 2.0), priced(9, 3.0), priced(20, 4.0), bar(5, 7.0, "B")]))
     rollups.build_rollups(warehouse)
     with patch.object(bars, "read_written", side_effect=AssertionError("stored bars were read")):
-        merge(priced(1, None), priced(7, 9.0), priced(25, 1.0), priced(-DAY, 5.0))
+        merge(priced(1, None), priced(7, 9.0))
+        merge(priced(25, 1.0))
     assert_candles_equal_a_rebuild()
     with stopped_at(warehouse["candles_1hour"], "replace_dates"):
         merge(priced(8, 6.0))
-    merge(priced(10, 8.0))
+    merge(priced(10, 8.0), priced(-DAY, 5.0))
+    assert_candles_equal_a_rebuild()
+
+    bars.append(frame("bars", [priced(11, 2.5)]))
+    rollups.refresh_rollups(warehouse, at(0).date(), at(0).date())
+    merge(priced(12, 3.5))
+    assert_candles_equal_a_rebuild()
+    storage.compact_series(warehouse, at(9 * DAY))
+    merge(priced(13, 4.5))
+    assert_candles_equal_a_rebuild()
+
+    def overtaken_listing(folder, stamp, listing=Folder.added_since):
+        bars.append(frame("bars", [priced(3, 0.5)]))
+        return listing(folder, stamp)
+
+    with patch.object(Folder, "added_since", overtaken_listing):
+        merge(priced(14, 5.5))
+    rollups.refresh_stale_rollups(warehouse)
     assert_candles_equal_a_rebuild()
 
 

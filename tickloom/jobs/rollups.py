@@ -1,16 +1,20 @@
 """Jobs that keep the 15-minute, hourly and daily candle tables.
 
-No bucket crosses UTC midnight, so each date can be rebuilt alone. Late bars are merged into the stored candles instead.
+No bucket crosses UTC midnight, so each date can be rebuilt alone. The files that were added to a date are merged into
+its stored candles instead. That must happen exactly once, so a date whose update was cut short, or overtaken by more
+bars, is rebuilt.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.times import bucket_start, date_range, on_dates, utc_date
+from tickloom.functions.times import bucket_start, date_range, utc_date
 from tickloom.jobs.history import LOAD_DAYS, choose_history, store_history
 from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, candles, merge_candles, width
 from tickloom.session import concurrently
@@ -20,24 +24,36 @@ from tickloom.sources.warehouse import Warehouse
 
 def build_rollups(warehouse: Warehouse) -> DataFrame:
     """Build the candle tables from all bars."""
-    changes = Changes(warehouse["bars"], "rollups")
-    write_rollups(warehouse, warehouse.read("bars"))
-    changes.record(changes.written_dates, delivery=True)
+    with _updating(Changes(warehouse["bars"], "rollups"), warehouse["bars"].dates(), delivery=True):
+        write_rollups(warehouse, warehouse.read("bars"))
     return read_rollups(warehouse)
 
 
 def refresh_rollups(warehouse: Warehouse, first: date, last: date) -> DataFrame:
     """Rebuild the candles of a range of UTC dates."""
     days = set(date_range(first, last))
-    write_rollups(warehouse, warehouse["bars"].read_dates(days), days)
+    with _updating(Changes(warehouse["bars"], "rollups"), days):
+        write_rollups(warehouse, warehouse["bars"].read_dates(days), days)
     return read_rollups(warehouse, days)
 
 
 def refresh_stale_rollups(warehouse: Warehouse) -> DataFrame:
-    """Rebuild the dates that have received bars since their candles were built, whichever job stored those."""
-    bars = warehouse["bars"]
-    rebuilt = Changes(bars, "rollups").work_off(lambda days: write_rollups(warehouse, bars.read_dates(days), days))
-    return read_rollups(warehouse, rebuilt)
+    """Bring the candles up to date with the bars that any job has stored since. Returns those of the changed dates."""
+    bars, changes = warehouse["bars"], Changes(warehouse["bars"], "rollups")
+    days = changes.dates()
+    added = {day: files for day in days if (files := changes.added_files(day))}
+
+    def merge(timeframe: str) -> None:
+        table = warehouse[f"candles_{timeframe}"]
+        late = warehouse.spark.read.schema(bars.schema).parquet(*chain.from_iterable(added.values()))
+        table.replace_dates(merge_candles(table.read_dates(added).unionByName(candles(late, timeframe)), timeframe))
+
+    with _updating(changes, days, delivery=True):
+        if added:
+            concurrently(warehouse.spark, *(partial(merge, timeframe) for timeframe in STORED_TIMEFRAMES))
+        if others := days - added.keys():
+            write_rollups(warehouse, bars.read_dates(others), others)
+    return read_rollups(warehouse, days)
 
 
 def load_late_history(
@@ -46,39 +62,14 @@ def load_late_history(
     """Load history and merge it into the candles of the dates that received bars. Returns the candles that changed."""
     entries, chosen = choose_history(warehouse, as_of, days, since)
     late = warehouse["bars"].conform(chosen.where("inserted"))
-    touched = merge_late_bars(warehouse, late, partial(store_history, warehouse, "load", entries, chosen, as_of))
+    store_history(warehouse, "load", entries, chosen, as_of)
     buckets = (
         F.struct(F.lit(name).alias("timeframe"), bucket_start("time", width(name)).alias("bucket"))
         for name in STORED_TIMEFRAMES
     )
     keys = ["ticker", "timeframe", "bucket"]
     counts = late.select("ticker", F.inline(F.array(*buckets))).groupBy(*keys).agg(F.expr("count(*) AS late_count"))
-    return read_rollups(warehouse, touched).join(counts, keys)
-
-
-def merge_late_bars(warehouse: Warehouse, late: DataFrame, store: Callable[[], object]) -> set[date]:
-    """Call ``store`` to add the unseen ``late`` bars, and merge them into the candles. Returns their dates.
-
-    Merging reads no stored bar, but must happen exactly once. So it is used only for dates whose candles were up to
-    date. Storing the bars makes a date stale until its merge is recorded, and stale dates are rebuilt from their bars.
-    """
-    bars = warehouse["bars"]
-    touched, stale = bars.dates_of(late), Changes(bars, "rollups").dates()
-    store()
-
-    def merge(timeframe: str, days: set[date]) -> None:
-        table = warehouse[f"candles_{timeframe}"]
-        parts = table.read_dates(days).unionByName(candles(late.where(on_dates(days)), timeframe))
-        table.replace_dates(merge_candles(parts, timeframe))
-
-    def update(days: set[date]) -> None:
-        if mergeable := touched - stale:
-            concurrently(warehouse.spark, *(partial(merge, timeframe, mergeable) for timeframe in STORED_TIMEFRAMES))
-        if others := days - mergeable:
-            write_rollups(warehouse, bars.read_dates(others), others)
-
-    Changes(bars, "rollups").work_off(update)
-    return touched
+    return refresh_stale_rollups(warehouse).join(counts, keys)
 
 
 def write_rollups(
@@ -123,3 +114,13 @@ def miscounted(bars: DataFrame, rollups: Sequence[DataFrame], keys: Sequence[str
         .where("NOT agreed")
         .drop("agreed")
     )
+
+
+@contextmanager
+def _updating(changes: Changes, days: Collection[date], delivery: bool = False) -> Iterator[None]:
+    """Record ``days`` as up to date after the block, but for those that received bars while it ran."""
+    changes.forget(days)
+    yield
+    overtaken = changes.overtaken(days)
+    changes.forget(overtaken)
+    changes.record(set(days) - overtaken, delivery)

@@ -61,7 +61,7 @@ def rebalancing_orders(
         f"coalesce(cash, 0) - {targets.cash_reserve!r}D AS spendable",
         "coalesce(cash, 0) + coalesce(invested, 0) AS worth",
     )
-    accounts = materialize(accounts.where("worth > 0"))
+    accounts = materialize(accounts.where("worth > 0 AND NOT isnan(worth)"))
 
     most = f"{targets.max_weight!r}D * worth"
     trims = (

@@ -6,6 +6,8 @@ from datetime import date
 from tickloom.sources.files import Folder
 from tickloom.sources.tables import DatedTable
 
+_DELIVERY, _NO_FILES, _UNKNOWN = "delivery", "0-0", "unknown"
+
 
 def progress_folder(table: DatedTable, job: str) -> Folder:
     """Where the job called ``job`` keeps its notes about ``table``, each the name of an empty file."""
@@ -16,18 +18,19 @@ class Changes:
     """Compares each date of ``table`` with what the job called ``job`` has recorded about it.
 
     Rows are only ever added in new files, so the number and size of a date's files identify its content. The
-    table is looked at once, on creation: whatever lands after that still counts as changed the next time.
+    table is looked at once, on creation: whatever lands after that still counts as changed the next time. Notes are
+    numbered, and the last one about a date holds.
     """
 
     def __init__(self, table: DatedTable, job: str):
         self._table = table
         self._records = progress_folder(table, job)
-        folders = {day: Folder(table.spark, table.date_path(day), table.folder) for day in table.dates()}
-        self._stamps = {day: f"{day}-{folder.stamp()}" for day, folder in folders.items()}
-        self._delivery = table.delivered and f"delivered-{Folder(table.spark, table.delivered).delivery_stamp()}"
-        recorded = set(self._records.names())
-        self.written_dates = {day for day, stamp in self._stamps.items() if stamp not in recorded}
-        self.new_delivery = self._delivery is not None and self._delivery not in recorded
+        self._stamps, self._forgotten = {day: self._folder(day).stamp() for day in table.dates()}, set()
+        self._delivery = table.delivered and Folder(table.spark, table.delivered).delivery_stamp()
+        notes = [name.split("_") for name in self._records.names() if "_" in name]
+        self._note_count, self._noted = len(notes), {subject: stamp for _, subject, stamp in notes}
+        self.written_dates = {day for day, stamp in self._stamps.items() if stamp != self._noted.get(str(day))}
+        self.new_delivery = self._delivery is not None and self._delivery != self._noted.get(_DELIVERY)
 
     def dates(self, before: date = date.max) -> set[date]:
         """The changed dates, except for written ones from ``before`` on.
@@ -45,9 +48,32 @@ class Changes:
         self.record(days, delivery=self.new_delivery)
         return days
 
+    def added_files(self, day: date) -> list[str] | None:
+        """The files with all rows of a changed date that the job has not seen; None if it must redo the whole date."""
+        noted = self._noted.get(str(day), _NO_FILES if self._delivery else _UNKNOWN)
+        return None if self.new_delivery or noted == _UNKNOWN else self._folder(day).added_since(noted)
+
+    def forget(self, days: Collection[date]) -> None:
+        """Note that the job is about to alter its results for ``days``, so that after a stop it redoes them whole."""
+        for day in days:
+            self._note(day, _UNKNOWN)
+        self._forgotten.update(days)
+
+    def overtaken(self, days: Collection[date]) -> set[date]:
+        """Those of ``days`` that have changed since the table was looked at, and all dates that have appeared."""
+        present = (day for day in self._table.dates() if day in days or day not in self._stamps)
+        return {day for day in present if self._folder(day).stamp() != self._stamps.get(day)}
+
     def record(self, days: Collection[date], delivery: bool = False) -> None:
         """Note that the job is up to date with the rows written on ``days``, and perhaps with the ``delivery``."""
-        for day in self.written_dates.intersection(days):
-            self._records.mark(self._stamps[day])
-        if delivery and self._delivery:
-            self._records.mark(self._delivery)
+        for day in (self.written_dates | self._forgotten).intersection(days):
+            self._note(day, self._stamps.get(day, _NO_FILES))
+        if delivery and self.new_delivery:
+            self._note(_DELIVERY, self._delivery)
+
+    def _folder(self, day: date) -> Folder:
+        return Folder(self._table.spark, self._table.date_path(day), self._table.folder)
+
+    def _note(self, subject: date | str, stamp: str) -> None:
+        self._note_count += 1
+        self._records.mark(f"{self._note_count:09d}_{subject}_{stamp}")

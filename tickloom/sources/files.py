@@ -48,6 +48,19 @@ class Folder:
         summary = self._system.getContentSummary(self._location)
         return f"{summary.getFileCount()}-{summary.getLength()}"
 
+    def added_since(self, stamp: str) -> list[str] | None:
+        """The files that were added to this flat folder since it had ``stamp``; None if that cannot be told.
+
+        They are the newest ones, provided that all others are strictly older and make up that stamp.
+        """
+        listed = self._system.listStatus(self._location)
+        files = sorted((one.getModificationTime(), one.getLen(), one.getPath().toString()) for one in listed)
+        count = int(stamp.partition("-")[0])
+        old, new = files[:count], files[count:]
+        if stamp != f"{len(old)}-{sum(size for _, size, _ in old)}" or (old and new and old[-1][0] == new[0][0]):
+            return None
+        return [path for *_, path in new]
+
     def delivery_stamp(self) -> str:
         """`stamp` with the time of the last change, since a delivery may be replaced by one of the same size."""
         return f"{self.stamp()}-{self._system.getFileStatus(self._location).getModificationTime()}"
