@@ -8,6 +8,7 @@ import codecs
 import json
 import re
 import sys
+import weakref
 from array import array
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
@@ -27,6 +28,8 @@ from tickloom.llm.columns import per_batch, text_or_empty, unused_name
 CHUNK = 1 << 14
 # A worker remembers so many pre-tokens, each of at most so many characters.
 CACHE_ENTRIES, CACHE_PIECE_LENGTH = 400_000, 32
+# Token ids take about twice the room of a count, so fewer pre-tokens are remembered with theirs.
+ENCODED_CACHE_ENTRIES = 170_000
 
 # The standard split into pre-tokens of byte-level BPE, over letters L, numbers N and white space S.
 _SPLIT = "'(?:s|t|re|ve|m|ll|d)| ?[{L}]+| ?[{N}]+| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+"
@@ -83,6 +86,8 @@ def broadcast_vocabulary(spark: SparkSession, path: str) -> Broadcast:
 def worker_local(shared: Broadcast, kind: Callable):
     """The ``kind`` of a broadcast dict, built once per Python worker and kept from task to task."""
     if kind.__name__ not in shared.value:
+        # A reused worker still holds the buffers of earlier jobs.
+        pa.default_memory_pool().release_unused()
         shared.value[kind.__name__] = kind(shared.value)
     return shared.value[kind.__name__]
 
@@ -138,12 +143,12 @@ def sufficient_lookahead(merges: Sequence[tuple[int, int, int]], length: dict[in
 class BoundedCache(dict):
     """Computes what is missing, and starts afresh when full."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, compute: Callable, entries: int | None = None):
+        self._compute, self._entries = compute, entries or CACHE_ENTRIES
 
     def __missing__(self, piece: str):
         value = self._compute(piece)
-        if len(self) >= CACHE_ENTRIES:
+        if len(self) >= self._entries:
             self.clear()
         if len(piece) <= CACHE_PIECE_LENGTH:
             self[piece] = value
@@ -163,7 +168,9 @@ class Encoder:
         longest_first = sorted(self.specials, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         self._unsettled = _SPLIT_LOOKAHEAD + max(map(len, self.specials), default=0)
-        self._packed = BoundedCache(lambda piece: _pack(self.encode_piece(piece)))
+        # Without a reference cycle, the cache is freed as soon as a worker drops the vocabulary.
+        encoder = weakref.proxy(self)
+        self._packed = BoundedCache(lambda piece: _pack(encoder.encode_piece(piece)), ENCODED_CACHE_ENTRIES)
 
     def encode(self, text: str) -> np.ndarray:
         """All tokens that `stream` gives for one text."""
