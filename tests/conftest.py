@@ -76,3 +76,14 @@ def tiny_slices(spark):
     spark.conf.set(SLICE_ROWS_SETTING, "8")
     yield
     spark.conf.unset(SLICE_ROWS_SETTING)
+
+
+@pytest.fixture
+def no_small_tables(spark):
+    """Makes Spark plan as on large tables: it neither broadcasts nor merges partitions of its own accord."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)

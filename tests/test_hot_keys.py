@@ -13,6 +13,7 @@ import pytest
 from tests.rows import at, bar, signal, trade, values
 from tickloom.functions.times import MINUTE
 from tickloom.models.datasets import labelled_rows
+from tickloom.operators import joins
 from tickloom.operators.debounce import debounce
 from tickloom.operators.equity import max_drawdown
 from tickloom.operators.indicators import intraday_macd
@@ -171,3 +172,15 @@ def test_debounce_of_a_crowded_key_equals_a_plain_walk(frame, chance, keys):
             last[timer] = time
             expected.append((key, time) if keys else time)
     assert values(debounce(frame("ticker string, time timestamp", events), keys)) == sorted(expected)
+
+
+@pytest.mark.usefixtures("no_small_tables")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_too_long_to_broadcast_is_exact_and_leaves_the_hot_key_spread(spark, frame, monkeypatch, how):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    monkeypatch.setattr(joins, "MAX_SPREAD_KEYS", 2)
+    rows = spark.range(600, numPartitions=6).selectExpr("nullif(if(id < 500, 0, id % 9), 8) AS key", "id")
+    table = frame("key long, value long", [(key, 10 * key) for key in range(6)] + [(None, 7)])
+    found = joins.look_up(rows, table, ["key"], how)
+    assert values(found) == values(rows.join(table, "key", how))
+    assert max(Counter(values(found, "spark_partition_id()")).values()) <= 100
