@@ -47,6 +47,17 @@ def test_a_long_history_is_trimmed_before_its_candles_are_made(warehouse_with, f
     assert values(charted) == values(chart_candles(bars, timeframes, 3))
 
 
+@pytest.mark.parametrize("minutes_apart", [7, 0.25])
+def test_more_candles_are_charted_by_more_tasks(spark, frame, monkeypatch, minutes_apart):
+    tickers = range(20 * spark.sparkContext.defaultParallelism)
+    rows = [bar(minutes_apart * step, float(step), str(ticker), volume=1) for ticker in tickers for step in range(20)]
+    expected = values(chart_candles(frame("bars", rows), ["1min", "1hour"], 2))
+    monkeypatch.setattr("tickloom.operators.candles.CANDLES_PER_TASK", 20 if minutes_apart < 1 else 80)
+    charted = chart_candles(frame("bars", rows), ["1min", "1hour"], 2)
+    assert values(charted) == expected
+    assert len(set(values(charted, "spark_partition_id()"))) > len(tickers) / 6
+
+
 @pytest.mark.parametrize("timeframes", [[], ["15min", "2min"]])
 def test_charts_reject_bad_timeframes(warehouse_with, timeframes):
     with pytest.raises(ValueError):

@@ -25,6 +25,8 @@ TIMEFRAMES = {
 STORED_TIMEFRAMES = ("15min", "1hour", "1day")
 MAX_CHART_CANDLES = 1000
 MAX_CUTOFFS = 500_000
+# A task makes the charts of about this many of the finest candles.
+CANDLES_PER_TASK = 200_000
 OHLCV = ("open", "high", "low", "close", "volume")
 
 
@@ -71,16 +73,28 @@ def chart_candles(bars: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES)
     within the newest ``limit`` buckets of the coarsest timeframe, and Spark trims each partition to those before it
     gathers a ticker, so no task grows with the length of the history. One walk back in time then finds each candle's
     age in every timeframe, and only candles that will be shown are ever made.
+
+    That walk takes dozens of times the memory of the shuffled bytes, by which adaptive execution sizes its tasks. So
+    the finest candles are first counted in a narrow scan, and many of them are dealt out `CANDLES_PER_TASK` at a time.
     """
     if not timeframes:
         raise ValueError("name at least one timeframe")
     names, limit = sorted(set(timeframes), key=width), min(max(limit, 1), MAX_CHART_CANDLES)
-    finest = candles(bars, names[0]).withColumnRenamed("bucket", "time")
+    bucketed = bars.select("ticker", "time", *OHLCV, bucket_start("time", width(names[0])).alias("bucket"))
+    bar_count, candle_count = bucketed.selectExpr("count(*)", "approx_count_distinct(xxhash64(ticker, bucket))").first()
+    tasks = candle_count // CANDLES_PER_TASK + 1
+    many = tasks > bars.sparkSession.sparkContext.defaultParallelism
+    # Dealing out the bars forgoes merging them before the shuffle, which gains little if few share a bucket.
+    if many and bar_count < 2 * candle_count:
+        bucketed = bucketed.repartition(tasks, "ticker", "bucket")
+    finest = bucketed.groupBy("ticker", "bucket").agg(*measures()).withColumnRenamed("bucket", "time")
     recent = (
         finest.withColumn("coarsest", bucket_start("time", width(names[-1])))
         .withColumn("rank", F.expr("dense_rank() OVER (PARTITION BY ticker ORDER BY coarsest DESC)"))
         .where(f"rank <= {limit}")
     )
+    if many:
+        recent = recent.repartition(tasks, "ticker")
     backwards, ages, memberships = "PARTITION BY ticker ORDER BY time DESC", {}, []
     for index, name in enumerate(names):
         start_of_later = f"unix_micros(later) - pmod(unix_micros(later), {micros(width(name))})"
