@@ -4,7 +4,7 @@ from contextlib import contextmanager
 
 
 @contextmanager
-def output_rows(spark, operator):
+def output_rows(spark, operator, counted="number of output rows"):
     """Gives a list that, after the block, holds the rows put out by each operator with that word in its name."""
     store, counts = spark._jsparkSession.sharedState().statusStore(), []
     as_java = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
@@ -20,5 +20,5 @@ def output_rows(spark, operator):
         recorded = dict(entry.partition(" -> ")[::2] for entry in recorded)
         nodes = (node for node in as_java(store.planGraph(execution).allNodes()) if operator in node.name())
         for metric in (metric for node in nodes for metric in as_java(node.metrics())):
-            if metric.name() == "number of output rows":
+            if metric.name() == counted:
                 counts.append(int(recorded.get(str(metric.accumulatorId()), "0").replace(",", "")))

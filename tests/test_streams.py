@@ -9,7 +9,9 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from tests.metrics import output_rows
 from tests.rows import DAY, at, bar, forecast, history, payload, signal, stopped_at, trade, values
+from tickloom.jobs.rollups import as_rollup
 from tickloom.operators.candles import STORED_TIMEFRAMES, candles
 from tickloom.streaming import forecasts, market, runner, trading
 from tickloom.streaming.delays import hold_until
@@ -38,6 +40,44 @@ def test_bars_beyond_the_look_back_count_after_the_closing_refresh(warehouse_wit
         assert values(warehouse.read(f"live_candles_{timeframe}")) == values(candles(warehouse.read("bars"), timeframe))
 
 
+@pytest.mark.usefixtures("no_small_tables")
+def test_a_backfill_is_shuffled_once_to_be_stored_and_once_to_become_candles(spark, warehouse_with, land):
+    warehouse = warehouse_with()
+    market.stream_candles(warehouse, land("bars", bar(0, 1.0)))
+    late = [bar(step / 100 - 9 * DAY, float(step), volume=1) for step in range(2000)]
+    with output_rows(spark, "Exchange", "shuffle records written") as shuffled:
+        market.stream_candles(warehouse, land("bars", *late))
+        closed = values(market.close_live_candles(warehouse), "timeframe", "close", "volume")
+    assert [row for row in closed if row[-1]] == [
+        ("15min", 1499, 1500),
+        ("15min", 1999, 500),
+        ("1day", 1999, 2000),
+        ("1hour", 1999, 2000),
+    ]
+    assert len(late) <= sum(shuffled) < 2.2 * len(late)
+
+
+def test_closing_patches_a_date_with_few_late_tickers_and_rebuilds_one_with_many(warehouse_with, land):
+    warehouse, tickers = warehouse_with(), "ABCDE"
+    on_time = [bar(-days * DAY, 1.0, name) for name in tickers for days in (0, 8, 9)]
+    market.stream_candles(warehouse, land("bars", *on_time))
+    late = [bar(1 - 8 * DAY, 2.0), *(bar(1 - 9 * DAY, 3.0, name) for name in "ABC")]
+    market.stream_candles(warehouse, land("bars", *late, *late))
+    closed = market.close_live_candles(warehouse)
+    assert warehouse.read("bars").count() == 19
+    for timeframe in STORED_TIMEFRAMES:
+        expected = candles(warehouse.read("bars"), timeframe)
+        assert values(warehouse.read(f"live_candles_{timeframe}")) == values(expected)
+        assert values(closed.where(f"timeframe = '{timeframe}'")) == values(as_rollup(expected, timeframe))
+
+
+def test_restating_a_date_keeps_the_rows_that_it_does_not_replace(warehouse_with, frame):
+    table, schema = warehouse_with()["live_candles_1day"], "ticker string, bucket timestamp, close double"
+    table.upsert(frame(schema, [("A", at(0), 1.0), ("B", at(0), 2.0)]))
+    restated = table.restate(frame(schema, [("A", at(0), 3.0)]), {at(0).date()})
+    assert values(restated, "ticker", "close") == values(table.read(), "ticker", "close") == [("A", 3), ("B", 2)]
+
+
 def test_streamed_history_is_stored_once_however_old(warehouse_with, land):
     warehouse = warehouse_with(bars=[bar(0, 1.0)])
     market.stream_history(warehouse, land("payloads", history(2, {0: 9, 1: 9}), history(1, {1: 2}, "listfeed")), at(9))

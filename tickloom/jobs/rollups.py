@@ -93,13 +93,17 @@ def read_rollups(warehouse: Warehouse, days: Collection[date] | None = None, pre
 
     def read(timeframe: str) -> DataFrame:
         table = warehouse[f"{prefix}_{timeframe}"]
-        rows = table.read() if days is None else table.read_dates(days)
-        return rows.selectExpr("ticker", f"'{timeframe}' AS timeframe", "bucket", *OHLCV, "bar_count")
+        return as_rollup(table.read() if days is None else table.read_dates(days), timeframe)
 
     reads = (partial(read, timeframe) for timeframe in STORED_TIMEFRAMES)
     return reduce(DataFrame.unionByName, concurrently(warehouse.spark, *reads))
 
 
+def as_rollup(stored: DataFrame, timeframe: str) -> DataFrame:
+    """One timeframe's stored candles in the columns of `read_rollups`."""
+    return stored.selectExpr("ticker", f"'{timeframe}' AS timeframe", "bucket", *OHLCV, "bar_count")
+
+
 def miscounted(bars: DataFrame, rollups: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The ``keys`` and ``day`` on which any of the candle tables has another bar count or volume than ``bars``."""
     tallies = [bars.select(*keys, utc_date("time").alias("day"), F.lit(1).alias("bar_count"), "volume")]

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.functions.times import as_utc, between, on_dates, utc_date
-from tickloom.operators.ranking import last_per_key
+from tickloom.operators.ranking import first_per_key, last_per_key
 from tickloom.session import from_records
 from tickloom.sources.files import Folder
 
@@ -201,6 +201,19 @@ class DatedTable(Table):
         """Add the ``rows`` whose keys the table lacks: the first write of a key wins."""
         self.append(self.unseen(rows))
 
+    def append_distinct(self, rows: DataFrame) -> None:
+        """`append_new` for ``rows`` that may repeat a key. One shuffle drops repeats and known keys and sorts files."""
+        known = self.read_dates(self.dates_of(rows)) if self.exists() else self.empty()
+        known = known.selectExpr(*self.keys, "false AS _new").dropna()
+        both = self.conform(rows, "true AS _new").unionByName(known, allowMissingColumns=True)
+        firsts = first_per_key(self.in_date_order(both), ["date", *self.keys], ["_new"])
+        new = self.conform(firsts.where("_new"), "date").sortWithinPartitions("date", *self.keys)
+        self.writer(new).mode("append").save()
+
+    def in_date_order(self, rows: DataFrame) -> DataFrame:
+        """Add ``date`` and deal out ranges of it and the keys. Grouping by those and writing need no more shuffles."""
+        return rows.withColumn("date", utc_date(self.time_column)).repartitionByRange("date", *self.keys)
+
     def append_records(self, *records: Mapping[str, object]) -> None:
         """`append_new` for a few rows given as values, such as the status of a run."""
         self.append_new(from_records(self.spark, self.schema, records))
@@ -252,8 +265,7 @@ class ChangeLog(DatedTable):
         days = self.dates() if days is None else days
         if not days:
             return self.empty()
-        revisions = self._scan(days, f"{self.schema}, revision bigint, withdrawn boolean")
-        newest = last_per_key(revisions, self.keys, ["revision"])
+        newest = last_per_key(self._revisions(days), self.keys, ["revision"])
         return newest.where("withdrawn IS NOT TRUE").drop("revision", "withdrawn")
 
     def upsert(self, rows: DataFrame) -> None:
@@ -267,12 +279,36 @@ class ChangeLog(DatedTable):
         )
         self._revise(last_per_key(both, self.keys, ["_rank"]).drop("_rank"))
 
+    def restate(self, rows: DataFrame, days: Collection[date]) -> DataFrame:
+        """Upsert ``rows`` that lie on ``days``, and return all rows of those dates as stored.
+
+        Rows with a ``date`` column count as `in_date_order` and are not shuffled again. If they replace every earlier
+        row, reading them back takes no shuffle either.
+        """
+        earlier, revision = self.read_dates(days), self._claim_revision()
+        marks = "false AS withdrawn", f"{revision}L AS revision"
+        ordered = "date" in rows.columns
+        changes = self.conform(rows, *marks, "date") if ordered else self._by_date(self.conform(rows, *marks))
+        self.writer(changes).mode("append").save()
+        written = [day for day in self.dates() if day in days]
+        if not written:
+            return self.empty()
+        stored = self.conform(self._revisions(written).where(f"revision = {revision}"))
+        return stored if earlier.join(stored, list(self.keys), "left_anti").isEmpty() else self.read_dates(days)
+
+    def _revisions(self, days: Sequence[date]) -> DataFrame:
+        return self._scan(days, f"{self.schema}, revision bigint, withdrawn boolean")
+
     def _revise(self, changes: DataFrame) -> None:
+        revision = F.lit(self._claim_revision()).cast("long")
+        self.writer(self._by_date(changes.withColumn("revision", revision))).mode("append").save()
+
+    def _claim_revision(self) -> int:
         """A revision's number is claimed before its rows are written, so no stop or clock can make it recur."""
         claims = self.folder.child("_revisions")
         revision = claims.count() + 1
         claims.mark(str(revision))
-        self.writer(self._by_date(changes.withColumn("revision", F.lit(revision).cast("long")))).mode("append").save()
+        return revision
 
 
 def _dates_after(prefix: str, names: Sequence[str]) -> list[date]:

@@ -1,17 +1,17 @@
 """Streams of market data: candles, deduplicated history and latest quotes."""
 
 from datetime import date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.times import micros, midnight, utc_date
+from tickloom.functions.times import bucket_start, micros, midnight, utc_date
 from tickloom.jobs.quotes import append_to_log, update_latest
-from tickloom.jobs.rollups import miscounted, read_rollups
+from tickloom.jobs.rollups import as_rollup, miscounted, read_rollups
 from tickloom.operators.backfill import BAR_KEY, first_offers
-from tickloom.operators.candles import OHLCV, candles, measures, width
+from tickloom.operators.candles import OHLCV, candles, measures, merge_candles, width
 from tickloom.operators.consensus import latest_consensus
 from tickloom.session import concurrently, materialize
 from tickloom.sources.history import history_entries
@@ -22,6 +22,8 @@ from tickloom.streaming.runner import Pace, arrivals, clock, start, wait
 
 # How long each timeframe's candles stay open for late bars.
 LOOK_BACKS = {"15min": "1 hour", "1hour": "3 hours", "1day": "3 days"}
+# A date is rebuilt whole once more than this share of its tickers have wrong candles.
+REBUILD_SHARE = 0.25
 # How long the history stream's state remembers that a bar was offered.
 OFFER_MEMORY = "2 hours"
 
@@ -40,28 +42,54 @@ def stream_candles(warehouse: Warehouse, bar_folder: str, pace: Pace = Pace()) -
         name = f"live_candles_{timeframe}"
         return start(warehouse, name, changed.withColumn("bucket", F.col("window.start")), warehouse[name].upsert, pace)
 
-    def store(batch: DataFrame) -> None:
-        warehouse["bars"].append_new(batch.dropDuplicates(["ticker", "time"]))
-
-    wait(start(warehouse, "live_bars", bars, store, pace), *(start_timeframe(*item) for item in LOOK_BACKS.items()))
+    storing = start(warehouse, "live_bars", bars, warehouse["bars"].append_distinct, pace)
+    wait(storing, *(start_timeframe(*item) for item in LOOK_BACKS.items()))
 
 
 def close_live_candles(warehouse: Warehouse, since: date | None = None) -> DataFrame:
     """Correct the live candles of each ticker and date that missed a stored bar or saw one twice; returns them all.
 
-    Run it while `stream_candles` is stopped. ``since`` limits the check to the dates from then on.
+    Run it while `stream_candles` is stopped. ``since`` limits the check to the dates from then on. A date with many
+    wrong tickers, as after a backfill, is rebuilt whole, which moves far fewer bytes than picking out their bars.
     """
-    first = None if since is None else midnight(since)
-    bars = warehouse["bars"].read(first)
+    first, bars = None if since is None else midnight(since), warehouse["bars"]
+    tables = {timeframe: warehouse[f"live_candles_{timeframe}"] for timeframe in LOOK_BACKS}
+    finest = min(tables, key=width)
+    wrong_finest = materialize(miscounted(bars.read(first), [tables[finest].read(first)], ["ticker"]))
+    whole_days = _dates_to_rebuild(bars.read(first), wrong_finest)
+    others = bars.read(first, skip=whole_days)
 
     def correct(timeframe: str) -> None:
-        table = warehouse[f"live_candles_{timeframe}"]
-        wrong = miscounted(bars, [table.read(first)], ["ticker"])
-        theirs = bars.withColumn("day", utc_date("time")).join(wrong, ["ticker", "day"], "left_semi")
-        table.upsert(candles(theirs, timeframe))
+        live = tables[timeframe].read(first, skip=whole_days)
+        wrong = wrong_finest if timeframe == finest else miscounted(others, [live], ["ticker"])
+        theirs = others.withColumn("day", utc_date("time")).join(wrong, ["ticker", "day"], "left_semi")
+        tables[timeframe].upsert(candles(theirs, timeframe))
+
+    concurrently(warehouse.spark, *(partial(correct, timeframe) for timeframe in tables))
+    rebuilt = _rebuild_live_candles(warehouse, whole_days) if whole_days else []
+    other_days = {day for table in tables.values() for day in table.dates()} - whole_days
+    return reduce(DataFrame.unionByName, rebuilt, read_rollups(warehouse, other_days, prefix="live_candles"))
+
+
+def _dates_to_rebuild(bars: DataFrame, wrong: DataFrame) -> set[date]:
+    """The dates on which more than `REBUILD_SHARE` of the tickers are ``wrong``."""
+    tickers = bars.groupBy(utc_date("time").alias("day")).agg(F.count_distinct("ticker")).collect()
+    wrong_tickers = dict(wrong.groupBy("day").count().dropna().collect())
+    return {day for day, count in tickers if wrong_tickers.get(day, 0) > REBUILD_SHARE * count}
+
+
+def _rebuild_live_candles(warehouse: Warehouse, days: set[date]) -> list[DataFrame]:
+    """Make and store all candles of ``days`` anew. Only the finest timeframe reads the bars, in a single shuffle."""
+    finest, *coarser = sorted(LOOK_BACKS, key=width)
+    table = warehouse[f"live_candles_{finest}"]
+    bars = warehouse["bars"].read_dates(days).withColumn("bucket", bucket_start("time", width(finest)))
+    finer = table.restate(table.in_date_order(bars).groupBy("date", "ticker", "bucket").agg(*measures()), days)
+
+    def merge(timeframe: str) -> DataFrame:
+        stored = warehouse[f"live_candles_{timeframe}"].restate(merge_candles(finer, timeframe), days)
+        return as_rollup(stored, timeframe)
 
-    concurrently(warehouse.spark, *(partial(correct, timeframe) for timeframe in LOOK_BACKS))
-    return read_rollups(warehouse, prefix="live_candles")
+    return [as_rollup(finer, finest), *concurrently(warehouse.spark, *(partial(merge, name) for name in coarser))]
 
 
 def stream_history(
