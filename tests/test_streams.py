@@ -231,6 +231,15 @@ def test_a_late_signal_moves_later_retraining_requests(warehouse_with, land):
     assert values(forecasts.read_retrain_requests(warehouse)) == [("A", at(0), 1), ("A", at(30), 2), ("B", at(50), 1)]
 
 
+def test_deciding_on_retraining_broadcasts_no_signals_or_timers(spark, warehouse_with, land):
+    warehouse = warehouse_with()
+    folder = land("signals", *(signal(step, 20 * step) for step in range(6)))
+    with output_rows(spark, "BroadcastExchange") as broadcast:
+        forecasts.stream_retrain_requests(warehouse, folder)
+    assert sum(broadcast) == 0
+    assert values(forecasts.read_retrain_requests(warehouse), "request_time") == [at(0), at(40), at(80)]
+
+
 def test_risk_state_carries_over_and_a_late_forecast_revises_its_day(warehouse_with, land):
     settings = {"account_id": 1, "enabled": True, "daily_cap": 1000.0, "watchlist": ["A", "B", "C"]}
     warehouse = warehouse_with(account_settings=[settings])

@@ -133,7 +133,8 @@ def stream_retrain_requests(
         )
         if first is None:
             return
-        restarts = relevant.groupBy("ticker").agg(F.expr("min(time) AS restart"))
+        # Each of the joins below would otherwise send the batch's tickers through the driver anew.
+        restarts = materialize(relevant.groupBy("ticker").agg(F.expr("min(time) AS restart"))).hint("merge")
         standing = requests.read(first - gap).join(restarts, "ticker")
         standing = standing.where(f"unix_micros(time) > unix_micros(restart) - {micros(gap)}")
         times = signals.read(first).where(f"feed IN {MODEL_FEEDS}").join(restarts, "ticker").where("time >= restart")
