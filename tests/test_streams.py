@@ -222,6 +222,21 @@ def test_a_batch_reads_no_bars_of_other_dates_and_rewrites_no_other_windows(ware
     assert values(warehouse.spark.read.parquet(warehouse["live_quality"].path), "mae") == [1] * 48 + [2] * 48
 
 
+@pytest.mark.usefixtures("late_broadcasts")
+def test_rescoring_shuffles_neither_old_context_nor_other_tickers_bars(spark, warehouse_with, frame, land):
+    warehouse = warehouse_with(bars=[bar(-step, 7.0, str(ticker)) for ticker in range(100) for step in range(1, 21)])
+    model = {"horizon": 15, "features": ["rsi"], "scales": [1], "weights": [0.01], "signal_fills": [("sentiment", 0)]}
+    warehouse["pooled_models"].publish(frame(warehouse["pooled_models"].schema, [model]))
+    days = [(ticker, at(-age * DAY), {"rsi": 51.0 + age}) for ticker in "012" for age in range(-1, 1000)]
+    context = frame("ticker string, time timestamp, context struct<rsi: double>", days)
+    forecasts.stream_forecasts(warehouse, land("bars", bar(0, 100.0, "0")), context=context)
+    with output_rows(spark, "Exchange", "shuffle records written") as shuffled:
+        forecasts.stream_forecasts(warehouse, land("bars", bar(0, 100.0, "1")), context=context)
+    price = pytest.approx(100 + math.asinh(1))
+    assert values(warehouse.read("live_forecasts"), "ticker", "predicted_price") == [("0", price), ("1", price)]
+    assert 0 < sum(shuffled) < 500
+
+
 def test_a_late_signal_moves_later_retraining_requests(warehouse_with, land):
     warehouse = warehouse_with()
     first = [signal(1, 20), signal(2, 30), signal(3, 50, ticker="B")]

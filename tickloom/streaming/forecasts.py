@@ -13,6 +13,7 @@ from tickloom.jobs.training import load_context
 from tickloom.operators import settlement
 from tickloom.operators.debounce import RETRAIN_GAP, debounce
 from tickloom.operators.features import HORIZONS, MIN_SCORING_BARS, scoring_tails
+from tickloom.operators.joins import look_up
 from tickloom.operators.ranking import earliest, last_per_key
 from tickloom.operators.signals import MODEL_FEEDS
 from tickloom.session import concurrently, materialize
@@ -41,11 +42,12 @@ def stream_forecasts(
 
     def rescore(batch: DataFrame) -> None:
         streamed = materialize(stored.conform(batch, "false AS stored"))
-        tickers = streamed.selectExpr("ticker").distinct()
-        known = stored.conform(stored.read().join(tickers, "ticker", "left_semi"), "true AS stored")
+        tickers = materialize(streamed.selectExpr("ticker").distinct())
+        # A plain join would shuffle every ticker's stored bars and daily context, however small the batch.
+        known = stored.conform(look_up(stored.read(), tickers, ["ticker"]), "true AS stored")
         tails = materialize(last_per_key(known.unionByName(streamed), ["ticker", "time"], ["stored"]))
         since = earliest(tails.groupBy("ticker").agg(F.expr("max(time) AS time")))
-        made = predict(warehouse, tails, context.join(tickers, "ticker", "left_semi"), None, kind, since)
+        made = predict(warehouse, tails, look_up(context, tickers, ["ticker"]), None, kind, since)
         current.replace(tickers.withColumn("horizon", F.expr(f"explode(array{HORIZONS})")), made)
 
     touched = running_tails(arrivals(warehouse, "bars", bar_folder, pace), MIN_SCORING_BARS)
