@@ -206,6 +206,19 @@ def test_late_bars_are_merged_into_candles_once_and_without_reading_stored_bars(
     assert_candles_equal_a_rebuild()
 
 
+def test_more_stored_candles_are_made_by_more_tasks(spark, warehouse_with, monkeypatch):
+    quarters = range(20 * (10 + spark.sparkContext.defaultParallelism))
+    warehouse = warehouse_with(bars=[bar(15 * step, float(step), volume=1) for step in quarters] + [bar(1, 5.0)])
+    table = warehouse["candles_15min"]
+    monkeypatch.setattr("tickloom.operators.candles.CANDLES_PER_TASK", 20)
+    with patch.object(table, "replace_dates", wraps=table.replace_dates) as store:
+        rollups.refresh_stale_rollups(warehouse)
+    for timeframe in STORED_TIMEFRAMES:
+        assert values(warehouse.read(f"candles_{timeframe}")) == values(candles(warehouse.read("bars"), timeframe))
+    per_task = store.call_args.args[0].selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(values(per_task, "count")) < len(quarters) / 5
+
+
 def test_a_lookup_skips_most_rows_of_other_tickers(spark, warehouse_with):
     warehouse, start = warehouse_with(), int(at(-DAY).timestamp())
     times = f"timestamp_seconds({start} + id div 1000 * 400) AS time"

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.times import bucket_start, date_range, utc_date
 from tickloom.jobs.history import LOAD_DAYS, choose_history, store_history
-from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, candles, merge_candles, width
+from tickloom.operators.candles import OHLCV, STORED_TIMEFRAMES, candles, counted_candles, merge_candles, width
 from tickloom.session import concurrently
 from tickloom.sources.changes import Changes
 from tickloom.sources.warehouse import Warehouse
@@ -81,7 +81,8 @@ def write_rollups(
     """Replace the candles of all or some dates, given all their ``bars``. Only the finest timeframe reads those."""
     finest, *coarser = timeframes
     table = warehouse[f"candles_{finest}"]
-    table.replace_dates(candles(bars, finest))
+    made, _ = counted_candles(bars, finest)
+    table.replace_dates(made)
     if coarser:
         finer = table.read() if days is None else table.read_dates(days)
         writes = (partial(warehouse[f"candles_{name}"].replace_dates, merge_candles(finer, name)) for name in coarser)

@@ -25,7 +25,7 @@ TIMEFRAMES = {
 STORED_TIMEFRAMES = ("15min", "1hour", "1day")
 MAX_CHART_CANDLES = 1000
 MAX_CUTOFFS = 500_000
-# A task makes the charts of about this many of the finest candles.
+# A task makes about this many of the finest candles, or the charts of as many.
 CANDLES_PER_TASK = 200_000
 OHLCV = ("open", "high", "low", "close", "volume")
 
@@ -57,6 +57,21 @@ def candles(bars: DataFrame, timeframe: str) -> DataFrame:
     return bars.groupBy("ticker", bucket_start("time", width(timeframe)).alias("bucket")).agg(*measures())
 
 
+def counted_candles(bars: DataFrame, timeframe: str) -> tuple[DataFrame, int | None]:
+    """`candles`, and how many tasks of `CANDLES_PER_TASK` they fill if that is more than there are cores.
+
+    A narrow scan counts them first, so that more candles are made by more tasks and not by larger ones.
+    """
+    bucketed = bars.select("ticker", "time", *OHLCV, bucket_start("time", width(timeframe)).alias("bucket"))
+    bar_count, candle_count = bucketed.selectExpr("count(*)", "approx_count_distinct(xxhash64(ticker, bucket))").first()
+    tasks = candle_count // CANDLES_PER_TASK + 1
+    many = tasks > bars.sparkSession.sparkContext.defaultParallelism
+    # Dealing out the bars forgoes merging them before the shuffle, which gains little if few share a bucket.
+    if many and bar_count < 2 * candle_count:
+        bucketed = bucketed.repartition(tasks, "ticker", "bucket")
+    return bucketed.groupBy("ticker", "bucket").agg(*measures()), tasks if many else None
+
+
 def merge_candles(parts: DataFrame, timeframe: str) -> DataFrame:
     """Merge candles of this or a finer timeframe that share no bar. The result equals `candles` of all their bars.
 
@@ -80,20 +95,14 @@ def chart_candles(bars: DataFrame, timeframes: Sequence[str] = tuple(TIMEFRAMES)
     if not timeframes:
         raise ValueError("name at least one timeframe")
     names, limit = sorted(set(timeframes), key=width), min(max(limit, 1), MAX_CHART_CANDLES)
-    bucketed = bars.select("ticker", "time", *OHLCV, bucket_start("time", width(names[0])).alias("bucket"))
-    bar_count, candle_count = bucketed.selectExpr("count(*)", "approx_count_distinct(xxhash64(ticker, bucket))").first()
-    tasks = candle_count // CANDLES_PER_TASK + 1
-    many = tasks > bars.sparkSession.sparkContext.defaultParallelism
-    # Dealing out the bars forgoes merging them before the shuffle, which gains little if few share a bucket.
-    if many and bar_count < 2 * candle_count:
-        bucketed = bucketed.repartition(tasks, "ticker", "bucket")
-    finest = bucketed.groupBy("ticker", "bucket").agg(*measures()).withColumnRenamed("bucket", "time")
+    finest, tasks = counted_candles(bars, names[0])
+    finest = finest.withColumnRenamed("bucket", "time")
     recent = (
         finest.withColumn("coarsest", bucket_start("time", width(names[-1])))
         .withColumn("rank", F.expr("dense_rank() OVER (PARTITION BY ticker ORDER BY coarsest DESC)"))
         .where(f"rank <= {limit}")
     )
-    if many:
+    if tasks:
         recent = recent.repartition(tasks, "ticker")
     backwards, ages, memberships = "PARTITION BY ticker ORDER BY time DESC", {}, []
     for index, name in enumerate(names):
